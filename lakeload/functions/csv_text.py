@@ -1,11 +1,12 @@
-"""RFC 4180 text, cut into records and fields.
+"""CSV files that were landed as texts, cut into records and fields.
 
-Spark's CSV reader guesses one line ending per file, rewrites line breaks inside quotes and cannot
-say where in its file a record stood or how many fields it had. The loads depend on all of that, so
-they cut the text with regular expressions instead. Every quantifier is possessive: matching takes
-linear time and constant stack, however long a field is.
+`from_csv` takes one record and cannot say how many fields it had, and the file reader takes only
+files. Every quantifier below is possessive: matching takes linear time and constant stack, however
+long a field is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def _literal(character: str) -> str:
     if len(character) != 1 or character in "\r\n":
         raise ValueError(f"expected one character other than a line break, got {character!r}")
-    return rf"\x{{{ord(character):x}}}"
+    return re.escape(character)
 
 
 class CsvDialect:

@@ -56,29 +56,30 @@ def parse_text_array(text: Column) -> Column:
     return F.when(text.rlike(_ARRAY_OF_TEXTS), F.from_json(text, "array<string>", _STRICT))
 
 
-def outline(text: Column) -> Column:
-    """Valid JSON with every string value emptied and every key kept.
+def mark_strings(text: Column) -> Column:
+    """The same JSON with a space at the start of every string, key or value.
 
-    In an outline, text can no longer be taken for a number or an object, so `members` and
-    `value_kind` can tell the shape of a document apart from what it says.
+    Read as text, the number 7 and the string "7" look alike. Marked, they differ, and so the shape of
+    a document can be told from what it says. A space after a closing quote means nothing, which is
+    why one plain replacement is enough.
     """
-    return F.regexp_replace(text, rf'("{_CHARACTERS}"{_SPACE}:)|("){_CHARACTERS}(")', "$1$2$3")
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def members(text: Column) -> Column:
-    """The members of a JSON object as a map from key to text; null for any other value."""
-    return F.when(text.rlike(rf"\A{_SPACE}\{{"), F.from_json(text, "map<string,string>", _STRICT))
+def unmark(string: Column) -> Column:
+    """A key or string value of marked JSON, as it was before."""
+    return F.replace(F.substr(string, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
-def elements(text: Column) -> Column:
-    """The elements of a JSON array as texts; null for any other value."""
-    return F.when(text.rlike(rf"\A{_SPACE}\["), F.from_json(text, "array<string>", _STRICT))
+def members(value: Column) -> Column:
+    """If a value of marked JSON is an object, its members as a map from key to text; else null."""
+    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>", _STRICT))
 
 
 def value_kind(value: Column) -> Column:
-    """The type name of a non-null member or element of an outline."""
+    """The type name of a non-null value of marked JSON."""
     return (
-        F.when(value == "", "string")
+        F.when(value.startswith(" "), "string")
         .when(value.startswith("{"), "struct")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

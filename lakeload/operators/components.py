@@ -1,12 +1,12 @@
 """Connected components by randomised contraction.
 
-In every pass each node merges into the neighbour with the lowest hash, and the edges are renamed
-accordingly. A constant share of the nodes disappears per pass, so a chain of n nodes takes about
-log n passes over an ever smaller graph (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020).
+In every pass each node merges into its lowest neighbour in a random order, and the edges are
+renamed accordingly. A constant share of the nodes disappears per order, so a chain of n nodes takes
+about log n passes over an ever smaller graph (Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.operators.joins import lookup
@@ -18,7 +18,7 @@ def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
 
     Each node is tied to the least node of the value only, so n nodes cost n - 1 edges.
     """
-    holders = rows.where(F.col(value).isNotNull()).select(F.col(node).alias("a"), value).distinct()
+    holders = materialize(rows.dropna(subset=value).select(F.col(node).alias("a"), value).distinct())
     hubs = holders.groupBy(value).agg(F.min("a").alias("b"), F.count("*").alias("holders"))
     return lookup(holders, hubs.where("holders > 1"), [value], "inner").select("a", "b")
 
@@ -31,7 +31,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        leaders = materialize(_lowest_neighbours(edges, pass_no=len(merges)))
         merges.append(leaders)
         edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
 
@@ -50,9 +50,18 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with its `leader`: itself or a neighbour, whichever hashes lowest under `seed`."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab"]
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each `node` with its `leader`: itself or a neighbour, whichever is lowest in the order of this pass.
+
+    The first pass goes by name, which collapses the stars of `link_by_shared_value` at once. After
+    it each random order serves twice: a hub takes the lowest name around it, and then draws in the rest.
+    """
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit((pass_no + 1) // 2), end) if pass_no else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
+
+    ends = [ranked("a"), ranked("b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("leader"))
 

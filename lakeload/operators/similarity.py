@@ -31,10 +31,8 @@ def similar_pairs(
     `key` is unique and no column is null. The result has `key_a` < `key_b`, the block and `edits`.
     Equal texts are matched as one and only then expanded to their keys.
     """
-    members = materialize(rows.select(F.col(key).alias("key"), F.col(block).alias("block"), F.col(text).alias("text")))
-    texts = materialize(
-        members.groupBy("block", "text").agg(F.count("*").alias("copies"))
-    )
+    members = materialize(rows.select(key, block, text).toDF("key", "block", "text"))
+    texts = materialize(members.groupBy("block", "text").agg(F.count("*").alias("copies")))
     repeated = texts.where("copies > 1").select(
         "block", F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("edits")
     )

@@ -4,13 +4,20 @@ All of them match columns by name, so a delivery may bring new columns or lack o
 of them deletes a key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.operators.joins import without_keys_in
 from lakeload.operators.latest import latest_per_key, rows_at_max
+from lakeload.runtime import materialize
+
+# Makes a table's new rows from the stored and the delivered ones.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# Keys are broadcast as hashes of eight bytes each, and never more than this many.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -20,9 +27,7 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
-def latest_wins(
-    stored: DataFrame, delivered: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
-) -> DataFrame:
+def latest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """One row per key, the newest of either side. Repeating a delivery changes nothing."""
     return latest_per_key(stack(stored, delivered), keys, newest_by)
 
@@ -44,3 +49,22 @@ def latest_value_wins(
     age = F.struct(*newest_by)
     values = (F.max_by(name, F.when(F.col(name).isNotNull(), age)).alias(name) for name in columns)
     return stack(stored, delivered).groupBy(*keys).agg(*values)
+
+
+def combine_affected(
+    stored: DataFrame, delivered: DataFrame, keys: Sequence[str], combine: Combine, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """`combine(stored, delivered)`, for a rule that leaves the stored rows of other keys as they are.
+
+    The delivered keys are counted first. If there are at most `max_keys`, the other stored rows go
+    straight from the scan to the result, and the shuffle is as large as the delivery instead of the
+    table. A hash collision only sends one more row through `combine`. A larger delivery is combined
+    with the whole table.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = materialize(delivered.select(key_hash.alias("_key_hash")).distinct())
+    if hashes.count() > max_keys:
+        return combine(stored, delivered)
+    affected = stored.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
+    others = stored.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_anti")
+    return stack(combine(affected, delivered), others)

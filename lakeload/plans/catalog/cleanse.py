@@ -1,21 +1,34 @@
 """The main job: cleanse a product delivery and upsert it into one table per category."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators.upsert import latest_wins
+from lakeload.plans.catalog.lines import parsed_once
 from lakeload.plans.metadata import CategoryLayout
 from lakeload.plans.products import PRODUCT_KEY, catalog_rows, product_schema, valid_records, version_order
 from lakeload.plans.ratings.extract import ratings, ratings_table
-from lakeload.runtime import cached, run_together
+from lakeload.runtime import run_together
 from lakeload.schemas import ATTRIBUTES, CATALOG_COLUMNS, FIXED_COLUMNS
 from lakeload.sinks.table import LoadId, Version, VersionedTable
-from lakeload.sources.json_files import check_lines, envelopes_of, read_lines, read_whole_files, unreadable_lines
+from lakeload.sources.json_files import read_lines, read_whole_files
 
-log = logging.getLogger(__name__)
+
+def cleansed(envelopes: DataFrame, layout: CategoryLayout, fill_popular: bool = True) -> DataFrame:
+    """The valid records of known categories, each with only the attributes of its category.
+
+    With `fill_popular`, a product not said to be popular is not.
+    """
+    products = catalog_rows(layout.shape(valid_records(envelopes, CATALOG_COLUMNS)))
+    return products.fillna({"popular": False}) if fill_popular else products
+
+
+def unknown_categories(envelopes: DataFrame, layout: CategoryLayout) -> DataFrame:
+    """The categories that the metadata lacks, with the number of valid `records` left out for it."""
+    left_out = valid_records(envelopes, ["category"]).where(~layout.knows(F.col("category")))
+    return left_out.groupBy("category").agg(F.count("*").alias("records"))
 
 
 def upsert_products(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -31,8 +44,8 @@ class Catalog:
     unknown_categories   the categories of the last load that the metadata lacks
     unreadable_lines     the lines of all loads that were not envelopes
 
-    The category tables are the partitions of one versioned table. So a load reads its delivery
-    once however many categories there are, rewrites only those it has records for, and publishes
+    The category tables are the partitions of one versioned table. So a load takes the same few
+    passes however many categories there are, rewrites only those it has records for, and publishes
     them together.
     """
 
@@ -45,36 +58,23 @@ class Catalog:
     def load(
         self, envelopes: DataFrame, layout: CategoryLayout, load: LoadId | None = None, fill_popular: bool = True
     ) -> Version:
-        """Load parsed envelopes. With `fill_popular`, a product not said to be popular is not."""
-        products = catalog_rows(layout.shape(valid_records(envelopes, CATALOG_COLUMNS)))
-        if fill_popular:
-            products = products.fillna({"popular": False})
-        unknown = (
-            valid_records(envelopes, ["category"])
-            .where(~layout.knows(F.col("category")))
-            .groupBy("category")
-            .agg(F.count("*").alias("records"))
-        )
+        """Load parsed envelopes. Each output reads just its own fields of them, so none waits for another."""
+        products, attributes = cleansed(envelopes, layout, fill_popular), self._widened(layout)
         version, _, _ = run_together(
             envelopes.sparkSession,
-            partial(self.categories.merge, products, upsert_products, load, attributes=self._widened(layout)),
-            partial(self.ratings.overwrite, ratings(envelopes, valid_only=True), load),
-            partial(self.unknown_categories.overwrite, unknown, load),
+            partial(self.categories.merge, products, upsert_products, load, PRODUCT_KEY, attributes=attributes),
+            lambda: self.ratings.overwrite(ratings(envelopes, valid_only=True), load),
+            lambda: self.unknown_categories.overwrite(unknown_categories(envelopes, layout), load),
         )
         return version
 
     def load_lines(
         self, lines: DataFrame, layout: CategoryLayout, load: LoadId | None = None, fill_popular: bool = True
     ) -> int:
-        """Load raw JSON lines, parsing them once. Returns how many were set aside as unreadable."""
-        with cached(check_lines(lines)) as checked:
-            unreadable = unreadable_lines(checked)
-            count = unreadable.count()
-            if count:
-                self.unreadable_lines.append(unreadable, load)
-                log.warning("%d unreadable lines are in %s", count, self.unreadable_lines.folder.location)
-            self.load(envelopes_of(checked), layout, load, fill_popular)
-        return count
+        """Load raw JSON lines. Returns how many were set aside as unreadable."""
+        with parsed_once(lines, self.unreadable_lines, load) as (envelopes, set_aside):
+            self.load(envelopes, layout, load, fill_popular)
+        return set_aside
 
     def read(self) -> DataFrame:
         """All category tables stacked; an attribute is null in the categories that lack it."""
@@ -91,6 +91,11 @@ class Catalog:
         latest = self.categories.latest()
         return latest.properties["attributes"] if latest else {}
 
+    def next_batch(self) -> int:
+        """A batch number above all that any output holds, also of a load that failed halfway."""
+        outputs = (self.categories, self.ratings, self.unknown_categories, self.unreadable_lines)
+        return max(output.last_batch() for output in outputs) + 1
+
     def _widened(self, layout: CategoryLayout) -> dict[str, list[str]]:
         """Tables gain the columns of new metadata, and keep those that older loads have filled."""
         stored = self.attributes()
@@ -112,7 +117,7 @@ def cleanse_files(
     catalog = Catalog(spark, output_location)
     layout = CategoryLayout.from_files(read_whole_files(spark, metadata_location))
     if batch_no is None:
-        batch_no = catalog.categories.last_batch() + 1
+        batch_no = catalog.next_batch()
     lines = read_lines(spark, input_location, batch_no)
     catalog.load_lines(lines, layout, LoadId.of_batch(batch_no), fill_popular)
     return catalog

@@ -9,7 +9,7 @@ from lakeload.plans.products import VERSION_ORDER, version_order
 from lakeload.runtime import cached
 from lakeload.schemas import LATER_PRODUCT_FIELDS, PRODUCT
 from lakeload.sinks.table import LoadId, VersionedTable
-from lakeload.sources.json_files import check_lines
+from lakeload.sources.json_files import check_lines, read_lines
 
 DECLARED_FIELDS = StructType([*PRODUCT, *LATER_PRODUCT_FIELDS])
 
@@ -46,18 +46,18 @@ class EvolvingProducts:
                 F.map_filter("texts", lambda name, text: ~name.isin(fields) & text.isNotNull()).alias(OTHER_FIELDS),
                 *version_order(products),
             )
-            self.table.merge(delivered, _upsert_by_id, load, fields=fields, added_columns=added)
+            self.table.merge(delivered, _upsert_by_id, load, keys=["id"], fields=fields, added_columns=added)
         return added
 
     def _records(self, lines: DataFrame) -> DataFrame:
         """Each product that has an id, both `typed` as declared and as a map of all its `texts`."""
         as_texts = F.from_json("body", "products array<map<string,string>>").products
-        both = F.arrays_zip(F.col("products").alias("typed"), as_texts.alias("texts"))
-        readable = check_lines(lines, self._declared).where(F.size("products") > 0)
+        both = F.arrays_zip(F.col("products").alias("typed"), F.col("as_texts").alias("texts"))
         return (
-            readable.select("*", F.posexplode(both).alias("pos", "product"))
+            check_lines(lines.withColumn("as_texts", as_texts), self._declared)
+            .select("*", F.posexplode(both).alias("pos", "product"))
             .select("*", "product.*")
-            .drop("body", "status", "products", "product")
+            .drop("body", "status", "products", "as_texts", "product")
             .withColumnRenamed("line_id", "envelope_id")
             .where(F.col("typed.id").isNotNull())
         )
@@ -91,5 +91,11 @@ class EvolvingProducts:
         return F.col("typed" if field in self._declared.names else "texts")[field]
 
 
+def evolve_from_files(spark: SparkSession, input_location: str, table_location: str, batch_no: int) -> list[str]:
+    """Upsert delivered JSON lines into a widening table, once per `batch_no`, and return the new columns."""
+    lines = read_lines(spark, input_location, batch_no)
+    return EvolvingProducts(spark, table_location).load(lines, LoadId.of_batch(batch_no))
+
+
 def _upsert_by_id(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return latest_wins(stored, delivered, ["id"], version_order(stored, delivered))

@@ -1,5 +1,8 @@
 """Uncleansed products as JSON, in one folder per category, with their ratings beside them."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +11,16 @@ from pyspark.sql import functions as F
 from lakeload.functions.text import has_text
 from lakeload.operators.upsert import latest_with_ties
 from lakeload.plans.catalog.changes import apply_changes, change_set
+from lakeload.plans.catalog.lines import parsed_once
 from lakeload.plans.products import PRODUCT_KEY, records, stored_records
 from lakeload.plans.ratings.extract import ratings, ratings_table
 from lakeload.runtime import run_together
 from lakeload.schemas import FLAT_PRODUCT_COLUMNS
 from lakeload.sinks.formats import JSON
 from lakeload.sinks.table import LoadId, VersionedTable
+from lakeload.sources.json_files import read_lines
+
+log = logging.getLogger(__name__)
 
 
 def categorised(envelopes: DataFrame, *envelope_columns: str) -> DataFrame:
@@ -23,12 +30,13 @@ def categorised(envelopes: DataFrame, *envelope_columns: str) -> DataFrame:
 
 
 class CategoryFolders:
-    """The `categories` folders and the `ratings` CSV below one location."""
+    """The `categories` folders, the `ratings` CSV and the `unreadable_lines` below one location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.categories = VersionedTable(spark, f"{location}/categories", JSON, partition_by="category")
         self.ratings = ratings_table(spark, f"{location}/ratings")
+        self.unreadable_lines = VersionedTable(spark, f"{location}/unreadable_lines")
 
     def adopt(self, stored: DataFrame) -> None:
         """Start the folders from rows that were kept elsewhere until now."""
@@ -45,6 +53,7 @@ class CategoryFolders:
             partial(self.categories.replace_partitions, categorised(envelopes)),
             partial(self.ratings.overwrite, ratings(envelopes)),
         )
+        log.info("%d records have no category and were left out", left_out)
         return left_out
 
     def merge(self, envelopes: DataFrame, load: LoadId) -> None:
@@ -61,4 +70,32 @@ class CategoryFolders:
 
     def replace(self, envelopes: DataFrame, load: LoadId | None = None) -> None:
         """Apply the envelopes' change set, so that delivered rows win whatever their age."""
-        self.categories.merge(change_set(envelopes), apply_changes, load)
+        self.categories.merge(change_set(envelopes), apply_changes, load, PRODUCT_KEY)
+
+    @contextmanager
+    def reading(self, input_location: str, batch_no: int | None = None) -> Iterator[DataFrame]:
+        """The envelopes of a JSON file, folder or pattern, for one block. Unreadable lines are set aside."""
+        lines = read_lines(self.spark, input_location, batch_no)
+        with parsed_once(lines, self.unreadable_lines, LoadId.of_batch(batch_no)) as parsed:
+            yield parsed.envelopes
+
+
+def split_files(spark: SparkSession, input_location: str, output_location: str) -> int:
+    """Split delivered JSON lines into category folders, and return how many records have no category."""
+    folders = CategoryFolders(spark, output_location)
+    with folders.reading(input_location) as envelopes:
+        return folders.split(envelopes)
+
+
+def merge_files(spark: SparkSession, input_location: str, output_location: str, batch_no: int) -> None:
+    """Merge delivered JSON lines into the category folders, once per `batch_no`."""
+    folders = CategoryFolders(spark, output_location)
+    with folders.reading(input_location, batch_no) as envelopes:
+        folders.merge(envelopes, LoadId.of_batch(batch_no))
+
+
+def replace_from_files(spark: SparkSession, input_location: str, output_location: str) -> None:
+    """Apply delivered JSON lines to the category folders as a change set. Doing so twice does no harm."""
+    folders = CategoryFolders(spark, output_location)
+    with folders.reading(input_location) as envelopes:
+        folders.replace(envelopes)

@@ -1,4 +1,4 @@
-"""The catalog loads, run over a landing folder. Each writes to a new workspace and returns its table."""
+"""The catalog loads, run over a landing folder. Without an `output` a load writes to a new workspace."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +18,25 @@ from lakeload.sinks.table import LoadId
 from lakeload.sources.landing import batch_numbers, each_batch, landed
 
 
-def catalog_cleanse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_cleanse_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cleanse and upsert every delivery in turn, and return the category tables stacked."""
-    catalog = Catalog(spark, new_workspace(spark, "catalog"))
+    catalog = Catalog(spark, output or new_workspace(spark, "catalog"))
     layout = CategoryLayout.from_files(landed(spark, data_dir, "category_metadata"))
     for batch_no, envelopes in each_batch(landed(spark, data_dir, "product_feed")):
         catalog.load(envelopes, layout, LoadId.of_batch(batch_no))
     return catalog.read()
 
 
-def catalog_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_first_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create the category tables from all raw JSON lines as one delivery, in which the later line wins a tie."""
-    catalog = Catalog(spark, new_workspace(spark, "catalog"))
+    catalog = Catalog(spark, output or new_workspace(spark, "catalog"))
     layout = CategoryLayout.from_files(landed(spark, data_dir, "category_metadata"))
     catalog.load_lines(landed(spark, data_dir, "product_lines").drop("batch_no"), layout)
     return catalog.read()
 
 
 def catalog_cleanse_pinned_metadata(
-    spark: SparkSession, data_dir: str, metadata_file: str | None = None, output_location: str | None = None
+    spark: SparkSession, data_dir: str, metadata_file: str | None = None, output: str | None = None
 ) -> DataFrame:
     """A trial load of the whole feed against one metadata file, by default the newest, without filling nulls."""
     files = landed(spark, data_dir, "category_metadata")
@@ -46,7 +46,7 @@ def catalog_cleanse_pinned_metadata(
         pinned = files.where(F.col("file_name") == metadata_file)
         if pinned.isEmpty():
             raise ValueError(f"there is no metadata file {metadata_file!r}")
-    catalog = Catalog(spark, output_location or new_workspace(spark, "trial-catalog"))
+    catalog = Catalog(spark, output or new_workspace(spark, "trial-catalog"))
     catalog.load(landed(spark, data_dir, "product_feed"), CategoryLayout.from_files(pinned), fill_popular=False)
     return catalog.read()
 
@@ -56,16 +56,16 @@ def metadata_column_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_map(landed(spark, data_dir, "category_metadata"))
 
 
-def category_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the feed into one JSON folder per category and return the folders as read back."""
-    folders = CategoryFolders(spark, new_workspace(spark, "category-folders"))
+    folders = CategoryFolders(spark, output or new_workspace(spark, "category-folders"))
     folders.split(landed(spark, data_dir, "product_feed"))
     return folders.categories.read()
 
 
-def category_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed, as one increment, into folders that hold the stored products."""
-    folders = CategoryFolders(spark, new_workspace(spark, "category-folders"))
+    folders = CategoryFolders(spark, output or new_workspace(spark, "category-folders"))
     folders.adopt(landed(spark, data_dir, "stored_products"))
     folders.merge(landed(spark, data_dir, "product_feed"), LoadId("landed-feed"))
     return folders.categories.read()
@@ -101,9 +101,9 @@ def catalog_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.audit()
 
 
-def catalog_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_schema_evolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert each raw delivery into a table that widens, and return its main and its later columns."""
-    products = EvolvingProducts(spark, new_workspace(spark, "evolving-products"))
+    products = EvolvingProducts(spark, output or new_workspace(spark, "evolving-products"))
     for batch_no, lines in each_batch(landed(spark, data_dir, "product_lines")):
         products.load(lines, LoadId.of_batch(batch_no))
     main = product_schema(["id", "category", "ProcessedTimestamp", "title", "price", "Genre"])

@@ -2,6 +2,7 @@
 
 from lakeload.plans.shared_sql import (
     ATTRIBUTE_NAMES,
+    ATTRIBUTES,
     FLAT_PRODUCT,
     LINES,
     LISTING,
@@ -9,19 +10,25 @@ from lakeload.plans.shared_sql import (
     NEWEST_FIRST,
     RECORDS,
     fits,
+    ratings_of,
 )
 
 
-def _category_tables(records: str, newest_first: str, popular: str, files: str = "true") -> str:
+def _shaped(records: str, popular: str, files: str = "true", listing: str = LISTING) -> str:
     attributes = ", ".join(f"""IF('{name}' IN allowed, "{name}", NULL) AS "{name}" """ for name in ATTRIBUTE_NAMES)
     return f"""
-SELECT {LISTING}, {popular} AS popular, {attributes}
-FROM {records} LEFT JOIN (SELECT category, list(attribute) AS allowed FROM declared WHERE {files} GROUP BY ALL) USING (category)
+SELECT {listing}, {popular} AS popular, {attributes}
+FROM {records}
+LEFT JOIN (SELECT category, list(attribute) AS allowed FROM declared WHERE {files} GROUP BY ALL) USING (category)
 WHERE isCategoryValid AND category IN (SELECT category FROM described WHERE {files})
-QUALIFY row_number() OVER (PARTITION BY category, id ORDER BY {newest_first}) = 1
 """
 
 
+def _category_tables(records: str, newest_first: str, popular: str, files: str = "true") -> str:
+    newest = f"QUALIFY row_number() OVER (PARTITION BY category, id ORDER BY {newest_first}) = 1"
+    return _shaped(records, popular, files) + newest
+
+
 CLEANSED_CATALOG = f"WITH {RECORDS}, {METADATA}" + _category_tables("records", NEWEST_FIRST, "coalesce(popular, false)")
 
 CATALOG_FROM_LINES = f"WITH {LINES}, {METADATA}" + _category_tables(
@@ -81,7 +88,8 @@ SELECT category, id, {_NEWEST_VALUES} FROM ranked GROUP BY category, id
 COMMITTED_COUNTS = f"""
 WITH {RECORDS}, valid AS (FROM records WHERE isCategoryValid)
 SELECT batch_no,
-       (SELECT coalesce(sum(greatest(len(reviews), 1)), 0)::BIGINT FROM valid WHERE valid.batch_no = loads.batch_no) AS rating_rows,
+       (SELECT coalesce(sum(greatest(len(reviews), 1)), 0)::BIGINT FROM valid
+        WHERE valid.batch_no = loads.batch_no) AS rating_rows,
        (SELECT count(DISTINCT (category, id)) FROM valid
         WHERE category IS NOT NULL AND valid.batch_no <= loads.batch_no) AS table_rows
 FROM (SELECT DISTINCT batch_no FROM product_feed) AS loads
@@ -109,3 +117,25 @@ WHERE id IS NOT NULL AND line_id NOT IN (SELECT line_id FROM line_records WHERE
 QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY ProcessedTimestamp DESC NULLS LAST, batch_no DESC, line_id DESC, pos DESC) = 1
 """
+
+ALL_RECORDS = f"WITH {RECORDS} SELECT envelope_id, pos, {FLAT_PRODUCT}, imgs, reviews FROM records"
+
+_LOCATED_PRODUCT = f"envelope_id, pos, {LISTING}, popular, {ATTRIBUTES}"
+
+VALID_RECORDS = f"WITH {RECORDS} SELECT {_LOCATED_PRODUCT} FROM records WHERE isCategoryValid"
+
+ALL_RATINGS = f"WITH {RECORDS} SELECT id, content, name, rating, title FROM ({ratings_of('records')})"
+
+PHONE_RECORDS = f"WITH {RECORDS} SELECT {FLAT_PRODUCT} FROM records WHERE category = 'Phones'"
+
+SHAPED_RECORDS = f"WITH {RECORDS}, {METADATA}" + _shaped(
+    "records", "coalesce(popular, false)", listing=f"envelope_id, pos, {LISTING}"
+)
+
+NEWEST_RECORDS = f"WITH {RECORDS} SELECT {_LOCATED_PRODUCT} FROM current_products"
+
+CHANGE_SET = f"WITH {_CHANGE_SET} FROM change_set"
+
+POOLED_PRODUCTS = f"""
+WITH {RECORDS} SELECT {FLAT_PRODUCT} FROM (FROM records WHERE category <> '' UNION ALL BY NAME FROM stored_products)
+"""

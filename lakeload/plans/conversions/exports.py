@@ -1,51 +1,53 @@
-"""Moving a table from one format to another."""
+"""Moving a table from one format to another.
+
+An export is meant for other tools, so it is a plain folder without versions. Its location must be new.
+Each function returns the rows as they are read back from it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
 from lakeload.functions.text import named
 from lakeload.operators.compare import profile_columns, row_differences
 from lakeload.operators.shape import flatten
-from lakeload.sinks.formats import JSON, PARQUET, SNAPPY_JSON
-from lakeload.sinks.table import VersionedTable
-from lakeload.sources.csv_files import parse_csv
+from lakeload.runtime import session_defaults
+from lakeload.sinks.formats import JSON, PARQUET, SNAPPY_JSON, FileFormat
+from lakeload.sources.json_files import read_documents
+
+# Opening files is most of the work in a write to many folders, so even few rows are worth several tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 class ConversionMismatch(RuntimeError):
     """A converted copy does not hold the rows of its source."""
 
 
-def export_parquet(spark: SparkSession, table_name: str, location: str) -> VersionedTable:
-    """Publish a catalog table as snappy-compressed Parquet, unpartitioned."""
-    copy = VersionedTable(spark, location, PARQUET)
-    copy.overwrite(spark.read.table(table_name))
-    return copy
+def export_parquet(spark: SparkSession, table_name: str, output_location: str) -> DataFrame:
+    """Write a catalog table as snappy-compressed Parquet, unpartitioned."""
+    return _export(spark.read.table(table_name), PARQUET, output_location)
 
 
-def export_partitioned_json(spark: SparkSession, table_name: str, location: str, column: str) -> VersionedTable:
-    """Publish a catalog table as uncompressed JSON, in one folder per value of the text column `column`.
+def export_partitioned_json(spark: SparkSession, table_name: str, output_location: str, column: str) -> DataFrame:
+    """Write a catalog table as uncompressed JSON, in one folder per value of the text column `column`.
 
-    Null and empty values share the default folder. Rows are first brought together by value, so
-    that a folder gets a file per large share of its rows rather than one from every input task.
+    Null and empty values share the default folder. Rows are first rebalanced by value: a rare value
+    gets one file instead of one from every input task, and a frequent one is split over many tasks.
     """
     rows = spark.read.table(table_name).withColumn(column, F.nullif(named(column), F.lit("")))
-    copy = VersionedTable(spark, location, JSON, partition_by=column)
-    copy.overwrite(rows.hint("rebalance", named(column)))
-    return copy
+    with session_defaults(spark, _SMALL_TASKS):
+        return _export(rows.hint("rebalance", named(column)), JSON, output_location, column)
 
 
-def export_flattened(documents: DataFrame, location: str, max_levels: int = 0, separator: str = ".") -> VersionedTable:
-    """Publish nested documents, flattened, as snappy-compressed JSON."""
-    copy = VersionedTable(documents.sparkSession, location, SNAPPY_JSON)
-    copy.overwrite(flatten(documents, max_levels, separator))
-    return copy
+def export_flattened(documents: DataFrame, location: str, max_levels: int = 0, separator: str = ".") -> DataFrame:
+    """Write nested documents, flattened, as snappy-compressed JSON."""
+    return _export(flatten(documents, max_levels, separator), SNAPPY_JSON, location)
 
 
-def headerless_records(files: DataFrame, width: int, dialect: CsvDialect = COMMA_SEPARATED) -> DataFrame:
-    """The records of CSV files without a header, as the text columns `col0` to `col<width - 1>`."""
-    columns = [f"col{index}" for index in range(width)]
-    return parse_csv(files, columns, header=False, dialect=dialect).select(*columns)
+def flatten_files(
+    spark: SparkSession, input_location: str, output_location: str, max_levels: int = 0, separator: str = "."
+) -> DataFrame:
+    """Flatten the multi-line JSON files of a folder and its subfolders, whatever their shape."""
+    return export_flattened(read_documents(spark, input_location), output_location, max_levels, separator)
 
 
 def check_conversion(source: DataFrame, copy: DataFrame) -> DataFrame:
@@ -58,4 +60,10 @@ def check_conversion(source: DataFrame, copy: DataFrame) -> DataFrame:
     profile = profile_columns(copy)
     figures = F.struct(*profile.drop("column_name").columns)
     expected = profile_columns(source).select("column_name", figures.alias("expected"))
-    return profile.join(expected, "column_name").withColumn("matches_source", figures == F.col("expected")).drop("expected")
+    matches = (figures == F.col("expected")).alias("matches_source")
+    return profile.join(expected, "column_name").select(*profile.columns, matches)
+
+
+def _export(rows: DataFrame, file_format: FileFormat, location: str, partition_by: str | None = None) -> DataFrame:
+    file_format.write(rows, location, partition_by)
+    return file_format.read(rows.sparkSession, location, rows.schema, partition_by)

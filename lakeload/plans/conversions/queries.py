@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.shape import flatten
 from lakeload.plans.conversions import exports
+from lakeload.plans.conversions.headerless import headerless_records
 from lakeload.plans.conversions.monthly import MonthlyTable
+from lakeload.plans.conversions.movements import typed_movements
 from lakeload.runtime import new_workspace
 from lakeload.schemas import PRODUCT_DOCUMENT
 from lakeload.sinks.table import LoadId, VersionedTable
-from lakeload.sources.json_files import parse_documents
+from lakeload.sources.json_files import check_documents
 from lakeload.sources.landing import each_batch, landed, register_landed
 
 
 def flights_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the flights catalog table to compressed Parquet."""
     flights = register_landed(spark, data_dir, "flights")
-    return exports.export_parquet(spark, flights, output or new_workspace(spark, "flights")).read()
+    return exports.export_parquet(spark, flights, output or new_workspace(spark, "flights"))
 
 
 def flights_conversion_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def flights_month_backfill(
 def music_export_by_album(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the music table as JSON, in one folder per album title."""
     music = register_landed(spark, data_dir, "music")
-    return exports.export_partitioned_json(spark, music, output or new_workspace(spark, "music"), "albumtitle").read()
+    return exports.export_partitioned_json(spark, music, output or new_workspace(spark, "music"), "albumtitle")
 
 
 def music_flatten_one_level(spark: SparkSession, data_dir: str, max_levels: int = 1) -> DataFrame:
@@ -55,14 +57,22 @@ def music_flatten_one_level(spark: SparkSession, data_dir: str, max_levels: int
 
 def flatten_to_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten the readable product documents at every level and write them as compressed JSON."""
-    documents = parse_documents(landed(spark, data_dir, "product_docs"), PRODUCT_DOCUMENT)
-    return exports.export_flattened(documents, output or new_workspace(spark, "flat-documents"), separator="_").read()
+    checked = check_documents(landed(spark, data_dir, "product_docs"), PRODUCT_DOCUMENT)
+    documents = checked.where("status = 'ok'").drop("body", "status")
+    return exports.export_flattened(documents, output or new_workspace(spark, "flat-documents"), separator="_")
 
 
 def headerless_csv_append(spark: SparkSession, data_dir: str, width: int = 5, output: str | None = None) -> DataFrame:
     """Append the headerless CSV files of each delivery to one Parquet table, at most once."""
-    table = VersionedTable(spark, output or new_workspace(spark, "stock-movements"))
+    table = VersionedTable(spark, output or new_workspace(spark, "appended-records"))
     files = landed(spark, data_dir, "headerless_files")
     for batch_no, batch in each_batch(files):
-        table.append(exports.headerless_records(batch, width), LoadId.of_batch(batch_no))
-    return table.read_or_empty(exports.headerless_records(files, width).schema)
+        table.append(headerless_records(batch, width), LoadId.of_batch(batch_no))
+    return table.read_or_empty(headerless_records(files, width).schema)
+
+
+def stock_movement_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the headerless files as typed stock movements, leaving out resent files and flagging bad records."""
+    table = VersionedTable(spark, output or new_workspace(spark, "stock-movements"))
+    table.overwrite(typed_movements(landed(spark, data_dir, "headerless_files")))
+    return table.read()

@@ -1,15 +1,17 @@
 """The results of the conversion queries, stated in DuckDB's SQL."""
 
-from lakeload.plans.shared_sql import ATTRIBUTE_NAMES, csv_records, strict_json
+from lakeload.plans.shared_sql import ATTRIBUTE_NAMES, csv_records, strict_json, well_formed_time
 
 ALL_FLIGHTS = "FROM flights"
 
 FLIGHT_COLUMN_PROFILES = """
-SELECT column_name, count(*) AS total_rows, count(*) - count(cell.value) AS null_rows,
+WITH cells AS (
+    UNPIVOT (SELECT {'value': COLUMNS(*)::VARCHAR} FROM flights) ON COLUMNS(*) INTO NAME column_name VALUE cell
+)
+SELECT column_name, count(cell) AS total_rows, count(cell) - count(cell.value) AS null_rows,
        count(DISTINCT cell.value) AS distinct_values,
-       max(length(cell.value)) FILTER (cell.type = 'VARCHAR')::INT AS max_length, true AS matches_source
-FROM (UNPIVOT (SELECT {'value': COLUMNS(*)::VARCHAR, 'type': typeof(COLUMNS(*))} FROM flights)
-      ON COLUMNS(*) INTO NAME column_name VALUE cell)
+       max(length(cell.value)) FILTER (column_type = 'VARCHAR')::INT AS max_length, true AS matches_source
+FROM (DESCRIBE flights) LEFT JOIN cells USING (column_name)
 GROUP BY column_name
 """
 
@@ -37,7 +39,8 @@ _ATTRIBUTE_TYPES = ", ".join(f'"{name}": "VARCHAR"' for name in ATTRIBUTE_NAMES)
 
 FLAT_DOCUMENTS = f"""
 SELECT doc_id, file_path, doc ->> '$.source.shop' AS source_shop,
-       doc ->> '$.source.contact.email' AS source_contact_email, doc ->> '$.source.contact.phone' AS source_contact_phone,
+       doc ->> '$.source.contact.email' AS source_contact_email,
+       doc ->> '$.source.contact.phone' AS source_contact_phone,
        doc ->> '$.export.created' AS export_created,
        (doc ->> '$.export.page.number')::BIGINT AS export_page_number,
        (doc ->> '$.export.page.total')::BIGINT AS export_page_total,
@@ -55,3 +58,16 @@ HEADERLESS_RECORDS = f"""
 WITH {csv_records("headerless_files", ["col0", "col1", "col2", "col3", "col4"])}
 SELECT col0, col1, col2, col3, col4 FROM csv_records
 """
+
+TYPED_MOVEMENTS = f"""
+WITH originals AS (
+    FROM headerless_files QUALIFY row_number() OVER (PARTITION BY body ORDER BY batch_no, file_id) = 1
+), {csv_records("originals", ["product_id", "depot", "amount", "moment", "remark"])}
+SELECT batch_no, file_id, line_no::INT - 1 AS position, product_id, depot,
+       CASE WHEN regexp_full_match(amount, ' *[+-]?[0-9]+ *') THEN try_cast(amount AS BIGINT) END AS quantity,
+       {well_formed_time("moment")} AS moved_at, remark,
+       nullif(concat_ws(',', IF(product_id IS NULL, 'no_product', NULL), IF(depot IS NULL, 'no_depot', NULL),
+                        IF(quantity IS NULL, 'bad_quantity', NULL), IF(moved_at IS NULL, 'bad_time', NULL)),
+              '') AS problems
+FROM csv_records
+"""

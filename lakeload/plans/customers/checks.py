@@ -1,12 +1,14 @@
 """Checks on delivered customer rows: their keys, their numbers and how much of them is known."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
 from lakeload.functions.text import names_where, whole_number
 from lakeload.runtime import run_together
 from lakeload.schemas import CUSTOMER_COLUMNS, CUSTOMER_DETAILS
 from lakeload.sinks.table import VersionedTable
+from lakeload.sources.csv_files import read_csv, read_typed_csv
 
 STORED_VIEW = "customer_table"
 DELIVERIES_VIEW = "customer_deliveries"
@@ -48,6 +50,15 @@ def flag_keys(customers: DataFrame) -> DataFrame:
     return customers.withColumn("isPkeyDataExist", has_keys())
 
 
+def check_file_keys(
+    spark: SparkSession, input_location: str, dialect: CsvDialect = COMMA_SEPARATED, infer_types: bool = False
+) -> DataFrame:
+    """The records of customer CSV files, flagged by whether they have both key fields."""
+    if infer_types:
+        return flag_keys(read_typed_csv(spark, input_location, dialect=dialect))
+    return flag_keys(read_csv(spark.read, input_location, CUSTOMER_COLUMNS, dialect=dialect))
+
+
 def duplicate_keys(deliveries: DataFrame) -> DataFrame:
     """The ids that a batch holds more than once, with the columns in which their rows disagree."""
     variants = deliveries.groupBy("batch_no", *CUSTOMER_COLUMNS).agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
-from lakeload.functions.text import is_decimal_number, whole_number
+from lakeload.functions.text import is_decimal_number
 from lakeload.operators.joins import lookup
 from lakeload.plans.customers.load import customer_records
 from lakeload.runtime import materialize
@@ -19,10 +19,13 @@ def infer_column_types(files: DataFrame, dialect: CsvDialect = COMMA_SEPARATED)
     columns = []
     for name in CUSTOMER_COLUMNS:
         value = F.col(name)
+        # A failed cast is slow, so only what is known to be a whole number gets one, and only to 64 bits.
+        number = value.try_cast("bigint")
         width = (
             F.when(~is_decimal_number(value), 3)
-            .when(whole_number(value, "int").isNotNull(), 0)
-            .when(whole_number(value, "bigint").isNotNull(), 1)
+            .when(value.contains("."), 2)
+            .when(number.between(-(2**31), 2**31 - 1), 0)
+            .when(number.isNotNull(), 1)
             .when(value.isNotNull(), 2)
         )
         widest = F.coalesce(F.get(F.lit(WIDENING_TYPES), F.max(width)), F.lit("string"))

@@ -15,7 +15,7 @@ from lakeload.operators.upsert import stack
 from lakeload.schemas import CUSTOMER_COLUMNS, INT, LONG, TEXT, TIME, struct
 from lakeload.sinks.table import LoadId, Version, VersionedTable, VersionNotFound
 from lakeload.sources.csv_files import parse_csv
-from lakeload.sources.inbox import Archive, Inbox
+from lakeload.sources.inbox import Archive, Inbox, with_positions
 from lakeload.sources.landing import each_batch
 
 TABLE_COLUMNS = (*CUSTOMER_COLUMNS, "effective_date")
@@ -64,7 +64,9 @@ class CustomerTable:
             return latest
         rows = _stored_rows(stored)
         last_day = rows.agg(F.unix_date(F.max("effective_date").cast("date"))).first()[0]
-        return self.versions.overwrite(self._deduplicated(rows) if one_per_customer else rows, last_day=last_day, batches=[])
+        if one_per_customer:
+            rows = self._deduplicated(rows)
+        return self.versions.overwrite(rows, last_day=last_day, one_per_customer=one_per_customer)
 
     def load(
         self, delivery: DataFrame, load_time: datetime | None = None, load: LoadId | None = None, **properties: Any
@@ -85,16 +87,20 @@ class CustomerTable:
         self, delivery: DataFrame, load_time: datetime | None = None, load: LoadId | None = None, **properties: Any
     ) -> Version:
         """Publish one row per `customer_id`. A delivered row replaces the stored one whole, nulls included."""
-        latest = self.versions.latest()
-        day, dated = _dated(delivery, latest.properties["last_day"] if latest else None, load_time)
-        return self.versions.merge(dated, self._deduplicated, load, last_day=day, **properties)
+        noted = self._properties()
+        day, dated = _dated(delivery, noted.get("last_day"), load_time)
+        # The repeats that a full load has left collapse too, so the first upsert affects every row.
+        keys = ["customer_id"] if noted.get("one_per_customer") else []
+        properties.update(last_day=day, one_per_customer=True)
+        return self.versions.merge(dated, self._deduplicated, load, keys, **properties)
 
     def load_batches(self, deliveries: DataFrame) -> None:
         """Load each `batch_no` in ascending order, passing over those loaded or withdrawn before."""
         for batch_no, delivery in each_batch(deliveries):
-            latest = self.versions.latest()
-            batches = latest.properties.get("batches", []) if latest else []
-            self.load(delivery, load=LoadId.of_batch(batch_no), batch_no=batch_no, batches=[*batches, batch_no])
+            noted = self._properties()
+            take = self.upsert if noted else self.load
+            batches = [*noted.get("batches", []), batch_no]
+            take(delivery, load=LoadId.of_batch(batch_no), batch_no=batch_no, batches=batches)
 
     def withdraw(self, batch_no: int, deliveries: DataFrame) -> Version | None:
         """Publish the table as if a batch had never come, or return None if the table does not hold it.
@@ -133,6 +139,10 @@ class CustomerTable:
             )
         return stack(*described)
 
+    def _properties(self) -> dict[str, Any]:
+        latest = self.versions.latest()
+        return latest.properties if latest else {}
+
     def _deduplicated(self, *rows: DataFrame) -> DataFrame:
         return latest_per_key(stack(*rows), ["customer_id"], self._newest_by)
 
@@ -150,16 +160,14 @@ def load_and_archive(
     A failed load leaves its files where they are. If the run before stopped between publishing and
     archiving, its files are archived first and so are not loaded again.
     """
-    inbox, customers = Inbox(spark, input_location), CustomerTable(spark, table_location)
+    inbox = Inbox(spark, input_location, CUSTOMER_COLUMNS, dialect)
+    customers = CustomerTable(spark, table_location)
     archive = Archive(inbox, archive_location, customers.versions)
     archive.settle()
-    files = inbox.read()
-    version = customers.load(customer_records(files, dialect), load_time, receipt=archive.write_receipt(files))
-    if version:
-        archive.settle()
-    else:
-        archive.move(files)
-    archive.sweep_empty_files()
+    records = inbox.read()
+    version = customers.load(with_positions(records), load_time, receipt=archive.write_receipt(records))
+    archive.settle()
+    archive.sweep()
     return version
 
 

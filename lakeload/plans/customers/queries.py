@@ -11,7 +11,7 @@ from lakeload.plans.customers.load import CustomerTable, customer_records, load_
 from lakeload.runtime import materialize, new_workspace
 from lakeload.schemas import CUSTOMER_COLUMNS
 from lakeload.sinks.table import VersionedTable
-from lakeload.sources.inbox import Inbox, with_numbered_paths
+from lakeload.sources.inbox import deliver, with_numbered_paths
 from lakeload.sources.landing import each_batch, landed
 
 FIRST_LOAD_TIME = datetime(2025, 2, 3, 12, 30)
@@ -55,7 +55,7 @@ def customer_load_and_archive(spark: SparkSession, data_dir: str, load_time: dat
     workspace = new_workspace(spark, "customer-inbox")
     inbox, table, archive = (f"{workspace}/{name}" for name in ("inbox", "customers", "archive"))
     for _, batch in each_batch(with_numbered_paths(_files(spark, data_dir))):
-        Inbox(spark, inbox).deliver(batch)
+        deliver(batch, inbox)
         load_and_archive(spark, inbox, table, archive, load_time)
     return CustomerTable(spark, table).read()
 

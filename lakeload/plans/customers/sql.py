@@ -37,7 +37,8 @@ CUSTOMERS_WITHOUT_THIRD_BATCH = f"WITH {_dated_rows('batch_no <> 3')} {_AFTER_TH
 
 CUSTOMERS_FROM_FILES = f"""
 WITH {CUSTOMER_RECORDS}
-SELECT {CUSTOMER}, IF(load_no = 0, TIMESTAMP '2025-02-03 12:30:00', (DATE '2025-02-03' + load_no)::TIMESTAMP) AS effective_date
+SELECT {CUSTOMER},
+       IF(load_no = 0, TIMESTAMP '2025-02-03 12:30:00', (DATE '2025-02-03' + load_no)::TIMESTAMP) AS effective_date
 FROM (SELECT *, dense_rank() OVER (ORDER BY batch_no)::INT - 1 AS load_no FROM customer_records)
 QUALIFY max(load_no) OVER () = 0
      OR row_number() OVER (PARTITION BY customer_id ORDER BY load_no DESC, file_id DESC, line_no DESC) = 1
@@ -45,17 +46,19 @@ QUALIFY max(load_no) OVER () = 0
 
 TABLE_VERSIONS = f"""
 WITH {_dated_rows()}, versions AS (
-    SELECT DISTINCT load_no AS version_no, batch_no FROM dated
+    SELECT load_no AS version_no, batch_no FROM dated UNION SELECT 0, NULL
 ), contents AS (
     SELECT version_no, versions.batch_no, effective_date
     FROM versions JOIN dated ON load_no <= version_no
     QUALIFY version_no = 0 OR row_number() OVER (PARTITION BY version_no, customer_id ORDER BY effective_date DESC) = 1
 )
-SELECT version_no, batch_no, count(*) AS table_rows, max(effective_date) AS max_effective_date,
+SELECT version_no, versions.batch_no, count(effective_date) AS table_rows, max(effective_date) AS max_effective_date,
        count(*) FILTER (effective_date = greatest_date) AS rows_at_max,
        version_no > max(version_no) OVER () - 3 AS retained
-FROM (SELECT *, max(effective_date) OVER (PARTITION BY version_no) AS greatest_date FROM contents)
-GROUP BY version_no, batch_no
+FROM versions
+LEFT JOIN (SELECT *, max(effective_date) OVER (PARTITION BY version_no) AS greatest_date FROM contents)
+USING (version_no)
+GROUP BY version_no, versions.batch_no
 """
 
 _CHANGED = ", ".join(f"IF({name} IS DISTINCT FROM lag({name}) OVER loads, '{name}', NULL)" for name in _DETAIL_NAMES)
@@ -81,7 +84,8 @@ WINDOW runs AS (PARTITION BY customer_id ORDER BY batch_no NULLS FIRST)
 
 CHANGES = f"""
 WITH {_STATES}
-SELECT batch_no, customer_id, IF(is_first, 'insert', 'update') AS change, IF(is_first, NULL, changed) AS changed_columns,
+SELECT batch_no, customer_id, IF(is_first, 'insert', 'update') AS change,
+       IF(is_first, NULL, changed) AS changed_columns,
        {_DETAILS}
 FROM states
 WHERE batch_no IS NOT NULL AND (is_first OR changed <> '')
@@ -170,7 +174,8 @@ WHERE edits <= 2
 
 IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE everyone AS (
-    SELECT customer_id AS node, lower(trim(email, ' ')) AS email, regexp_replace(mobile_number, '[^0-9]', '', 'g') AS phone
+    SELECT customer_id AS node, lower(trim(email, ' ')) AS email,
+           regexp_replace(mobile_number, '[^0-9]', '', 'g') AS phone
     FROM (FROM customer_drops UNION ALL BY NAME FROM stored_customers)
     WHERE customer_id IS NOT NULL
 ), contacts AS (

@@ -1,8 +1,9 @@
 """How well the category metadata describes what is delivered."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.operators.ranking import number_rows
 from lakeload.plans.metadata import declarations, known_categories, mark_known
 from lakeload.plans.products import records, valid_records
 from lakeload.schemas import ATTRIBUTES
@@ -48,27 +49,21 @@ def attribute_fill_rates(envelopes: DataFrame, metadata: DataFrame) -> DataFrame
 
 def metadata_changes(metadata: DataFrame) -> DataFrame:
     """The (category, attribute) pairs that each file has `added` or `removed` since the file before it."""
-    # The window is over the names of the metadata files, of which a team writes a handful.
-    by_age = Window.orderBy("file_name")
-    sequence = metadata.select(
-        "file_name", F.lag("file_name").over(by_age).alias("older"), F.lead("file_name").over(by_age).alias("newer")
-    )
-    pairs = declarations(metadata).dropna(subset="attribute").distinct().join(sequence, "file_name")
+    files = number_rows(metadata.select("file_name"), [], ["file_name"], "file_no")
+    pairs = declarations(metadata).dropna(subset="attribute").distinct().join(files, "file_name")
 
-    def claim(file_name: Column, change: str) -> Column:
-        return F.struct(file_name.alias("file_name"), F.lit(change).alias("change"))
+    def claim(file_no: Column, sign: int) -> Column:
+        return F.struct(file_no.alias("file_no"), F.lit(sign).alias("sign"))
 
     # A pair is added by its file and removed by the next, unless the two claims meet and cancel.
-    claims = F.array(
-        claim(F.when(F.col("older").isNotNull(), F.col("file_name")), "added"), claim(F.col("newer"), "removed")
-    )
+    claims = F.array(claim(F.col("file_no"), 1), claim(F.col("file_no") + 1, -1))
     return (
         pairs.select("category", "attribute", F.inline(claims))
-        .dropna(subset="file_name")
-        .groupBy("file_name", "category", "attribute")
-        .agg(F.min("change").alias("change"), F.count("*").alias("claims"))
-        .where("claims = 1")
-        .drop("claims")
+        .groupBy("file_no", "category", "attribute")
+        .agg(F.when(F.sum("sign") > 0, "added").when(F.sum("sign") < 0, "removed").alias("change"))
+        .where("change IS NOT NULL AND file_no > 1")
+        .join(files, "file_no")
+        .drop("file_no")
     )
 
 

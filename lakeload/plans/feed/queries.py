@@ -1,4 +1,4 @@
-"""The checks on product deliveries, run over a landing folder."""
+"""The checks on product deliveries, run over a landing folder. A quarantine goes to `output` or a new workspace."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lakeload.plans.feed import coverage, sketches, validation, versions
 from lakeload.plans.products import records
 from lakeload.runtime import new_workspace
+from lakeload.schemas import PRODUCT_DOCUMENT
 from lakeload.sinks.table import VersionedTable
-from lakeload.sources.json_files import check_lines, unreadable_lines
+from lakeload.sources.json_files import check_documents, check_lines
 from lakeload.sources.landing import landed
 
 
@@ -19,11 +20,18 @@ def _metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed(spark, data_dir, "category_metadata")
 
 
-def product_line_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Check every raw JSON line against the product schema and write the unreadable ones to `quarantine`."""
+def product_line_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check every raw JSON line against the product schema and write the unreadable ones to a quarantine."""
     checked = check_lines(landed(spark, data_dir, "product_lines"))
-    VersionedTable(spark, quarantine or new_workspace(spark, "unreadable-lines")).overwrite(unreadable_lines(checked))
-    return validation.line_report(checked)
+    quarantine = VersionedTable(spark, output or new_workspace(spark, "unreadable-lines"))
+    return validation.quarantine_unreadable(checked, ["line_id", "batch_no"], quarantine)
+
+
+def product_document_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check every whole JSON file likewise, so that those which the flattening leaves out are accounted for."""
+    checked = check_documents(landed(spark, data_dir, "product_docs"), PRODUCT_DOCUMENT)
+    quarantine = VersionedTable(spark, output or new_workspace(spark, "unreadable-documents"))
+    return validation.quarantine_unreadable(checked, ["doc_id", "file_path"], quarantine)
 
 
 def product_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +39,9 @@ def product_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.infer_product_fields(landed(spark, data_dir, "product_lines"))
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Write the records that fail a check to `quarantine`, whole, and list them with their reasons."""
-    table = VersionedTable(spark, quarantine or new_workspace(spark, "failing-records"))
+def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the records that fail a check to a quarantine, whole, and list them with their reasons."""
+    table = VersionedTable(spark, output or new_workspace(spark, "failing-records"))
     table.overwrite(validation.failing_records(_feed(spark, data_dir), _metadata(spark, data_dir)))
     return table.read().select("envelope_id", "pos", "batch_no", "id", "category", "reasons")
 

@@ -8,6 +8,8 @@ from lakeload.plans.shared_sql import (
     NEWEST_FIRST,
     RECORDS,
     fits,
+    product_fits,
+    strict_json,
     well_formed_time,
 )
 
@@ -23,6 +25,29 @@ LINE_STATUSES = f"""
 WITH {LINES} SELECT line_id, batch_no, status, IF(status = 'ok', len(items), 0)::INT AS records FROM checked_lines
 """
 
+_HEAD_FITS = " AND ".join(
+    fits(f"json_extract(doc, '$.{path}')", kind)
+    for path, kind in {
+        "source": "struct",
+        "source.contact": "struct",
+        "export": "struct",
+        "export.page": "struct",
+        "export.page.number": "bigint",
+        "export.page.total": "bigint",
+        "products": "array",
+    }.items()
+)
+
+DOCUMENT_STATUSES = f"""
+SELECT doc_id, file_path,
+       CASE WHEN regexp_full_match(body, '[ \\t\\r\\n]*') THEN 'blank'
+            WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+            WHEN NOT ({_HEAD_FITS}) OR false IN list_transform(items, lambda p: {product_fits("p")}) THEN 'mistyped'
+            ELSE 'ok' END AS status,
+       IF(status = 'ok', len(items), 0)::INT AS records
+FROM (SELECT *, {strict_json("body")} AS doc, json_extract(doc, '$.products[*]') AS items FROM product_docs)
+"""
+
 INFERRED_FIELDS = f"""
 WITH {LINES}
 SELECT batch_no, member.key AS field,
@@ -85,7 +110,8 @@ FROM (
     SELECT category, attribute,
            EXISTS (FROM declared d WHERE d.category = k.category AND d.attribute = k.attribute) AS is_allowed,
            (SELECT count(*) FROM records r WHERE r.isCategoryValid AND r.category = k.category) AS records,
-           (SELECT count(*) FROM attribute_values v WHERE v.category = k.category AND v.attribute = k.attribute) AS filled
+           (SELECT count(*) FROM attribute_values v
+            WHERE v.category = k.category AND v.attribute = k.attribute) AS filled
     FROM (SELECT category, unnest({ATTRIBUTE_NAMES}) AS attribute FROM known) AS k
 )
 """
@@ -153,7 +179,8 @@ SELECT batch_no, category,
        count(*) FILTER (outcome = 'inserted') AS inserted,
        count(*) FILTER (outcome = 'updated') AS updated,
        count(*) FILTER (outcome = 'ignored') AS ignored,
-       (SELECT count(DISTINCT id) FROM offers WHERE offers.category = o.category AND offers.batch_no <= o.batch_no) AS table_rows
+       (SELECT count(DISTINCT id) FROM offers
+        WHERE offers.category = o.category AND offers.batch_no <= o.batch_no) AS table_rows
 FROM outcomes o
 GROUP BY batch_no, category
 """
@@ -174,6 +201,7 @@ SELECT category, id,
             WHEN delivered.time < kept.time OR (delivered.time IS NULL AND kept.time IS NOT NULL) THEN 'stale'
             WHEN delivered.listed IS DISTINCT FROM kept.listed THEN 'changed'
             ELSE 'unchanged' END AS status,
-       kept.time AS old_timestamp, delivered.time AS new_timestamp, kept.price AS old_price, delivered.price AS new_price
+       kept.time AS old_timestamp, delivered.time AS new_timestamp,
+       kept.price AS old_price, delivered.price AS new_price
 FROM delivered FULL JOIN kept USING (category, id)
 """

@@ -2,17 +2,27 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from lakeload.functions.json_text import elements, is_object, members, outline, value_kind
+from lakeload.functions.json_text import mark_strings, members, parse_object, unmark, value_kind
 from lakeload.functions.text import has_text, names_where
 from lakeload.plans.metadata import mark_known
 from lakeload.plans.products import processed_at, records
+from lakeload.runtime import materialize
+from lakeload.schemas import TEXT
+from lakeload.sinks.table import VersionedTable
+from lakeload.sources.json_files import unreadable
 
 
-def line_report(checked: DataFrame) -> DataFrame:
-    """The status of each checked line, with the number of records that it yields."""
-    yielded = F.when(F.col("status") == "ok", F.size("products")).otherwise(0)
-    return checked.select("line_id", "batch_no", "status", yielded.alias("records"))
+def quarantine_unreadable(checked: DataFrame, keys: list[str], quarantine: VersionedTable) -> DataFrame:
+    """Write the checked lines or documents that cannot be read to `quarantine`, parsing each text once.
+
+    Returns the `keys` of all of them, with their status and the number of `records` that they yield.
+    """
+    yielded = F.coalesce(F.array_size("products"), F.lit(0))
+    findings = materialize(checked.select(*keys, "status", yielded.alias("records"), "body"))
+    quarantine.overwrite(unreadable(findings).drop("records"))
+    return findings.drop("body")
 
 
 def infer_product_fields(lines: DataFrame) -> DataFrame:
@@ -20,8 +30,8 @@ def infer_product_fields(lines: DataFrame) -> DataFrame:
 
     Every line counts, not a sample, so a single odd value shows.
     """
-    body = F.col("body")
-    products = F.when(is_object(body), elements(members(outline(body))["products"]))
+    marked_envelope = StructType().add(" products", ArrayType(TEXT))
+    products = parse_object(mark_strings(F.col("body")), marked_envelope)[" products"]
     values = (
         lines.select("batch_no", F.explode(products).alias("product"))
         .select("batch_no", F.explode(members(F.col("product"))).alias("field", "value"))
@@ -36,7 +46,7 @@ def infer_product_fields(lines: DataFrame) -> DataFrame:
     return (
         values.groupBy("batch_no", "field", value_kind(F.col("value")).alias("kind"))
         .count()
-        .groupBy("batch_no", "field")
+        .groupBy("batch_no", unmark(F.col("field")).alias("field"))
         .agg(F.collect_list("kind").alias("kinds"), F.sum("count").alias("records"))
         .select(
             "batch_no",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.json_text import is_object, members, outline
+from lakeload.functions.json_text import is_object, mark_strings, members, unmark
 from lakeload.schemas import ATTRIBUTES, FIXED_COLUMNS
 
 # Every category becomes a table. Metadata that asks for more is a mistake and fails the load.
@@ -21,13 +21,14 @@ MAX_CATEGORY_TABLES = 10_000
 
 def declarations(files: DataFrame) -> DataFrame:
     """Rows of `file_name`, `category` and `attribute`, with repeats; null where there is no attribute."""
-    body = F.col("body")
-    top_level = F.when(is_object(body), members(outline(body)))
+    body, description, group = F.col("body"), F.col("description"), F.col("group")
+    top_level = F.when(is_object(body), members(mark_strings(F.ltrim(body, F.lit(" \t\r\n")))))
     return (
         files.select("file_name", F.explode(top_level).alias("category", "description"))
-        .where(F.col("description").startswith("{"))
-        .select("file_name", "category", F.explode_outer(members(F.col("description"))).alias("group", "member"))
-        .select("file_name", "category", F.explode_outer(F.map_keys(members(F.col("member")))).alias("attribute"))
+        .where(description.startswith("{"))
+        .select("file_name", "category", F.explode_outer(F.map_values(members(description))).alias("group"))
+        .select("file_name", "category", F.explode_outer(F.map_keys(members(group))).alias("attribute"))
+        .withColumns({name: unmark(F.col(name)) for name in ("category", "attribute")})
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.plans.metadata import CategoryLayout
-from lakeload.plans.models.text_features import in_holdout, tag, with_features, with_linear_estimate, words
+from lakeload.plans.models.text_features import in_holdout, tag, with_hashed_features, with_linear_estimate, words
 from lakeload.plans.products import PRODUCT_KEY, current_products, newest, records
 from lakeload.plans.ratings.extract import RATING_COLUMNS, reviews, stars
 from lakeload.runtime import materialize
@@ -31,8 +31,9 @@ def suggest_categories(envelopes: DataFrame, layout: CategoryLayout) -> DataFram
             F.concat(words("title", "specs"), tag("price", F.floor(F.log2("price")))).alias("tokens"),
         )
     )
-    described = with_features(products, F.col("tokens"))
+    described = with_hashed_features(products)
     training = described.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    # The layout bounds the number of labels.
     labels = sorted(row.label for row in training.select("label").distinct().collect())
     suggestion, confidence = F.lit(None), F.lit(None)
     if labels:
@@ -51,12 +52,10 @@ def suggest_categories(envelopes: DataFrame, layout: CategoryLayout) -> DataFram
 
 def estimate_stars(envelopes: DataFrame) -> DataFrame:
     """The stars that each distinct review's words suggest, learned from the reviews that state theirs."""
-    rated = F.col("stars").isNotNull()
-    distinct = materialize(
-        reviews(envelopes).distinct().withColumn("stars", stars()).withColumn("held_out", rated & in_holdout(F.col("id")))
-    )
-    target = F.when(~F.col("held_out"), F.col("stars"))
-    estimated = with_linear_estimate(distinct, words("title", "content"), target, penalty=0.002)
+    held_out = stars().isNotNull() & in_holdout(F.col("id"))
+    described = {"stars": stars(), "held_out": held_out, "tokens": words("title", "content")}
+    distinct = materialize(reviews(envelopes).distinct().withColumns(described))
+    estimated = with_linear_estimate(distinct, F.when(~F.col("held_out"), F.col("stars")))
     return estimated.select(
         *RATING_COLUMNS, "stars", "held_out", F.round(_clipped("estimate", 1.0, 5.0), 4).alias("predicted_stars")
     )
@@ -68,18 +67,13 @@ def estimate_prices(envelopes: DataFrame) -> DataFrame:
     The fit is to the logarithm, since a brand or a kind of product changes a price by a factor.
     """
     priced = F.coalesce(F.col("price") > 0, F.lit(False))
+    tokens = F.concat(tag("category", F.col("category")), tag("brand", F.col("Brand")), words("title", "specs"))
     products = materialize(
         current_products(envelopes, ["title", "specs", "Brand", "price"]).select(
-            *PRODUCT_KEY,
-            "price",
-            (priced & in_holdout(F.col("id"))).alias("held_out"),
-            F.concat(tag("category", F.col("category")), tag("brand", F.col("Brand")), words("title", "specs")).alias(
-                "tokens"
-            ),
+            *PRODUCT_KEY, "price", (priced & in_holdout(F.col("id"))).alias("held_out"), tokens.alias("tokens")
         )
     )
-    target = F.when(priced & ~F.col("held_out"), F.log("price"))
-    estimated = with_linear_estimate(products, F.col("tokens"), target, penalty=0.002)
+    estimated = with_linear_estimate(products, F.when(priced & ~F.col("held_out"), F.log("price")))
     predicted = F.round(F.exp(_clipped("estimate", 0.0, _MAX_LOG_PRICE)), 2)
     return estimated.select(*PRODUCT_KEY, "price", "held_out", predicted.alias("predicted_price"))
 

@@ -1,16 +1,21 @@
-"""Hashed bags of words, and a linear fit on them.
+"""Bags of words, and a linear fit on them. A model has a fixed size, whatever the texts hold."""
 
-Hashing needs no vocabulary, so a model has a fixed size whatever the texts hold, and a word that
-training never saw is no special case.
-"""
-
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHED_FEATURES = 2**16
 
+# Few enough to solve the normal equations, which takes one pass over the rows instead of one per iteration.
+VOCABULARY_SIZE = 1500
+
+# Each weight of a linear fit is pulled towards zero as if by this many more examples.
+RIDGE_EXAMPLES = 3.0
+
+# No word or tag is empty. Given to every row, this token counts the rows.
+_EVERY_ROW = ""
+
 
 def words(*columns: str) -> Column:
     """All words and numbers of the text columns, in lower case. Null text has none."""
@@ -22,27 +27,35 @@ def tag(name: str, value: Column) -> Column:
     return F.array(F.concat_ws("", F.lit(f"{name}="), value))
 
 
-def with_features(rows: DataFrame, tokens: Column) -> DataFrame:
-    """Add `features`, which marks the tokens that a row has."""
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("tokens", tokens)).drop("tokens")
-
-
 def in_holdout(product_id: Column) -> Column:
     """The fifth or so of the products that no model trains on, the same ones on every run."""
     return product_id.endswith("3") | product_id.endswith("7")
 
 
-def with_linear_estimate(rows: DataFrame, tokens: Column, target: Column, penalty: float) -> DataFrame:
-    """Add an `estimate` of `target` to all rows, by ridge regression on those where it is not null.
+def with_hashed_features(rows: DataFrame) -> DataFrame:
+    """Add `features`, which marks the `tokens` that a row has, without the need for a vocabulary."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(rows)
+
 
-    Equal examples are merged into one with a weight first. Without any example the estimate is null.
+def with_linear_estimate(rows: DataFrame, target: Column) -> DataFrame:
+    """Add an `estimate` of `target` from the `tokens`, by ridge regression on the rows where it is not null.
+
+    The commonest tokens get a weight each, and the others have no effect. Without any example the
+    estimate is null.
     """
-    examples = rows.select(tokens.alias("tokens"), target.alias("label")).dropna().groupBy("tokens", "label").count()
-    if rows.where(target.isNotNull()).isEmpty():
-        return rows.withColumn("estimate", F.lit(None).cast("double"))
+    examples = rows.select("tokens", target.alias("label")).dropna()
+    commonest = (
+        examples.select(F.explode(F.array_union("tokens", F.lit([_EVERY_ROW]))).alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("examples"))
+        .orderBy(F.desc("examples"), "token")
+        .take(VOCABULARY_SIZE + 1)
+    )
+    if len(commonest) < 2:
+        return rows.withColumn("estimate", examples.agg(F.avg("label")).scalar())
+    every_row, *vocabulary = commonest
+    vectors = CountVectorizerModel.from_vocabulary([row.token for row in vocabulary], "tokens", "features", binary=True)
     regression = LinearRegression(
-        weightCol="count", predictionCol="estimate", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
+        predictionCol="estimate", solver="normal", standardization=False, regParam=RIDGE_EXAMPLES / every_row.examples
     )
-    model = regression.fit(with_features(examples, F.col("tokens")))
-    return model.transform(with_features(rows, tokens)).drop("features")
+    return regression.fit(vectors.transform(examples)).transform(vectors.transform(rows)).drop("features")

@@ -1,4 +1,4 @@
-"""The ratings jobs, run over a landing folder."""
+"""The ratings jobs, run over a landing folder. Without an `output` a job writes to a new workspace."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +10,16 @@ from lakeload.sources.json_files import check_lines, envelopes_of
 from lakeload.sources.landing import each_batch, landed
 
 
-def ratings_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ratings CSV of all valid records and return it as read back."""
-    table = ratings_table(spark, new_workspace(spark, "ratings"))
+    table = ratings_table(spark, output or new_workspace(spark, "ratings"))
     table.overwrite(ratings(landed(spark, data_dir, "product_feed"), valid_only=True))
     return table.read()
 
 
-def ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the ratings of each raw delivery to one CSV extract, at most once, and return all of it."""
-    table = ratings_table(spark, new_workspace(spark, "ratings"))
+    table = ratings_table(spark, output or new_workspace(spark, "ratings"))
     lines = landed(spark, data_dir, "product_lines")
     delivered = ratings(envelopes_of(check_lines(lines)), "batch_no")
     for batch_no, batch in each_batch(lines, delivered):
@@ -27,9 +27,9 @@ def ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_or_empty(delivered.drop("batch_no").schema)
 
 
-def ratings_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the ratings of all deliveries into a table that holds each review once."""
-    table = VersionedTable(spark, new_workspace(spark, "compacted-ratings"))
+    table = VersionedTable(spark, output or new_workspace(spark, "compacted-ratings"))
     compact_ratings(ratings(landed(spark, data_dir, "product_feed"), "batch_no"), table)
     return table.read()
 

@@ -34,7 +34,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1
 BEST_REVIEWED = f"""
 WITH {RECORDS}, {REVIEWS}, {_COUNTS}
 SELECT category,
-       row_number() OVER (PARTITION BY category ORDER BY round(mean_stars, 6) DESC, rated_reviews DESC, id)::INT AS place,
+       row_number() OVER (PARTITION BY category
+                          ORDER BY round(mean_stars, 6) DESC, rated_reviews DESC, id)::INT AS place,
        id, title, rated_reviews, mean_stars
 FROM current_products JOIN counts USING (id)
 WHERE rated_reviews >= 3

@@ -74,5 +74,6 @@ def outlying_prices(envelopes: DataFrame, factor: int = 10) -> DataFrame:
     priced = materialize(current_products(envelopes, ["price"]).select(*PRODUCT_KEY, "price").dropna())
     medians = lower_median(priced.where("price > 0"), ["category"], "price", "median_price")
     price, median = F.col("price").cast(_MONEY), F.col("median_price").cast(_MONEY)
-    reason = F.when(price <= 0, "not_positive").when(price > median * factor, "high").when(price * factor < median, "low")
+    too_high, too_low = price > median * factor, price * factor < median
+    reason = F.when(price <= 0, "not_positive").when(too_high, "high").when(too_low, "low")
     return lookup(priced, medians, ["category"]).withColumn("reason", reason).dropna(subset="reason")

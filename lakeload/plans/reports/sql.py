@@ -4,7 +4,8 @@ from lakeload.plans.shared_sql import ATTRIBUTES, METADATA, NEWEST_FIRST, RECORD
 
 PREVIEW = f"""
 WITH {RECORDS}
-SELECT category, row_number() OVER (PARTITION BY category ORDER BY id)::INT AS row_no, id, title, price, ProcessedTimestamp
+SELECT category, row_number() OVER (PARTITION BY category ORDER BY id)::INT AS row_no,
+       id, title, price, ProcessedTimestamp
 FROM current_products
 QUALIFY row_no <= 20
 """
@@ -12,7 +13,8 @@ QUALIFY row_no <= 20
 PAGES = f"""
 WITH {RECORDS}
 SELECT category, page_no, list(struct_pack(id, title, price, inStock, ProcessedTimestamp) ORDER BY id) AS products
-FROM (SELECT *, ((row_number() OVER (PARTITION BY category ORDER BY id) + 99) // 100)::INT AS page_no FROM current_products)
+FROM (SELECT *, ((row_number() OVER (PARTITION BY category ORDER BY id) + 99) // 100)::INT AS page_no
+      FROM current_products)
 GROUP BY ALL
 """
 
@@ -51,7 +53,8 @@ WHERE reason IS NOT NULL
 SPECS = f"""
 WITH {RECORDS}, parsed AS (
     SELECT category, id, specs, {strict_json("specs")} AS doc,
-           coalesce(json_type(doc) = 'ARRAY' AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$[*]')), false) AS from_array,
+           coalesce(json_type(doc) = 'ARRAY' AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$[*]')),
+                    false) AS from_array,
            IF(from_array, json_extract_string(doc, '$[*]'), [specs]) AS entries
     FROM current_products
 ), entries AS (

@@ -93,15 +93,21 @@ _TYPED_FIELDS = {
     "isCategoryValid": "boolean",
 }
 _TEXT_FIELDS = ["category", "id", "ProcessedTimestamp", "title", "specs", *ATTRIBUTE_NAMES]
-_FIELDS_FIT = " AND ".join(
-    fits(f"json_extract(p, '{name}')", kind)
-    for name, kind in {**_TYPED_FIELDS, "imgs": "array", "reviews": "array"}.items()
-)
 _FIELD_VALUES = ", ".join(
     f"""try_cast(json_extract_string(p, '{name}') AS {_TYPED_FIELDS.get(name, "varchar")}) AS "{name}" """
     for name in [*_TEXT_FIELDS, *_TYPED_FIELDS]
 )
 
+
+def product_fits(product: str) -> str:
+    """SQL that tells whether a JSON value fits the product schema at every depth."""
+    kinds = {**_TYPED_FIELDS, "imgs": "array", "reviews": "array"}
+    fields = [fits(f"json_extract({product}, '{name}')", kind) for name, kind in kinds.items()]
+    reviews = f"json_extract(coalesce({product}, 'null'), '$.reviews[*]')"
+    each_review = f"false NOT IN list_transform({reviews}, lambda r: {fits('r', 'struct')})"
+    return " AND ".join([fits(product, "struct"), *fields, each_review])
+
+
 LINES = f"""
 parsed_lines AS (
     SELECT *, {strict_json("body")} AS doc, json_extract(doc, '$.products[*]') AS items FROM product_lines
@@ -109,11 +115,8 @@ parsed_lines AS (
     SELECT *,
            CASE WHEN regexp_full_match(body, '[ \\t\\r\\n]*') THEN 'blank'
                 WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-                WHEN NOT {fits("json_extract(doc, 'products')", "array")} OR false IN list_transform(
-                    items,
-                    lambda p: {fits("p", "struct")} AND {_FIELDS_FIT} AND false NOT IN list_transform(
-                        json_extract(coalesce(p, 'null'), '$.reviews[*]'), lambda r: {fits("r", "struct")})
-                ) THEN 'mistyped'
+                WHEN NOT {fits("json_extract(doc, 'products')", "array")}
+                     OR false IN list_transform(items, lambda p: {product_fits("p")}) THEN 'mistyped'
                 WHEN len(items) = 0 THEN 'no_products'
                 ELSE 'ok' END AS status
     FROM parsed_lines
@@ -138,7 +141,8 @@ def csv_records(files: str, names: list[str]) -> str:
 csv_lines AS (
     SELECT file_id, batch_no, list_filter(string_split(array_to_string(list_transform(
                string_split(regexp_replace(body, '^' || chr(65279), ''), '"'),
-               lambda piece, n: IF(n % 2 = 0, piece, replace(regexp_replace(piece, '\\r?\\n', chr(30), 'g'), ',', chr(31)))
+               lambda piece, n: IF(n % 2 = 0, piece,
+                                   replace(regexp_replace(piece, '\\r?\\n', chr(30), 'g'), ',', chr(31)))
            ), '"'), chr(30)), lambda line: line <> '') AS lines
     FROM {files}
 ), csv_records AS (

@@ -1,10 +1,10 @@
-"""What the jobs need from the Spark session: shared scratch space, caching and concurrency."""
+"""What the jobs need from the Spark session: shared scratch space, caching, settings and concurrency."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -51,6 +51,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one block, those of `settings` that the session leaves unset."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have a block list many paths with one task per core. By default Spark starts one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(len(steps)) as pool:

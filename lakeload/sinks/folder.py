@@ -12,7 +12,9 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(location)
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.location: str = self._files.makeQualified(path).toString()
+        qualified = self._files.makeQualified(path)
+        self.location: str = qualified.toString()
+        self.path: str = qualified.toUri().getPath()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -29,6 +31,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._new_path(self / name))]
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._new_path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self / name))
         try:

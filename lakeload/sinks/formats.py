@@ -4,6 +4,15 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lakeload.functions.text import named
+from lakeload.runtime import listing_in_bulk
+from lakeload.sinks import partitions
+
+MAX_ROWS_PER_FILE = 2_000_000
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -14,11 +23,42 @@ class FileFormat:
     write_options: Mapping[str, str]
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def write(
+        self,
+        rows: DataFrame,
+        location: str,
+        partition_by: str | None = None,
+        max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    ) -> None:
+        """Write a new folder, with a subfolder per value of the text column `partition_by`.
+
+        A `location` that exists is an error: nothing is ever overwritten.
+        """
+        writer = rows.write
+        if partition_by:
+            writer = partitions.to_labels(rows, partition_by).write.partitionBy(partition_by)
+        writer.format(self.source).options(maxRecordsPerFile=max_rows_per_file, **self.write_options).save(location)
+
+    def read(
+        self,
+        spark: SparkSession,
+        locations: str | list[str],
+        schema: StructType,
+        partition_by: str | None = None,
+        **options: str,
+    ) -> DataFrame:
+        """The rows that `write` put into `locations`."""
+        stored = StructType(list(schema)).add(partitions.EXACT_VALUE, "string") if partition_by else schema
+        with listing_in_bulk(spark):
+            rows = spark.read.load(locations, self.source, stored, **self.read_options, **options)
+        return partitions.from_labels(rows, partition_by).select(*map(named, schema.names)) if partition_by else rows
+
 
 # RFC 4180 quoting. A fixed line separator stops Spark from rewriting line breaks inside values.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

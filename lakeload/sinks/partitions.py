@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeload.functions.text import named
 
@@ -32,6 +33,8 @@ def label_of_folder(folder: str) -> str | None:
 
 def to_labels(rows: DataFrame, column: str) -> DataFrame:
     """Prepare rows for a write that is partitioned by the text column `column`."""
+    if rows.schema[column].dataType != StringType():
+        raise ValueError(f"the partition column {column} must hold text")
     value = named(column)
     return rows.withColumns({column: label(value), EXACT_VALUE: F.when(~value.rlike(_FITS_A_FOLDER), value)})
 

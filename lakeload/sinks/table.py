@@ -10,21 +10,23 @@ files it is reading. A table has one writer at a time; a second one fails when i
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from lakeload.functions.text import named
 from lakeload.operators.shape import empty_frame
+from lakeload.operators.upsert import Combine, combine_affected
 from lakeload.sinks import partitions
 from lakeload.sinks.folder import Folder
-from lakeload.sinks.formats import FORMATS, PARQUET, FileFormat
+from lakeload.sinks.formats import FORMATS, MAX_ROWS_PER_FILE, PARQUET, FileFormat
 
-MAX_ROWS_PER_FILE = 2_000_000
+# Below this size, shuffling the stored rows costs less than finding out which of them a load affects.
+LARGE_TABLE_BYTES = 2**30
 
 _WRITE_ID = "write_id"
 _BATCH = "batch_no="
@@ -41,8 +43,9 @@ class LoadId(NamedTuple):
     step: int = 0
 
     @classmethod
-    def of_batch(cls, batch_no: int) -> "LoadId":
-        return cls(f"{_BATCH}{batch_no}")
+    def of_batch(cls, batch_no: int | None) -> "LoadId | None":
+        """The load of a numbered delivery. One without a number cannot be recognised again."""
+        return None if batch_no is None else cls(f"{_BATCH}{batch_no}")
 
 
 @dataclass(frozen=True)
@@ -53,9 +56,9 @@ class Version:
     file_format: str
     partition_by: str | None
     schema: StructType
-    folders: list[str]
-    loads: dict[str, int]
-    properties: dict[str, Any]
+    folders: list[str] = field(default_factory=list)
+    loads: dict[str, int] = field(default_factory=dict)
+    properties: dict[str, Any] = field(default_factory=dict)
 
     def holds(self, load: LoadId | None) -> bool:
         return load is not None and load.name in self.loads and load.step <= self.loads[load.name]
@@ -70,7 +73,11 @@ class Version:
 
 
 class VersionedTable:
-    """A table at `location`. The format and partitioning are for writing; versions know their own."""
+    """A table at `location`. The format and partitioning are for writing; versions know their own.
+
+    Every write takes an optional `load`, and does nothing if the table holds that load already.
+    Its other keyword arguments become the `properties` of the new version.
+    """
 
     def __init__(
         self,
@@ -92,10 +99,12 @@ class VersionedTable:
         published, first_retained = self._log()
         return [number for number in published if number >= first_retained]
 
-    def version(self, number: int) -> Version:
-        if number not in self.version_numbers():
-            raise VersionNotFound(f"{self.folder.location} has no version {number}")
-        return self._version_file(number)
+    def version(self, number: int | None = None) -> Version:
+        """A version that can be read, by default the newest."""
+        numbers = [readable for readable in self.version_numbers() if number in (None, readable)]
+        if not numbers:
+            raise VersionNotFound(f"{self.folder.location} has no version {'yet' if number is None else number}")
+        return self._version_file(numbers[-1])
 
     def history(self) -> list[Version]:
         return [self._version_file(number) for number in self.version_numbers()]
@@ -118,60 +127,87 @@ class VersionedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later loads do not affect the frame."""
-        version = self._newest() if number is None else self.version(number)
+        version = self.version(number)
         return self._scan(version, version.folders)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The newest rows, or none of the given shape if nothing has been loaded yet."""
-        latest = self.latest()
-        return self._scan(latest, latest.folders) if latest else empty_frame(self.spark, schema)
+        base = self._base(schema)
+        return self._scan(base, base.folders)
 
     def read_partition(self, value: str | None) -> DataFrame:
         """The newest rows that have `value` in the partition column. No other folder is listed."""
-        version = self._newest()
+        version = self.version()
         wanted = self.spark.range(1).select(F.lit(value).cast("string").alias(version.partition_by))
         return self._scan(version, self._folders_touched_by(wanted, version))
 
     def locations(self) -> list[str]:
         """The folders of the newest version, for readers that do not use this library."""
-        return [self.folder / name for name in self._newest().folders]
+        return [self.folder / name for name in self.version().folders]
 
     def overwrite(self, rows: DataFrame, load: LoadId | None = None, **properties: Any) -> Version:
         """Publish `rows` as the whole table."""
-        return self._publish(lambda base: (rows, []), load, properties)
+        base = self._base(rows.schema)
+        if base.holds(load):
+            return base
+        return self._publish(base, rows.schema, [], self._write(rows), load, properties)
 
     def append(self, rows: DataFrame, load: LoadId | None = None, **properties: Any) -> Version:
         """Publish the stored rows, whose files stay as they are, together with `rows`."""
-        return self._publish(lambda base: (rows, base.folders if base else []), load, properties)
+        base = self._base(rows.schema)
+        if base.holds(load):
+            return base
+        return self._publish(base, rows.schema, base.folders, self._write(rows), load, properties)
+
+    def replace_partitions(self, rows: DataFrame, load: LoadId | None = None, **properties: Any) -> Version:
+        """Publish `rows` in place of the partitions that they fall into. The others keep their files."""
+        if self._partition_by is None:
+            raise ValueError(f"{self.folder.location} is not partitioned")
+        base = self._base(rows.schema)
+        if base.holds(load):
+            return base
+        written = self._write(rows)
+        replaced = set(map(partitions.label_of_folder, written))
+        kept = [name for name in base.folders if partitions.label_of_folder(name) not in replaced]
+        return self._publish(base, rows.schema, kept, written, load, properties)
 
     def merge(
         self,
         delivered: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Combine,
         load: LoadId | None = None,
+        keys: Sequence[str] = (),
         **properties: Any,
     ) -> Version:
-        """Publish `combine(stored, delivered)` in place of the stored rows.
+        """Publish `combine(stored, delivered)` in place of the stored rows. A missing table counts as empty.
 
-        In a partitioned table only the partitions that `delivered` has rows for are read and
-        replaced. A missing table counts as empty.
+        Only the partitions that `delivered` has rows for are read and replaced. Passing `keys` says
+        that `combine` changes no row whose key was not delivered; a large table then keeps those
+        rows out of the shuffle.
         """
-
-        def change(base: Version | None) -> tuple[DataFrame, list[str]]:
-            if base is None:
-                return combine(empty_frame(self.spark, delivered.schema), delivered), []
-            touched = self._folders_touched_by(delivered, base)
-            return combine(self._scan(base, touched), delivered), sorted(set(base.folders) - set(touched))
-
-        return self._publish(change, load, properties)
-
-    def replace_partitions(self, rows: DataFrame, load: LoadId | None = None, **properties: Any) -> Version:
-        """Publish `rows` in place of the partitions that they fall into. The others keep their files."""
-        return self.merge(rows, lambda stored, delivered: delivered, load, **properties)
+        base = self._base(delivered.schema)
+        if base.holds(load):
+            return base
+        touched = self._folders_touched_by(delivered, base)
+        stored = self._scan(base, touched)
+        if keys and sum(map(self.folder.size, touched)) > LARGE_TABLE_BYTES:
+            rows = combine_affected(stored, delivered, keys, combine)
+        else:
+            rows = combine(stored, delivered)
+        kept = sorted(set(base.folders) - set(touched))
+        return self._publish(base, rows.schema, kept, self._write(rows), load, properties)
 
     def restore(self, number: int) -> Version:
         """Publish an earlier version again, without copying its files. Later loads are forgotten."""
-        return self._commit(replace(self.version(number), number=self._newest().number + 1))
+        return self._commit(replace(self.version(number), number=self.version().number + 1))
+
+    def compact(self) -> Version:
+        """Publish the same rows in few, large files. Worth doing now and then after many appends."""
+        base = self.version()
+        by_partition = [named(base.partition_by)] if base.partition_by else []
+        as_stored = VersionedTable(self.spark, self.folder.location, FORMATS[base.file_format], base.partition_by)
+        written = as_stored._write(self._scan(base, base.folders).hint("rebalance", *by_partition))
+        return self._commit(replace(base, number=base.number + 1, folders=written))
 
     def expire(self, keep: int) -> list[str]:
         """Withdraw all but the newest `keep` versions, and free the folders that only they used.
@@ -190,8 +226,9 @@ class VersionedTable:
             return {name for number in numbers for name in self._version_file(number).folders}
 
         unused = folders_of(published) - folders_of(retained)
-        for name in [name for name in self._own_folders if name in unused]:
-            self.folder.remove(name)
+        for name in self._own_folders:
+            if name in unused:
+                self.folder.remove(name)
         return [self.folder / name for name in sorted(unused) if self.folder.has(name)]
 
     def _log(self) -> tuple[list[int], int]:
@@ -204,70 +241,62 @@ class VersionedTable:
     def _version_file(self, number: int) -> Version:
         return Version.from_json(self.folder.read_text(f"_versions/{number:010d}.json"))
 
-    def _newest(self) -> Version:
-        latest = self.latest()
-        if latest is None:
-            raise VersionNotFound(f"there is no table at {self.folder.location}")
-        return latest
+    def _base(self, schema: StructType) -> Version:
+        """The newest version, or an empty one with `schema` that stands before the first."""
+        return self.latest() or Version(-1, self._format.name, self._partition_by, schema)
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, version.schema)
-        file_format = FORMATS[version.file_format]
-        reader = self.spark.read.format(file_format.source).options(**file_format.read_options)
-        locations = [self.folder / name for name in folders]
-        if version.partition_by is None:
-            return reader.schema(version.schema).load(locations)
-        stored = StructType(list(version.schema)).add(partitions.EXACT_VALUE, "string").add(_WRITE_ID, "string")
-        rows = reader.schema(stored).option("basePath", self.folder / "data").load(locations)
-        return partitions.from_labels(rows, version.partition_by).select(*map(named, version.schema.names))
+        rows = FORMATS[version.file_format].read(
+            self.spark,
+            [self.folder / name for name in folders],
+            StructType(list(version.schema)).add(_WRITE_ID, "string"),
+            version.partition_by,
+            basePath=self.folder / "data",
+        )
+        return rows.drop(_WRITE_ID)
 
     def _folders_touched_by(self, rows: DataFrame, version: Version) -> list[str]:
         """The stored folders of the partitions that `rows` fall into. One label per folder is fetched."""
-        if version.partition_by is None:
+        if version.partition_by is None or not version.folders:
             return version.folders
         value = named(version.partition_by)
         labels = {row[0] for row in rows.select(value).distinct().select(partitions.label(value)).collect()}
         return [name for name in version.folders if partitions.label_of_folder(name) in labels]
 
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write `rows` to a new folder and name its partitions, or itself if it has none."""
+        name = f"data/{_WRITE_ID}={uuid.uuid4().hex}"
+        self._format.write(rows, self.folder / name, self._partition_by, self._max_rows_per_file)
+        written = [name]
+        if self._partition_by:
+            written = sorted(f"{name}/{child}" for child in self.folder.children(name) if "=" in child)
+        self._own_folders.update(written)
+        return written
+
     def _publish(
         self,
-        change: Callable[[Version | None], tuple[DataFrame, list[str]]],
+        base: Version,
+        schema: StructType,
+        kept: list[str],
+        written: list[str],
         load: LoadId | None,
         properties: Mapping[str, Any],
     ) -> Version:
-        """Write and commit what `change` makes of the newest version: new rows, and folders to keep."""
-        base = self.latest()
-        if base and base.holds(load):
-            return base
-        rows, kept = change(base)
+        """Commit the version after `base`, made of the folders `kept` from it and those just `written`."""
         if kept and (base.file_format, base.partition_by) != (self._format.name, self._partition_by):
             raise ValueError(f"{self.folder.location} is stored in another format or partitioning")
-        schema = _widened(base.schema, rows.schema) if kept else rows.schema
-        return self._commit(
-            Version(
-                number=base.number + 1 if base else 0,
-                file_format=self._format.name,
-                partition_by=self._partition_by,
-                schema=schema.toNullable(),
-                folders=kept + self._write(rows),
-                loads={**(base.loads if base else {}), **({load.name: load.step} if load else {})},
-                properties=dict(properties),
-            )
+        version = Version(
+            number=base.number + 1,
+            file_format=self._format.name,
+            partition_by=self._partition_by,
+            schema=(_widened(base.schema, schema) if kept else schema).toNullable(),
+            folders=kept + written,
+            loads={**base.loads, load.name: load.step} if load else base.loads,
+            properties=dict(properties),
         )
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write `rows` to a new folder and name its partitions, or itself if it has none."""
-        name, column = f"data/{_WRITE_ID}={uuid.uuid4().hex}", self._partition_by
-        if column and rows.schema[column].dataType != StringType():
-            raise ValueError(f"the partition column {column} must hold text")
-        writer = partitions.to_labels(rows, column).write.partitionBy(column) if column else rows.write
-        writer.format(self._format.source).options(
-            maxRecordsPerFile=self._max_rows_per_file, **self._format.write_options
-        ).save(self.folder / name)
-        written = [f"{name}/{child}" for child in self.folder.children(name) if "=" in child] if column else [name]
-        self._own_folders.update(written)
-        return sorted(written)
+        return self._commit(version)
 
     def _commit(self, version: Version) -> Version:
         self.folder.publish_text(f"_versions/{version.number:010d}.json", version.to_json())
@@ -276,9 +305,9 @@ class VersionedTable:
 
 def _widened(stored: StructType, delivered: StructType) -> StructType:
     """The stored columns followed by the new ones. Old files stay readable only if no type changes."""
-    known = {field.name.lower(): field for field in stored}
-    for field in delivered:
-        old = known.setdefault(field.name.lower(), field)
-        if (old.name, old.dataType.simpleString()) != (field.name, field.dataType.simpleString()):
-            raise ValueError(f"{field.simpleString()} does not match the stored {old.simpleString()}")
+    known = {column.name.lower(): column for column in stored}
+    for column in delivered:
+        old = known.setdefault(column.name.lower(), column)
+        if old.simpleString() != column.simpleString():
+            raise ValueError(f"{column.simpleString()} does not match the stored {old.simpleString()}")
     return StructType(list(known.values()))

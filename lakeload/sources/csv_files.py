@@ -1,22 +1,24 @@
-"""Delivered CSV, either as files or as texts in a `body` column."""
+"""Delivered CSV, either as files or as texts in a `body` column.
+
+Both are read alike: lines end in CRLF or LF, empty lines are skipped, and fields are taken by
+position and not trimmed. Empty and missing fields are null, and surplus ones are dropped.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
+from lakeload.schemas import TEXT, struct
 
 
 def parse_csv(
     files: DataFrame, columns: Sequence[str], header: bool = True, dialect: CsvDialect = COMMA_SEPARATED
 ) -> DataFrame:
-    """One row per record of each `body`: the file's other columns, `position` and `columns` as text.
-
-    Fields are taken by position and not trimmed. Empty and missing ones are null, surplus ones are
-    dropped. `position` rises through a file.
-    """
+    """One row per record of each `body`: the file's other columns, its `position` there and `columns` as text."""
     others = [name for name in files.columns if name != "body"]
     records = files.select(*others, F.posexplode(dialect.records(F.col("body"))).alias("position", "_record"))
     if header:
@@ -26,18 +28,46 @@ def parse_csv(
     return cut.select(*others, "position", *values)
 
 
+def read_csv(
+    reader: DataFrameReader | DataStreamReader,
+    location: str,
+    columns: Sequence[str],
+    header: bool = True,
+    dialect: CsvDialect = COMMA_SEPARATED,
+) -> DataFrame:
+    """The records of the files in a folder and its subfolders, as text. Files may be of any size.
+
+    `reader` is `spark.read` or `spark.readStream`. Left to guess the line ending, Spark would
+    rewrite the line breaks inside quotes. So lines end at LF, a line that is only a CR is skipped as
+    a comment, and a CR that ends a record is taken off afterwards.
+    """
+    reader = reader.schema(struct(**dict.fromkeys(columns, TEXT))).options(**_options(dialect))
+    rows = reader.options(header=header, lineSep="\n", comment="\r").csv(location)
+    return rows.select(*(_field(name, columns[index:]).alias(name) for index, name in enumerate(columns, 1)))
+
+
 def read_typed_csv(
     spark: SparkSession, location: str, schema: StructType | None = None, dialect: CsvDialect = COMMA_SEPARATED
 ) -> DataFrame:
-    """CSV files with a header, as typed columns. Without a `schema` the types are inferred."""
-    return spark.read.csv(
-        location,
-        schema,
-        sep=dialect.separator,
-        quote=dialect.quote,
-        escape=dialect.quote,
-        header=True,
-        multiLine=True,
-        inferSchema=schema is None,
-        recursiveFileLookup=True,
-    )
+    """CSV files with a header, as typed columns. Without a `schema`, names and types come from the files."""
+    return spark.read.options(**_options(dialect)).csv(location, schema, header=True, inferSchema=schema is None)
+
+
+def _options(dialect: CsvDialect) -> dict[str, str]:
+    return {
+        "sep": dialect.separator,
+        "quote": dialect.quote,
+        "escape": dialect.quote,
+        "charToEscapeQuoteEscaping": dialect.quote,
+        "multiLine": "true",
+        "recursiveFileLookup": "true",
+        # The default of a million characters is allocated anew for every file, however small.
+        "inputBufferSize": str(2**16),
+    }
+
+
+def _field(name: str, later: Sequence[str]) -> Column:
+    """A field, without the CR of the line end if none of the `later` fields follows it."""
+    value = F.col(name)
+    ends_line = value.endswith("\r") & F.coalesce(F.lit(None), *later).isNull()
+    return F.when(ends_line, F.nullif(F.left(value, F.length(value) - 1), F.lit(""))).otherwise(value)

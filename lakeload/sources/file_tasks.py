@@ -4,6 +4,7 @@ Tasks cannot reach Hadoop's file systems from Python and use Arrow's. A task may
 operation can be repeated.
 """
 
+import codecs
 import posixpath
 import sys
 import uuid
@@ -15,6 +16,12 @@ from pyspark import cloudpickle
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# A file's path within its folder, its size, and the second of its last change.
+FileEntry = tuple[str, int, int]
+
+# No file larger than this is opened just to see whether it has records.
+_MAX_HEADER_BYTES = 2**16
+
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a fully qualified Hadoop location."""
@@ -38,8 +45,8 @@ def write_files(folder: str, files: Iterable[tuple[str, str]]) -> None:
         storage.move(draft, f"{root}/{name}")
 
 
-def move_files(source: str, target: str, files: Iterable[tuple[str, int, int]]) -> None:
-    """Move (relative path, size, second of last change) entries from `source` to `target`.
+def move_files(source: str, target: str, files: Iterable[FileEntry]) -> None:
+    """Move files from `source` to the same relative paths in `target`.
 
     A file that is gone was moved before, and one with another size or time is a new delivery that
     stays. Nothing in `target` is replaced: a name that is taken gets a random suffix.
@@ -58,14 +65,28 @@ def move_files(source: str, target: str, files: Iterable[tuple[str, int, int]])
         storage.move(found.path, destination)
 
 
-def empty_files(folder: str, suffix: str) -> list[tuple[str, int, int]]:
-    """Entries for `move_files` of the visible files below `folder` that have no content."""
+def move_files_without_records(source: str, target: str, files: Iterable[FileEntry]) -> None:
+    """`move_files` for those of `files` that have at most one line with anything on it."""
+    storage, root = open_location(source)
+
+    def is_bare(name: str) -> bool:
+        found = storage.get_file_info(f"{root}/{name}")
+        if not found.is_file or found.size > _MAX_HEADER_BYTES:
+            return False
+        with storage.open_input_stream(found.path, compression=None) as stream:
+            return b"\n" not in stream.read().removeprefix(codecs.BOM_UTF8).strip(b"\r\n")
+
+    move_files(source, target, ((name, size, modified) for name, size, modified in files if is_bare(name)))
+
+
+def list_files(folder: str, suffix: str) -> list[FileEntry]:
+    """The files below `folder` that end in `suffix`, except those which Spark treats as hidden."""
     storage, root = open_location(folder)
     listing = storage.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
-    empty = ((found.path[len(root) + 1 :], found.mtime_ns) for found in listing if found.size == 0)
+    files = ((found.path[len(root) + 1 :], found) for found in listing if found.is_file)
     return [
-        (name, 0, modified // 10**9)
-        for name, modified in empty
+        (name, found.size, found.mtime_ns // 10**9)
+        for name, found in files
         if name.lower().endswith(suffix) and not any(part.startswith(("_", ".")) for part in name.split("/"))
     ]
 

@@ -1,19 +1,21 @@
 """A folder that CSV files are delivered to, and the archive they move to once they are loaded."""
 
 import uuid
+from collections.abc import Sequence
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
 from lakeload.sinks.folder import Folder
 from lakeload.sinks.table import VersionedTable
 from lakeload.sources import file_tasks
+from lakeload.sources.csv_files import read_csv
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-_RECEIPT_SCHEMA = "file_path string, size long, modified long"
+_RECEIPT_SCHEMA = "name string, size long, modified long"
 
 
 def with_numbered_paths(files: DataFrame) -> DataFrame:
@@ -22,44 +24,54 @@ def with_numbered_paths(files: DataFrame) -> DataFrame:
     return files.withColumn("file_path", F.format_string("batch-%d/%d_%.100s.csv", "batch_no", "file_id", stem))
 
 
+def deliver(files: DataFrame, location: str) -> None:
+    """Write rows of a relative `file_path` and a `body` out as files, for instance to load them once more."""
+    folder = Folder(files.sparkSession, location)
+    folder.create()
+    files.select("file_path", "body").foreachPartition(partial(file_tasks.write_files, folder.location))
+
+
+def with_positions(records: DataFrame) -> DataFrame:
+    """Add a `position` that rises through each file. One task reads a file, in order, also when run again."""
+    return records.withColumn("position", F.monotonically_increasing_id())
+
+
 class Inbox:
-    """The CSV files in a folder and its subfolders. Names that start with `_` or `.` are passed over.
+    """The `.csv` files, with a header, in a folder and its subfolders. Names starting with `_` or `.` are ignored.
 
-    Files come as rows of `file_path` (relative), `size`, `modified` and `body`. A path of the form
+    Records come with the `file_path`, `size` and `modified` time of their file. A path that ends like
     `batch-3/17_accounts.csv` also gives a `batch_no` and a `file_id`; otherwise these are null.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self, spark: SparkSession, location: str, columns: Sequence[str], dialect: CsvDialect = COMMA_SEPARATED
+    ):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._columns = columns
+        self._dialect = dialect
 
     def read(self) -> DataFrame:
-        """The files that are there now. The frame keeps to them, whatever arrives later."""
-        reader = self.spark.read.format("binaryFile").options(**_FILE_OPTIONS)
-        return self._described(reader.load(self.folder.location))
+        """The records of the files that are there now. The frame keeps to them, whatever arrives later."""
+        return self._records(self.spark.read)
 
     def stream(self, files_per_micro_batch: int | None = None) -> DataFrame:
-        """The files as they arrive, each path once, however old a file's time stamp is."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        reader = reader.options(maxFileAge="36500d", **_FILE_OPTIONS)
+        """The records of the files as they arrive, each path once, however old a file's time stamp is."""
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_micro_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_micro_batch)
-        return self._described(reader.load(self.folder.location))
-
-    def deliver(self, files: DataFrame) -> None:
-        """Write rows of `file_path` and `body` into the folder, for instance to load them once more."""
-        self.folder.create()
-        files.select("file_path", "body").foreachPartition(partial(file_tasks.write_files, self.folder.location))
-
-    def _described(self, files: DataFrame) -> DataFrame:
-        path = F.substr("path", F.lit(len(self.folder.location) + 2))
-        return files.select(
-            F.regexp_extract(path, r"\Abatch-(-?[0-9]+)/", 1).try_cast("int").alias("batch_no"),
-            F.regexp_extract(path, r"(?:\A|/)(-?[0-9]+)_[^/]*\z", 1).try_cast("bigint").alias("file_id"),
-            path.alias("file_path"),
-            F.col("length").alias("size"),
-            F.unix_seconds("modificationTime").alias("modified"),
-            F.col("content").cast("string").alias("body"),
+        return self._records(reader)
+
+    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        reader = reader.option("pathGlobFilter", "*.[cC][sS][vV]")
+        ending = F.substring_index("_metadata.file_path", "/", -2)
+        return read_csv(reader, self.folder.location, self._columns, dialect=self._dialect).select(
+            *self._columns,
+            _number_in(ending, r"\Abatch-(-?[0-9]+)/").try_cast("int").alias("batch_no"),
+            _number_in(ending, "/(-?[0-9]+)_").try_cast("bigint").alias("file_id"),
+            "_metadata.file_path",
+            F.col("_metadata.file_size").alias("size"),
+            F.unix_seconds("_metadata.file_modification_time").alias("modified"),
         )
 
 
@@ -72,18 +84,26 @@ class Archive:
 
     def __init__(self, inbox: Inbox, location: str, table: VersionedTable):
         self._spark = inbox.spark
-        self._inbox = inbox.folder.location
+        self._inbox = inbox.folder
         self._target = Folder(inbox.spark, location).location
         self._table = table
-        if f"{self._target}/".startswith(f"{self._inbox}/"):
+        if f"{self._target}/".startswith(self._inbox / ""):
             raise ValueError("the archive must lie outside the input folder")
-        if urlsplit(self._target)[:2] != urlsplit(self._inbox)[:2]:
+        if urlsplit(self._target)[:2] != urlsplit(self._inbox.location)[:2]:
             raise ValueError("the archive must be on the file system of the input folder")
 
-    def write_receipt(self, files: DataFrame) -> str:
-        """List `files` beside the table and return the value for the `receipt` property of a version."""
+    def write_receipt(self, records: DataFrame) -> str:
+        """List the files of `records` beside the table and return the `receipt` property for a version."""
+        # Spark reports a file as a URI, in which a plus sign stands for itself.
+        encoded = F.regexp_replace("file_path", r"\A[^/]*(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        files = (
+            records.select("file_path", "size", "modified")
+            .distinct()
+            .select(F.substr(path, F.lit(len(self._inbox.path.rstrip("/")) + 2)).alias("name"), "size", "modified")
+        )
         receipt = f"_receipts/{uuid.uuid4().hex}"
-        files.select("file_path", "size", "modified").write.parquet(self._table.folder / receipt)
+        files.write.parquet(self._table.folder / receipt)
         return receipt
 
     def settle(self) -> None:
@@ -91,14 +111,17 @@ class Archive:
         latest = self._table.latest()
         receipt = latest.properties.get("receipt") if latest else None
         if receipt and not self._table.folder.has(f"{receipt}.archived"):
-            self.move(self._spark.read.schema(_RECEIPT_SCHEMA).parquet(self._table.folder / receipt))
+            files = self._spark.read.schema(_RECEIPT_SCHEMA).parquet(self._table.folder / receipt)
+            spread = files.repartition(self._spark.sparkContext.defaultParallelism, "name")
+            spread.foreachPartition(partial(file_tasks.move_files, self._inbox.location, self._target))
             self._table.folder.publish_text(f"{receipt}.archived", "")
 
-    def move(self, files: DataFrame) -> None:
-        """Archive `files` now, under their relative paths."""
-        moving = partial(file_tasks.move_files, self._inbox, self._target)
-        files.select("file_path", "size", "modified").foreachPartition(moving)
+    def sweep(self) -> None:
+        """Archive the files that hold nothing, or nothing but a header. They appear on no receipt."""
+        if left := file_tasks.list_files(self._inbox.location, ".csv"):
+            moving = partial(file_tasks.move_files_without_records, self._inbox.location, self._target)
+            self._spark.createDataFrame(left, _RECEIPT_SCHEMA).foreachPartition(moving)
+
 
-    def sweep_empty_files(self) -> None:
-        """Archive the files without content, which Spark does not report and no load needs."""
-        file_tasks.move_files(self._inbox, self._target, file_tasks.empty_files(self._inbox, ".csv"))
+def _number_in(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -6,20 +6,20 @@ from pyspark.sql.types import ArrayType, StructType
 
 from lakeload.functions.json_text import is_blank, is_object, parse_object
 from lakeload.operators.shape import with_column_once
-from lakeload.schemas import PRODUCT, struct
+from lakeload.schemas import PRODUCT, TEXT, struct
 
 # The statuses of lines that hold something other than an envelope.
 UNREADABLE = ("malformed", "mistyped")
 
 
-def read_lines(spark: SparkSession, location: str, batch_no: int) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, batch_no: int | None = None) -> DataFrame:
     """The lines of a file, folder or pattern as the `body` column of one delivery.
 
     `file_split` and then `line_id` order the lines as they stand in the files, taken by path. The
     numbers in `line_id` depend on how Spark packs splits into tasks; their order does not.
     """
     return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        F.lit(batch_no).alias("batch_no"),
+        F.lit(batch_no).cast("int").alias("batch_no"),
         F.format_string("%s %019d", "_metadata.file_path", "_metadata.file_block_start").alias("file_split"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("body"),
@@ -35,33 +35,41 @@ def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
 def read_documents(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """JSON files that may span many lines, from a folder and its subfolders.
 
-    Without a `schema` it is inferred, at the price of a second pass. Broken files give no row.
+    Without a `schema` it is inferred, at the price of a second pass. A broken file is not lost: its
+    row has the whole text in the column `unreadable`.
     """
-    return spark.read.json(location, schema, multiLine=True, recursiveFileLookup=True, mode="DROPMALFORMED")
+    reader = spark.read.options(multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord="unreadable")
+    return reader.json(location, StructType(list(schema)).add("unreadable", TEXT) if schema else None)
 
 
-def parse_documents(files: DataFrame, schema: StructType) -> DataFrame:
-    """The files' other columns and the fields of each `body` that is one JSON object fitting `schema`."""
-    parsed = with_column_once(files, "_document", parse_object(F.col("body"), schema))
-    return parsed.dropna(subset="_document").select("*", "_document.*").drop("body", "_document")
+def check_documents(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Add the fields of `schema` as read from each `body`, all null unless it fits, and a `status`.
 
-
-def check_lines(lines: DataFrame, product: StructType = PRODUCT) -> DataFrame:
-    """Add each line's `products`, null unless its `body` fits the schema, and its `status`.
-
-    The status is `blank`, `malformed` (not exactly one JSON object), `mistyped` (a known field
-    does not fit without conversion), `no_products` or `ok`. A sound line is parsed once.
+    The status is `blank`, `malformed` (not exactly one JSON object), `mistyped` (a known field does
+    not fit without conversion) or `ok`. A sound text is parsed once, and its `body` becomes null, so
+    that the result can be kept without holding everything twice.
     """
-    body, envelope = F.col("body"), F.col("_envelope")
-    parsed = with_column_once(lines, "_envelope", parse_object(body, struct(products=ArrayType(product))))
+    body, document = F.col("body"), F.col("_document")
     status = (
-        F.when(F.size(envelope.products) > 0, "ok")
-        .when(envelope.isNotNull(), "no_products")
+        F.when(document.isNotNull(), "ok")
         .when(is_blank(body), "blank")
         .when(is_object(body), "mistyped")
         .otherwise("malformed")
     )
-    return parsed.withColumns({"products": envelope.products, "status": status}).drop("_envelope")
+    return (
+        with_column_once(texts, "_document", parse_object(body, schema))
+        .select("*", "_document.*", status.alias("status"))
+        .withColumn("body", F.when(document.isNull(), body))
+        .drop("_document")
+    )
+
+
+def check_lines(lines: DataFrame, product: StructType = PRODUCT) -> DataFrame:
+    """`check_documents` for envelopes of `products`. A sound one without any has the status `no_products`."""
+    status = F.col("status")
+    is_empty = (status == "ok") & (F.coalesce(F.array_size("products"), F.lit(0)) == 0)
+    checked = check_documents(lines, struct(products=ArrayType(product)))
+    return checked.withColumn("status", F.when(is_empty, "no_products").otherwise(status))
 
 
 def envelopes_of(checked: DataFrame) -> DataFrame:
@@ -69,6 +77,6 @@ def envelopes_of(checked: DataFrame) -> DataFrame:
     return checked.drop("body", "status").withColumnRenamed("line_id", "envelope_id")
 
 
-def unreadable_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that belong in a quarantine, with their text unchanged."""
+def unreadable(checked: DataFrame) -> DataFrame:
+    """The checked texts that belong in a quarantine, unchanged."""
     return checked.where(F.col("status").isin(*UNREADABLE)).drop("products")

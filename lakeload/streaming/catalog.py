@@ -24,7 +24,7 @@ from lakeload.runtime import cached, run_together
 from lakeload.schemas import FLAT_PRODUCT_COLUMNS
 from lakeload.sinks.formats import JSON
 from lakeload.sinks.table import LoadId, VersionedTable
-from lakeload.sources.json_files import check_lines, unreadable_lines
+from lakeload.sources.json_files import check_lines, unreadable
 from lakeload.streaming.runner import LARGE_STATE, advance_state, run_stream
 
 
@@ -44,7 +44,7 @@ def upsert_catalog(
     if stored is not None and table.latest() is None:
         table.overwrite(newest(cleansed(stored_records(stored, FLAT_PRODUCT_COLUMNS))))
     delivered = cleansed(records(envelopes, FLAT_PRODUCT_COLUMNS))
-    run_stream(delivered, lambda rows, load: table.merge(rows, upsert_products, load), location, interval)
+    run_stream(delivered, lambda rows, load: table.merge(rows, upsert_products, load, PRODUCT_KEY), location, interval)
     return table
 
 
@@ -59,7 +59,7 @@ def split_lines(lines: DataFrame, location: str, interval: str | None = None) ->
             run_together(
                 spark,
                 partial(folders.append, categorised(checked, "line_id", "pos"), load),
-                partial(dead_letters.append, unreadable_lines(checked), load),
+                partial(dead_letters.append, unreadable(checked), load),
             )
 
     run_stream(check_lines(lines), route, location, interval)
@@ -105,7 +105,7 @@ def raise_price_changes(envelopes: DataFrame, location: str, interval: str | Non
         with cached(newest(rows, [*PRODUCT_KEY, "batch_no"])) as offers:
             # The events go first: they can be worked out again for as long as `current` is unchanged.
             events.append(price_changes(current.read_or_empty(offers.schema), offers), load)
-            current.merge(offers, upsert_products, load)
+            current.merge(offers, upsert_products, load, PRODUCT_KEY)
 
     priced = keyed_records(envelopes, ["price"])
     run_stream(priced.select(*PRODUCT_KEY, *version_order(priced), "price"), advance, location, interval)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
-from lakeload.plans.customers.load import LAST_SENT, CustomerTable, customer_records
-from lakeload.runtime import cached
+from lakeload.plans.customers.load import LAST_SENT, CustomerTable
+from lakeload.schemas import CUSTOMER_COLUMNS
 from lakeload.sinks.table import LoadId
-from lakeload.sources.inbox import Archive, Inbox
+from lakeload.sources.inbox import Archive, Inbox, with_positions
 from lakeload.streaming.runner import run_stream
 
 
@@ -17,27 +17,25 @@ def ingest_customer_files(
     archive_location: str,
     stored: DataFrame | None = None,
     files_per_micro_batch: int | None = None,
-    interval: str | None = None,
     dialect: CsvDialect = COMMA_SEPARATED,
 ) -> CustomerTable:
-    """Upsert the files not seen before into a table that starts as `stored`, and archive them.
+    """Upsert the files not seen before into a table that starts as `stored`, archive them, and stop.
 
     The record sent last wins, in whatever order the files arrive. A micro-batch's files stay in
     place until Spark can no longer ask for them again: when the next one begins or the stream ends.
     """
-    inbox, customers = Inbox(spark, input_location), CustomerTable(spark, table_location, LAST_SENT)
+    inbox = Inbox(spark, input_location, CUSTOMER_COLUMNS, dialect)
+    customers = CustomerTable(spark, table_location, LAST_SENT)
     archive = Archive(inbox, archive_location, customers.versions)
     if stored is not None:
         customers.adopt(stored, one_per_customer=True)
 
-    def upsert(rows: DataFrame, load: LoadId) -> None:
-        if customers.versions.holds(load):
-            return
-        archive.settle()
-        with cached(rows) as files:
-            customers.upsert(customer_records(files, dialect), load=load, receipt=archive.write_receipt(files))
+    def upsert(records: DataFrame, load: LoadId) -> None:
+        if not customers.versions.holds(load):
+            archive.settle()
+            customers.upsert(with_positions(records), load=load, receipt=archive.write_receipt(records))
 
-    run_stream(inbox.stream(files_per_micro_batch), upsert, table_location, interval)
+    run_stream(inbox.stream(files_per_micro_batch), upsert, table_location)
     archive.settle()
-    archive.sweep_empty_files()
+    archive.sweep()
     return customers

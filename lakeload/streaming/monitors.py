@@ -97,7 +97,7 @@ def track_sessions(
         return merge_spans(stack(sessions, spans), "sender", gap, list(totals))
 
     def publish(rows: DataFrame, load: LoadId) -> None:
-        table.merge(event_spans(rows, "sender", "arrived_at", gap, totals), extend, load)
+        table.merge(event_spans(rows, "sender", "arrived_at", gap, totals), extend, load, keys=["sender"])
 
     # One narrow field of the products is enough to learn how many there are.
     length = F.coalesce(F.array_size("products.isCategoryValid"), F.lit(0))

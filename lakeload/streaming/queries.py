@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeload.runtime import new_workspace
 from lakeload.schemas import CATALOG_COLUMNS, CUSTOMER_COLUMNS
-from lakeload.sources.inbox import Inbox, with_numbered_paths
+from lakeload.sources.inbox import deliver, with_numbered_paths
 from lakeload.sources.landing import landed, landed_stream
 from lakeload.streaming import catalog, monitors
 from lakeload.streaming.customers import ingest_customer_files
@@ -68,7 +68,7 @@ def stream_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the landed CSV files to a new inbox, stream them into the stored customers and archive them."""
     workspace = new_workspace(spark, "customer-stream")
     inbox, table, archive = (f"{workspace}/{name}" for name in ("inbox", "customers", "archive"))
-    Inbox(spark, inbox).deliver(with_numbered_paths(landed(spark, data_dir, "customer_files")))
+    deliver(with_numbered_paths(landed(spark, data_dir, "customer_files")), inbox)
     customers = ingest_customer_files(spark, inbox, table, archive, landed(spark, data_dir, "stored_customers"))
     return customers.versions.read().select(
         *CUSTOMER_COLUMNS, F.col("file_id").alias("source_file_id"), "effective_date"

@@ -1,10 +1,10 @@
 """Running a stream into versioned tables, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from lakeload.runtime import listing_in_bulk, session_defaults
 from lakeload.sinks.table import LoadId
 
 # For state that grows with the data: kept on disk, and checkpointed as changes rather than whole.
@@ -13,6 +13,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,11 +30,12 @@ def run_stream(
     After a stop Spark may repeat the last micro-batch. It then comes with the same `LoadId`, by
     which a table knows that it has it already.
     """
-    context = stream.sparkSession.sparkContext
+    spark = stream.sparkSession
 
     def on_micro_batch(rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, as does the numbering of its micro-batches.
-        publish(rows, LoadId(f"stream={context.getLocalProperty('sql.streaming.queryId')}", number))
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        publish(rows, LoadId(f"stream={query_id}", number))
 
     writer = (
         stream.writeStream.foreachBatch(on_micro_batch)
@@ -41,27 +43,16 @@ def run_stream(
         .option("checkpointLocation", f"{location}/_checkpoint")
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, settings or {}):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with listing_in_bulk(spark):
+        # A query copies the session's settings as it starts.
+        with session_defaults(spark, settings or {}):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def advance_state(rows: DataFrame) -> None:
     """Compute a repeated micro-batch of a stateful stream without output, so that its state is committed."""
     rows.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for one block, those settings that the session leaves unset. A query copies them as it starts."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lakeload.functions.csv_text import BYTE_ORDER_MARK
 from lakeload.schemas import ATTRIBUTES, CUSTOMER_COLUMNS, LANDED_TABLES
 
 TEXTS = [
@@ -91,9 +92,10 @@ SPECS = [
     "['a']",
     '["cut',
 ]
+NAMES = [None, "", " ", "a", "ab", "Ann Lee", "ann lee ", "An Le", "Anne Lee", "Änn Lée", "Lee, Ann", "🙂nn Lee"]
 CUSTOMER_VALUES = {
     "customer_id": [None, "", "7", " 7", "007", "+8", "-9", "7.0", "N/A", str(2**31), str(2**63), *"123456", *"0" * 8],
-    "customer_name": [None, "", " ", "a", "ab", "Ann Lee", "ann lee ", "An Le", "Anne Lee", "Änn Lée", "Lee, Ann", "🙂nn Lee"],
+    "customer_name": NAMES,
     "mobile_number": [*[None] * 30, "", "12345", "+999 100-0001", "9991000001", "+999 100-0002", "unknown"],
     "email": [*[None] * 30, "", "none", "A@mail.example", " a@mail.example", "b@mail.example"],
     "address": TEXTS,
@@ -189,7 +191,8 @@ class OddRows:
 
     def review(self) -> dict:
         few = [None, "", "a"]
-        return {"content": self.pick(TEXTS), "name": self.pick(few), "rating": self.pick(STARS), "title": self.pick(few)}
+        choices = {"content": TEXTS, "name": few, "rating": STARS, "title": few}
+        return {name: self.pick(values) for name, values in choices.items()}
 
     def product(self) -> dict:
         return {
@@ -285,10 +288,10 @@ class OddRows:
     def customer_files(self) -> list[dict]:
         def body() -> str:
             records = [list(self.customer().values()) for _ in range(self.random.randrange(6))]
-            return self.pick(["", "", "﻿"]) + self.csv_body([list(CUSTOMER_COLUMNS), *records])
+            return self.pick(["", "", BYTE_ORDER_MARK]) + self.csv_body([list(CUSTOMER_COLUMNS), *records])
 
         bodies = [body() for _ in range(20)]
-        bodies += [*bodies[:3], "", "", "﻿", "\r\n", "id,name\n1,a\n \n"]
+        bodies += [*bodies[:3], "", "", BYTE_ORDER_MARK, "\r\n", "id,name\n1,a\n \n"]
         names = ["same.csv", "", "../up.csv", "_hidden", ".hidden.csv", "sp ace%41*.CSV", "é" * 300]
         files = [
             {"file_id": file_id, "batch_no": self.pick(BATCHES[1:]), "body": text}
