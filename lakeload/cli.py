@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
+from lakeload.functions.csv_text import CsvDialect
 from lakeload.plans.catalog import queries as catalog_queries
 from lakeload.plans.catalog import steps as catalog_steps
 from lakeload.plans.catalog.cleanse import Catalog, cleanse_files

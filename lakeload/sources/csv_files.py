@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
+from lakeload.functions.csv_text import BYTE_ORDER_MARK, COMMA_SEPARATED, CsvDialect
 from lakeload.schemas import TEXT, struct
 
 
@@ -43,6 +43,10 @@ def read_csv(
     """
     reader = reader.schema(struct(**dict.fromkeys(columns, TEXT))).options(**_options(dialect))
     rows = reader.options(header=header, lineSep="\n", comment="\r").csv(location)
+    if not header:
+        # Spark makes a record of one NUL out of a file that holds only a byte order mark.
+        as_long_as_the_mark = F.col("_metadata.file_size") == len(BYTE_ORDER_MARK.encode())
+        rows = rows.where(~(as_long_as_the_mark & F.col(columns[0]).eqNullSafe("\0")))
     return rows.select(*(_field(name, columns[index:]).alias(name) for index, name in enumerate(columns, 1)))
 
 
