@@ -11,9 +11,9 @@ _DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, even if the name holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def has_text(text: Column) -> Column:

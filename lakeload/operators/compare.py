@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakeload.functions.text import named
+from lakeload.functions.text import quoted
 
 
 def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -13,21 +13,21 @@ def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
     Whole rows are compared, not checksums. Copies cancel out before the one shuffle.
     """
     signed = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
-    balance = signed.groupBy(*map(named, left.columns)).agg(F.sum("surplus").alias("surplus"))
+    balance = signed.groupBy(*map(quoted, left.columns)).agg(F.sum("surplus").alias("surplus"))
     return balance.where("surplus != 0")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column with its exact row, null and distinct counts and its longest text."""
-    profiles = []
+    total, profiles = F.count("*"), []
     for field in rows.schema:
-        values = named(field.name)
+        values = quoted(field.name)
         longest = F.max(F.length(values)) if isinstance(field.dataType, StringType) else F.lit(None)
         profiles.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
-                F.count("*").alias("total_rows"),
-                (F.count("*") - F.count(values)).alias("null_rows"),
+                total.alias("total_rows"),
+                (total - F.count(values)).alias("null_rows"),
                 F.count_distinct(values).alias("distinct_values"),
                 longest.cast("int").alias("max_length"),
             )

@@ -1,17 +1,28 @@
 """Connected components by randomised contraction.
 
-In every pass each node merges into its lowest neighbour in a random order, and the edges are
-renamed accordingly. A constant share of the nodes disappears per order, so a chain of n nodes takes
-about log n passes over an ever smaller graph (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020).
+In every pass each node merges into the lowest node, in a random order, that it can see, and the edges
+are renamed accordingly. Seeing just the neighbours makes a constant share of the nodes disappear per
+pass, so a chain of n nodes takes about log n passes over an ever smaller graph (Bögeholz, Brand and
+Todor, "In-database connected component analysis", ICDE 2020). Here a node sees further: along all edges
+that happen to lie in the same task as one of its own. That saves most of the passes.
 """
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.operators.joins import lookup
 from lakeload.runtime import materialize
 
+# A task holds no more Arrow batches of edges at a time; by default that is half a million edges.
+BATCHES_AT_A_TIME = 50
+
 
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Edges (`a`, `b`) that connect all nodes sharing a non-null `value`.
@@ -20,7 +31,7 @@ def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """
     holders = materialize(rows.dropna(subset=value).select(F.col(node).alias("a"), value).distinct())
     hubs = holders.groupBy(value).agg(F.min("a").alias("b"), F.count("*").alias("holders"))
-    return lookup(holders, hubs.where("holders > 1"), [value], "inner").select("a", "b")
+    return lookup(holders, hubs.where("holders > 1"), [value], "inner").where("a != b").select("a", "b")
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -31,7 +42,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        leaders = materialize(_lowest_neighbours(edges, pass_no=len(merges)))
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
 
@@ -46,27 +57,45 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges without loops, repeats or lineage."""
-    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
-
-
-def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
-    """Each `node` with its `leader`: itself or a neighbour, whichever is lowest in the order of this pass.
-
-    The first pass goes by name, which collapses the stars of `link_by_shared_value` at once. After
-    it each random order serves twice: a hub takes the lowest name around it, and then draws in the rest.
-    """
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    def ranked(end: str) -> Column:
-        rank = F.xxhash64(F.lit((pass_no + 1) // 2), end) if pass_no else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
 
-    ends = [ranked("a"), ranked("b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("leader"))
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with its `leader`: of the nodes that it can see, the one that hashes lowest under `seed`."""
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = ranked.mapInArrow(_offers, edges.toDF("node", "leader").schema.toNullable())
+    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    names = leaders.select(F.col("node").alias(column), F.col("leader").alias("_name"))
-    return lookup(rows, names, [column]).withColumn(column, F.coalesce("_name", column)).drop("_name")
+    named = lookup(rows, leaders.toDF(column, "_name"), [column])
+    return named.withColumn(column, F.coalesce("_name", column)).drop("_name")
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node of a task's edges the lowest ranked node that these edges connect it to."""
+    while taken := list(islice(batches, BATCHES_AT_A_TIME)):
+        edges = pa.Table.from_batches(taken)
+        ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+        numbers = ends.indices.to_numpy()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[numbers] = np.concatenate([edges["rank_a"], edges["rank_b"]])
+        by_rank = np.argsort(ranks)
+        nodes = ends.dictionary.take(by_rank)
+        lowest = _lowest_connected(*np.argsort(by_rank)[numbers].reshape(2, -1), len(nodes))
+        yield pa.record_batch([nodes, nodes.take(lowest)], names=["node", "leader"])
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges from `a` to `b`, the lowest number in each node's component."""
+    lowest = np.arange(nodes)
+    while (lowest[a] != lowest[b]).any():
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
+# `_offers` travels with its tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

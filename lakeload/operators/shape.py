@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from lakeload.functions.text import named
+from lakeload.functions.text import quoted
 
 
 def unnest(
@@ -19,11 +19,11 @@ def unnest(
     row of nulls. The chosen fields are zipped before the explode, because Spark otherwise reads
     every field of the struct from Parquet as soon as two of them are used.
     """
-    others = [named(name) for name in rows.columns if name != array]
-    chosen = F.arrays_zip(*(F.col(array)[field].alias(field) for field in fields))
+    others = [quoted(name) for name in rows.columns if name != array]
+    chosen = ", ".join(f"{quoted(array)}.{quoted(field)}" for field in fields)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = rows.select(*others, explode(chosen).alias(position, "_element"))
-    return exploded.select(*others, position, "_element.*")
+    exploded = rows.select(*others, explode(F.expr(f"arrays_zip({chosen})")).alias(position, "_element"))
+    return exploded.selectExpr(*others, quoted(position), "_element.*")
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -51,7 +51,7 @@ def flatten(rows: DataFrame, max_levels: int = 0, separator: str = ".") -> DataF
         for member in data_type:
             yield from leaves(name + separator + member.name, value[member.name], member.dataType, level + 1)
 
-    columns = [leaf for top in rows.schema for leaf in leaves(top.name, named(top.name), top.dataType, 0)]
+    columns = [leaf for top in rows.schema for leaf in leaves(top.name, rows[quoted(top.name)], top.dataType, 0)]
     clashes = [name for name, uses in Counter(name.lower() for name, _ in columns).items() if uses > 1]
     if clashes:
         raise ValueError(f"flattening with {separator!r} gives several columns named {clashes}")
@@ -60,11 +60,9 @@ def flatten(rows: DataFrame, max_levels: int = 0, separator: str = ".") -> DataF
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, in its order and spelling. Case is ignored; missing ones are null."""
-    present = {name.lower(): named(name) for name in rows.columns}
-    missing = F.lit(None)
-    return rows.select(
-        *(present.get(field.name.lower(), missing).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    present = {name.lower(): quoted(name) for name in rows.columns}
+    columns = [f"{present.get(name.lower(), 'NULL')} AS {quoted(name)}" for name in schema.names]
+    return rows.selectExpr(*columns).to(schema.toNullable())
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeload.functions.text import quoted
 from lakeload.operators.upsert import latest_wins
 from lakeload.plans.products import VERSION_ORDER, version_order
 from lakeload.runtime import cached
@@ -41,11 +42,7 @@ class EvolvingProducts:
         with cached(self._records(lines)) as products:
             added = self._new_fields(products, known)
             fields = [*known, *added]
-            delivered = products.select(
-                *(self._value(name).alias(name) for name in fields),
-                F.map_filter("texts", lambda name, text: ~name.isin(fields) & text.isNotNull()).alias(OTHER_FIELDS),
-                *version_order(products),
-            )
+            delivered = self._as_columns(products, fields)
             self.table.merge(delivered, _upsert_by_id, load, keys=["id"], fields=fields, added_columns=added)
         return added
 
@@ -65,30 +62,35 @@ class EvolvingProducts:
     def _new_fields(self, products: DataFrame, known: list[str]) -> list[str]:
         """The fields of `products` that get a column now, declared ones first and then by frequency."""
         declared = self._declared.names
-        taken = {name.lower() for name in [*declared, *known, *VERSION_ORDER, OTHER_FIELDS]}
-        name = F.col("name")
-        fits = name.rlike(_COLUMN_NAME) & ~F.lower(name).isin(sorted(taken))
-        candidates = (
-            products.select(F.explode("texts").alias("name", "text"))
-            .where(F.col("text").isNotNull())
+        commonest = (
+            products.selectExpr("explode(texts) AS (name, text)")
+            .where("text IS NOT NULL")
             .groupBy("name")
             .count()
-            .where(name.isin(declared) | fits)
-            .orderBy(name.isin(declared).desc(), F.desc("count"), name)
-            .take(len(declared) + MAX_UNDECLARED_COLUMNS)
+            .withColumn("is_declared", F.col("name").isin(declared))
+            .where(F.col("is_declared") | F.col("name").rlike(_COLUMN_NAME))
+            .orderBy(F.desc("is_declared"), F.desc("count"), "name")
+            .take(len(declared) + 2 * MAX_UNDECLARED_COLUMNS)
         )
-        seen = [row.name for row in candidates]
+        seen = [row.name for row in commonest]
         typed = [name for name in declared if name not in known and (name in seen or name in _ALWAYS)]
         # Spark cannot tell columns apart by case, so of `Colour` and `colour` the commoner gets one.
-        undeclared: dict[str, str] = {}
-        for field in seen:
-            if field not in declared:
-                undeclared.setdefault(field.lower(), field)
+        taken = {name.lower() for name in [*declared, *known, *VERSION_ORDER, OTHER_FIELDS]}
+        undeclared = []
+        for name in seen:
+            if name.lower() not in taken:
+                taken.add(name.lower())
+                undeclared.append(name)
         room = MAX_UNDECLARED_COLUMNS - len(set(known) - set(declared))
-        return typed + list(undeclared.values())[:room]
-
-    def _value(self, field: str) -> Column:
-        return F.col("typed" if field in self._declared.names else "texts")[field]
+        return typed + undeclared[:room]
+
+    def _as_columns(self, products: DataFrame, fields: list[str]) -> DataFrame:
+        """The records with a column for each of `fields`, and a map of the values that remain."""
+        sources = {name: "typed" if name in self._declared.names else "texts" for name in fields}
+        remaining = F.map_filter("texts", lambda name, text: ~name.isin(fields) & text.isNotNull())
+        return products.withColumn(OTHER_FIELDS, remaining).selectExpr(
+            *(f"{source}.{quoted(name)}" for name, source in sources.items()), OTHER_FIELDS, *version_order(products)
+        )
 
 
 def evolve_from_files(spark: SparkSession, input_location: str, table_location: str, batch_no: int) -> list[str]:

@@ -7,7 +7,7 @@ Each function returns the rows as they are read back from it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.functions.text import named
+from lakeload.functions.text import quoted
 from lakeload.operators.compare import profile_columns, row_differences
 from lakeload.operators.shape import flatten
 from lakeload.runtime import session_defaults
@@ -33,9 +33,10 @@ def export_partitioned_json(spark: SparkSession, table_name: str, output_locatio
     Null and empty values share the default folder. Rows are first rebalanced by value: a rare value
     gets one file instead of one from every input task, and a frequent one is split over many tasks.
     """
-    rows = spark.read.table(table_name).withColumn(column, F.nullif(named(column), F.lit("")))
+    value = F.col(quoted(column))
+    rows = spark.read.table(table_name).withColumn(column, F.nullif(value, F.lit("")))
     with session_defaults(spark, _SMALL_TASKS):
-        return _export(rows.hint("rebalance", named(column)), JSON, output_location, column)
+        return _export(rows.hint("rebalance", value), JSON, output_location, column)
 
 
 def export_flattened(documents: DataFrame, location: str, max_levels: int = 0, separator: str = ".") -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeload.functions.text import named
+from lakeload.functions.text import quoted
 from lakeload.runtime import listing_in_bulk
 from lakeload.sinks import partitions
 
@@ -51,7 +51,9 @@ class FileFormat:
         stored = StructType(list(schema)).add(partitions.EXACT_VALUE, "string") if partition_by else schema
         with listing_in_bulk(spark):
             rows = spark.read.load(locations, self.source, stored, **self.read_options, **options)
-        return partitions.from_labels(rows, partition_by).select(*map(named, schema.names)) if partition_by else rows
+        if partition_by:
+            return partitions.from_labels(rows, partition_by).selectExpr(*map(quoted, schema.names))
+        return rows
 
 
 # RFC 4180 quoting. A fixed line separator stops Spark from rewriting line breaks inside values.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakeload.functions.text import named
+from lakeload.functions.text import quoted
 
 EXACT_VALUE = "_partition_value"
 
@@ -35,10 +35,10 @@ def to_labels(rows: DataFrame, column: str) -> DataFrame:
     """Prepare rows for a write that is partitioned by the text column `column`."""
     if rows.schema[column].dataType != StringType():
         raise ValueError(f"the partition column {column} must hold text")
-    value = named(column)
+    value = F.col(quoted(column))
     return rows.withColumns({column: label(value), EXACT_VALUE: F.when(~value.rlike(_FITS_A_FOLDER), value)})
 
 
 def from_labels(rows: DataFrame, column: str) -> DataFrame:
     """Undo `to_labels` on rows that were read back."""
-    return rows.withColumn(column, F.coalesce(EXACT_VALUE, named(column))).drop(EXACT_VALUE)
+    return rows.withColumn(column, F.coalesce(EXACT_VALUE, quoted(column))).drop(EXACT_VALUE)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.functions.text import named
+from lakeload.functions.text import quoted
 from lakeload.operators.shape import empty_frame
 from lakeload.operators.upsert import Combine, combine_affected
 from lakeload.sinks import partitions
@@ -204,7 +204,7 @@ class VersionedTable:
     def compact(self) -> Version:
         """Publish the same rows in few, large files. Worth doing now and then after many appends."""
         base = self.version()
-        by_partition = [named(base.partition_by)] if base.partition_by else []
+        by_partition = [F.col(quoted(base.partition_by))] if base.partition_by else []
         as_stored = VersionedTable(self.spark, self.folder.location, FORMATS[base.file_format], base.partition_by)
         written = as_stored._write(self._scan(base, base.folders).hint("rebalance", *by_partition))
         return self._commit(replace(base, number=base.number + 1, folders=written))
@@ -261,7 +261,7 @@ class VersionedTable:
         """The stored folders of the partitions that `rows` fall into. One label per folder is fetched."""
         if version.partition_by is None or not version.folders:
             return version.folders
-        value = named(version.partition_by)
+        value = F.col(quoted(version.partition_by))
         labels = {row[0] for row in rows.select(value).distinct().select(partitions.label(value)).collect()}
         return [name for name in version.folders if partitions.label_of_folder(name) in labels]
 

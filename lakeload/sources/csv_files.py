@@ -6,12 +6,13 @@ position and not trimmed. Empty and missing fields are null, and surplus ones ar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lakeload.functions.csv_text import BYTE_ORDER_MARK, COMMA_SEPARATED, CsvDialect
+from lakeload.functions.text import quoted
 from lakeload.schemas import TEXT, struct
 
 
@@ -47,7 +48,8 @@ def read_csv(
         # Spark makes a record of one NUL out of a file that holds only a byte order mark.
         as_long_as_the_mark = F.col("_metadata.file_size") == len(BYTE_ORDER_MARK.encode())
         rows = rows.where(~(as_long_as_the_mark & F.col(columns[0]).eqNullSafe("\0")))
-    return rows.select(*(_field(name, columns[index:]).alias(name) for index, name in enumerate(columns, 1)))
+    names = list(map(quoted, columns))
+    return rows.selectExpr(*(_without_line_end(name, names[number:]) for number, name in enumerate(names, 1)))
 
 
 def read_typed_csv(
@@ -70,8 +72,7 @@ def _options(dialect: CsvDialect) -> dict[str, str]:
     }
 
 
-def _field(name: str, later: Sequence[str]) -> Column:
-    """A field, without the CR of the line end if none of the `later` fields follows it."""
-    value = F.col(name)
-    ends_line = value.endswith("\r") & F.coalesce(F.lit(None), *later).isNull()
-    return F.when(ends_line, F.nullif(F.left(value, F.length(value) - 1), F.lit(""))).otherwise(value)
+def _without_line_end(field: str, later: Sequence[str]) -> str:
+    """SQL for a field, less the CR at its end if none of the `later` fields follows it."""
+    ends_line = rf"endswith({field}, '\r') AND coalesce({', '.join([*later, 'NULL'])}) IS NULL"
+    return f"IF({ends_line}, nullif(left({field}, length({field}) - 1), ''), {field}) AS {field}"

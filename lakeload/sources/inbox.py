@@ -14,6 +14,7 @@ from lakeload.sinks.folder import Folder
 from lakeload.sinks.table import VersionedTable
 from lakeload.sources import file_tasks
 from lakeload.sources.csv_files import read_csv
+from lakeload.sources.landing import ANY_FILE_AGE
 
 _RECEIPT_SCHEMA = "name string, size long, modified long"
 
@@ -57,7 +58,7 @@ class Inbox:
 
     def stream(self, files_per_micro_batch: int | None = None) -> DataFrame:
         """The records of the files as they arrive, each path once, however old a file's time stamp is."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
         if files_per_micro_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_micro_batch)
         return self._records(reader)

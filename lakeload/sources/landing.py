@@ -10,6 +10,9 @@ from lakeload.schemas import LANDED_TABLES
 # Input of one micro-batch. Large, since each one ends with the publication of a table version.
 BYTES_PER_MICRO_BATCH = 256 * 2**30
 
+# By default a file stream passes over a file whose time stamp is a week behind that of the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table, read with its declared schema."""
@@ -20,7 +23,7 @@ def landed_stream(
     spark: SparkSession, data_dir: str, name: str, bytes_per_micro_batch: int | None = BYTES_PER_MICRO_BATCH
 ) -> DataFrame:
     """A landed table as a stream of its files. Without a size, a micro-batch takes all new files."""
-    reader = spark.readStream.schema(LANDED_TABLES[name])
+    reader = spark.readStream.schema(LANDED_TABLES[name]).options(**ANY_FILE_AGE)
     if bytes_per_micro_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_micro_batch)
     # A stream takes a folder or a pattern, and the table may be a single file.

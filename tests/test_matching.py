@@ -6,11 +6,11 @@ from itertools import combinations
 
 import pytest
 
-from lakeload.operators import similarity
+from lakeload.operators import components, similarity
 from lakeload.operators.components import link_by_shared_value, with_components
 from lakeload.operators.similarity import similar_pairs
 from tests.compare import assert_same_rows
-from tests.support import frame
+from tests.support import MANY_PARTITIONS, frame, settings
 
 
 def groups_of(labelled):
@@ -29,20 +29,23 @@ def connected(nodes, edges):
     return set(groups.values())
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_in_sight", [1, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, monkeypatch, edges_in_sight):
+    monkeypatch.setattr(components, "BATCHES_AT_A_TIME", 1)
     draw = random.Random(1)
     chain = [(node, node + 1) for node in range(500)]
     star = [(999, node) for node in range(600, 999)]
     tangle = [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(200)]
     edges = [*chain, *star, *tangle, (550, 550), *tangle[:5]]
-    labelled = with_components(spark.range(1400), "id", frame(spark, edges, "a long, b long"))
+    with settings(spark, {**MANY_PARTITIONS, "spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_in_sight)}):
+        labelled = with_components(spark.range(1400), "id", frame(spark, edges, "a long, b long"))
     assert groups_of(labelled) == connected(range(1400), edges)
 
 
 def test_a_value_shared_by_many_costs_one_edge_each(spark):
     rows = [*((node, "desk") for node in range(300)), (7, "desk"), (500, None), (501, None)]
     holders = frame(spark, rows, "id int, v string")
-    assert_same_rows(link_by_shared_value(holders, "id", "v").where("a != b"), [(node, 0) for node in range(1, 300)])
+    assert_same_rows(link_by_shared_value(holders, "id", "v"), [(node, 0) for node in range(1, 300)])
 
 
 @cache
