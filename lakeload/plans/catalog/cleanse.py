@@ -1,5 +1,6 @@
 """The main job: cleanse a product delivery and upsert it into one table per category."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from lakeload.schemas import ATTRIBUTES, CATALOG_COLUMNS, FIXED_COLUMNS
 from lakeload.sinks.table import LoadId, Version, VersionedTable
 from lakeload.sources.json_files import read_lines, read_whole_files
 
+log = logging.getLogger(__name__)
+
 
 def cleansed(envelopes: DataFrame, layout: CategoryLayout, fill_popular: bool = True) -> DataFrame:
     """The valid records of known categories, each with only the attributes of its category.
@@ -120,4 +123,6 @@ def cleanse_files(
         batch_no = catalog.next_batch()
     lines = read_lines(spark, input_location, batch_no)
     catalog.load_lines(lines, layout, LoadId.of_batch(batch_no), fill_popular)
+    if unknown := catalog.unknown_categories.read().count():
+        log.warning("the metadata lacks %d categories, see %s", unknown, catalog.unknown_categories.folder.location)
     return catalog

@@ -1,24 +1,33 @@
 """A Parquet table in one folder per month, whose months can be reloaded one at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.sinks.table import Version, VersionedTable
 
+NO_DATE = "unknown"
+
 
 class MonthlyTable:
     """Rows partitioned by `month`: their `date_column` as `yyyy-MM`, or `unknown` where it is null."""
 
     def __init__(self, spark: SparkSession, location: str, date_column: str):
         self.table = VersionedTable(spark, location, partition_by="month")
-        self._date_column = date_column
+        self._date = F.col(date_column)
 
     def with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", F.coalesce(F.date_format(self._date_column, "yyyy-MM"), F.lit("unknown")))
+        return rows.withColumn("month", F.coalesce(F.date_format(self._date, "yyyy-MM"), F.lit(NO_DATE)))
 
     def load(self, source: DataFrame) -> Version:
         return self.table.overwrite(self.with_month(source))
 
     def reload_month(self, source: DataFrame, month: str) -> Version:
         """Replace one month by its distinct rows in `source`. The other months keep their files."""
-        return self.table.replace_partitions(self.with_month(source).where(F.col("month") == month).distinct())
+        return self.table.replace_partitions(self.with_month(source.where(self._within(month)).distinct()))
+
+    def _within(self, month: str) -> Column:
+        """The month as a range of dates, which unlike its name can be pushed into the scan."""
+        if month == NO_DATE:
+            return self._date.isNull()
+        first_day = F.lit(f"{month}-01").cast("date")
+        return (self._date >= first_day) & (self._date < F.add_months(first_day, 1))

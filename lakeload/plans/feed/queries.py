@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.plans.feed import coverage, sketches, validation, versions
+from lakeload.plans.metadata import CategoryLayout
 from lakeload.plans.products import records
 from lakeload.runtime import new_workspace
 from lakeload.schemas import PRODUCT_DOCUMENT
@@ -42,7 +43,8 @@ def product_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the records that fail a check to a quarantine, whole, and list them with their reasons."""
     table = VersionedTable(spark, output or new_workspace(spark, "failing-records"))
-    table.overwrite(validation.failing_records(_feed(spark, data_dir), _metadata(spark, data_dir)))
+    layout = CategoryLayout.from_files(_metadata(spark, data_dir))
+    table.overwrite(validation.failing_records(_feed(spark, data_dir), layout))
     return table.read().select("envelope_id", "pos", "batch_no", "id", "category", "reasons")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from lakeload.functions.json_text import mark_strings, members, parse_object, unmark, value_kind
 from lakeload.functions.text import has_text, names_where
-from lakeload.plans.metadata import mark_known
+from lakeload.plans.metadata import CategoryLayout, mark_known
 from lakeload.plans.products import processed_at, records
 from lakeload.runtime import materialize
 from lakeload.schemas import TEXT
@@ -58,18 +58,17 @@ def infer_product_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def failing_records(envelopes: DataFrame, metadata: DataFrame) -> DataFrame:
+def failing_records(envelopes: DataFrame, layout: CategoryLayout) -> DataFrame:
     """The records, whole, that cleansing would drop or could not key and order, with all their `reasons`."""
     reasons = names_where(
         {
             "not_valid": ~F.col("isCategoryValid").eqNullSafe(True),
-            "unknown_category": ~F.col("is_known"),
+            "unknown_category": ~layout.knows(F.col("category")),
             "no_id": ~has_text(F.col("id")),
             "bad_timestamp": processed_at().isNull(),
         }
     )
-    checked = mark_known(records(envelopes), metadata).withColumn("reasons", reasons)
-    return checked.dropna(subset="reasons").drop("is_known")
+    return records(envelopes).withColumn("reasons", reasons).dropna(subset="reasons")
 
 
 def reconcile(envelopes: DataFrame, metadata: DataFrame) -> DataFrame:
