@@ -53,6 +53,7 @@ OPTIONS: dict[str, tuple[str, Callable, str]] = {
     "table_name": ("--source", str, "a table of the session's catalog"),
     "column": ("--partition-by", str, "the text column whose values name the folders"),
     "batch_no": ("--batch-no", int, "the number of the delivery"),
+    "extra_fields": ("--extra-fields", str, "further product fields to keep, like 'Finish string, Months int'"),
     "load_time": ("--load-time", datetime.fromisoformat, "the date of a first load"),
     "dialect": ("--separator", CsvDialect, "the character between CSV fields"),
     "width": ("--width", int, "the number of fields to keep of each record"),

@@ -7,7 +7,7 @@ from lakeload.functions.text import has_text
 from lakeload.operators.joins import without_keys_in
 from lakeload.operators.latest import rows_at_max
 from lakeload.operators.upsert import delivery_wins, latest_value_wins
-from lakeload.plans.products import PRODUCT_KEY, keyed_records, records, stored_records, version_order
+from lakeload.plans.products import PRODUCT_KEY, further_fields, keyed_records, records, stored_records, version_order
 from lakeload.schemas import FLAT_PRODUCT_COLUMNS
 
 CHANGE_COLUMNS = (*FLAT_PRODUCT_COLUMNS, "imgs")
@@ -16,7 +16,8 @@ PATCHED_COLUMNS = ("ProcessedTimestamp", "title", "specs", "Brand", "price", "in
 
 def change_set(envelopes: DataFrame) -> DataFrame:
     """The records that have their id's greatest timestamp, across categories, and name a category."""
-    identified = records(envelopes, CHANGE_COLUMNS).dropna(subset="id").select(*CHANGE_COLUMNS)
+    fields = [*CHANGE_COLUMNS, *further_fields(envelopes)]
+    identified = records(envelopes, fields).dropna(subset="id").select(*fields)
     return rows_at_max(identified, ["id"], "ProcessedTimestamp").where(has_text(F.col("category")))
 
 

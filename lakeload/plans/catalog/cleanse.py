@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from lakeload.operators.upsert import latest_wins
 from lakeload.plans.catalog.lines import parsed_once
 from lakeload.plans.metadata import CategoryLayout
-from lakeload.plans.products import PRODUCT_KEY, catalog_rows, product_schema, valid_records, version_order
+from lakeload.plans.products import (
+    PRODUCT_KEY,
+    catalog_rows,
+    further_fields,
+    product_schema,
+    usable_names,
+    valid_records,
+    version_order,
+)
 from lakeload.plans.ratings.extract import ratings, ratings_table
 from lakeload.runtime import run_together
 from lakeload.schemas import ATTRIBUTES, CATALOG_COLUMNS, FIXED_COLUMNS
@@ -24,7 +32,9 @@ def cleansed(envelopes: DataFrame, layout: CategoryLayout, fill_popular: bool =
 
     With `fill_popular`, a product not said to be popular is not.
     """
-    products = catalog_rows(layout.shape(valid_records(envelopes, CATALOG_COLUMNS)))
+    further = further_fields(envelopes)
+    valid = valid_records(envelopes, [*CATALOG_COLUMNS, *further])
+    products = catalog_rows(layout.shape(valid, [*ATTRIBUTES, *further]), further)
     return products.fillna({"popular": False}) if fill_popular else products
 
 
@@ -74,20 +84,23 @@ class Catalog:
     def load_lines(
         self, lines: DataFrame, layout: CategoryLayout, load: LoadId | None = None, fill_popular: bool = True
     ) -> int:
-        """Load raw JSON lines. Returns how many were set aside as unreadable."""
-        with parsed_once(lines, self.unreadable_lines, load) as (envelopes, set_aside):
+        """Load raw JSON lines, and return how many were set aside as unreadable.
+
+        An attribute that only the metadata knows is read as text, so adding one takes no change of code.
+        """
+        with parsed_once(lines, self.unreadable_lines, load, layout.further_attributes()) as (envelopes, set_aside):
             self.load(envelopes, layout, load, fill_popular)
         return set_aside
 
     def read(self) -> DataFrame:
-        """All category tables stacked; an attribute is null in the categories that lack it."""
+        """All category tables stacked, with the declared attributes; each is null where a category lacks it."""
         return self.categories.read_or_empty(product_schema(CATALOG_COLUMNS)).select(*CATALOG_COLUMNS)
 
     def read_category(self, category: str) -> DataFrame:
         """The table of one category: the fixed columns and its own attributes."""
-        allowed = self.attributes()[category]
-        own = [name for name in ATTRIBUTES if name in allowed]
-        return self.categories.read_partition(category).select(*FIXED_COLUMNS, *own)
+        allowed, stored = self.attributes()[category], self.categories.read_partition(category)
+        own = [name for name in [*ATTRIBUTES, *usable_names(stored.columns)] if name in allowed]
+        return stored.select(*FIXED_COLUMNS, *own)
 
     def attributes(self) -> dict[str, list[str]]:
         """The categories that have a table, each with its attribute columns."""
@@ -102,7 +115,7 @@ class Catalog:
     def _widened(self, layout: CategoryLayout) -> dict[str, list[str]]:
         """Tables gain the columns of new metadata, and keep those that older loads have filled."""
         stored = self.attributes()
-        return stored | {name: sorted(new.union(stored.get(name, ()))) for name, new in layout.attributes.items()}
+        return stored | {name: sorted({*new, *stored.get(name, ())}) for name, new in layout.attributes.items()}
 
 
 def cleanse_files(

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from lakeload.functions.text import quoted
 from lakeload.operators.upsert import latest_wins
-from lakeload.plans.products import VERSION_ORDER, version_order
+from lakeload.plans.products import COLUMN_NAME, usable_names, version_order
 from lakeload.runtime import cached
 from lakeload.schemas import LATER_PRODUCT_FIELDS, PRODUCT
 from lakeload.sinks.table import LoadId, VersionedTable
@@ -18,7 +18,6 @@ DECLARED_FIELDS = StructType([*PRODUCT, *LATER_PRODUCT_FIELDS])
 MAX_UNDECLARED_COLUMNS = 500
 OTHER_FIELDS = "other_fields"
 
-_COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]{0,127}\z"
 _ALWAYS = ("id", "ProcessedTimestamp")
 
 
@@ -68,21 +67,14 @@ class EvolvingProducts:
             .groupBy("name")
             .count()
             .withColumn("is_declared", F.col("name").isin(declared))
-            .where(F.col("is_declared") | F.col("name").rlike(_COLUMN_NAME))
+            .where(F.col("is_declared") | F.col("name").rlike(rf"\A{COLUMN_NAME}\z"))
             .orderBy(F.desc("is_declared"), F.desc("count"), "name")
             .take(len(declared) + 2 * MAX_UNDECLARED_COLUMNS)
         )
         seen = [row.name for row in commonest]
         typed = [name for name in declared if name not in known and (name in seen or name in _ALWAYS)]
-        # Spark cannot tell columns apart by case, so of `Colour` and `colour` the commoner gets one.
-        taken = {name.lower() for name in [*declared, *known, *VERSION_ORDER, OTHER_FIELDS]}
-        undeclared = []
-        for name in seen:
-            if name.lower() not in taken:
-                taken.add(name.lower())
-                undeclared.append(name)
         room = MAX_UNDECLARED_COLUMNS - len(set(known) - set(declared))
-        return typed + undeclared[:room]
+        return typed + usable_names(seen, taken=[*declared, *known, OTHER_FIELDS])[:room]
 
     def _as_columns(self, products: DataFrame, fields: list[str]) -> DataFrame:
         """The records with a column for each of `fields`, and a map of the values that remain."""

@@ -7,12 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.functions.text import has_text
-from lakeload.operators.upsert import latest_with_ties
-from lakeload.plans.catalog.changes import apply_changes, change_set
+from lakeload.operators.upsert import delivery_wins, latest_with_ties
+from lakeload.plans.catalog.changes import change_set
 from lakeload.plans.catalog.lines import parsed_once
-from lakeload.plans.products import PRODUCT_KEY, records, stored_records
+from lakeload.plans.products import PRODUCT_KEY, further_fields, records, stored_records
 from lakeload.plans.ratings.extract import ratings, ratings_table
 from lakeload.runtime import run_together
 from lakeload.schemas import FLAT_PRODUCT_COLUMNS
@@ -25,8 +26,8 @@ log = logging.getLogger(__name__)
 
 def categorised(envelopes: DataFrame, *envelope_columns: str) -> DataFrame:
     """The records, valid or not, that name a category, without their images and reviews."""
-    products = records(envelopes, FLAT_PRODUCT_COLUMNS).where(has_text(F.col("category")))
-    return products.select(*envelope_columns, *FLAT_PRODUCT_COLUMNS)
+    fields = [*FLAT_PRODUCT_COLUMNS, *further_fields(envelopes)]
+    return records(envelopes, fields).where(has_text(F.col("category"))).select(*envelope_columns, *fields)
 
 
 class CategoryFolders:
@@ -70,32 +71,40 @@ class CategoryFolders:
 
     def replace(self, envelopes: DataFrame, load: LoadId | None = None) -> None:
         """Apply the envelopes' change set, so that delivered rows win whatever their age."""
-        self.categories.merge(change_set(envelopes), apply_changes, load, PRODUCT_KEY)
+        self.categories.merge(change_set(envelopes), partial(delivery_wins, keys=PRODUCT_KEY), load, PRODUCT_KEY)
 
     @contextmanager
-    def reading(self, input_location: str, batch_no: int | None = None) -> Iterator[DataFrame]:
-        """The envelopes of a JSON file, folder or pattern, for one block. Unreadable lines are set aside."""
+    def reading(self, input_location: str, extra_fields: str, batch_no: int | None = None) -> Iterator[DataFrame]:
+        """The envelopes of a JSON file, folder or pattern, for one block. Unreadable lines are set aside.
+
+        `extra_fields` declares further product fields to keep, as in `Finish string, Months int`.
+        """
         lines = read_lines(self.spark, input_location, batch_no)
-        with parsed_once(lines, self.unreadable_lines, LoadId.of_batch(batch_no)) as parsed:
+        declared = StructType.fromDDL(f"struct<{extra_fields}>")
+        with parsed_once(lines, self.unreadable_lines, LoadId.of_batch(batch_no), declared) as parsed:
             yield parsed.envelopes
 
 
-def split_files(spark: SparkSession, input_location: str, output_location: str) -> int:
+def split_files(spark: SparkSession, input_location: str, output_location: str, extra_fields: str = "") -> int:
     """Split delivered JSON lines into category folders, and return how many records have no category."""
     folders = CategoryFolders(spark, output_location)
-    with folders.reading(input_location) as envelopes:
+    with folders.reading(input_location, extra_fields) as envelopes:
         return folders.split(envelopes)
 
 
-def merge_files(spark: SparkSession, input_location: str, output_location: str, batch_no: int) -> None:
+def merge_files(
+    spark: SparkSession, input_location: str, output_location: str, batch_no: int, extra_fields: str = ""
+) -> None:
     """Merge delivered JSON lines into the category folders, once per `batch_no`."""
     folders = CategoryFolders(spark, output_location)
-    with folders.reading(input_location, batch_no) as envelopes:
+    with folders.reading(input_location, extra_fields, batch_no) as envelopes:
         folders.merge(envelopes, LoadId.of_batch(batch_no))
 
 
-def replace_from_files(spark: SparkSession, input_location: str, output_location: str) -> None:
+def replace_from_files(
+    spark: SparkSession, input_location: str, output_location: str, extra_fields: str = ""
+) -> None:
     """Apply delivered JSON lines to the category folders as a change set. Doing so twice does no harm."""
     folders = CategoryFolders(spark, output_location)
-    with folders.reading(input_location) as envelopes:
+    with folders.reading(input_location, extra_fields) as envelopes:
         folders.replace(envelopes)

@@ -1,13 +1,15 @@
 """The way from raw JSON lines to the envelopes that the catalog jobs take."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from lakeload.runtime import cached
+from lakeload.schemas import PRODUCT
 from lakeload.sinks.table import LoadId, VersionedTable
 from lakeload.sources.json_files import check_lines, envelopes_of, unreadable
 
@@ -20,9 +22,14 @@ class ParsedLines(NamedTuple):
 
 
 @contextmanager
-def parsed_once(lines: DataFrame, quarantine: VersionedTable, load: LoadId | None = None) -> Iterator[ParsedLines]:
-    """Parse `lines` once for all outputs of a block, after appending the unreadable ones to `quarantine`."""
-    with cached(check_lines(lines)) as checked:
+def parsed_once(
+    lines: DataFrame, quarantine: VersionedTable, load: LoadId | None, extra_fields: Iterable[StructField] = ()
+) -> Iterator[ParsedLines]:
+    """Parse `lines` once for all outputs of a block, after appending the unreadable ones to `quarantine`.
+
+    Products are read with the product schema and any `extra_fields`.
+    """
+    with cached(check_lines(lines, StructType([*PRODUCT, *extra_fields]))) as checked:
         rejected = unreadable(checked)
         if set_aside := rejected.count():
             quarantine.append(rejected, load)

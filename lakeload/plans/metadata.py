@@ -6,17 +6,19 @@ A top-level key that holds an object is a category. The keys of its object-value
 attributes. Values and deeper keys mean nothing. Files come as rows of `file_name` and `body`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Set
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.functions.json_text import is_object, mark_strings, members, unmark
-from lakeload.schemas import ATTRIBUTES, FIXED_COLUMNS
+from lakeload.plans.products import usable_names
+from lakeload.schemas import ATTRIBUTES, FIXED_COLUMNS, TEXT, struct
 
-# Every category becomes a table. Metadata that asks for more is a mistake and fails the load.
-MAX_CATEGORY_TABLES = 10_000
+# Metadata is the definition of tables. If it asks for more columns than this in all, it is a mistake.
+MAX_DECLARATIONS = 100_000
 
 
 def declarations(files: DataFrame) -> DataFrame:
@@ -58,26 +60,37 @@ def column_map(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryLayout:
-    """The definition of the category tables: the attributes of each category."""
+    """The definition of the category tables: the attributes of each category.
 
-    attributes: Mapping[str, frozenset[str]]
+    It becomes constants in the plan, so shaping a delivery takes no join.
+    """
+
+    attributes: Mapping[str, Set[str]]
 
     @classmethod
     def from_files(cls, files: DataFrame) -> "CategoryLayout":
-        categories = known_categories(files).limit(MAX_CATEGORY_TABLES + 1).collect()
-        if len(categories) > MAX_CATEGORY_TABLES:
-            raise ValueError(f"the metadata defines more than {MAX_CATEGORY_TABLES} category tables")
-        return cls({row.category: frozenset(row.allowed) for row in categories})
+        declared = declarations(files).select("category", "attribute").distinct().take(MAX_DECLARATIONS + 1)
+        if len(declared) > MAX_DECLARATIONS:
+            raise ValueError(f"the metadata declares more than {MAX_DECLARATIONS} columns")
+        attributes: dict[str, set[str]] = {category: set() for category, _ in declared}
+        for category, attribute in declared:
+            if attribute is not None:
+                attributes[category].add(attribute)
+        return cls(attributes)
+
+    def further_attributes(self) -> StructType:
+        """The attributes that the product schema lacks, as text fields to read a delivery with."""
+        return struct(**dict.fromkeys(usable_names(sorted(set().union(*self.attributes.values()))), TEXT))
 
     def knows(self, category: Column) -> Column:
         return category.isNotNull() & category.isin(sorted(self.attributes))
 
-    def shape(self, products: DataFrame) -> DataFrame:
-        """The products of known categories, with null in the attributes that their category lacks."""
+    def shape(self, products: DataFrame, attributes: Iterable[str]) -> DataFrame:
+        """The products of known categories, with null in those of `attributes` that their category lacks."""
         category = F.col("category")
 
         def where_allowed(attribute: str) -> Column:
             having_it = sorted(name for name, allowed in self.attributes.items() if attribute in allowed)
             return F.when(category.isin(having_it), F.col(attribute))
 
-        return products.where(self.knows(category)).withColumns({name: where_allowed(name) for name in ATTRIBUTES})
+        return products.where(self.knows(category)).withColumns({name: where_allowed(name) for name in attributes})

@@ -68,6 +68,18 @@ def test_later_loads_keep_the_newest_version_and_replace_the_ratings(cleanse, de
     assert catalog.ratings.read().count() == 4
 
 
+def test_new_metadata_adds_an_attribute_to_its_own_category(spark, cleanse, delivery, tmp_path, output):
+    cleanse(delivery(envelope(product("p1", Finish="not listed yet"), product("t1", "Home_Textiles"))))
+    listed = dict.fromkeys(["Finish", "finish", "brand", "pos", "reviews", "not a name"])
+    metadata = write_file(tmp_path / "newer.json", json.dumps({"Phones": {"filters": listed}, "Home": {}}))
+    products = envelope(product("p2", Finish="matt"), product("h1", "Home", Finish="matt"))
+    catalog = cleanse_files(spark, delivery(products), metadata, output)
+    assert catalog.read_category("Phones").columns == [*FIXED_COLUMNS, "Brand", "RAM", "Finish"]
+    assert catalog.read_category("Home").columns == list(FIXED_COLUMNS)
+    finishes = dict(catalog.categories.read().select("id", "Finish").collect())
+    assert finishes == {"p1": None, "t1": None, "p2": "matt", "h1": None}
+
+
 def test_a_numbered_delivery_is_loaded_once(cleanse, delivery):
     location = delivery(envelope(product("p1")), "broken\n")
     cleanse(location, batch_no=7)
@@ -122,6 +134,14 @@ def test_a_change_set_replaces_newer_stored_rows(spark, delivery, output):
     assert_same_rows(stored.select("id", "price", "imgs"), [("p1", 1, ["a.jpg"]), ("p2", 2, None)])
 
 
+def test_extra_fields_are_kept_also_by_later_loads_that_lack_them(spark, delivery, output):
+    split_files(spark, delivery(envelope(product("p1", Months=24, Other=1))), output, extra_fields="Months int")
+    replace_from_files(spark, delivery(envelope(product("p2"))), output)
+    merge_files(spark, delivery(envelope(product("p3", Months=6))), output, batch_no=1, extra_fields="Months int")
+    stored = CategoryFolders(spark, output).categories.read()
+    assert dict(stored.select("id", "Months").collect()) == {"p1": 24, "p2": None, "p3": 6}
+
+
 def test_a_restart_redoes_no_complete_batch(spark, odd_landing, output, monkeypatch):
     feed = landed(spark, odd_landing, "product_feed")
     assert ResumableLoad(spark, output).run(feed.where("batch_no < 3")) == [-1, 1]
