@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lakeload.operators.ranking import number_rows
 from lakeload.plans.metadata import declarations, known_categories, mark_known
 from lakeload.plans.products import records, valid_records
-from lakeload.schemas import ATTRIBUTES
+from lakeload.runtime import materialize
+from lakeload.schemas import ATTRIBUTES, PRODUCT
 
 
 def inventory(envelopes: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -68,18 +69,22 @@ def metadata_changes(metadata: DataFrame) -> DataFrame:
 
 
 def change_impact(envelopes: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Each metadata change with the number of valid `products` that have a value for that attribute."""
+    """Each metadata change with the number of valid `products` that have a value in a field of that name.
+
+    A file may list any product field as an attribute. Only the fields that changes name are read.
+    """
+    changes = materialize(metadata_changes(metadata))
+    named = changes.select("attribute").where(F.col("attribute").isin(PRODUCT.names)).distinct().collect()
+    fields = sorted({"id", *(row.attribute for row in named)})
     having_value = (
-        valid_records(envelopes, ["category", "id", *ATTRIBUTES])
+        valid_records(envelopes, ["category", *fields])
         .dropna(subset="id")
         .groupBy("category", "id")
-        .agg(*(F.bool_or(F.col(name).isNotNull()).alias(name) for name in ATTRIBUTES))
+        .agg(*(F.bool_or(F.col(name).isNotNull()).alias(f"has_{name}") for name in fields))
         .groupBy("category")
-        .agg(*(F.count_if(name).alias(name) for name in ATTRIBUTES))
-        .unpivot("category", list(ATTRIBUTES), "attribute", "products")
+        .agg(F.map_from_arrays(F.lit(fields), F.array(*(F.count_if(f"has_{name}") for name in fields))).alias("counts"))
     )
-    return (
-        metadata_changes(metadata)
-        .join(having_value, ["category", "attribute"], "left")
-        .select("file_name", "category", "attribute", "change", F.coalesce("products", F.lit(0)).alias("products"))
+    products = F.coalesce(F.try_element_at("counts", "attribute"), F.lit(0))
+    return changes.join(having_value, "category", "left").select(
+        "file_name", "category", "attribute", "change", products.alias("products")
     )

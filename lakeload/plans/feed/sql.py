@@ -2,7 +2,6 @@
 
 from lakeload.plans.shared_sql import (
     ATTRIBUTE_NAMES,
-    ATTRIBUTES,
     LINES,
     METADATA,
     NEWEST_FIRST,
@@ -15,10 +14,11 @@ from lakeload.plans.shared_sql import (
 
 _LISTED = "(title, price, inStock, eta, rating, popular, specs)"
 
-_ATTRIBUTE_VALUES = f"""
+_ATTRIBUTE_VALUES = """
 attribute_values AS (
-    UNPIVOT (SELECT category, id, {ATTRIBUTES} FROM records WHERE isCategoryValid)
-    ON {ATTRIBUTES} INTO NAME attribute VALUE value
+    SELECT product.category, product.id, field.key AS attribute
+    FROM (SELECT unnest(products) AS product FROM product_feed), json_each(to_json(product)) AS field
+    WHERE product.isCategoryValid AND field.type <> 'NULL'
 )"""
 
 LINE_STATUSES = f"""

@@ -163,7 +163,7 @@ METADATA = [
     '{"Phones": {"filters": {"Brand": 1, "Type": 1}}, "Garden": {"filters": {"For": 1}}} trailing',
     json.dumps({name: {"filters": {"Type": 1}} for name in FOLDER_NAMES[5:]}),
     '\n{"Phones": {"filters": {"brand": 1, "For": 1, "price": 1, "": 1}}, "": {"a": {"RAM": 1}},'
-    ' "Home": {"f": {"Genre": {}}}, "Phones ": null, "Audio/Video": "{}"}\n',
+    ' "Home": {"f": {"Genre": {}, "imgs": 1, "id": 1}}, "Phones ": null, "Audio/Video": "{}"}\n',
 ]
 BATCHES = [-1, 1, 3, 10]
 
