@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_LINE_END = r"\r?\n|\z"
+
 
 def _literal(character: str) -> str:
     if len(character) != 1 or character in "\r\n":
@@ -27,14 +29,15 @@ class CsvDialect:
         self.quote = quote
         self._separator = _literal(separator)
         mark = _literal(quote)
-        self._field = rf"(?:{mark}(?:[^{mark}]++|{mark}{mark})*+{mark})?+" + (
-            rf"(?:[^{self._separator}\r\n]++|\r(?!\n))*+"
-        )
+        quoted = rf"{mark}(?:[^{mark}]++|{mark}{mark})*+{mark}"
+        self._field = rf"(?:{quoted})?+(?:[^{self._separator}\r\n]++|\r(?!\n))*+"
+        # Most records have no quote, and need not be taken field by field.
+        plain_record = rf"[^{mark}\r\n]++(?={_LINE_END})"
+        self._record = rf"{plain_record}|{self._field}(?:{self._separator}{self._field})*+"
 
     def records(self, text: Column) -> Column:
         """The records of a text in order, without line ends, empty lines or a byte order mark."""
-        record = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){self._field}(?:{self._separator}{self._field})*+"
-        return F.regexp_extract_all(text, F.lit(record), 0)
+        return F.regexp_extract_all(text, F.lit(rf"(?!{_LINE_END}|\A{BYTE_ORDER_MARK})(?:{self._record})"), 0)
 
     def fields(self, record: Column) -> Column:
         """The fields of a record as they were written, quotes included."""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` with `per_key` on equal `keys`, null being a key like any other.
 
-    There is no broadcast hint: adaptive execution broadcasts `per_key` when it measures small, and
-    otherwise splits the partitions of hot keys. It can split only if both sides come straight from
-    a shuffle, which is not so when `per_key` was just grouped by the same keys. The null-safe
-    comparison has the side effect of giving that side a shuffle of its own.
+    There is no broadcast hint: Spark broadcasts `per_key` if it is small, and otherwise adaptive
+    execution splits the partition of a hot key over several tasks. It can do so only if both sides
+    come straight from a shuffle, which is not so when `per_key` was just grouped by the same keys.
+    The null-safe comparison gives that side a shuffle of its own, and a test holds it to that.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -56,7 +56,7 @@ def check_conversion(source: DataFrame, copy: DataFrame) -> DataFrame:
 
     Raises `ConversionMismatch` if the two differ in any row, or in how often they hold it.
     """
-    if example := row_differences(source, copy).first():
+    if example := row_differences(source, copy).orderBy("surplus").first():
         raise ConversionMismatch(f"source and copy differ, for instance in {example}")
     profile = profile_columns(copy)
     figures = F.struct(*profile.drop("column_name").columns)

@@ -36,7 +36,8 @@ def to_labels(rows: DataFrame, column: str) -> DataFrame:
     if rows.schema[column].dataType != StringType():
         raise ValueError(f"the partition column {column} must hold text")
     value = F.col(quoted(column))
-    return rows.withColumns({column: label(value), EXACT_VALUE: F.when(~value.rlike(_FITS_A_FOLDER), value)})
+    labelled = rows.withColumns({column: label(value), EXACT_VALUE: value})
+    return labelled.withColumn(EXACT_VALUE, F.nullif(EXACT_VALUE, quoted(column)))
 
 
 def from_labels(rows: DataFrame, column: str) -> DataFrame:

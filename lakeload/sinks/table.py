@@ -2,6 +2,7 @@
 
     <table>/data/write_id=<random>/[<column>=<value>/]part-*    plain files, written once by Spark
     <table>/_versions/<number>.json                             the folders that make up a version
+    <table>/_versions/<number>.first                            marks the versions before it as expired
 
 A load writes a new folder and then one small version file. Until that file exists nothing has
 changed for readers, so a failed load leaves the last version intact, and no job ever overwrites the
@@ -93,6 +94,7 @@ class VersionedTable:
         self._partition_by = partition_by
         self._max_rows_per_file = max_rows_per_file
         self._own_folders: set[str] = set()
+        self._last_seen: int | None = None
 
     def version_numbers(self) -> list[int]:
         """The versions that can be read, oldest first."""
@@ -110,9 +112,15 @@ class VersionedTable:
         return [self._version_file(number) for number in self.version_numbers()]
 
     def latest(self) -> Version | None:
-        """The newest version, or None if the table does not exist yet."""
-        numbers = self.version_numbers()
-        return self._version_file(numbers[-1]) if numbers else None
+        """The newest version, or None if the table does not exist yet.
+
+        Only the first call lists the versions, so a stream does not slow down as its history grows.
+        """
+        number = max(self.version_numbers(), default=-1) if self._last_seen is None else self._last_seen
+        while self.folder.has(_version_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self._version_file(number) if number >= 0 else None
 
     def holds(self, load: LoadId | None) -> bool:
         """Whether this load has been published already."""
@@ -220,7 +228,7 @@ class VersionedTable:
         published, first_retained = self._log()
         retained = [number for number in published[-keep:] if number >= first_retained]
         if retained and retained[0] > first_retained:
-            self.folder.publish_text(f"_versions/{retained[0]:010d}.first", "")
+            self.folder.publish_text(_version_name(retained[0], "first"), "")
 
         def folders_of(numbers: Sequence[int]) -> set[str]:
             return {name for number in numbers for name in self._version_file(number).folders}
@@ -239,7 +247,7 @@ class VersionedTable:
         return published, max((number for number, kind in numbered if kind == "first"), default=0)
 
     def _version_file(self, number: int) -> Version:
-        return Version.from_json(self.folder.read_text(f"_versions/{number:010d}.json"))
+        return Version.from_json(self.folder.read_text(_version_name(number)))
 
     def _base(self, schema: StructType) -> Version:
         """The newest version, or an empty one with `schema` that stands before the first."""
@@ -299,10 +307,14 @@ class VersionedTable:
         return self._commit(version)
 
     def _commit(self, version: Version) -> Version:
-        self.folder.publish_text(f"_versions/{version.number:010d}.json", version.to_json())
+        self.folder.publish_text(_version_name(version.number), version.to_json())
         return version
 
 
+def _version_name(number: int, kind: str = "json") -> str:
+    return f"_versions/{number:010d}.{kind}"
+
+
 def _widened(stored: StructType, delivered: StructType) -> StructType:
     """The stored columns followed by the new ones. Old files stay readable only if no type changes."""
     known = {column.name.lower(): column for column in stored}

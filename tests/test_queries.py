@@ -1,5 +1,7 @@
 """Every query over a landing folder against the SQL that states its result, on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakeload.cli import landing_queries
@@ -122,17 +124,29 @@ def name_of(query):
     return query.__name__
 
 
+@pytest.fixture(scope="module", params=["sample_landing", "odd_landing", "empty_landing"])
+def comparisons(spark, request):
+    """The selected queries being compared on one landing folder. Each is too small to keep the cores busy alone."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, STATED[query], data_dir)
+        return result
+
+    selected = (test.callspec.params["query"] for test in request.session.items if "comparisons" in test.fixturenames)
+    pool = ThreadPoolExecutor(5)
+    yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_query_is_left_untested():
     assert set(landing_queries().values()) == {*STATED, *ESTIMATED}
 
 
 @pytest.mark.parametrize("query", STATED, ids=name_of)
-@pytest.mark.parametrize("landing", ["sample_landing", "odd_landing", "empty_landing"])
-def test_query_matches_its_sql(spark, request, query, landing):
-    data_dir = request.getfixturevalue(landing)
-    result = query(spark, data_dir)
-    assert_matches_sql(result, STATED[query], data_dir)
-    plan = plan_of(result)
+def test_query_matches_its_sql(comparisons, query):
+    plan = plan_of(comparisons[query].result())
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
