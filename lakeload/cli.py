@@ -24,6 +24,7 @@ from lakeload.plans.feed import queries as feed_queries
 from lakeload.plans.models import queries as model_queries
 from lakeload.plans.ratings import queries as rating_queries
 from lakeload.plans.reports import queries as report_queries
+from lakeload.runtime import MEASURED_BROADCASTS, session_defaults
 from lakeload.sinks.formats import PARQUET
 from lakeload.sinks.table import VersionedTable
 from lakeload.streaming import queries as streaming_queries
@@ -160,13 +161,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_to = options.pop("job"), options.pop("save", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lakeload").setLevel(logging.INFO)
-    result = job(SparkSession.builder.getOrCreate(), **options)
-    if save_to:
-        PARQUET.write(result, save_to)
-    elif isinstance(result, DataFrame):
-        result.show()
-    elif isinstance(result, list):
-        print(*result, sep="\n")
+    spark = SparkSession.builder.getOrCreate()
+    with session_defaults(spark, MEASURED_BROADCASTS):
+        result = job(spark, **options)
+        if save_to:
+            PARQUET.write(result, save_to)
+        elif isinstance(result, DataFrame):
+            result.show()
+        elif isinstance(result, list):
+            print(*result, sep="\n")
 
 
 def _help(job: Callable) -> dict[str, str]:

@@ -40,8 +40,9 @@ class CategoryFolders:
         self.unreadable_lines = VersionedTable(spark, f"{location}/unreadable_lines")
 
     def adopt(self, stored: DataFrame) -> None:
-        """Start the folders from rows that were kept elsewhere until now."""
-        self.categories.overwrite(stored_records(stored, FLAT_PRODUCT_COLUMNS).drop("row_id"), LoadId("adopted"))
+        """Start the folders from rows that were kept elsewhere, unless they exist already."""
+        if self.categories.latest() is None:
+            self.categories.overwrite(stored_records(stored, FLAT_PRODUCT_COLUMNS).drop("row_id"))
 
     def split(self, envelopes: DataFrame) -> int:
         """Replace the ratings and the folder of every delivered category, keeping all versions and repeats.

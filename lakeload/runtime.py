@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark's estimate of a join side ignores how far an explode multiplies its rows. Under these settings
+# it broadcasts a side only after measuring it.
+MEASURED_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.

@@ -98,8 +98,10 @@ class VersionedTable:
 
     def version_numbers(self) -> list[int]:
         """The versions that can be read, oldest first."""
-        published, first_retained = self._log()
-        return [number for number in published if number >= first_retained]
+        entries = [name.partition(".") for name in self.folder.children("_versions")]
+        numbered = [(int(number), kind) for number, _, kind in entries if number.isdecimal()]
+        first = max((number for number, kind in numbered if kind == "first"), default=0)
+        return sorted(number for number, kind in numbered if kind == "json" and number >= first)
 
     def version(self, number: int | None = None) -> Version:
         """A version that can be read, by default the newest."""
@@ -218,33 +220,25 @@ class VersionedTable:
         return self._commit(replace(base, number=base.number + 1, folders=written))
 
     def expire(self, keep: int) -> list[str]:
-        """Withdraw all but the newest `keep` versions, and free the folders that only they used.
+        """Withdraw all but the newest `keep` versions, and free the folders that none of those uses.
 
         Only folders that this object wrote itself are removed. The locations of the others, left
-        by earlier runs, are returned for the storage's own clean-up.
+        by earlier runs or by failed writes, are returned for the storage's own clean-up.
         """
         if keep < 1:
             raise ValueError("the newest version cannot expire")
-        published, first_retained = self._log()
-        retained = [number for number in published[-keep:] if number >= first_retained]
-        if retained and retained[0] > first_retained:
-            self.folder.publish_text(_version_name(retained[0], "first"), "")
-
-        def folders_of(numbers: Sequence[int]) -> set[str]:
-            return {name for number in numbers for name in self._version_file(number).folders}
-
-        unused = folders_of(published) - folders_of(retained)
-        for name in self._own_folders:
-            if name in unused:
-                self.folder.remove(name)
-        return [self.folder / name for name in sorted(unused) if self.folder.has(name)]
-
-    def _log(self) -> tuple[list[int], int]:
-        """The numbers of all published versions, and the first that has not expired."""
-        entries = [name.partition(".") for name in self.folder.children("_versions")]
-        numbered = [(int(number), kind) for number, _, kind in entries if number.isdecimal()]
-        published = sorted(number for number, kind in numbered if kind == "json")
-        return published, max((number for number, kind in numbered if kind == "first"), default=0)
+        readable = self.version_numbers()
+        if not readable:
+            return []
+        if len(readable) > keep:
+            self.folder.publish_text(_version_name(readable[-keep], "first"), "")
+        in_use = {name for number in readable[-keep:] for name in self._version_file(number).folders}
+        for name in self._own_folders - in_use:
+            self.folder.remove(name)
+        self._own_folders &= in_use
+        writes = [f"data/{child}" for child in self.folder.children("data") if child.startswith(_WRITE_ID)]
+        stored = sorted(name for write in writes for name in self._partitions_in(write) or [write])
+        return [self.folder / name for name in stored if name not in in_use]
 
     def _version_file(self, number: int) -> Version:
         return Version.from_json(self.folder.read_text(_version_name(number)))
@@ -277,12 +271,13 @@ class VersionedTable:
         """Write `rows` to a new folder and name its partitions, or itself if it has none."""
         name = f"data/{_WRITE_ID}={uuid.uuid4().hex}"
         self._format.write(rows, self.folder / name, self._partition_by, self._max_rows_per_file)
-        written = [name]
-        if self._partition_by:
-            written = sorted(f"{name}/{child}" for child in self.folder.children(name) if "=" in child)
+        written = self._partitions_in(name) if self._partition_by else [name]
         self._own_folders.update(written)
         return written
 
+    def _partitions_in(self, name: str) -> list[str]:
+        return sorted(f"{name}/{child}" for child in self.folder.children(name) if "=" in child)
+
     def _publish(
         self,
         base: Version,

@@ -39,10 +39,11 @@ def test_awkward_files_read_as_python_reads_them(read, header):
     rows = OddRows(seed=3)
     values = [*TEXTS, "nul\0byte", '"a', ' "a" ', 'a""', '"\n"', ',"']
     bodies = [
-        rows.pick(["", "", "\r\n", BYTE_ORDER_MARK])
+        rows.pick(["", "", "\r\n", BYTE_ORDER_MARK, BYTE_ORDER_MARK + "\r\n"])
         + rows.csv_body([rows.random.choices(values, k=3) for _ in range(rows.random.randrange(5))])
         for _ in range(200)
     ]
+    bodies.append(BYTE_ORDER_MARK)
     assert_same_rows(read(bodies, header=header), [row for body in bodies for row in records_of(body)[header:]])
 
 

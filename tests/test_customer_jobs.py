@@ -9,6 +9,7 @@ from lakeload.plans.customers.history import ChangeFeed
 from lakeload.plans.customers.load import CustomerTable, load_and_archive
 from lakeload.plans.customers.queries import customer_change_feed, customer_typed_load
 from lakeload.sinks.table import VersionedTable
+from lakeload.sources.file_tasks import list_files, move_files
 from lakeload.sources.inbox import Archive
 from lakeload.sources.landing import landed
 from tests.compare import assert_same_rows
@@ -102,6 +103,17 @@ def test_a_name_that_is_used_again_is_loaded_again_and_replaces_nothing_in_the_a
     assert len(files_in(site.archive)) == 2
 
 
+def test_a_move_can_be_repeated_and_spares_a_file_that_was_delivered_anew(site):
+    site.deliver("a.csv", "1,Ann")
+    site.deliver("b.csv", "2,Bo")
+    inbox, archive = f"file:{site.inbox}", f"file:{site.archive}"
+    loaded = list_files(inbox, ".csv")
+    site.deliver("b.csv", "2,Bo, sent again")
+    for _ in range(2):
+        move_files(inbox, archive, loaded)
+    assert (files_in(site.inbox), files_in(site.archive)) == (["b.csv"], ["a.csv"])
+
+
 def test_the_archive_cannot_lie_in_the_inbox(site):
     site.archive = site.inbox / "done"
     with pytest.raises(ValueError, match="outside"):

@@ -10,7 +10,14 @@ from lakeload.operators.joins import lookup, without_keys_in
 from lakeload.operators.latest import latest_per_key, max_per_key, rows_at_max
 from lakeload.plans.products import current_products
 from lakeload.plans.ratings.extract import ratings
-from lakeload.runtime import CHECKPOINT_SETTING, materialize, new_workspace, run_together, shared_folder
+from lakeload.runtime import (
+    CHECKPOINT_SETTING,
+    materialize,
+    new_workspace,
+    run_together,
+    session_defaults,
+    shared_folder,
+)
 from lakeload.sources.json_files import check_lines
 from lakeload.sources.landing import each_batch, landed
 from tests.support import files_in, plan_of, settings, stop
@@ -82,6 +89,14 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(cluster)
 
 
+def test_defaults_yield_to_the_session_and_end_with_their_block(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    before = [spark.conf.get(name) for name in (chosen, unset)]
+    with session_defaults(spark, {chosen: "77", unset: "77"}):
+        assert [spark.conf.get(name) for name in (chosen, unset)] == [before[0], "77"]
+    assert [spark.conf.get(name) for name in (chosen, unset)] == before
+
+
 def test_a_failure_among_concurrent_steps_is_raised_after_the_others_finish(spark):
     finished = []
     with pytest.raises(InterruptedError):

@@ -69,6 +69,8 @@ def test_a_failed_write_leaves_the_last_version(partitioned, rows, write):
         write(partitioned, failing(rows(("a", 2)).repartition(2)), LoadId("second"))
     assert partitioned.read().collect() == [("a", 1)]
     assert not partitioned.holds(LoadId("second"))
+    (abandoned,) = partitioned.expire(keep=1)
+    assert not partitioned.locations()[0].startswith(abandoned)
 
 
 def test_a_repeated_load_is_not_applied_twice(table, rows):
