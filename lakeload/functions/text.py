@@ -12,7 +12,7 @@ _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z
 
 
 def quoted(name: str) -> str:
-    """A reference to the column of exactly this name, even if the name holds dots or backticks."""
+    """A column's name in backticks, so that dots and backticks in it have no meaning."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 from lakeload.functions.text import quoted
 from lakeload.operators.upsert import latest_wins
 from lakeload.plans.products import COLUMN_NAME, usable_names, version_order
-from lakeload.runtime import cached
+from lakeload.runtime import cached, run_together
 from lakeload.schemas import LATER_PRODUCT_FIELDS, PRODUCT
 from lakeload.sinks.table import LoadId, VersionedTable
-from lakeload.sources.json_files import check_lines, read_lines
+from lakeload.sources.json_files import check_lines, envelopes_of, read_lines, unreadable
+from lakeload.sources.landing import each_batch
 
 DECLARED_FIELDS = StructType([*PRODUCT, *LATER_PRODUCT_FIELDS])
 
@@ -18,46 +19,53 @@ DECLARED_FIELDS = StructType([*PRODUCT, *LATER_PRODUCT_FIELDS])
 MAX_UNDECLARED_COLUMNS = 500
 OTHER_FIELDS = "other_fields"
 
+# The upsert needs these columns, whether or not a delivery fills them.
 _ALWAYS = ("id", "ProcessedTimestamp")
 
 
 class EvolvingProducts:
-    """The newest record of each id, with a column for every field delivered so far.
+    """The table `products` below a location: each id's newest record, with a column for every field so far.
 
-    A field of `declared` gets its declared type, and a line in which it does not fit yields
-    nothing. Any other field is kept as text, so a sender that changes its type breaks no load.
+    A field of `declared` gets its declared type, and a line in which it does not fit goes to
+    `unreadable_lines`. Any other field is kept as text, so a sender that changes its type breaks no load.
     """
 
     def __init__(self, spark: SparkSession, location: str, declared: StructType = DECLARED_FIELDS):
-        self.table = VersionedTable(spark, location)
+        self.table = VersionedTable(spark, f"{location}/products")
+        self.unreadable_lines = VersionedTable(spark, f"{location}/unreadable_lines")
         self._declared = declared
 
     def load(self, lines: DataFrame, load: LoadId | None = None) -> list[str]:
         """Upsert raw JSON lines as a new version and return the columns that it added."""
+        return self._load_checked(self._checked(lines), load)
+
+    def load_batches(self, lines: DataFrame) -> dict[int, list[str]]:
+        """Load each `batch_no` in ascending order, and return the columns that each added."""
+        batches = each_batch(lines, self._checked(lines))
+        return {batch_no: self._load_checked(batch, LoadId.of_batch(batch_no)) for batch_no, batch in batches}
+
+    def _checked(self, lines: DataFrame) -> DataFrame:
+        """The lines with their `products` as declared, and `as_texts`, which also has the undeclared fields."""
+        as_texts = F.from_json("body", "products array<map<string,string>>").products
+        return check_lines(lines.withColumn("as_texts", as_texts), self._declared)
+
+    def _load_checked(self, checked: DataFrame, load: LoadId | None) -> list[str]:
         latest = self.table.latest()
         if latest and latest.holds(load):
             return []
         known = latest.properties["fields"] if latest else []
-        with cached(self._records(lines)) as products:
-            added = self._new_fields(products, known)
+        with cached(checked):
+            products = _identified_records(checked)
+            added, _ = run_together(
+                checked.sparkSession,
+                lambda: self._new_fields(products, known),
+                lambda: self.unreadable_lines.append(unreadable(checked).drop("as_texts"), load),
+            )
             fields = [*known, *added]
             delivered = self._as_columns(products, fields)
             self.table.merge(delivered, _upsert_by_id, load, keys=["id"], fields=fields, added_columns=added)
         return added
 
-    def _records(self, lines: DataFrame) -> DataFrame:
-        """Each product that has an id, both `typed` as declared and as a map of all its `texts`."""
-        as_texts = F.from_json("body", "products array<map<string,string>>").products
-        both = F.arrays_zip(F.col("products").alias("typed"), F.col("as_texts").alias("texts"))
-        return (
-            check_lines(lines.withColumn("as_texts", as_texts), self._declared)
-            .select("*", F.posexplode(both).alias("pos", "product"))
-            .select("*", "product.*")
-            .drop("body", "status", "products", "as_texts", "product")
-            .withColumnRenamed("line_id", "envelope_id")
-            .where(F.col("typed.id").isNotNull())
-        )
-
     def _new_fields(self, products: DataFrame, known: list[str]) -> list[str]:
         """The fields of `products` that get a column now, declared ones first and then by frequency."""
         declared = self._declared.names
@@ -85,10 +93,18 @@ class EvolvingProducts:
         )
 
 
-def evolve_from_files(spark: SparkSession, input_location: str, table_location: str, batch_no: int) -> list[str]:
+def evolve_from_files(spark: SparkSession, input_location: str, output_location: str, batch_no: int) -> list[str]:
     """Upsert delivered JSON lines into a widening table, once per `batch_no`, and return the new columns."""
     lines = read_lines(spark, input_location, batch_no)
-    return EvolvingProducts(spark, table_location).load(lines, LoadId.of_batch(batch_no))
+    return EvolvingProducts(spark, output_location).load(lines, LoadId.of_batch(batch_no))
+
+
+def _identified_records(checked: DataFrame) -> DataFrame:
+    """Each product that has an id, both `typed` as declared and as a map of all its `texts`."""
+    envelopes = envelopes_of(checked).withColumnsRenamed({"products": "typed", "as_texts": "texts"})
+    origin = version_order(envelopes)
+    exploded = envelopes.selectExpr(*origin, "posexplode(arrays_zip(typed, texts)) AS (pos, product)")
+    return exploded.selectExpr(*origin, "pos", "product.*").where("typed.id IS NOT NULL")
 
 
 def _upsert_by_id(stored: DataFrame, delivered: DataFrame) -> DataFrame:

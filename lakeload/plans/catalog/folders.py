@@ -102,9 +102,7 @@ def merge_files(
         folders.merge(envelopes, LoadId.of_batch(batch_no))
 
 
-def replace_from_files(
-    spark: SparkSession, input_location: str, output_location: str, extra_fields: str = ""
-) -> None:
+def replace_from_files(spark: SparkSession, input_location: str, output_location: str, extra_fields: str = "") -> None:
     """Apply delivered JSON lines to the category folders as a change set. Doing so twice does no harm."""
     folders = CategoryFolders(spark, output_location)
     with folders.reading(input_location, extra_fields) as envelopes:

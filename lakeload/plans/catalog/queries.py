@@ -104,8 +104,7 @@ def catalog_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_schema_evolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert each raw delivery into a table that widens, and return its main and its later columns."""
     products = EvolvingProducts(spark, output or new_workspace(spark, "evolving-products"))
-    for batch_no, lines in each_batch(landed(spark, data_dir, "product_lines")):
-        products.load(lines, LoadId.of_batch(batch_no))
+    products.load_batches(landed(spark, data_dir, "product_lines"))
     main = product_schema(["id", "category", "ProcessedTimestamp", "title", "price", "Genre"])
     shown = StructType([*main, *LATER_PRODUCT_FIELDS])
     return conform(products.table.read_or_empty(shown), shown)

@@ -260,12 +260,14 @@ class VersionedTable:
         return rows.drop(_WRITE_ID)
 
     def _folders_touched_by(self, rows: DataFrame, version: Version) -> list[str]:
-        """The stored folders of the partitions that `rows` fall into. One label per folder is fetched."""
+        """The stored folders of the partitions that `rows` fall into. Only labels of such folders are fetched."""
         if version.partition_by is None or not version.folders:
             return version.folders
-        value = F.col(quoted(version.partition_by))
-        labels = {row[0] for row in rows.select(value).distinct().select(partitions.label(value)).collect()}
-        return [name for name in version.folders if partitions.label_of_folder(name) in labels]
+        labels = {name: partitions.label_of_folder(name) for name in version.folders}
+        value, label = F.col(quoted(version.partition_by)), F.col("label")
+        delivered = rows.select(value).distinct().select(partitions.label(value).alias("label"))
+        touched = {row.label for row in delivered.where(label.isNull() | label.isin(set(labels.values()))).collect()}
+        return [name for name in version.folders if labels[name] in touched]
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write `rows` to a new folder and name its partitions, or itself if it has none."""

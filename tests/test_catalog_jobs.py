@@ -7,7 +7,7 @@ import pytest
 
 from lakeload.plans.catalog import evolution
 from lakeload.plans.catalog.cleanse import Catalog, cleanse_files
-from lakeload.plans.catalog.evolution import evolve_from_files
+from lakeload.plans.catalog.evolution import EvolvingProducts, evolve_from_files
 from lakeload.plans.catalog.folders import CategoryFolders, merge_files, replace_from_files, split_files
 from lakeload.plans.catalog.queries import catalog_cleanse_pinned_metadata
 from lakeload.plans.catalog.resumable import ResumableLoad
@@ -158,12 +158,20 @@ def test_a_table_gains_the_fields_that_each_delivery_brings(spark, delivery, out
     second = delivery(envelope(product("p2", WarrantyMonths=24, Colour="red", **{"odd name": 1})))
     assert evolve_from_files(spark, second, output, 2) == ["WarrantyMonths", "Colour"]
     assert evolve_from_files(spark, second, output, 2) == []
-    widened = VersionedTable(spark, output).read().select("id", "WarrantyMonths", "Colour", "other_fields")
+    widened = EvolvingProducts(spark, output).table.read().select("id", "WarrantyMonths", "Colour", "other_fields")
     assert sorted(widened.collect()) == [("p1", None, None, {}), ("p2", 24, "red", {"odd name": "1"})]
 
 
+def test_a_line_with_a_mistyped_later_field_is_set_aside(spark, delivery, output):
+    mistyped = envelope(product("p1"), product("p2", WarrantyMonths="two years"))
+    evolve_from_files(spark, delivery(mistyped, envelope(product("p3"))), output, 1)
+    products = EvolvingProducts(spark, output)
+    assert products.table.read().select("id").collect() == [("p3",)]
+    assert products.unreadable_lines.read().select("body").collect() == [(mistyped.rstrip(),)]
+
+
 def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark, delivery, output, monkeypatch):
     monkeypatch.setattr(evolution, "MAX_UNDECLARED_COLUMNS", 1)
     evolve_from_files(spark, delivery(envelope(product("p1", Common=1, Rare=2), product("p2", Common=3))), output, 1)
-    widened = VersionedTable(spark, output).read().select("Common", "other_fields")
+    widened = EvolvingProducts(spark, output).table.read().select("Common", "other_fields")
     assert sorted(widened.collect()) == [("1", {"Rare": "2"}), ("3", {})]
