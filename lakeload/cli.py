@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +70,9 @@ OPTIONS: dict[str, tuple[str, Callable, str]] = {
     "page_size": ("--page-size", int, "products per envelope"),
     "per_reviewer": ("--per-reviewer", int, "recommendations for each person"),
     "rows": ("--rows", int, "products per category"),
+    "late_after": ("--late-after-hours", lambda text: timedelta(hours=float(text)), "when a record counts as late"),
+    "gap": ("--gap-minutes", lambda text: timedelta(minutes=float(text)), "the silence that ends a session"),
+    "files_per_micro_batch": ("--files-per-micro-batch", int, "the most files to load in one version"),
     "version": ("--version", int, "a version number"),
     "keep": ("--keep", int, "how many of the newest versions stay readable"),
 }

@@ -5,43 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.operators.joins import lookup
+from lakeload.operators.upsert import stack
 from lakeload.runtime import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
-) -> DataFrame:
+def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column) -> DataFrame:
     """Add `running_total`, the sum of `weight` up to each row of its group, and `group_total`.
 
     `order` must tell the rows of a group apart. The rows are cut into slices of similar size along
-    (group, order), so a large group spans many. Each slice is summed on its own and then raised by
-    the totals of the slices before it. Slice bounds come from a sample; they are pinned by writing
-    the slices out, so a task that is run again sees the same ones.
+    (group, order), so a large group spans many. Each slice is summed on its own, starting from an
+    opening balance: the total of the slices before it. Slice bounds come from a sample; they are
+    pinned by writing the slices out, so a task that is run again sees the same ones.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumns({"_slice": F.spark_partition_id(), "_weight": weight})
-    )
+    ranged = rows.repartitionByRange(*group, *order)
+    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_weight": weight}))
     in_group = Window.partitionBy(*group)
     earlier_slices = in_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    total = F.sum("_weight")
+    opening_balances = (
         sliced.groupBy(*group, "_slice")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *group,
-            "_slice",
-            F.coalesce(F.sum("_weight").over(earlier_slices), F.lit(0)).alias("_offset"),
-            F.sum("_weight").over(in_group).alias("group_total"),
-        )
+        .agg(total.alias("_weight"))
+        .select(*group, "_slice", total.over(earlier_slices).alias("_weight"), total.over(in_group).alias("_total"))
     )
-    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn("running_total", F.sum("_weight").over(in_slice))
+    is_row = F.col("_total").isNull()
+    so_far = Window.partitionBy(*group, "_slice").orderBy(is_row, *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup(summed, offsets, [*group, "_slice"], "inner")
-        .withColumn("running_total", F.col("running_total") + F.col("_offset"))
-        .drop("_slice", "_weight", "_offset")
+        stack(sliced, opening_balances)
+        .withColumns({"running_total": total.over(so_far), "group_total": F.max("_total").over(so_far)})
+        .where(is_row)
+        .drop("_slice", "_weight", "_total")
     )
 
 

@@ -85,7 +85,7 @@ def customer_history(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def customer_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish what each load really changed, in a folder per batch."""
+    """Publish what each load really changed, in a folder per batch, for systems that mirror the table."""
     feed = history.ChangeFeed(spark, output or new_workspace(spark, "customer-changes"))
     feed.publish(history.changes(_stored(spark, data_dir), _drops(spark, data_dir)))
     return feed.read()
@@ -102,7 +102,7 @@ def customer_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each delivery is already known."""
+    """How many ids of each delivery are stored, were delivered before, or are new."""
     return checks.delivery_overlap(_stored(spark, data_dir), _drops(spark, data_dir))
 
 

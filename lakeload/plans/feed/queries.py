@@ -49,7 +49,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of each delivery."""
+    """Account for every record of each delivery: invalid, of an unknown category, superseded or loaded."""
     return validation.reconcile(_feed(spark, data_dir), _metadata(spark, data_dir))
 
 
@@ -69,7 +69,7 @@ def metadata_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's latest processing time and its lag behind the feed."""
+    """Each product's latest processing time and its lag behind the feed, to find those that have gone stale."""
     return versions.freshness(_feed(spark, data_dir))
 
 
@@ -79,22 +79,22 @@ def late_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamp_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of a product that share a timestamp but disagree."""
+    """The versions of a product that share a timestamp but disagree, so that delivery order alone decides."""
     return versions.tie_conflicts(_feed(spark, data_dir))
 
 
 def catalog_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each load does to each category table."""
+    """The rows that each load inserts, updates and ignores in each category, and the table's size after it."""
     return versions.merge_metrics(_feed(spark, data_dir))
 
 
 def catalog_outer_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a merge of the feed into the stored products would find for each key."""
+    """A dry run of a merge: each product as new, changed, unchanged, stale or no longer delivered."""
     return versions.outer_diff(landed(spark, data_dir, "stored_products"), _feed(spark, data_dir))
 
 
 def feed_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct products and reviewers per category, for each delivery and overall."""
+    """About how many products and review authors each category has per delivery and overall, to size loads."""
     return sketches.distinct_estimates(_feed(spark, data_dir))
 
 
@@ -104,7 +104,7 @@ def category_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_upsert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product and customer ids that hold a percent or more of their deliveries."""
+    """The product and customer ids that hold a percent or more of their deliveries, and so would skew a join."""
     products = sketches.hot_keys(records(_feed(spark, data_dir), ["id"]), "id")
     customers = sketches.hot_keys(landed(spark, data_dir, "customer_drops"), "customer_id")
     return products.select(F.lit("product").alias("source"), "*").unionByName(

@@ -40,5 +40,5 @@ def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best reviewed current products of each category."""
+    """The ten current products of each category with the best mean stars, among those rated at least three times."""
     return best_reviewed(landed(spark, data_dir, "product_feed"))

@@ -17,36 +17,36 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """The first products of each category."""
+    """The first products of each category by id: a quick look that is the same on every run."""
     return current.preview(_feed(spark, data_dir), rows)
 
 
 def catalog_nested_export(
     spark: SparkSession, data_dir: str, page_size: int = 100, output: str | None = None
 ) -> DataFrame:
-    """Write the current catalog as JSON lines of bounded envelopes, and return them as read back."""
+    """Write the current catalog as JSON envelopes of bounded size, for systems that expect the delivered format."""
     table = VersionedTable(spark, output or new_workspace(spark, "catalog-pages"), JSON)
     table.overwrite(current.pages(_feed(spark, data_dir), page_size))
     return table.read()
 
 
 def category_stock_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and stock value of the catalog by brand, by category and in total."""
+    """What is in stock and what it is worth, by brand, by category and in total."""
     return current.stock_rollup(_feed(spark, data_dir))
 
 
 def catalog_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filter menu of each category."""
+    """The shop's filter menus: each attribute value of a category, with its products and their price range."""
     return current.facet_counts(_feed(spark, data_dir), landed(spark, data_dir, "category_metadata"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
-    """The current prices to look at before they are published."""
+    """Prices that are not positive or far off their category's median, to be looked at before they go live."""
     return current.outlying_prices(_feed(spark, data_dir), factor)
 
 
 def product_specs_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The specs of the current products as rows of name and value."""
+    """The specs of the current products as rows of name and value, so that they can be searched and joined."""
     return details.specs_table(_feed(spark, data_dir))
 
 
@@ -56,12 +56,12 @@ def product_images_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's prices as periods of validity."""
+    """The periods during which each product had one price, which the upserts would otherwise forget."""
     return history.price_history(_feed(spark, data_dir))
 
 
 def catalog_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 2, 24)) -> DataFrame:
-    """The catalog at a past moment, beside what was known of it then."""
+    """The catalog at a past moment beside what was known of it then, which shows later corrections."""
     return history.as_of(_feed(spark, data_dir), moment)
 
 
@@ -71,5 +71,5 @@ def recategorised_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids joined by chains of shared images, each with the listing that survives."""
+    """Relisted products: ids joined by chains of shared images, each with the listing that survives."""
     return listing_clusters(_feed(spark, data_dir))

@@ -1,6 +1,7 @@
 """The command line. Products and customers are made up for the tests."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -26,6 +27,11 @@ def test_every_required_parameter_has_an_option():
         assert required - OPTIONS.keys() == {"spark"}
 
 
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*COMMANDS, *landing_queries()] if f"`{name}`" not in readme] == []
+
+
 def test_a_missing_option_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["cleanse", "--input", "somewhere"])

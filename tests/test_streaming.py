@@ -12,11 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakeload.sinks.table import VersionedTable
-from lakeload.sources.landing import landed
+from lakeload.sources.landing import landed, landed_stream
 from lakeload.streaming import queries, sql
 from lakeload.streaming.customers import ingest_customer_files
+from lakeload.streaming.runner import run_stream
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.support import customer_csv, files_in, frame, write_file
+from tests.support import customer_csv, files_in, frame, stop, write_file
 
 STREAMS = {
     "catalog": (queries.stream_catalog_upsert, sql.CURRENT_CATALOG, "product_feed"),
@@ -66,6 +67,23 @@ def test_a_stream_resumes_without_losing_or_repeating_input(spark, odd_landing,
     assert_matches_sql(result, expected, odd_landing)
 
 
+def test_a_stream_with_an_interval_goes_on_to_take_later_files(spark, odd_landing, tmp_path):
+    first, second, _ = three_pieces(pq.read_table(f"{odd_landing}/customer_drops.parquet"), in_batch_order=True)
+    table, taken = tmp_path / "customer_drops.parquet", []
+    table.mkdir()
+    pq.write_table(first, table / "0.parquet")
+
+    def publish(rows, load):
+        taken.append((load.step, rows.count()))
+        if load.step == 1:
+            stop()
+        pq.write_table(second, table / "1.parquet")
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run_stream(landed_stream(spark, str(tmp_path), "customer_drops"), publish, str(tmp_path), "100 milliseconds")
+    assert taken == [(0, len(first)), (1, len(second))]
+
+
 def test_unreadable_lines_reach_the_dead_letters_unchanged(spark, odd_landing, tmp_path):
     queries.stream_category_split(spark, odd_landing, str(tmp_path))
     dead = dict(VersionedTable(spark, str(tmp_path / "dead_letters")).read().select("line_id", "body").collect())
