@@ -52,7 +52,7 @@ OPTIONS: dict[str, tuple[str, Callable, str]] = {
     "data_dir": ("--landing", str, "the folder of landed Parquet tables"),
     "output": ("--output", str, "the folder for the job's tables; by default a new one in the shared folder"),
     "table_name": ("--source", str, "a table of the session's catalog"),
-    "column": ("--partition-by", str, "the text column whose values name the folders"),
+    "column": ("--partition-by", str, "the column whose values name the folders"),
     "batch_no": ("--batch-no", int, "the number of the delivery"),
     "extra_fields": ("--extra-fields", str, "further product fields to keep, like 'Finish string, Months int'"),
     "load_time": ("--load-time", datetime.fromisoformat, "the date of a first load"),

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+from lakeload.functions.text import BYTE_ORDER_MARK
 
 _LINE_END = r"\r?\n|\z"
 

@@ -22,7 +22,7 @@ from lakeload.plans.ratings.extract import ratings, ratings_table
 from lakeload.runtime import run_together
 from lakeload.schemas import ATTRIBUTES, CATALOG_COLUMNS, FIXED_COLUMNS
 from lakeload.sinks.table import LoadId, Version, VersionedTable
-from lakeload.sources.json_files import read_lines, read_whole_files
+from lakeload.sources.json_files import read_lines, read_objects
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +131,10 @@ def cleanse_files(
     A delivery with a `batch_no` is loaded at most once. One without counts as later than all before.
     """
     catalog = Catalog(spark, output_location)
-    layout = CategoryLayout.from_files(read_whole_files(spark, metadata_location))
+    layout = CategoryLayout.from_files(read_objects(spark, metadata_location))
+    if not layout.attributes:
+        # The load would drop every record and still count the delivery as done.
+        raise ValueError(f"{metadata_location} describes no category")
     if batch_no is None:
         batch_no = catalog.next_batch()
     lines = read_lines(spark, input_location, batch_no)

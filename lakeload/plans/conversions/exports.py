@@ -28,13 +28,13 @@ def export_parquet(spark: SparkSession, table_name: str, output_location: str) -
 
 
 def export_partitioned_json(spark: SparkSession, table_name: str, output_location: str, column: str) -> DataFrame:
-    """Write a catalog table as uncompressed JSON, in one folder per value of the text column `column`.
+    """Write a catalog table as uncompressed JSON, in one folder per value of `column`, taken as text.
 
     Null and empty values share the default folder. Rows are first rebalanced by value: a rare value
     gets one file instead of one from every input task, and a frequent one is split over many tasks.
     """
     value = F.col(quoted(column))
-    rows = spark.read.table(table_name).withColumn(column, F.nullif(value, F.lit("")))
+    rows = spark.read.table(table_name).withColumn(column, F.nullif(value.cast("string"), F.lit("")))
     with session_defaults(spark, _SMALL_TASKS):
         return _export(rows.hint("rebalance", value), JSON, output_location, column)
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
 from lakeload.operators.upsert import stack
 from lakeload.plans.customers import checks, files, history, identity
 from lakeload.plans.customers.load import CustomerTable, customer_records, load_and_archive
@@ -91,9 +92,9 @@ def customer_change_feed(spark: SparkSession, data_dir: str, output: str | None
     return feed.read()
 
 
-def customer_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_key_check(spark: SparkSession, data_dir: str, dialect: CsvDialect = COMMA_SEPARATED) -> DataFrame:
     """Every record of the CSV files, flagged by whether it has both key fields."""
-    return checks.flag_keys(customer_records(_files(spark, data_dir)).select(*CUSTOMER_COLUMNS))
+    return checks.flag_keys(customer_records(_files(spark, data_dir), dialect).select(*CUSTOMER_COLUMNS))
 
 
 def customer_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

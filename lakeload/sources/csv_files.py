@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from lakeload.functions.csv_text import BYTE_ORDER_MARK, COMMA_SEPARATED, CsvDialect
-from lakeload.functions.text import quoted
+from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
+from lakeload.functions.text import BYTE_ORDER_MARK, quoted
 from lakeload.schemas import TEXT, struct
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lakeload.functions.json_text import is_blank, is_object, parse_object
+from lakeload.functions.text import BYTE_ORDER_MARK
 from lakeload.operators.shape import with_column_once
 from lakeload.schemas import PRODUCT, TEXT, struct
 
@@ -26,10 +27,12 @@ def read_lines(spark: SparkSession, location: str, batch_no: int | None = None)
     )
 
 
-def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """Each file of a folder or pattern as one row of `file_name` and `body`."""
+def read_objects(spark: SparkSession, location: str) -> DataFrame:
+    """Small JSON files as rows of `file_name` and `body`. A file holds one object, or one on each line."""
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_name", F.col("value").alias("body"))
+    text = F.ltrim("value", F.lit(BYTE_ORDER_MARK))
+    objects = F.when(is_object(text), F.array(text)).otherwise(F.split(text, r"\n(?=\{)"))
+    return files.select("_metadata.file_name", F.explode(objects).alias("body"))
 
 
 def read_documents(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:

@@ -41,10 +41,14 @@ def upsert_catalog(
         usable = products.where(F.col("isCategoryValid") & has_text(F.col("category")))
         return catalog_rows(usable).fillna({"popular": False})
 
+    def upsert(rows: DataFrame, load: LoadId) -> None:
+        # A merge first looks at the delivered keys, and Spark would read a micro-batch whole for each look.
+        with cached(rows):
+            table.merge(rows, upsert_products, load, PRODUCT_KEY)
+
     if stored is not None and table.latest() is None:
         table.overwrite(newest(cleansed(stored_records(stored, FLAT_PRODUCT_COLUMNS))))
-    delivered = cleansed(records(envelopes, FLAT_PRODUCT_COLUMNS))
-    run_stream(delivered, lambda rows, load: table.merge(rows, upsert_products, load, PRODUCT_KEY), location, interval)
+    run_stream(cleansed(records(envelopes, FLAT_PRODUCT_COLUMNS)), upsert, location, interval)
     return table
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
 from lakeload.plans.customers.load import LAST_SENT, CustomerTable
+from lakeload.runtime import cached
 from lakeload.schemas import CUSTOMER_COLUMNS
 from lakeload.sinks.table import LoadId
 from lakeload.sources.inbox import Archive, Inbox, with_positions
@@ -33,7 +34,8 @@ def ingest_customer_files(
     def upsert(records: DataFrame, load: LoadId) -> None:
         if not customers.versions.holds(load):
             archive.settle()
-            customers.upsert(with_positions(records), load=load, receipt=archive.write_receipt(records))
+            with cached(with_positions(records)) as delivery:
+                customers.upsert(delivery, load=load, receipt=archive.write_receipt(delivery))
 
     run_stream(inbox.stream(files_per_micro_batch), upsert, table_location)
     archive.settle()

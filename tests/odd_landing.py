@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lakeload.functions.csv_text import BYTE_ORDER_MARK
+from lakeload.functions.text import BYTE_ORDER_MARK
 from lakeload.schemas import ATTRIBUTES, CUSTOMER_COLUMNS, LANDED_TABLES
 
 TEXTS = [

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeload.functions.text import BYTE_ORDER_MARK
 from lakeload.plans.catalog import evolution
 from lakeload.plans.catalog.cleanse import Catalog, cleanse_files
 from lakeload.plans.catalog.evolution import EvolvingProducts, evolve_from_files
@@ -80,6 +81,25 @@ def test_new_metadata_adds_an_attribute_to_its_own_category(spark, cleanse, deli
     assert finishes == {"p1": None, "t1": None, "p2": "matt", "h1": None}
 
 
+def test_metadata_may_have_a_byte_order_mark_and_one_object_per_line(spark, delivery, tmp_path, output):
+    metadata = write_file(tmp_path / "lines.json", BYTE_ORDER_MARK + '{"Phones": {}}\r\n{"Home": {}}\r\n')
+    catalog = cleanse_files(spark, delivery(envelope(product("p1"), product("h1", "Home"))), metadata, output)
+    assert_same_rows(catalog.read().select("id"), [("p1",), ("h1",)])
+
+
+def test_unreadable_metadata_fails_the_load_before_it_counts_as_done(spark, cleanse, delivery, tmp_path, output):
+    location = delivery(envelope(product("p1")))
+    with pytest.raises(ValueError, match="no category"):
+        cleanse_files(spark, location, write_file(tmp_path / "cut.json", '{"Phones": {'), output, batch_no=1)
+    assert cleanse(location, batch_no=1).read().count() == 1
+
+
+def test_a_pattern_picks_files_and_the_later_path_wins_a_tie(cleanse, tmp_path):
+    for name, price in {"week-1.json": 1, "week-2.json": 2, "year.json": 3}.items():
+        write_file(tmp_path / "drops" / name, envelope(product("p1", price=price)))
+    assert cleanse(str(tmp_path / "drops" / "week-*")).read().select("price").collect() == [(2,)]
+
+
 def test_a_numbered_delivery_is_loaded_once(cleanse, delivery):
     location = delivery(envelope(product("p1")), "broken\n")
     cleanse(location, batch_no=7)

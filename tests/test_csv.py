@@ -5,7 +5,8 @@ import io
 
 import pytest
 
-from lakeload.functions.csv_text import BYTE_ORDER_MARK, CsvDialect
+from lakeload.functions.csv_text import CsvDialect
+from lakeload.functions.text import BYTE_ORDER_MARK
 from lakeload.sources.csv_files import parse_csv, read_csv, read_typed_csv
 from tests.compare import assert_same_rows
 from tests.odd_landing import TEXTS, OddRows

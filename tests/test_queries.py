@@ -117,6 +117,16 @@ ESTIMATED = [
     models.reviewer_recommendations,
 ]
 
+REPEATABLE_LOADS = [
+    catalog.catalog_cleanse_upsert,
+    catalog.category_incremental_merge,
+    ratings.ratings_export,
+    ratings.ratings_append,
+    customers.customer_load_rollback,
+    conversions.headerless_csv_append,
+    conversions.flights_month_backfill,
+]
+
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -150,6 +160,12 @@ def test_query_matches_its_sql(comparisons, query):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("query", REPEATABLE_LOADS, ids=name_of)
+def test_running_a_load_again_changes_no_row(spark, odd_landing, tmp_path, query):
+    query(spark, odd_landing, output=str(tmp_path))
+    assert_matches_sql(query(spark, odd_landing, output=str(tmp_path)), STATED[query], odd_landing)
+
+
 @pytest.mark.parametrize("query", ESTIMATED, ids=name_of)
 def test_there_is_nothing_to_estimate_without_rows(spark, empty_landing, query):
     assert query(spark, empty_landing).collect() == []
