@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeload.operators.joins import without_keys_in
 from lakeload.operators.shape import unnest
 from lakeload.plans.products import records, valid_records
-from lakeload.runtime import cached
+from lakeload.runtime import materialize
 from lakeload.schemas import REVIEW_FIELDS
 from lakeload.sinks.formats import CSV
 from lakeload.sinks.table import Version, VersionedTable
@@ -49,7 +49,8 @@ def compact_ratings(appended: DataFrame, target: VersionedTable) -> Version:
     Every version of a product repeats its earlier reviews, so an appended extract is mostly copies.
     A placeholder stays only for a product that has no review at all.
     """
-    counted = (
+    # A cache would keep every shuffle partition, however small, and each would become a file.
+    counted = materialize(
         appended.dropna(subset="id")
         .groupBy(*RATING_COLUMNS)
         .agg(
@@ -58,7 +59,6 @@ def compact_ratings(appended: DataFrame, target: VersionedTable) -> Version:
             F.max("batch_no").alias("last_batch"),
         )
     )
-    with cached(counted):
-        real = counted.where(is_review())
-        unreviewed = without_keys_in(counted.where(~is_review()), real, ["id"])
-        return target.overwrite(real.unionByName(unreviewed))
+    real = counted.where(is_review())
+    unreviewed = without_keys_in(counted.where(~is_review()), real, ["id"])
+    return target.overwrite(real.unionByName(unreviewed))

@@ -10,7 +10,7 @@ from lakeload.operators.upsert import stack
 from lakeload.plans.customers.checks import has_keys
 from lakeload.plans.products import processed_at, records
 from lakeload.sinks.table import LoadId, VersionedTable
-from lakeload.streaming.runner import advance_state, run_stream
+from lakeload.streaming.runner import SMALL_STATE, advance_state, run_stream
 
 
 def daily_counts(envelopes: DataFrame, late_after: timedelta) -> DataFrame:
@@ -41,7 +41,7 @@ def publish_daily_counts(
         else:
             table.overwrite(counts, load)
 
-    run_stream(daily_counts(envelopes, late_after), publish, location, interval, "complete")
+    run_stream(daily_counts(envelopes, late_after), publish, location, interval, "complete", SMALL_STATE)
     return table
 
 

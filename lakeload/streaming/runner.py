@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from lakeload.runtime import listing_in_bulk, session_defaults
 from lakeload.sinks.table import LoadId
 
+# For state that is small at any volume. Every partition of it writes a file per micro-batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 # For state that grows with the data: kept on disk, and checkpointed as changes rather than whole.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

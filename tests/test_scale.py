@@ -10,6 +10,7 @@ from lakeload.operators.joins import lookup, without_keys_in
 from lakeload.operators.latest import latest_per_key, max_per_key, rows_at_max
 from lakeload.plans.products import current_products
 from lakeload.plans.ratings.extract import ratings
+from lakeload.plans.ratings.queries import ratings_compaction
 from lakeload.runtime import (
     CHECKPOINT_SETTING,
     materialize,
@@ -74,6 +75,12 @@ def test_a_batch_is_picked_in_the_scan_before_anything_is_parsed(spark, sample_l
     assert f"EqualTo(batch_no,{batch_no})" in plan_of(batch)
 
 
+def test_compacting_ratings_does_not_write_a_file_per_shuffle_partition(spark, sample_landing, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        ratings_compaction(spark, sample_landing, str(tmp_path))
+    assert len(files_in(tmp_path / "data")) <= 2
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert new_workspace(spark, "trial").startswith(f"{shared}/trial-")
