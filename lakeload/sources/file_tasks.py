@@ -74,7 +74,7 @@ def move_files_without_records(source: str, target: str, files: Iterable[FileEnt
         if not found.is_file or found.size > _MAX_HEADER_BYTES:
             return False
         with storage.open_input_stream(found.path, compression=None) as stream:
-            return b"\n" not in stream.read().removeprefix(codecs.BOM_UTF8).strip(b"\r\n")
+            return len(stream.read().removeprefix(codecs.BOM_UTF8).strip(b"\r\n").splitlines()) <= 1
 
     move_files(source, target, ((name, size, modified) for name, size, modified in files if is_bare(name)))
 
