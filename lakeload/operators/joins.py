@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", measured: bool = False
+) -> DataFrame:
     """Join `rows` with `per_key` on equal `keys`, null being a key like any other.
 
-    There is no broadcast hint: Spark broadcasts `per_key` if it is small, and otherwise adaptive
-    execution splits the partition of a hot key over several tasks. It can do so only if both sides
-    come straight from a shuffle, which is not so when `per_key` was just grouped by the same keys.
-    The null-safe comparison gives that side a shuffle of its own, and a test holds it to that.
+    Spark's estimate of a side ignores how far an explode multiplies its rows, so nothing is broadcast
+    unless `per_key` is `measured`: a written table, which Spark broadcasts if its files are small.
+
+    Otherwise adaptive execution splits the partition of a hot key over several tasks. It can do so only
+    if both sides come straight from a shuffle, which is not so when `per_key` was just grouped by the same
+    keys. The null-safe comparison gives that side a shuffle of its own, and a test holds it to that.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    side = per_key.withColumnsRenamed(renamed)
+    return rows.join(side if measured else side.hint("merge"), same_key, how).drop(*renamed.values())
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A writing task buffers one row group, and no reader can take less than one.
+STAGED_ROW_GROUP_BYTES = 16 * 2**20
+
 # Spark's estimate of a join side ignores how far an explode multiplies its rows. Under these settings
 # it broadcasts a side only after measuring it.
 MEASURED_BROADCASTS = {
@@ -48,6 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str = "staged") -> DataFrame:
+    """Write `rows` as a Parquet table in the shared folder and return the table.
+
+    Unlike a checkpoint it is compressed, has a known size, and lets each reader take only its columns.
+    """
+    location = new_workspace(rows.sparkSession, purpose)
+    rows.write.option("compression", "zstd").option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of a block. Their lineage stays, so lost blocks are recomputed."""
