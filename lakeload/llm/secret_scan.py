@@ -33,6 +33,7 @@ MIN_BITS_PER_CHAR = 1.0
 _START = "^"
 _ALPHABET = _START + string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+_TOKEN = f"{_TOKEN_CHARACTER}{{{MIN_TOKEN_CHARS},}}+"
 _CONTEXT_CHARS = 2
 
 # Parts of names in code and addresses, which a corpus of prose would not show.
@@ -104,8 +105,10 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits_per_char: flo
     """Add `secrets`, the spans (`start`, `end`, `kind`, `bits_per_char`) ordered by start.
 
     They are the matches of each of the `FORMATS`, in that order where they start together, and, of kind
-    `random`, the tokens of `MIN_TOKEN_CHARS` or more outside those that reach `min_bits_per_char`. A null
-    or empty text has none, and each row is judged alone and whole, so repeated rows get equal spans and no
+    `random`, the tokens of `MIN_TOKEN_CHARS` or more outside those that reach `min_bits_per_char` and are not
+    just a number.
+
+    A null or empty text has none, and each row is judged alone and whole, so repeated rows get equal spans and no
     other column matters. An empty corpus gives no rows, and an existing `secrets` column is replaced.
     """
     return with_fields(docs, F.struct(_secrets(whole_text(), model, min_bits_per_char).alias("secrets")))
@@ -133,18 +136,20 @@ def _secrets(text: Column, model: RandomnessModel, min_bits_per_char: float) ->
         offsets = offsets_of(tokens.value_lengths().to_numpy()).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(model.bits_per_char(tokens.flatten()), pa.float64()))
 
-    token = f"{_TOKEN_CHARACTER}{{{MIN_TOKEN_CHARS},}}+"
-
     def random_tokens(bits: Column) -> Column:
         suspect = F.when(F.array_max(bits) >= min_bits_per_char, text).otherwise("")
-        rated = F.zip_with(matches(suspect, token + "={0,2}"), bits, lambda match, rate: span(match, RANDOM_KIND, rate))
+        rated = F.zip_with(
+            matches(suspect, _TOKEN + "={0,2}"),
+            bits,
+            lambda match, rate: F.when(match["value"].rlike("[A-Za-z]"), span(match, RANDOM_KIND, rate)),
+        )
         return F.filter(rated, lambda each: each["bits_per_char"] >= min_bits_per_char)
 
     def merged(found: Column) -> Column:
         ordered = F.sort_array(F.concat(found["known"], outside(found["random"], found["known"])))
         return F.transform(ordered, lambda each: each.dropFields("rank"))
 
-    random = let(F.arrow_udf(rate_tokens, "array<double>")(F.regexp_extract_all(text, F.lit(token), 0)), random_tokens)
+    random = let(F.arrow_udf(rate_tokens, "array<double>")(F.regexp_extract_all(text, F.lit(_TOKEN), 0)), random_tokens)
     return let(F.struct(F.concat(*map(known, FORMATS)).alias("known"), random.alias("random")), merged)
 
 
