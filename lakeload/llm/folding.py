@@ -33,7 +33,19 @@ HOMOGLYPHS = {
 }
 
 # Digits and signs that are written for letters.
-SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+SUBSTITUTES = {
+    "0": "o",
+    "1": "i",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+}
 
 _SIGNS = "@$!"
 _SUBSTITUTE_RUN = re.compile(f"[0-9{_SIGNS}]+")

@@ -119,7 +119,8 @@ class SubwordModel:
         source = (starts + word[starts])[order]
         numbers = np.arange(len(words))
         steps = offsets_of(np.bincount(depths)).tolist()
-        return Lattice(source, source + sizes[order], pieces[order], steps, offsets[:-1] + numbers, offsets[1:] + numbers)
+        target = source + sizes[order]
+        return Lattice(source, target, pieces[order], steps, offsets[:-1] + numbers, offsets[1:] + numbers)
 
     def _forward(self, lattice: Lattice) -> np.ndarray:
         """For each node, the log of the sum over all paths to it from the start of its word."""

@@ -151,7 +151,8 @@ def _open_buckets(
 def _with_bucket_sizes(marked: DataFrame) -> DataFrame:
     """Add the bucket's `outsiders` and `insiders`, and leave out buckets without outsiders."""
     is_outsider = F.col("is_outsider")
-    sizes = marked.groupBy("key").agg(F.count_if(is_outsider).alias("outsiders"), F.count_if(~is_outsider).alias("insiders"))
+    counts = F.count_if(is_outsider).alias("outsiders"), F.count_if(~is_outsider).alias("insiders")
+    sizes = marked.groupBy("key").agg(*counts)
     return lookup(marked, sizes.where("outsiders > 0"), ["key"], "inner")
 
 
@@ -181,7 +182,8 @@ def _tiles(open_buckets: DataFrame, members: DataFrame, block_members: int) -> D
         "key", "explode(sequence(greatest(block + 1, 0), last_block)) AS block", "members AS right"
     )
     lefts = blocks.where("block >= 0").selectExpr("key", "block", "members AS left")
-    return alone.unionByName(lookup(rights, lefts, ["key", "block"], "inner").drop("block").withColumn("same", F.lit(False)))
+    across = lookup(rights, lefts, ["key", "block"], "inner").selectExpr("key", "left", "right", "false AS same")
+    return alone.union(across)
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import MEBIBYTE, Batches, offsets_of, owners, text_slices
@@ -89,14 +89,19 @@ def pack_documents(
 
 def collate(sequences: DataFrame, pad_id: int) -> DataFrame:
     """One row per batch of `pack_documents`: `doc_ids`, `lengths` and the padded matrix `token_ids`, by slot."""
+
+    def padded(member: Column) -> Column:
+        return F.concat(member["token_ids"], F.array_repeat(F.lit(pad_id), F.col("padded_length") - member["length"]))
+
     members = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "length", "token_ids"))).alias("members")
-    padded = F.transform(
-        "members",
-        lambda each: F.concat(each["token_ids"], F.array_repeat(F.lit(pad_id), F.col("padded_length") - each["length"])),
-    )
     batches = sequences.groupBy("padded_length", "batch").agg(members)
-    columns = {"doc_ids": F.col("members.doc_id"), "lengths": F.col("members.length"), "token_ids": padded}
-    return batches.withColumns(columns).drop("members")
+    return batches.select(
+        "padded_length",
+        "batch",
+        F.col("members.doc_id").alias("doc_ids"),
+        F.col("members.length").alias("lengths"),
+        F.transform("members", padded).alias("token_ids"),
+    )
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:

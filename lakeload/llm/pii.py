@@ -134,7 +134,8 @@ CORE_RECOGNIZERS = (
 FURTHER_RECOGNIZERS = (
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9][A-Z0-9]{0,2}|[A-Z]{1,3})?(?![A-Za-z0-9])",
+        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}"
+        r"(?:\x20?[0-9][A-Z0-9]{0,2}|[A-Z]{1,3})?(?![A-Za-z0-9])",
         hint=_DIGIT,
         score=0.8,
         confirms=_is_iban,

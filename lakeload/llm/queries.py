@@ -51,7 +51,8 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
     Both learn from nine tenths of the documents; the other tenth is marked `held_out`.
     """
-    docs = read_documents(spark, data_dir).select("doc_id", "text", (fold_of(F.col("doc_id"), 10) == 0).alias("held_out"))
+    held_out = fold_of(F.col("doc_id"), 10) == 0
+    docs = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     counts = staged(count_words(docs.where(~F.col("held_out"))), "word-counts")
     model = adapt(SubwordModel.from_scores(read_piece_scores(tokenizer_file(PIECE_FILE, tokenizer_dir))), counts)
     scored = unigram_scores(score_documents(docs, model), counts, keep=["doc_id", "held_out", "score"])

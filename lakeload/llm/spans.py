@@ -90,7 +90,7 @@ def _count_before(ordered: Column, position: Column) -> Column:
 
 def listed(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
 
 
 def of_kind(spans: Column, *kinds: str) -> Column:

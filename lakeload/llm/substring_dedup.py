@@ -258,7 +258,8 @@ def _without_runs(texts: DataFrame, window: int) -> DataFrame:
             yield from (remove(batch[part]) for part in text_slices(batch["document"].field("text"), _SLICE_BYTES))
 
     id_type = texts.schema["document"].dataType["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, kept_text string"
+    removed = "array<struct<start: long, end: long>>"
+    schema = f"doc_id {id_type}, n_bytes long, removed {removed}, kept binary, kept_text string"
     return texts.select("document", "runs").mapInArrow(in_slices, schema)
 
 

@@ -138,7 +138,8 @@ def learn_lexicon(
 
     def list_hits(texts: pa.Array) -> pa.Array:
         hit_type = pa.struct([("terms", pa.list_(pa.int32())), ("rates", pa.list_(pa.float64()))])
-        found = ((*np.unique(numbers, return_counts=True), unit) for numbers, unit in map(matcher.hits, texts.to_pylist()))
+        matched = map(matcher.hits, texts.to_pylist())
+        found = ((*np.unique(numbers, return_counts=True), unit) for numbers, unit in matched)
         return pa.array([(numbers.tolist(), counts * unit) for numbers, counts, unit in found], hit_type)
 
     hits = text_udf(list_hits, "terms array<int>, rates array<double>", _SLICE_BYTES)("text").alias("hits")
