@@ -36,7 +36,8 @@ def prose(seed: object, n_words: int) -> str:
 
 def corpus(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Documents from rows of (doc_id, text) or (doc_id, text, source)."""
-    whole = ((doc_id, text, "en", (*rest, "web")[0], None if text is None else len(text)) for doc_id, text, *rest in rows)
+    sourced = ((*row, "web")[:3] for row in rows)
+    whole = ((doc_id, text, "en", source, None if text is None else len(text)) for doc_id, text, source in sourced)
     return frame(spark, whole, COLUMNS).repartition(partitions)
 
 

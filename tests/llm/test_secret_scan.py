@@ -12,7 +12,13 @@ import pyarrow as pa
 import pytest
 
 from lakeload.llm.queries import read_documents, secret_spans
-from lakeload.llm.secret_scan import MIN_BITS_PER_CHAR, find_secrets, fit_randomness_model, labelled_samples, mask_secrets
+from lakeload.llm.secret_scan import (
+    MIN_BITS_PER_CHAR,
+    find_secrets,
+    fit_randomness_model,
+    labelled_samples,
+    mask_secrets,
+)
 from tests.compare import assert_same_rows
 from tests.llm.support import by_id, corpus, numbered, odd_rows, sample_texts, with_clashing_columns
 from tests.support import frame, plan_of
@@ -47,13 +53,15 @@ def test_the_sample_corpus_has_its_known_formats_and_no_false_alarm(spark, sampl
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     result = secret_spans(spark, sample_landing)
-    assert_same_rows(result, [report(doc_id, known_spans(text)) for doc_id, text in sample_texts(sample_landing).items()])
+    texts = sample_texts(sample_landing)
+    assert_same_rows(result, [report(doc_id, known_spans(text)) for doc_id, text in texts.items()])
     assert "Exchange" not in plan_of(result)
 
 
 def test_fragments_glued_at_random_match_plain_patterns(spark, model):
     rng = random.Random(3)
-    fragments = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", '"', " ", "😀", "\n", "AKIA", "A1B2C3", "0123456789abcdef"]
+    fragments = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", '"', " ", "😀", "\n"]
+    fragments += ["AKIA", "A1B2C3", "0123456789abcdef"]
     texts = ["".join(rng.choices([*fragments, KEY], k=rng.randrange(20))) for _ in range(1500)]
     for doc_id, row in by_id(find_secrets(numbered(spark, texts), model)).items():
         known = known_spans(texts[doc_id])

@@ -72,7 +72,8 @@ def test_passages_cut_and_joined_at_random(spark, window):
         return pool[start : start + rng.choice([40, window - 1, window, window + 1, 300])] + rng.choice(["", "#"])
 
     with spark_settings(spark, MANY_PARTITIONS):
-        assert_like_brute_force(spark, ["".join(passage() for _ in range(rng.randint(0, 4))) for _ in range(150)], window)
+        texts = ["".join(passage() for _ in range(rng.randint(0, 4))) for _ in range(150)]
+        assert_like_brute_force(spark, texts, window)
 
 
 def test_a_passage_in_every_document_stays_once_although_its_buckets_are_crowded(spark):
@@ -83,7 +84,8 @@ def test_a_passage_in_every_document_stays_once_although_its_buckets_are_crowded
 
 
 def test_a_span_may_cut_a_character(spark):
-    row = by_id(remove_repeated_passages(numbered(spark, ["k" + "0123456789" * 4 + "é", "0123456789" * 4 + "è!"]), 35))[1]
+    docs = numbered(spark, ["k" + "0123456789" * 4 + "é", "0123456789" * 4 + "è!"])
+    row = by_id(remove_repeated_passages(docs, window=35))[1]
     assert (bytes(row.kept), row.kept_text) == (b"\xa8!", "!")
 
 
