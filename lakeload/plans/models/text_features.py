@@ -1,21 +1,19 @@
 """Bags of words, and a linear fit on them. A model has a fixed size, whatever the texts hold."""
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASHED_FEATURES = 2**16
+# Every token is hashed to one of this many features, so none is left out.
+HASHED_FEATURES = 2**18
 
-# Few enough to solve the normal equations, which takes one pass over the rows instead of one per iteration.
-VOCABULARY_SIZE = 1500
+# A linear fit takes at most this many passes over the examples.
+FITTING_PASSES = 40
 
 # Each weight of a linear fit is pulled towards zero as if by this many more examples.
 RIDGE_EXAMPLES = 3.0
 
-# No word or tag is empty. Given to every row, this token counts the rows.
-_EVERY_ROW = ""
-
 
 def words(*columns: str) -> Column:
     """All words and numbers of the text columns, in lower case. Null text has none."""
@@ -40,22 +38,17 @@ def with_hashed_features(rows: DataFrame) -> DataFrame:
 def with_linear_estimate(rows: DataFrame, target: Column) -> DataFrame:
     """Add an `estimate` of `target` from the `tokens`, by ridge regression on the rows where it is not null.
 
-    The commonest tokens get a weight each, and the others have no effect. Without any example the
-    estimate is null.
+    Without any example the estimate is null.
     """
     examples = rows.select("tokens", target.alias("label")).dropna()
-    commonest = (
-        examples.select(F.explode(F.array_union("tokens", F.lit([_EVERY_ROW]))).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("examples"))
-        .orderBy(F.desc("examples"), "token")
-        .take(VOCABULARY_SIZE + 1)
-    )
-    if len(commonest) < 2:
-        return rows.withColumn("estimate", examples.agg(F.avg("label")).scalar())
-    every_row, *vocabulary = commonest
-    vectors = CountVectorizerModel.from_vocabulary([row.token for row in vocabulary], "tokens", "features", binary=True)
+    count, least, greatest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if least == greatest:
+        return rows.withColumn("estimate", F.lit(least).cast("double"))
     regression = LinearRegression(
-        predictionCol="estimate", solver="normal", standardization=False, regParam=RIDGE_EXAMPLES / every_row.examples
+        predictionCol="estimate",
+        solver="l-bfgs",
+        maxIter=FITTING_PASSES,
+        standardization=False,
+        regParam=RIDGE_EXAMPLES / count,
     )
-    return regression.fit(vectors.transform(examples)).transform(vectors.transform(rows)).drop("features")
+    return regression.fit(with_hashed_features(examples)).transform(with_hashed_features(rows)).drop("features")
