@@ -112,22 +112,19 @@ def _compare(filed: DataFrame, searching: DataFrame, max_edits: int) -> DataFram
 
 
 def _key_pairs(matches: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Expand matching texts to the pairs of their keys, spreading the pairs of a frequent text."""
-    shares = texts.select("block", "text", F.ceil(F.col("copies") / SHARE_SIZE).alias("shares"))
-    second = lookup(members, shares.where("shares > 1"), ["block", "text"]).select(
-        "block",
-        F.col("text").alias("text_b"),
-        F.coalesce(F.pmod(F.xxhash64("key"), "shares"), F.lit(0)).alias("share"),
-        F.col("key").alias("second"),
-    )
-    per_share = lookup(
-        matches, shares.where("shares > 1").withColumnRenamed("text", "text_b"), ["block", "text_b"]
-    ).withColumn("share", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)))
-    first = members.select("block", F.col("text").alias("text_a"), F.col("key").alias("first"))
+    """Expand matching texts to the pairs of their keys. The keys of a frequent text are shared out on both sides."""
+    shares = texts.select("block", "text", F.ceil(F.col("copies") / SHARE_SIZE).alias("shares")).where("shares > 1")
+    share = F.coalesce(F.pmod(F.xxhash64("key"), "shares"), F.lit(0))
+    holders = lookup(members, shares, ["block", "text"]).select("block", "text", share.alias("share"), "key")
+
+    def with_keys(pairs: DataFrame, text: str, name: str) -> DataFrame:
+        each_share = F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))
+        spread = lookup(pairs, shares.toDF("block", text, "shares"), ["block", text]).withColumn("share", each_share)
+        meeting = ["block", text, "share"]
+        return spread.repartition(*meeting).join(holders.toDF(*meeting, name), meeting).drop("share", "shares")
+
     return (
-        per_share.join(first, ["block", "text_a"])
-        .repartition("block", "text_b", "share")
-        .join(second, ["block", "text_b", "share"])
+        with_keys(with_keys(matches, "text_a", "first"), "text_b", "second")
         .where((F.col("edits") > 0) | (F.col("first") < F.col("second")))
         .select(
             F.least("first", "second").alias("key_a"), F.greatest("first", "second").alias("key_b"), "block", "edits"
