@@ -6,6 +6,7 @@ operation can be repeated.
 
 import codecs
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterable
@@ -19,8 +20,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # A file's path within its folder, its size, and the second of its last change.
 FileEntry = tuple[str, int, int]
 
-# No file larger than this is opened just to see whether it has records.
-_MAX_HEADER_BYTES = 2**16
+_CHUNK_BYTES = 2**16
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -71,10 +71,15 @@ def move_files_without_records(source: str, target: str, files: Iterable[FileEnt
 
     def is_bare(name: str) -> bool:
         found = storage.get_file_info(f"{root}/{name}")
-        if not found.is_file or found.size > _MAX_HEADER_BYTES:
+        if not found.is_file:
             return False
         with storage.open_input_stream(found.path, compression=None) as stream:
-            return len(stream.read().removeprefix(codecs.BOM_UTF8).strip(b"\r\n").splitlines()) <= 1
+            # What has been read is kept in outline: x for the text of a line, and one line end for any run of them.
+            outline, chunk = b"", stream.read(_CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
+            while chunk and outline.count(b"x") <= 1:
+                outline = re.sub(rb"[\r\n]+", b"\n", re.sub(rb"[^\r\n]+", b"x", outline + chunk))
+                chunk = stream.read(_CHUNK_BYTES)
+        return outline.count(b"x") <= 1
 
     move_files(source, target, ((name, size, modified) for name, size, modified in files if is_bare(name)))
 
