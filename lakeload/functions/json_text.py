@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from lakeload.functions.json_spelling import as_written
 from lakeload.functions.text import whole_number
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -21,10 +22,18 @@ def is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{_SPACE}\z")
 
 
+def parse_as_written(text: Column, schema: StructType, any_case: bool = False) -> Column:
+    """`parse_object`, where a string field keeps any other value character for character.
+
+    With `any_case` the outermost keys match whatever their case.
+    """
+    return parse_object(as_written(text, schema, any_case), schema)
+
+
 def parse_object(text: Column, schema: StructType) -> Column:
     """`text` as a struct if it is exactly one JSON object that fits `schema`, else null.
 
-    Unknown members are ignored, and a string field takes any other value as JSON text.
+    Unknown members are ignored, and a string field takes any other value as compact JSON.
 
     `from_json` stops after the first value and keeps what it could read of a mistyped one. So the
     text is parsed as the first of a pair whose second is a seal made from its hash: the seal is
@@ -35,15 +44,15 @@ def parse_object(text: Column, schema: StructType) -> Column:
     element = StructType(list(schema.fields)).add(_SEAL, StringType())
     wrapper = StructType().add(_PAIR, ArrayType(element)).add(_ERROR, StringType())
 
-    def unseal(parsed: Column) -> Column:
-        pair = parsed[_PAIR]
-        whole = parsed[_ERROR].isNull() & (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == seal)
+    def unseal(both: Column) -> Column:
+        pair, error = both["parsed"][_PAIR], both["parsed"][_ERROR]
+        whole = error.isNull() & (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == both["seal"])
         value = F.get(pair, 0)
         return F.when(whole & value.isNotNull(), F.struct(*(value[n].alias(n) for n in schema.names)))
 
     # Handing the result to a lambda parses once, however often `unseal` looks at it.
     parsed = F.from_json(sealed, wrapper, {**_STRICT, "columnNameOfCorruptRecord": _ERROR})
-    return F.transform(F.array(parsed), unseal)[0]
+    return F.transform(F.array(F.struct(parsed.alias("parsed"), seal.alias("seal"))), unseal)[0]
 
 
 def is_object(text: Column) -> Column:

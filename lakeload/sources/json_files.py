@@ -1,13 +1,15 @@
 """Delivered JSON: envelopes of products, one per line, and documents that fill a whole file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakeload.functions.json_text import is_blank, is_object, parse_object
+from lakeload.functions.json_spelling import as_written
+from lakeload.functions.json_text import is_blank, is_object, parse_as_written, parse_object
 from lakeload.functions.text import BYTE_ORDER_MARK
 from lakeload.operators.shape import with_column_once
 from lakeload.schemas import PRODUCT, TEXT, struct
+from lakeload.sources.json_inference import infer_type
 
 # The statuses of lines that hold something other than an envelope.
 UNREADABLE = ("malformed", "mistyped")
@@ -36,16 +38,27 @@ def read_objects(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """JSON files that may span many lines, from a folder and its subfolders.
+    """One row per JSON object in the files of a folder and its subfolders.
 
-    Without a `schema` it is inferred, at the price of a second pass. A broken file is not lost: its
-    row has the whole text in the column `unreadable`.
+    A file holds one object, an array of them, or several that each start a line; an object may span many
+    lines. Without a `schema` it is inferred, at the price of more passes. Nothing is lost: a file of any
+    other form, and an object that does not fit, gives a row with its text in the column `unreadable`.
     """
-    reader = spark.read.options(multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord="unreadable")
-    return reader.json(location, StructType(list(schema)).add("unreadable", TEXT) if schema else None)
-
-
-def check_documents(texts: DataFrame, schema: StructType) -> DataFrame:
+    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    texts = files.select(F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("text")).where(~is_blank(F.col("text")))
+    bodies, body = texts.select(F.explode(_objects(F.col("text"))).alias("body")), F.col("body")
+    inferred = schema is None
+    if inferred:
+        schema = infer_type(bodies, F.when(is_object(body), F.try_parse_json(body)))
+        schema = schema if isinstance(schema, StructType) else StructType()
+    parsed = with_column_once(bodies, "document", parse_as_written(body, schema))
+    is_unreadable = F.col("document").isNull()
+    if inferred and parsed.where(is_unreadable).isEmpty():
+        return parsed.select("document.*")
+    return parsed.select("document.*", F.when(is_unreadable, body).alias("unreadable"))
+
+
+def check_documents(texts: DataFrame, schema: StructType, any_case: bool = False) -> DataFrame:
     """Add the fields of `schema` as read from each `body`, all null unless it fits, and a `status`.
 
     The status is `blank`, `malformed` (not exactly one JSON object), `mistyped` (a known field does
@@ -60,21 +73,35 @@ def check_documents(texts: DataFrame, schema: StructType) -> DataFrame:
         .otherwise("malformed")
     )
     return (
-        with_column_once(texts, "_document", parse_object(body, schema))
+        with_column_once(texts, "_document", parse_as_written(body, schema, any_case))
         .select("*", "_document.*", status.alias("status"))
         .withColumn("body", F.when(document.isNull(), body))
         .drop("_document")
     )
 
 
-def check_lines(lines: DataFrame, product: StructType = PRODUCT) -> DataFrame:
-    """`check_documents` for envelopes of `products`. A sound one without any has the status `no_products`."""
+def check_lines(lines: DataFrame, product: StructType = PRODUCT, any_case: bool = False) -> DataFrame:
+    """`check_documents` for envelopes of `products`, a key that with `any_case` may be spelled `Products`.
+
+    A sound envelope without any has the status `no_products`.
+    """
     status = F.col("status")
     is_empty = (status == "ok") & (F.coalesce(F.array_size("products"), F.lit(0)) == 0)
-    checked = check_documents(lines, struct(products=ArrayType(product)))
+    checked = check_documents(lines, struct(products=ArrayType(product)), any_case)
     return checked.withColumn("status", F.when(is_empty, "no_products").otherwise(status))
 
 
+def undeclared_fields(lines: DataFrame) -> StructType:
+    """The product fields outside the product schema in all sound envelopes, with types that fit every value."""
+    envelope = struct(products=ArrayType(PRODUCT))
+    bodies = with_column_once(lines.select("body"), "spelled", as_written(F.col("body"), envelope, any_case=True))
+    sound = bodies.where(parse_object(F.col("spelled"), envelope).isNotNull())
+    products = F.try_variant_get(F.try_parse_json("spelled"), "$.products", "array<variant>")
+    product = infer_type(sound.select(F.explode(products).alias("product")), F.col("product"))
+    fields = product if isinstance(product, StructType) else []
+    return StructType([field for field in fields if field.name not in PRODUCT.names])
+
+
 def envelopes_of(checked: DataFrame) -> DataFrame:
     """Checked lines in the shape of parsed envelopes. Those that could not be read have no products."""
     return checked.drop("body", "status").withColumnRenamed("line_id", "envelope_id")
@@ -83,3 +110,16 @@ def envelopes_of(checked: DataFrame) -> DataFrame:
 def unreadable(checked: DataFrame) -> DataFrame:
     """The checked texts that belong in a quarantine, unchanged."""
     return checked.where(F.col("status").isin(*UNREADABLE)).drop("products")
+
+
+def _objects(text: Column) -> Column:
+    """The texts of the objects in a file, or just the file's text unless it is a list of objects."""
+    listed = F.when(text.rlike(r"\A\s*+\["), F.concat(F.lit('{"objects":'), text, F.lit("}")))
+    elements = parse_as_written(listed, struct(objects=ArrayType(TEXT)))["objects"]
+    only_elements = F.when(F.size(F.json_object_keys(listed)) == 1, elements)
+    parts = F.coalesce(only_elements, F.split(text, r"(?<=\})[ \t\r]*+\n\s*+(?=\{)"))
+
+    def if_all_objects(texts: Column) -> Column:
+        return F.when((texts != F.array(text)) & F.forall(texts, is_object), texts).otherwise(F.array(text))
+
+    return F.transform(F.array(parts), if_all_objects)[0]

@@ -37,10 +37,30 @@ def test_each_line_gets_its_status_and_unreadable_ones_keep_their_text(spark):
     assert_same_rows(unreadable(checked), expected)
 
 
-def test_text_fields_take_other_values_as_json(spark):
-    line = '{"products":[{"id":12,"specs":["a: é",null],"reviews":[{"rating":4.0}]}]}'
-    (record,) = check_lines(frame(spark, [(line,)], "body string")).first().products
-    assert (record.id, record.specs, record.reviews[0].rating) == ("12", '["a: é",null]', "4.0")
+SPELLINGS = [
+    *("12", "-0", "4.0", "4.50", "1e3", "0.0001", "123456789012345678901", "12345678901234567890.5", "true"),
+    *('["a: é",null]', '[ "a 😀" ,\t2.50 ]', r'["\u00e9\/"]', '{"k": {"rating": 1.10}}', "[[], {}]"),
+]
+
+
+def test_text_fields_keep_other_values_character_for_character(spark):
+    template = '{"products":[{"rating":4.50,"specs":%s,"imgs":[%s],"reviews":[{"rating" : %s}]}]}'
+    lines = frame(spark, [(value, template % ((value,) * 3)) for value in SPELLINGS], "value string, body string")
+    for value, (record,) in check_lines(lines).select("value", "products").collect():
+        assert (record.rating, record.specs, record.imgs, record.reviews[0].rating) == (4.5, value, [value], value)
+
+
+def test_no_short_decimal_is_written_anew(spark):
+    value = F.format_string("%d.%02d", F.expr("id div 100"), F.expr("id % 100"))
+    numbers = spark.range(10**6).select(F.regexp_replace(value, r"(?<=\.[0-9])0\z", "").alias("value"))
+    read = F.from_json(F.format_string('{"a":%s}', "value"), "a string")["a"]
+    assert numbers.where(read != F.col("value")).isEmpty()
+
+
+@pytest.mark.parametrize("broken", ["[1, ]", "[NaN ]", "01.50", "[1 2]", "{ 'a': 1}", "[ " * 3000])
+def test_a_broken_value_does_not_pass_as_text(spark, broken):
+    line = '{"products":[{"id":4.50,"specs":%s}]}' % broken
+    assert check_lines(frame(spark, [(line,)], "body string")).first().status == "malformed"
 
 
 @pytest.mark.parametrize(
@@ -73,3 +93,14 @@ def test_a_broken_document_is_kept_as_text(spark, tmp_path, schema):
     write_file(tmp_path / "cut.json", '{\n  "a": {')
     documents = read_documents(spark, str(tmp_path), schema)
     assert_same_rows(documents.select("a.b", "unreadable"), [(1, None), (None, '{\n  "a": {')])
+
+
+@pytest.mark.parametrize("schema", [None, struct(a=LONG)], ids=["inferred", "declared"])
+def test_every_object_of_a_file_is_read_or_the_file_is_reported(spark, tmp_path, schema):
+    write_file(tmp_path / "lines.json", '{"a": 1}\r\n{"a": 2}\n\n{\n  "a": 3\n}\n')
+    write_file(tmp_path / "array.json", '[\n{"a": 4},\n{"a": 5}\n]')
+    reported = ['{"a": 6} {"a": 7}', '{"a": 8}\n{"a": ', '[{"a": 9}] [{"a": 10}]', "[11]"]
+    for number, text in enumerate(reported):
+        write_file(tmp_path / f"{number}.json", text)
+    expected = [(a, None) for a in range(1, 6)] + [(None, text) for text in reported]
+    assert_same_rows(read_documents(spark, str(tmp_path), schema), expected)
