@@ -1,7 +1,9 @@
 """Changing the columns of a frame: unnesting, flattening and conforming to a schema."""
 
+import hashlib
+import logging
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,14 @@ from pyspark.sql.types import DataType, StructType
 
 from lakeload.functions.text import quoted
 
+log = logging.getLogger(__name__)
+
+# Data that names more columns than this is taken to be broken.
+MAX_DELIVERED_COLUMNS = 10_000
+
+# Columns that tables and operators add to any rows while they work.
+_WORKING_COLUMNS = ("write_id", "_partition_value", "_age", "_key_hash", "_corrupt_record", "")
+
 
 def unnest(
     rows: DataFrame, array: str, fields: Sequence[str], position: str = "pos", keep_empty: bool = False
@@ -58,6 +68,35 @@ def flatten(rows: DataFrame, max_levels: int = 0, separator: str = ".") -> DataF
     return rows.select(*(value.alias(name) for name, value in columns))
 
 
+def column_names(fields: Iterable[str], stored: Collection[str], reserved: Collection[str]) -> dict[str, str]:
+    """The column that holds each delivered field, in a table that has the columns `stored`.
+
+    It has the field's name, whatever characters that has. But Spark cannot tell columns apart by case, so a
+    field that would be mistaken for another column, or for a `reserved` one, gets a `stand_in`. This is logged.
+    """
+    blocked = {name.lower() for name in [*reserved, *_WORKING_COLUMNS]}
+    spellings, columns = {name.lower(): name for name in stored}, {}
+    for name in fields:
+        is_free = name.lower() not in blocked and spellings.setdefault(name.lower(), name) == name
+        columns[name] = name if is_free else stand_in(name)
+        if not is_free:
+            log.warning("the field %r clashes with another column and is stored as %r", name, columns[name])
+    if len(columns) > MAX_DELIVERED_COLUMNS:
+        raise ValueError(f"the delivery has more than {MAX_DELIVERED_COLUMNS} different fields")
+    return columns
+
+
+def stand_in(field: str) -> str:
+    """A column name for a field that cannot have its own: the same in every load."""
+    return f"{field}~{hashlib.md5(field.encode()).hexdigest()[:6]}"
+
+
+def field_of(column: str) -> str:
+    """The delivered name of the field that a column holds."""
+    field = column.rpartition("~")[0]
+    return field if stand_in(field) == column else column
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, in its order and spelling. Case is ignored; missing ones are null."""
     present = {name.lower(): quoted(name) for name in rows.columns}
@@ -67,4 +106,4 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
-    return conform(spark.range(0).select(), schema).limit(0)
+    return conform(spark.range(1).select(), schema).limit(0)

@@ -61,10 +61,25 @@ def combine_affected(
     table. A hash collision only sends one more row through `combine`. A larger delivery is combined
     with the whole table.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = materialize(delivered.select(key_hash.alias("_key_hash")).distinct())
+    key_hash, hashes = F.xxhash64(*keys), _key_hashes(delivered, keys)
     if hashes.count() > max_keys:
         return combine(stored, delivered)
     affected = stored.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
     others = stored.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_anti")
     return stack(combine(affected, delivered), others)
+
+
+def affected_by(
+    stored: DataFrame, delivered: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The stored rows of the delivered keys, and of the rare others that hash alike.
+
+    Up to `max_keys` keys are broadcast, so that `stored` is scanned but not shuffled.
+    """
+    hashes = _key_hashes(delivered, keys)
+    side = F.broadcast(hashes) if hashes.count() <= max_keys else hashes.hint("merge")
+    return stored.join(side, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
+def _key_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(rows.select(F.xxhash64(*keys).alias("_key_hash")).distinct())

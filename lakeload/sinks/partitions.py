@@ -14,9 +14,9 @@ from pyspark.sql.types import StringType
 from lakeload.functions.text import quoted
 
 EXACT_VALUE = "_partition_value"
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
-_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
-_FITS_A_FOLDER = rf"\A(?!{_NULL_LABEL}\z)(?!.*\._COPYING_\z)[!-|]([ -|]{{0,62}}[!-|])?\z"
+_FITS_A_FOLDER = rf"\A(?!{NULL_LABEL}\z)(?!.*\._COPYING_\z)[!-|]([ -|]{{0,62}}[!-|])?\z"
 
 
 def label(value: Column) -> Column:
@@ -28,7 +28,7 @@ def label(value: Column) -> Column:
 def label_of_folder(folder: str) -> str | None:
     """The label that Spark wrote into the last part of a path."""
     text = unquote(folder.rpartition("=")[2])
-    return None if text == _NULL_LABEL else text
+    return None if text == NULL_LABEL else text
 
 
 def to_labels(rows: DataFrame, column: str) -> DataFrame:

@@ -7,6 +7,8 @@
 A load writes a new folder and then one small version file. Until that file exists nothing has
 changed for readers, so a failed load leaves the last version intact, and no job ever overwrites the
 files it is reading. A table has one writer at a time; a second one fails when it tries to publish.
+
+Streams only append. A version with `keys` may hold several rows of a key, and reading it gives the newest.
 """
 
 import json
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.functions.text import quoted
+from lakeload.operators.compare import row_differences
+from lakeload.operators.latest import latest_per_key
 from lakeload.operators.shape import empty_frame
 from lakeload.operators.upsert import Combine, combine_affected
 from lakeload.sinks import partitions
@@ -29,9 +33,15 @@ from lakeload.sinks.formats import FORMATS, MAX_ROWS_PER_FILE, PARQUET, FileForm
 # Below this size, shuffling the stored rows costs less than finding out which of them a load affects.
 LARGE_TABLE_BYTES = 2**30
 
-_WRITE_ID = "write_id"
+# `tidy` lets a version be made of no more writes than this.
+MAX_WRITES = 16
+
+WRITE_ID = "write_id"
 _BATCH = "batch_no="
 
+# In which version `amend` added or withdrew a row, and which of the two it did.
+_AMENDED_IN, _IS_PRESENT = "_amended_in", "_is_present"
+
 
 class VersionNotFound(LookupError):
     """The table has no such version: it was never published or it has expired."""
@@ -60,6 +70,8 @@ class Version:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    newest_by: list[str] = field(default_factory=list)
 
     def holds(self, load: LoadId | None) -> bool:
         return load is not None and load.name in self.loads and load.step <= self.loads[load.name]
@@ -138,12 +150,12 @@ class VersionedTable:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later loads do not affect the frame."""
         version = self.version(number)
-        return self._scan(version, version.folders)
+        return _present(self._scan(version, version.folders))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The newest rows, or none of the given shape if nothing has been loaded yet."""
         base = self._base(schema)
-        return self._scan(base, base.folders)
+        return _present(self._scan(base, base.folders))
 
     def read_partition(self, value: str | None) -> DataFrame:
         """The newest rows that have `value` in the partition column. No other folder is listed."""
@@ -151,6 +163,11 @@ class VersionedTable:
         wanted = self.spark.range(1).select(F.lit(value).cast("string").alias(version.partition_by))
         return self._scan(version, self._folders_touched_by(wanted, version))
 
+    def columns(self) -> list[str]:
+        """The columns of the newest version; none if the table does not exist yet."""
+        latest = self.latest()
+        return latest.schema.names if latest else []
+
     def locations(self) -> list[str]:
         """The folders of the newest version, for readers that do not use this library."""
         return [self.folder / name for name in self.version().folders]
@@ -160,14 +177,40 @@ class VersionedTable:
         base = self._base(rows.schema)
         if base.holds(load):
             return base
-        return self._publish(base, rows.schema, [], self._write(rows), load, properties)
+        return self._publish(base, rows.schema, [], self.write_unpublished(rows), load, properties)
 
     def append(self, rows: DataFrame, load: LoadId | None = None, **properties: Any) -> Version:
         """Publish the stored rows, whose files stay as they are, together with `rows`."""
         base = self._base(rows.schema)
         if base.holds(load):
             return base
-        return self._publish(base, rows.schema, base.folders, self._write(rows), load, properties)
+        return self._publish(base, rows.schema, base.folders, self.write_unpublished(rows), load, properties)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        newest_by: Sequence[str],
+        load: LoadId | None = None,
+        **properties: Any,
+    ) -> Version:
+        """Publish the newest row of each key, writing only the newest of `rows`. Readers pick the winners.
+
+        Those of `newest_by` that the table does not have are passed over.
+        """
+        base = self._base(rows.schema)
+        if base.holds(load):
+            return base
+        winners = latest_per_key(rows, keys, [name for name in newest_by if name in rows.columns])
+        order = [name for name in newest_by if name in rows.columns or name in base.schema.names]
+        keyed = replace(base, keys=list(keys), newest_by=order)
+        return self._publish(keyed, rows.schema, base.folders, self.write_unpublished(winners), load, properties)
+
+    def amend(self, before: DataFrame, after: DataFrame, load: LoadId | None = None) -> Version:
+        """In a table of distinct rows, publish `after` in place of `before`, writing only their differences."""
+        marks = {_AMENDED_IN: F.lit(self._base(after.schema).number + 1), _IS_PRESENT: F.col("surplus") > 0}
+        differences = row_differences(after, before).withColumns(marks).drop("surplus")
+        return self.upsert(differences, after.columns, [_AMENDED_IN], load)
 
     def replace_partitions(self, rows: DataFrame, load: LoadId | None = None, **properties: Any) -> Version:
         """Publish `rows` in place of the partitions that they fall into. The others keep their files."""
@@ -176,7 +219,7 @@ class VersionedTable:
         base = self._base(rows.schema)
         if base.holds(load):
             return base
-        written = self._write(rows)
+        written = self.write_unpublished(rows)
         replaced = set(map(partitions.label_of_folder, written))
         kept = [name for name in base.folders if partitions.label_of_folder(name) not in replaced]
         return self._publish(base, rows.schema, kept, written, load, properties)
@@ -204,20 +247,44 @@ class VersionedTable:
             rows = combine_affected(stored, delivered, keys, combine)
         else:
             rows = combine(stored, delivered)
-        kept = sorted(set(base.folders) - set(touched))
-        return self._publish(base, rows.schema, kept, self._write(rows), load, properties)
+        kept = _without(base.folders, touched)
+        return self._publish(base, rows.schema, kept, self.write_unpublished(rows), load, properties)
+
+    def write_unpublished(self, rows: DataFrame) -> list[str]:
+        """Write `rows` to a new folder, which no reader sees yet, and name its partitions or else itself."""
+        name = f"data/{WRITE_ID}={uuid.uuid4().hex}"
+        self._format.write(rows, self.folder / name, self._partition_by, self._max_rows_per_file)
+        written = self._partitions_in(name) if self._partition_by else [name]
+        self._own_folders.update(written)
+        return written
 
     def restore(self, number: int) -> Version:
         """Publish an earlier version again, without copying its files. Later loads are forgotten."""
         return self._commit(replace(self.version(number), number=self.version().number + 1))
 
     def compact(self) -> Version:
-        """Publish the same rows in few, large files. Worth doing now and then after many appends."""
+        """Publish the same rows in few, large files, without those that have been superseded."""
         base = self.version()
-        by_partition = [F.col(quoted(base.partition_by))] if base.partition_by else []
-        as_stored = VersionedTable(self.spark, self.folder.location, FORMATS[base.file_format], base.partition_by)
-        written = as_stored._write(self._scan(base, base.folders).hint("rebalance", *by_partition))
-        return self._commit(replace(base, number=base.number + 1, folders=written))
+        return self._rewrite(base, base.folders)
+
+    def tidy(self) -> None:
+        """Merge the latest writes once there are over `MAX_WRITES`, so that a stream can append for ever.
+
+        An older write is taken in only if it is no larger than the later ones together. So a row is rewritten
+        about once for every doubling of the table, and a large table is left alone by small appends.
+        """
+        base = self.latest()
+        writes: dict[str, list[str]] = {}
+        for name in base.folders if base else ():
+            writes.setdefault(name.split("/")[1], []).append(name)
+        if len(writes) > MAX_WRITES:
+            merged, merged_bytes = [], 0
+            for taken, folders in enumerate(reversed(writes.values())):
+                size = sum(map(self.folder.size, folders))
+                if taken >= MAX_WRITES // 2 and size > merged_bytes:
+                    break
+                merged, merged_bytes = folders + merged, merged_bytes + size
+            self._rewrite(base, merged)
 
     def expire(self, keep: int) -> list[str]:
         """Withdraw all but the newest `keep` versions, and free the folders that none of those uses.
@@ -236,7 +303,7 @@ class VersionedTable:
         for name in self._own_folders - in_use:
             self.folder.remove(name)
         self._own_folders &= in_use
-        writes = [f"data/{child}" for child in self.folder.children("data") if child.startswith(_WRITE_ID)]
+        writes = [f"data/{child}" for child in self.folder.children("data") if child.startswith(WRITE_ID)]
         stored = sorted(name for write in writes for name in self._partitions_in(write) or [write])
         return [self.folder / name for name in stored if name not in in_use]
 
@@ -253,11 +320,23 @@ class VersionedTable:
         rows = FORMATS[version.file_format].read(
             self.spark,
             [self.folder / name for name in folders],
-            StructType(list(version.schema)).add(_WRITE_ID, "string"),
+            StructType(list(version.schema)).add(WRITE_ID, "string"),
             version.partition_by,
             basePath=self.folder / "data",
         )
-        return rows.drop(_WRITE_ID)
+        rows = rows.drop(WRITE_ID)
+        return latest_per_key(rows, version.keys, version.newest_by) if version.keys else rows
+
+    def _rewrite(self, base: Version, folders: list[str]) -> Version:
+        """Commit the rows of `base` with those of some of its `folders` written anew."""
+        kept, rows = _without(base.folders, folders), self._scan(base, folders)
+        if not kept:
+            rows = _present(rows)
+            base = replace(base, schema=rows.schema.toNullable(), keys=[], newest_by=[])
+        by_partition = [F.col(quoted(base.partition_by))] if base.partition_by else []
+        as_stored = VersionedTable(self.spark, self.folder.location, FORMATS[base.file_format], base.partition_by)
+        written = as_stored.write_unpublished(rows.hint("rebalance", *by_partition))
+        return self._commit(replace(base, number=base.number + 1, folders=kept + written))
 
     def _folders_touched_by(self, rows: DataFrame, version: Version) -> list[str]:
         """The stored folders of the partitions that `rows` fall into. Only labels of such folders are fetched."""
@@ -269,14 +348,6 @@ class VersionedTable:
         touched = {row.label for row in delivered.where(label.isNull() | label.isin(set(labels.values()))).collect()}
         return [name for name in version.folders if labels[name] in touched]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write `rows` to a new folder and name its partitions, or itself if it has none."""
-        name = f"data/{_WRITE_ID}={uuid.uuid4().hex}"
-        self._format.write(rows, self.folder / name, self._partition_by, self._max_rows_per_file)
-        written = self._partitions_in(name) if self._partition_by else [name]
-        self._own_folders.update(written)
-        return written
-
     def _partitions_in(self, name: str) -> list[str]:
         return sorted(f"{name}/{child}" for child in self.folder.children(name) if "=" in child)
 
@@ -300,6 +371,8 @@ class VersionedTable:
             folders=kept + written,
             loads={**base.loads, load.name: load.step} if load else base.loads,
             properties=dict(properties),
+            keys=base.keys if kept else [],
+            newest_by=base.newest_by if kept else [],
         )
         return self._commit(version)
 
@@ -308,6 +381,18 @@ class VersionedTable:
         return version
 
 
+def _without(folders: Sequence[str], others: Sequence[str]) -> list[str]:
+    gone = set(others)
+    return [name for name in folders if name not in gone]
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    """The rows that `amend` has not withdrawn, without its marks."""
+    if _IS_PRESENT not in rows.columns:
+        return rows
+    return rows.where(F.coalesce(_IS_PRESENT, F.lit(True))).drop(_AMENDED_IN, _IS_PRESENT)
+
+
 def _version_name(number: int, kind: str = "json") -> str:
     return f"_versions/{number:010d}.{kind}"
 
