@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.text import has_text
+from lakeload.functions.text import has_text, quoted
 from lakeload.operators.joins import without_keys_in
 from lakeload.operators.latest import rows_at_max
 from lakeload.operators.upsert import delivery_wins, latest_value_wins
 from lakeload.plans.products import PRODUCT_KEY, further_fields, keyed_records, records, stored_records, version_order
+from lakeload.runtime import staged
 from lakeload.schemas import FLAT_PRODUCT_COLUMNS
 
 CHANGE_COLUMNS = (*FLAT_PRODUCT_COLUMNS, "imgs")
@@ -15,10 +16,13 @@ PATCHED_COLUMNS = ("ProcessedTimestamp", "title", "specs", "Brand", "price", "in
 
 
 def change_set(envelopes: DataFrame) -> DataFrame:
-    """The records that have their id's greatest timestamp, across categories, and name a category."""
+    """The records that have their id's greatest timestamp, across categories, and name a category.
+
+    They are written out, since applying them takes their keys first and then their rows.
+    """
     fields = [*CHANGE_COLUMNS, *further_fields(envelopes)]
-    identified = records(envelopes, fields).dropna(subset="id").select(*fields)
-    return rows_at_max(identified, ["id"], "ProcessedTimestamp").where(has_text(F.col("category")))
+    identified = records(envelopes, fields).dropna(subset="id").select(*map(quoted, fields))
+    return staged(rows_at_max(identified, ["id"], "ProcessedTimestamp").where(has_text(F.col("category"))), "changes")
 
 
 def new_products(stored: DataFrame, changes: DataFrame) -> DataFrame:

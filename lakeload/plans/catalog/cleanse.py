@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.functions.text import quoted
+from lakeload.operators.shape import field_of
 from lakeload.operators.upsert import latest_wins
 from lakeload.plans.catalog.lines import parsed_once
 from lakeload.plans.metadata import CategoryLayout
@@ -14,7 +16,6 @@ from lakeload.plans.products import (
     catalog_rows,
     further_fields,
     product_schema,
-    usable_names,
     valid_records,
     version_order,
 )
@@ -88,9 +89,9 @@ class Catalog:
 
         An attribute that only the metadata knows is read as text, so adding one takes no change of code.
         """
-        with parsed_once(lines, self.unreadable_lines, load, layout.further_attributes()) as (envelopes, set_aside):
-            self.load(envelopes, layout, load, fill_popular)
-        return set_aside
+        with parsed_once(lines, self.unreadable_lines, load, layout.further_attributes(), self.categories) as parsed:
+            self.load(parsed.envelopes, layout, load, fill_popular)
+        return parsed.set_aside
 
     def read(self) -> DataFrame:
         """All category tables stacked, with the declared attributes; each is null where a category lacks it."""
@@ -99,8 +100,8 @@ class Catalog:
     def read_category(self, category: str) -> DataFrame:
         """The table of one category: the fixed columns and its own attributes."""
         allowed, stored = self.attributes()[category], self.categories.read_partition(category)
-        own = [name for name in [*ATTRIBUTES, *usable_names(stored.columns)] if name in allowed]
-        return stored.select(*FIXED_COLUMNS, *own)
+        attributes = [name for name in stored.columns if name not in (*FIXED_COLUMNS, *version_order(stored))]
+        return stored.select(*FIXED_COLUMNS, *(quoted(name) for name in attributes if field_of(name) in allowed))
 
     def attributes(self) -> dict[str, list[str]]:
         """The categories that have a table, each with its attribute columns."""

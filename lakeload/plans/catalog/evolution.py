@@ -2,23 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from lakeload.functions.text import quoted
+from lakeload.functions.json_spelling import as_written
+from lakeload.operators.shape import MAX_DELIVERED_COLUMNS, field_of
 from lakeload.operators.upsert import latest_wins
-from lakeload.plans.products import COLUMN_NAME, usable_names, version_order
+from lakeload.plans.products import further_columns, version_order
 from lakeload.runtime import cached, run_together
-from lakeload.schemas import LATER_PRODUCT_FIELDS, PRODUCT
+from lakeload.schemas import LATER_PRODUCT_FIELDS, PRODUCT, struct
 from lakeload.sinks.table import LoadId, VersionedTable
 from lakeload.sources.json_files import check_lines, envelopes_of, read_lines, unreadable
 from lakeload.sources.landing import each_batch
 
 DECLARED_FIELDS = StructType([*PRODUCT, *LATER_PRODUCT_FIELDS])
 
-# Undeclared fields beyond this many, and those whose names cannot be column names, stay in a map.
-MAX_UNDECLARED_COLUMNS = 500
-OTHER_FIELDS = "other_fields"
-
 # The upsert needs these columns, whether or not a delivery fills them.
 _ALWAYS = ("id", "ProcessedTimestamp")
 
@@ -46,7 +43,8 @@ class EvolvingProducts:
 
     def _checked(self, lines: DataFrame) -> DataFrame:
         """The lines with their `products` as declared, and `as_texts`, which also has the undeclared fields."""
-        as_texts = F.from_json("body", "products array<map<string,string>>").products
+        spelled = as_written(F.col("body"), struct(products=ArrayType(self._declared)), unknown_as_text=True)
+        as_texts = F.from_json(spelled, "products array<map<string,string>>").products
         return check_lines(lines.withColumn("as_texts", as_texts), self._declared)
 
     def _load_checked(self, checked: DataFrame, load: LoadId | None) -> list[str]:
@@ -67,30 +65,20 @@ class EvolvingProducts:
         return added
 
     def _new_fields(self, products: DataFrame, known: list[str]) -> list[str]:
-        """The fields of `products` that get a column now, declared ones first and then by frequency."""
+        """The columns for all fields that `products` are the first to fill: declared ones, then by frequency."""
         declared = self._declared.names
-        commonest = (
-            products.selectExpr("explode(texts) AS (name, text)")
-            .where("text IS NOT NULL")
-            .groupBy("name")
-            .count()
-            .withColumn("is_declared", F.col("name").isin(declared))
-            .where(F.col("is_declared") | F.col("name").rlike(rf"\A{COLUMN_NAME}\z"))
-            .orderBy(F.desc("is_declared"), F.desc("count"), "name")
-            .take(len(declared) + 2 * MAX_UNDECLARED_COLUMNS)
-        )
-        seen = [row.name for row in commonest]
-        typed = [name for name in declared if name not in known and (name in seen or name in _ALWAYS)]
-        room = MAX_UNDECLARED_COLUMNS - len(set(known) - set(declared))
-        return typed + usable_names(seen, taken=[*declared, *known, OTHER_FIELDS])[:room]
-
-    def _as_columns(self, products: DataFrame, fields: list[str]) -> DataFrame:
-        """The records with a column for each of `fields`, and a map of the values that remain."""
-        sources = {name: "typed" if name in self._declared.names else "texts" for name in fields}
-        remaining = F.map_filter("texts", lambda name, text: ~name.isin(fields) & text.isNotNull())
-        return products.withColumn(OTHER_FIELDS, remaining).selectExpr(
-            *(f"{source}.{quoted(name)}" for name, source in sources.items()), OTHER_FIELDS, *version_order(products)
-        )
+        filled = products.selectExpr("explode(texts) AS (name, text)").where("text IS NOT NULL").groupBy("name").count()
+        # With one field more than this, `further_columns` refuses the delivery.
+        most = len(declared) + MAX_DELIVERED_COLUMNS
+        seen = [row.name for row in filled.orderBy(F.desc("count"), "name").take(most + 1)]
+        typed = [name for name in declared if name in seen or name in _ALWAYS]
+        untyped = further_columns((name for name in seen if name not in declared), [*declared, *known])
+        return [name for name in [*typed, *untyped.values()] if name not in known]
+
+    def _as_columns(self, products: DataFrame, columns: list[str]) -> DataFrame:
+        sources = {name: "typed" if name in self._declared.names else "texts" for name in columns}
+        values = (F.col(source)[field_of(name)].alias(name) for name, source in sources.items())
+        return products.select(*values, *version_order(products))
 
 
 def evolve_from_files(spark: SparkSession, input_location: str, output_location: str, batch_no: int) -> list[str]:

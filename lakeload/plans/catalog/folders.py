@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.functions.text import has_text
+from lakeload.functions.text import has_text, quoted
 from lakeload.operators.upsert import delivery_wins, latest_with_ties
 from lakeload.plans.catalog.changes import change_set
 from lakeload.plans.catalog.lines import parsed_once
@@ -19,7 +19,8 @@ from lakeload.runtime import run_together
 from lakeload.schemas import FLAT_PRODUCT_COLUMNS
 from lakeload.sinks.formats import JSON
 from lakeload.sinks.table import LoadId, VersionedTable
-from lakeload.sources.json_files import read_lines
+from lakeload.sinks.views import publish_view
+from lakeload.sources.json_files import read_lines, undeclared_fields
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,8 @@ log = logging.getLogger(__name__)
 def categorised(envelopes: DataFrame, *envelope_columns: str) -> DataFrame:
     """The records, valid or not, that name a category, without their images and reviews."""
     fields = [*FLAT_PRODUCT_COLUMNS, *further_fields(envelopes)]
-    return records(envelopes, fields).where(has_text(F.col("category"))).select(*envelope_columns, *fields)
+    named = records(envelopes, fields).where(has_text(F.col("category")))
+    return named.select(*envelope_columns, *map(quoted, fields))
 
 
 class CategoryFolders:
@@ -74,36 +76,73 @@ class CategoryFolders:
         """Apply the envelopes' change set, so that delivered rows win whatever their age."""
         self.categories.merge(change_set(envelopes), partial(delivery_wins, keys=PRODUCT_KEY), load, PRODUCT_KEY)
 
-    @contextmanager
-    def reading(self, input_location: str, extra_fields: str, batch_no: int | None = None) -> Iterator[DataFrame]:
-        """The envelopes of a JSON file, folder or pattern, for one block. Unreadable lines are set aside.
+    def publish(self, view: str | None) -> None:
+        """Show the current rows to other tools as `<view>_products` and `<view>_ratings`, if a name is given."""
+        for suffix, table in {"products": self.categories, "ratings": self.ratings}.items():
+            if view and table.latest():
+                publish_view(table, f"{view}_{suffix}")
 
-        `extra_fields` declares further product fields to keep, as in `Finish string, Months int`.
+    @contextmanager
+    def reading(
+        self, lines: DataFrame, extra_fields: str = "", all_fields: bool = False, load: LoadId | None = None
+    ) -> Iterator[DataFrame]:
+        """The envelopes of JSON lines, for one block. Unreadable lines are set aside, and empty ones counted.
+
+        `extra_fields` declares further product fields to keep, as in `Finish string, Months int`. All lines are
+        searched for yet others. With `all_fields` those are kept too, and the key `products` matches in any
+        case; otherwise their names are logged.
         """
-        lines = read_lines(self.spark, input_location, batch_no)
         declared = StructType.fromDDL(f"struct<{extra_fields}>")
-        with parsed_once(lines, self.unreadable_lines, LoadId.of_batch(batch_no), declared) as parsed:
+        found = [field for field in undeclared_fields(lines) if field.name not in declared.names]
+        if found and not all_fields:
+            log.warning("these delivered fields are not kept: %s", [field.name for field in found])
+        kept = StructType([*declared, *found]) if all_fields else declared
+        with parsed_once(lines, self.unreadable_lines, load, kept, self.categories, any_case=all_fields) as parsed:
             yield parsed.envelopes
 
 
-def split_files(spark: SparkSession, input_location: str, output_location: str, extra_fields: str = "") -> int:
+def split_files(
+    spark: SparkSession,
+    input_location: str,
+    output_location: str,
+    extra_fields: str = "",
+    all_fields: bool = False,
+    view: str | None = None,
+) -> int:
     """Split delivered JSON lines into category folders, and return how many records have no category."""
     folders = CategoryFolders(spark, output_location)
-    with folders.reading(input_location, extra_fields) as envelopes:
-        return folders.split(envelopes)
+    with folders.reading(read_lines(spark, input_location), extra_fields, all_fields) as envelopes:
+        left_out = folders.split(envelopes)
+    folders.publish(view)
+    return left_out
 
 
 def merge_files(
-    spark: SparkSession, input_location: str, output_location: str, batch_no: int, extra_fields: str = ""
+    spark: SparkSession,
+    input_location: str,
+    output_location: str,
+    batch_no: int,
+    extra_fields: str = "",
+    all_fields: bool = False,
+    view: str | None = None,
 ) -> None:
     """Merge delivered JSON lines into the category folders, once per `batch_no`."""
-    folders = CategoryFolders(spark, output_location)
-    with folders.reading(input_location, extra_fields, batch_no) as envelopes:
-        folders.merge(envelopes, LoadId.of_batch(batch_no))
-
-
-def replace_from_files(spark: SparkSession, input_location: str, output_location: str, extra_fields: str = "") -> None:
+    folders, load = CategoryFolders(spark, output_location), LoadId.of_batch(batch_no)
+    with folders.reading(read_lines(spark, input_location, batch_no), extra_fields, all_fields, load) as envelopes:
+        folders.merge(envelopes, load)
+    folders.publish(view)
+
+
+def replace_from_files(
+    spark: SparkSession,
+    input_location: str,
+    output_location: str,
+    extra_fields: str = "",
+    all_fields: bool = False,
+    view: str | None = None,
+) -> None:
     """Apply delivered JSON lines to the category folders as a change set. Doing so twice does no harm."""
     folders = CategoryFolders(spark, output_location)
-    with folders.reading(input_location, extra_fields) as envelopes:
+    with folders.reading(read_lines(spark, input_location), extra_fields, all_fields) as envelopes:
         folders.replace(envelopes)
+    folders.publish(view)

@@ -1,37 +1,52 @@
 """The way from raw JSON lines to the envelopes that the catalog jobs take."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from lakeload.plans.products import further_columns
 from lakeload.runtime import cached
 from lakeload.schemas import PRODUCT
 from lakeload.sinks.table import LoadId, VersionedTable
-from lakeload.sources.json_files import check_lines, envelopes_of, unreadable
+from lakeload.sources.json_files import UNREADABLE, check_lines, envelopes_of, unreadable
 
 log = logging.getLogger(__name__)
 
 
 class ParsedLines(NamedTuple):
+    """The envelopes, the number of lines that could not be read, and that of the others without a record."""
+
     envelopes: DataFrame
     set_aside: int
+    without_products: int
 
 
 @contextmanager
 def parsed_once(
-    lines: DataFrame, quarantine: VersionedTable, load: LoadId | None, extra_fields: Iterable[StructField] = ()
+    lines: DataFrame,
+    quarantine: VersionedTable,
+    load: LoadId | None,
+    extra_fields: StructType,
+    target: VersionedTable,
+    any_case: bool = False,
 ) -> Iterator[ParsedLines]:
     """Parse `lines` once for all outputs of a block, after appending the unreadable ones to `quarantine`.
 
-    Products are read with the product schema and any `extra_fields`.
+    Products are read with the product schema and any `extra_fields`, which get their column names in `target`.
     """
-    with cached(check_lines(lines, StructType([*PRODUCT, *extra_fields]))) as checked:
-        rejected = unreadable(checked)
-        if set_aside := rejected.count():
-            quarantine.append(rejected, load)
+    columns = further_columns(extra_fields.names, target.columns())
+    named = StructType([*PRODUCT, *(StructField(columns[field.name], field.dataType) for field in extra_fields)])
+    with cached(check_lines(lines, StructType([*PRODUCT, *extra_fields]), any_case)) as checked:
+        counts = dict(checked.groupBy("status").count().collect())
+        if set_aside := sum(counts.get(status, 0) for status in UNREADABLE):
+            quarantine.append(unreadable(checked), load)
             log.warning("%d unreadable lines are in %s", set_aside, quarantine.folder.location)
-        yield ParsedLines(envelopes_of(checked), set_aside)
+        if without_products := counts.get("no_products", 0) + counts.get("blank", 0):
+            log.warning("%d lines hold no products", without_products)
+        envelopes = envelopes_of(checked)
+        renamed = envelopes.withColumn("products", envelopes["products"].cast(ArrayType(named)))
+        yield ParsedLines(renamed, set_aside, without_products)

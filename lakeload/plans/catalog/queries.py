@@ -1,10 +1,14 @@
 """The catalog loads, run over a landing folder. Without an `output` a load writes to a new workspace."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.operators.shape import conform
+from lakeload.functions.text import quoted
+from lakeload.operators.shape import conform, empty_frame, field_of
+from lakeload.operators.upsert import stack
 from lakeload.plans.catalog.changes import apply_changes, change_set, new_products, patch_products
 from lakeload.plans.catalog.cleanse import Catalog
 from lakeload.plans.catalog.evolution import EvolvingProducts
@@ -12,8 +16,8 @@ from lakeload.plans.catalog.folders import CategoryFolders
 from lakeload.plans.catalog.resumable import ResumableLoad
 from lakeload.plans.metadata import CategoryLayout, column_map
 from lakeload.plans.products import product_schema
-from lakeload.runtime import new_workspace
-from lakeload.schemas import LATER_PRODUCT_FIELDS
+from lakeload.runtime import new_workspace, staged
+from lakeload.schemas import FLAT_PRODUCT_COLUMNS, INT, LATER_PRODUCT_FIELDS, LONG, TEXT, struct
 from lakeload.sinks.table import LoadId
 from lakeload.sources.landing import batch_numbers, each_batch, landed
 
@@ -63,6 +67,35 @@ def category_split(spark: SparkSession, data_dir: str, output: str | None = None
     return folders.categories.read()
 
 
+def category_split_all_fields(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the raw lines into category folders with every delivered field, and name each row's further ones."""
+    folders = CategoryFolders(spark, output or new_workspace(spark, "category-folders"))
+    with folders.reading(landed(spark, data_dir, "product_lines"), all_fields=True) as envelopes:
+        folders.split(envelopes)
+    stored = folders.categories.read()
+    further = {field_of(name): F.col(quoted(name)) for name in stored.columns if name not in FLAT_PRODUCT_COLUMNS}
+    filled = F.array(*(F.when(further[name].isNotNull(), F.lit(name)) for name in sorted(further)))
+    # The inferred types follow the data. By way of JSON the well-known later fields get their agreed ones.
+    later = (further.get(name, F.lit(None).cast("string")).alias(name) for name in LATER_PRODUCT_FIELDS.names)
+    agreed = F.from_json(F.to_json(F.struct(*later)), LATER_PRODUCT_FIELDS)
+    listed = F.array_compact(filled.cast("array<string>")).alias("further_fields")
+    return stored.select(*FLAT_PRODUCT_COLUMNS, F.inline(F.array(agreed)), listed)
+
+
+def published_split_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each delivery into one location, and count what other tools then find under its unchanging names."""
+    folders, view = CategoryFolders(spark, new_workspace(spark, "published-folders")), f"split_{uuid.uuid4().hex}"
+    figures = F.count("*").alias("rows_read"), F.count_distinct("id").alias("ids_read")
+    readings = [empty_frame(spark, struct(batch_no=INT, kind=TEXT, category=TEXT, rows_read=LONG, ids_read=LONG))]
+    for batch_no, envelopes in each_batch(landed(spark, data_dir, "product_feed")):
+        folders.split(envelopes)
+        folders.publish(view)
+        ratings = spark.table(f"{view}_ratings").agg(F.lit("ratings").alias("kind"), *figures)
+        products = spark.table(f"{view}_products").groupBy("category").agg(F.lit("products").alias("kind"), *figures)
+        readings.append(staged(stack(ratings, products).withColumn("batch_no", F.lit(batch_no)), "reading"))
+    return stack(*readings)
+
+
 def category_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed, as one increment, into folders that hold the stored products."""
     folders = CategoryFolders(spark, output or new_workspace(spark, "category-folders"))

@@ -139,3 +139,31 @@ CHANGE_SET = f"WITH {_CHANGE_SET} FROM change_set"
 POOLED_PRODUCTS = f"""
 WITH {RECORDS} SELECT {FLAT_PRODUCT} FROM (FROM records WHERE category <> '' UNION ALL BY NAME FROM stored_products)
 """
+
+PUBLISHED_COUNTS = f"""
+WITH {RECORDS}, runs AS (SELECT DISTINCT batch_no FROM product_feed), folders AS (
+    SELECT batch_no AS written_by, category, count(*) AS rows_read, count(DISTINCT id) AS ids_read
+    FROM records WHERE category <> '' GROUP BY ALL
+)
+SELECT runs.batch_no, 'ratings' AS kind, NULL AS category,
+       count(ratings.batch_no) AS rows_read, count(DISTINCT id) AS ids_read
+FROM runs LEFT JOIN ({ratings_of("records")}) AS ratings USING (batch_no) GROUP BY runs.batch_no
+UNION ALL
+SELECT batch_no, 'products', category, rows_read, ids_read FROM runs JOIN folders ON written_by <= batch_no
+QUALIFY row_number() OVER (PARTITION BY batch_no, category ORDER BY written_by DESC) = 1
+"""
+
+_DECLARED_NAMES = [*FLAT_PRODUCT.replace('"', "").split(", "), "imgs", "reviews"]
+
+# For lines in which every later field has its agreed type.
+FOLDERS_WITH_ALL_FIELDS = f"""
+WITH product_lines AS (
+    SELECT * REPLACE (regexp_replace(body, '(?i)"products"', '"products"') AS body) FROM main.product_lines
+), {LINES}
+SELECT {FLAT_PRODUCT}, p ->> 'Finish' AS Finish, (p ->> 'WarrantyMonths')::BIGINT AS WarrantyMonths,
+       json_transform(p -> 'Pack', '{{"kg": "DOUBLE", "units": "BIGINT"}}') AS Pack,
+       (p ->> 'Returnable')::BOOLEAN AS Returnable,
+       list_sort([entry.key FOR entry IN map_entries(p::MAP(VARCHAR, JSON))
+                  IF entry.key NOT IN {_DECLARED_NAMES} AND json_type(entry.value) <> 'NULL']) AS further_fields
+FROM line_records WHERE category <> ''
+"""

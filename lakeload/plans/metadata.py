@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.functions.json_text import is_object, mark_strings, members, unmark
-from lakeload.plans.products import usable_names
-from lakeload.schemas import ATTRIBUTES, FIXED_COLUMNS, TEXT, struct
+from lakeload.functions.text import quoted
+from lakeload.operators.shape import field_of
+from lakeload.schemas import ATTRIBUTES, FIXED_COLUMNS, PRODUCT, TEXT, struct
 
 # Metadata is the definition of tables. If it asks for more columns than this in all, it is a mistake.
 MAX_DECLARATIONS = 100_000
@@ -80,7 +81,7 @@ class CategoryLayout:
 
     def further_attributes(self) -> StructType:
         """The attributes that the product schema lacks, as text fields to read a delivery with."""
-        return struct(**dict.fromkeys(usable_names(sorted(set().union(*self.attributes.values()))), TEXT))
+        return struct(**dict.fromkeys(sorted(set().union(*self.attributes.values()) - set(PRODUCT.names)), TEXT))
 
     def knows(self, category: Column) -> Column:
         return category.isNotNull() & category.isin(sorted(self.attributes))
@@ -90,7 +91,7 @@ class CategoryLayout:
         category = F.col("category")
 
         def where_allowed(attribute: str) -> Column:
-            having_it = sorted(name for name, allowed in self.attributes.items() if attribute in allowed)
-            return F.when(category.isin(having_it), F.col(attribute))
+            having_it = sorted(name for name, allowed in self.attributes.items() if field_of(attribute) in allowed)
+            return F.when(category.isin(having_it), F.col(quoted(attribute)))
 
         return products.where(self.knows(category)).withColumns({name: where_allowed(name) for name in attributes})

@@ -4,16 +4,15 @@ An envelope has `batch_no`, `envelope_id` and an array of `products`. A record i
 array, one version of a product.
 """
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.functions.text import exact_timestamp
+from lakeload.functions.text import exact_timestamp, quoted
 from lakeload.operators.latest import latest_per_key
-from lakeload.operators.shape import conform, unnest
+from lakeload.operators.shape import column_names, conform, unnest
 from lakeload.schemas import CATALOG_COLUMNS, LONG, PRODUCT
 
 PRODUCT_KEY = ("category", "id")
@@ -25,27 +24,16 @@ LISTING_FIELDS = ("title", "price", "inStock", "eta", "rating", "popular", "spec
 # files have a `file_split`. Rows from before the deliveries have just a `row_id`, and so lose ties.
 VERSION_ORDER = ("ProcessedTimestamp", "batch_no", "file_split", "envelope_id", "pos", "row_id")
 
-# What the name of a field beyond the product schema must look like to become a column.
-COLUMN_NAME = "[A-Za-z][A-Za-z0-9_]{0,127}"
-
 
 def version_order(*frames: DataFrame) -> list[str]:
     """The columns of these frames that decide, in turn, which version of a product is newer."""
     return [name for name in VERSION_ORDER if any(name in frame.columns for frame in frames)]
 
 
-def usable_names(candidates: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
-    """The candidates that can name further columns of a record, beside its own and those `taken`.
-
-    Spark cannot tell columns apart by case, so of `Colour` and `colour` only the first is usable.
-    """
-    used = {name.lower() for name in [*PRODUCT.names, *VERSION_ORDER, *taken]}
-    usable = []
-    for name in candidates:
-        if re.fullmatch(COLUMN_NAME, name) and name.lower() not in used:
-            used.add(name.lower())
-            usable.append(name)
-    return usable
+def further_columns(fields: Iterable[str], stored: Iterable[str] = ()) -> dict[str, str]:
+    """The column for each field beyond the product schema, in a table that has the columns `stored`."""
+    origin = [name for name in VERSION_ORDER if name not in PRODUCT.names]
+    return column_names(fields, [*PRODUCT.names, *stored], reserved=origin)
 
 
 def further_fields(envelopes: DataFrame) -> list[str]:
@@ -92,7 +80,7 @@ def current_products(envelopes: DataFrame, fields: Iterable[str] = ()) -> DataFr
 
 def catalog_rows(products: DataFrame, further: Iterable[str] = ()) -> DataFrame:
     """What a catalog table keeps of a product: its columns, and what later upserts need to break ties."""
-    return products.select(*dict.fromkeys([*CATALOG_COLUMNS, *further, *version_order(products)]))
+    return products.select(*map(quoted, dict.fromkeys([*CATALOG_COLUMNS, *further, *version_order(products)])))
 
 
 def product_schema(fields: Iterable[str]) -> StructType:

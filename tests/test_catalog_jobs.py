@@ -6,18 +6,25 @@ from pathlib import Path
 import pytest
 
 from lakeload.functions.text import BYTE_ORDER_MARK
-from lakeload.plans.catalog import evolution
+from lakeload.operators import shape
 from lakeload.plans.catalog.cleanse import Catalog, cleanse_files
 from lakeload.plans.catalog.evolution import EvolvingProducts, evolve_from_files
 from lakeload.plans.catalog.folders import CategoryFolders, merge_files, replace_from_files, split_files
-from lakeload.plans.catalog.queries import catalog_cleanse_pinned_metadata
+from lakeload.plans.catalog.queries import (
+    catalog_cleanse_pinned_metadata,
+    catalog_first_load,
+    catalog_schema_evolution,
+    category_split_all_fields,
+)
 from lakeload.plans.catalog.resumable import ResumableLoad
 from lakeload.plans.catalog.sql import COMMITTED_COUNTS
+from lakeload.plans.ratings.queries import ratings_append
 from lakeload.schemas import FIXED_COLUMNS
 from lakeload.sinks.table import VersionedTable
 from lakeload.sources.landing import landed
+from lakeload.streaming.queries import stream_category_split
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.support import envelope, files_in, product, stop, write_file
+from tests.support import envelope, files_in, frame, product, stop, write_file
 
 METADATA = {"Phones": {"filters": {"Brand": [], "RAM": []}}, "Home_Textiles": {"filters": {"Type": []}}, "Home": {}}
 
@@ -75,7 +82,8 @@ def test_new_metadata_adds_an_attribute_to_its_own_category(spark, cleanse, deli
     metadata = write_file(tmp_path / "newer.json", json.dumps({"Phones": {"filters": listed}, "Home": {}}))
     products = envelope(product("p2", Finish="matt"), product("h1", "Home", Finish="matt"))
     catalog = cleanse_files(spark, delivery(products), metadata, output)
-    assert catalog.read_category("Phones").columns == [*FIXED_COLUMNS, "Brand", "RAM", "Finish"]
+    fields = list(map(shape.field_of, catalog.read_category("Phones").columns))
+    assert fields == [*FIXED_COLUMNS, "Brand", "RAM", "Finish", "brand", "finish", "not a name", "pos"]
     assert catalog.read_category("Home").columns == list(FIXED_COLUMNS)
     finishes = dict(catalog.categories.read().select("id", "Finish").collect())
     assert finishes == {"p1": None, "t1": None, "p2": "matt", "h1": None}
@@ -176,10 +184,10 @@ def test_a_restart_redoes_no_complete_batch(spark, odd_landing, output, monkeypa
 def test_a_table_gains_the_fields_that_each_delivery_brings(spark, delivery, output):
     evolve_from_files(spark, delivery(envelope(product("p1"))), output, 1)
     second = delivery(envelope(product("p2", WarrantyMonths=24, Colour="red", **{"odd name": 1})))
-    assert evolve_from_files(spark, second, output, 2) == ["WarrantyMonths", "Colour"]
+    assert evolve_from_files(spark, second, output, 2) == ["WarrantyMonths", "Colour", "odd name"]
     assert evolve_from_files(spark, second, output, 2) == []
-    widened = EvolvingProducts(spark, output).table.read().select("id", "WarrantyMonths", "Colour", "other_fields")
-    assert sorted(widened.collect()) == [("p1", None, None, {}), ("p2", 24, "red", {"odd name": "1"})]
+    widened = EvolvingProducts(spark, output).table.read().select("id", "WarrantyMonths", "Colour", "odd name")
+    assert sorted(widened.collect()) == [("p1", None, None, None), ("p2", 24, "red", "1")]
 
 
 def test_a_line_with_a_mistyped_later_field_is_set_aside(spark, delivery, output):
@@ -190,8 +198,56 @@ def test_a_line_with_a_mistyped_later_field_is_set_aside(spark, delivery, output
     assert products.unreadable_lines.read().select("body").collect() == [(mistyped.rstrip(),)]
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark, delivery, output, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_UNDECLARED_COLUMNS", 1)
-    evolve_from_files(spark, delivery(envelope(product("p1", Common=1, Rare=2), product("p2", Common=3))), output, 1)
-    widened = EvolvingProducts(spark, output).table.read().select("Common", "other_fields")
-    assert sorted(widened.collect()) == [("1", {"Rare": "2"}), ("3", {})]
+def test_every_new_field_is_reported_and_gets_a_column_or_the_load_fails(spark, delivery, output, monkeypatch):
+    fields = {f"field-{number}": str(number) for number in range(510)}
+    wide = delivery(envelope(product("p1", **fields)))
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="more than 509"):
+        patch.setattr(shape, "MAX_DELIVERED_COLUMNS", 509)
+        evolve_from_files(spark, wide, output, 1)
+    assert set(evolve_from_files(spark, wide, output, 1)) >= set(fields)
+    assert EvolvingProducts(spark, output).table.read().first().asDict().items() >= fields.items()
+
+
+def test_attributes_of_any_name_are_stored_and_clashes_are_reported(spark, delivery, output, tmp_path, caplog):
+    plain, clashing = ["5G", "Colour", "Größe", "Wi-Fi", "a.b `c`", "x" * 200], ["brand", "colour", "pos"]
+    values = {name: f"value of {name}" for name in plain + clashing}
+    metadata = write_file(tmp_path / "any.json", json.dumps({"Phones": {"filters": values}}))
+    catalog = cleanse_files(spark, delivery(envelope(product("p1", **values))), metadata, output)
+    stored = catalog.read_category("Phones").drop(*FIXED_COLUMNS).first().asDict()
+    assert {shape.field_of(name): value for name, value in stored.items()} == values
+    assert set(stored) - set(plain) == set(map(shape.stand_in, clashing))
+    assert all(f"the field {name!r} clashes" in caplog.text for name in clashing)
+
+
+def test_all_fields_are_found_from_all_lines_or_else_named(spark, delivery, output, caplog):
+    lines = [envelope(product(f"p{number}", Months=number)) for number in range(1500)]
+    rare = product("rare", Months=0.5, Pack={"kg": 2}, Mixed=1, **{"Wi-Fi": [True], "write_id": {}})
+    files = delivery(*lines, envelope(rare, product("mixed", Mixed="one")).replace("products", "Products"), "{}\n")
+
+    split_files(spark, files, output)
+    assert "['Mixed', 'Months', 'Pack', 'Wi-Fi', 'write_id']" in caplog.text
+    assert "2 lines hold no products" in caplog.text
+
+    split_files(spark, files, output, all_fields=True, view="all_fields")
+    stored = spark.newSession().table("all_fields_products")
+    found = stored.where("id = 'rare'").select("Months", "Pack.kg", "Mixed", "Wi-Fi", shape.stand_in("write_id"))
+    assert (stored.count(), found.first()) == (1502, (0.5, 2, "1", [True], "{}"))
+
+
+def test_later_fields_of_conflicting_types_are_still_kept(spark, odd_landing):
+    rows = category_split_all_fields(spark, odd_landing).collect()
+    assert {"Finish", "finish", "Pack", "WarrantyMonths"} <= {name for row in rows for name in row.further_fields}
+
+
+def test_raw_values_reach_every_output_as_they_were_written(spark, tmp_path):
+    written = {"title": "1e3", "Genre": "123456789012345678901.5", "specs": '[ "a 😀", 4.50 ]'}
+    members = "".join(f'"{name}":{value},' for name, value in written.items()) + '"reviews":[{"rating":4.50}],'
+    line = envelope(product("p1")).replace('"id"', members + '"id"')
+    lines = frame(spark, [(1, 1, line)], "line_id long, batch_no int, body string")
+    lines.write.parquet(f"{tmp_path}/product_lines.parquet")
+    metadata = frame(spark, [("m", '{"Phones": {"filters": {"Genre": 1}}}')], "file_name string, body string")
+    metadata.write.parquet(f"{tmp_path}/category_metadata.parquet")
+    for query in (catalog_first_load, catalog_schema_evolution, stream_category_split):
+        row = query(spark, str(tmp_path)).first().asDict()
+        assert "title" in row and all(row.get(name, value) == value for name, value in written.items())
+    assert ratings_append(spark, str(tmp_path)).first().rating == "4.50"
