@@ -1,23 +1,27 @@
 """Loading customer deliveries: in full the first time, and as upserts from then on."""
 
+import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, time
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
-from lakeload.functions.text import local_time
+from lakeload.functions.text import local_time, quoted, whole_number
 from lakeload.operators.latest import latest_per_key
 from lakeload.operators.shape import conform
 from lakeload.operators.upsert import stack
 from lakeload.schemas import CUSTOMER_COLUMNS, INT, LONG, TEXT, TIME, struct
 from lakeload.sinks.table import LoadId, Version, VersionedTable, VersionNotFound
 from lakeload.sources.csv_files import parse_csv
-from lakeload.sources.inbox import Archive, Inbox, with_positions
+from lakeload.sources.inbox import FILE_COLUMNS, Archive, Inbox, with_positions
 from lakeload.sources.landing import each_batch
 
+log = logging.getLogger(__name__)
+
 TABLE_COLUMNS = (*CUSTOMER_COLUMNS, "effective_date")
 
 # A stored row also says where it came from. `position` is its place in a file, or its `row_id`.
@@ -34,6 +38,10 @@ STORED_ROW = struct(
 LAST_LOADED = ("effective_date", "batch_no", "file_id", "file_path", "position")
 LAST_SENT = ("batch_no", "file_id", "file_path", "effective_date", "position")
 
+# The number that a record gives itself, where files have a column for that.
+_RECORD_NO = "record_no"
+_ORIGIN = (_RECORD_NO, "batch_no", "file_id", "file_path", "position")
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -50,19 +58,24 @@ class CustomerTable:
     day, which spares the next load a pass over the table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, newest_by: Sequence[str] = LAST_LOADED):
+    def __init__(
+        self, spark: SparkSession, location: str, newest_by: Sequence[str] = LAST_LOADED, row: StructType = STORED_ROW
+    ):
         self.versions = VersionedTable(spark, location)
         self._newest_by = newest_by
+        self._row = row
 
     def read(self, number: int | None = None) -> DataFrame:
+        """The customer columns, any further ones that headers have brought, and the date."""
         rows = self.versions.read_or_empty(STORED_ROW) if number is None else self.versions.read(number)
-        return rows.select(*TABLE_COLUMNS)
+        further = (quoted(name) for name in rows.columns if name not in (*TABLE_COLUMNS, *_ORIGIN))
+        return rows.select(*CUSTOMER_COLUMNS, *further, "effective_date")
 
     def adopt(self, stored: DataFrame, one_per_customer: bool = False) -> Version:
         """Start the table from dated rows that were kept elsewhere, unless it exists already."""
         if latest := self.versions.latest():
             return latest
-        rows = _stored_rows(stored)
+        rows = self._stored_rows(stored)
         last_day = rows.agg(F.unix_date(F.max("effective_date").cast("date"))).first()[0]
         if one_per_customer:
             rows = self._deduplicated(rows)
@@ -80,24 +93,31 @@ class CustomerTable:
             return None
         if self.versions.latest():
             return self.upsert(delivery, load_time, load, **properties)
-        day, dated = _dated(delivery, None, load_time)
+        day, dated = self._dated(delivery, None, load_time)
         return self.versions.overwrite(dated, load, last_day=day, **properties)
 
     def upsert(
         self, delivery: DataFrame, load_time: datetime | None = None, load: LoadId | None = None, **properties: Any
     ) -> Version:
         """Publish one row per `customer_id`. A delivered row replaces the stored one whole, nulls included."""
-        noted = self._properties()
-        day, dated = _dated(delivery, noted.get("last_day"), load_time)
+        noted = self.properties()
+        day, dated = self._dated(delivery, noted.get("last_day"), load_time)
         # The repeats that a full load has left collapse too, so the first upsert affects every row.
         keys = ["customer_id"] if noted.get("one_per_customer") else []
         properties.update(last_day=day, one_per_customer=True)
         return self.versions.merge(dated, self._deduplicated, load, keys, **properties)
 
+    def append_upsert(self, delivery: DataFrame, load: LoadId | None, **properties: Any) -> None:
+        """`upsert` for frequent small loads, which writes only the delivery. Its date is always a midnight."""
+        day, dated = self._dated(delivery, self.properties().get("last_day"), datetime.combine(date.today(), time()))
+        properties.update(last_day=day, one_per_customer=True)
+        self.versions.upsert(dated, ["customer_id"], self._newest_by, load, **properties)
+        self.versions.tidy()
+
     def load_batches(self, deliveries: DataFrame) -> None:
         """Load each `batch_no` in ascending order, passing over those loaded or withdrawn before."""
         for batch_no, delivery in each_batch(deliveries):
-            noted = self._properties()
+            noted = self.properties()
             take = self.upsert if noted else self.load
             batches = [*noted.get("batches", []), batch_no]
             take(delivery, load=LoadId.of_batch(batch_no), batch_no=batch_no, batches=batches)
@@ -117,7 +137,7 @@ class CustomerTable:
         base = _last_version_before(history, remaining)
         day, replayed = base.properties["last_day"], []
         for number in remaining[len(base.properties.get("batches", [])) :]:
-            day, dated = _dated(deliveries.where(F.col("batch_no") == number), day)
+            day, dated = self._dated(deliveries.where(F.col("batch_no") == number), day)
             replayed.append(dated)
         restored = self.versions.read(base.number)
         rows = self._deduplicated(restored, *replayed) if replayed else restored
@@ -139,13 +159,28 @@ class CustomerTable:
             )
         return stack(*described)
 
-    def _properties(self) -> dict[str, Any]:
+    def properties(self) -> dict[str, Any]:
+        """What the last load noted."""
         latest = self.versions.latest()
         return latest.properties if latest else {}
 
     def _deduplicated(self, *rows: DataFrame) -> DataFrame:
         return latest_per_key(stack(*rows), ["customer_id"], self._newest_by)
 
+    def _stored_rows(self, rows: DataFrame) -> DataFrame:
+        return conform(rows if "position" in rows.columns else rows.withColumnRenamed("row_id", "position"), self._row)
+
+    def _dated(
+        self, delivery: DataFrame, last_day: int | None, load_time: datetime | None = None
+    ) -> tuple[int, DataFrame]:
+        """The day number of the next load and its rows. A table without dates starts at `load_time`."""
+        if last_day is None:
+            start = load_time or datetime.now()
+            day, stamp = (start - _EPOCH).days, local_time(start)
+        else:
+            day, stamp = last_day + 1, F.date_from_unix_date(F.lit(last_day + 1))
+        return day, self._stored_rows(delivery.withColumn("effective_date", stamp))
+
 
 def load_and_archive(
     spark: SparkSession,
@@ -154,9 +189,15 @@ def load_and_archive(
     archive_location: str,
     load_time: datetime | None = None,
     dialect: CsvDialect = COMMA_SEPARATED,
+    by_header: bool = False,
+    numbered_by: str = "row_id",
 ) -> Version | None:
     """Load the CSV files now in the input folder, and archive them once that load is published.
 
+    Fields are the customer columns by position, and headers that say otherwise are reported. With
+    `by_header` each file is read by its own header instead, and the table gains any further columns. Of a
+    customer's records in one load, that with the greatest number in the column `numbered_by` then wins.
+
     A failed load leaves its files where they are. If the run before stopped between publishing and
     archiving, its files are archived first and so are not loaded again.
     """
@@ -164,25 +205,27 @@ def load_and_archive(
     customers = CustomerTable(spark, table_location)
     archive = Archive(inbox, archive_location, customers.versions)
     archive.settle()
-    records = inbox.read()
+    if by_header:
+        records, row = _read_by_header(inbox, customers.versions.columns(), numbered_by)
+        customers = CustomerTable(spark, table_location, ("effective_date", *_ORIGIN), row)
+    else:
+        records = inbox.read()
+        files, example = inbox.unexpected_headers().agg(F.count("*"), F.min("file_path")).first()
+        if files:
+            log.warning("%d files were read by position although their header differs, such as %s", files, example)
     version = customers.load(with_positions(records), load_time, receipt=archive.write_receipt(records))
     archive.settle()
     archive.sweep()
     return version
 
 
-def _stored_rows(rows: DataFrame) -> DataFrame:
-    return conform(rows.withColumnRenamed("row_id", "position"), STORED_ROW)
-
-
-def _dated(delivery: DataFrame, last_day: int | None, load_time: datetime | None = None) -> tuple[int, DataFrame]:
-    """The day number of the next load and its rows. A table without dates starts at `load_time`."""
-    if last_day is None:
-        start = load_time or datetime.now()
-        day, date = (start - _EPOCH).days, local_time(start)
-    else:
-        day, date = last_day + 1, F.date_from_unix_date(F.lit(last_day + 1))
-    return day, _stored_rows(delivery.withColumn("effective_date", date))
+def _read_by_header(inbox: Inbox, stored: Sequence[str], numbered_by: str) -> tuple[DataFrame, StructType]:
+    """The records of the inbox, and the stored row that has room for all their columns."""
+    records = inbox.read_by_header([*CUSTOMER_COLUMNS, *stored], reserved=["effective_date", *_ORIGIN])
+    further = {name: TEXT for name in records.columns if name not in (*CUSTOMER_COLUMNS, *FILE_COLUMNS)}
+    if numbered_by in records.columns:
+        records = records.withColumn(_RECORD_NO, whole_number(F.col(quoted(numbered_by)), "bigint"))
+    return records, StructType([*STORED_ROW, *struct(**further, **{_RECORD_NO: LONG})])
 
 
 def _last_version_before(history: Sequence[Version], batches: list[int]) -> Version:

@@ -4,15 +4,18 @@ Both are read alike: lines end in CRLF or LF, empty lines are skipped, and field
 position and not trimmed. Empty and missing fields are null, and surplus ones are dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
-from lakeload.functions.text import BYTE_ORDER_MARK, quoted
+from lakeload.functions.text import BYTE_ORDER_MARK
+from lakeload.operators.joins import lookup
+from lakeload.operators.shape import MAX_DELIVERED_COLUMNS, column_names
+from lakeload.runtime import staged
 from lakeload.schemas import TEXT, struct
 
 
@@ -38,18 +41,53 @@ def read_csv(
 ) -> DataFrame:
     """The records of the files in a folder and its subfolders, as text. Files may be of any size.
 
-    `reader` is `spark.read` or `spark.readStream`. Left to guess the line ending, Spark would
-    rewrite the line breaks inside quotes. So lines end at LF, a line that is only a CR is skipped as
-    a comment, and a CR that ends a record is taken off afterwards.
+    `reader` is `spark.read` or `spark.readStream`.
     """
-    reader = reader.schema(struct(**dict.fromkeys(columns, TEXT))).options(**_options(dialect))
-    rows = reader.options(header=header, lineSep="\n", comment="\r").csv(location)
-    if not header:
-        # Spark makes a record of one NUL out of a file that holds only a byte order mark.
-        as_long_as_the_mark = F.col("_metadata.file_size") == len(BYTE_ORDER_MARK.encode())
-        rows = rows.where(~(as_long_as_the_mark & F.col(columns[0]).eqNullSafe("\0")))
-    names = list(map(quoted, columns))
-    return rows.selectExpr(*(_without_line_end(name, names[number:]) for number, name in enumerate(names, 1)))
+    records = _read_values(reader, location, len(columns), header, dialect)
+    return records.select(*(F.get("_values", index).alias(name) for index, name in enumerate(columns)))
+
+
+def read_headers(reader: DataFrameReader, location: str, dialect: CsvDialect = COMMA_SEPARATED) -> DataFrame:
+    """The `file_path` of each file that is not empty, with the `names` in its first record.
+
+    A name that is empty or occurs again in the header has its position, from 0, appended.
+    """
+
+    def told_apart(name: Column, index: Column) -> Column:
+        is_first = F.array_position("names", name) == index + 1
+        return F.when(is_first, name).otherwise(F.concat(F.coalesce(name, F.lit("_c")), index.cast("string")))
+
+    records = _read_values(reader, location, 1, False, dialect).select(
+        "_metadata.file_path", "_values", F.monotonically_increasing_id().alias("position")
+    )
+    names = F.transform(F.min_by("_values", "position"), lambda name: F.rtrim(name, F.lit("\r")))
+    return records.groupBy("file_path").agg(names.alias("names")).withColumn("names", F.transform("names", told_apart))
+
+
+def read_csv_by_header(
+    reader: DataFrameReader,
+    location: str,
+    stored: Collection[str] = (),
+    reserved: Collection[str] = (),
+    dialect: CsvDialect = COMMA_SEPARATED,
+) -> DataFrame:
+    """The records of the files in a folder, with a text column for every name in any of their headers.
+
+    Each file is read by its own header, and a column that it lacks is null. `stored` and `reserved` are as in
+    `column_names`. The column `_metadata` describes the record's file.
+    """
+    headers = staged(read_headers(reader, location, dialect), "headers")
+    places = headers.select(F.posexplode("names").alias("place", "name")).groupBy("name")
+    named = places.agg(F.max("place").alias("place")).orderBy("place", "name").take(MAX_DELIVERED_COLUMNS + 1)
+    columns = column_names((row.name for row in named), stored, [*reserved, "_metadata"])
+    records = _read_values(reader, location, named[-1].place + 1 if named else 1, True, dialect)
+    records = records.select("_values", F.col("_metadata").alias("file"), "_metadata.file_path")
+    values = (
+        F.get("_values", F.array_position("names", name).cast("int") - 1).alias(column)
+        for name, column in columns.items()
+    )
+    headed = lookup(records, headers, ["file_path"], "inner", measured=True)
+    return headed.select(*values, F.col("file").alias("_metadata"))
 
 
 def read_typed_csv(
@@ -72,7 +110,22 @@ def _options(dialect: CsvDialect) -> dict[str, str]:
     }
 
 
-def _without_line_end(field: str, later: Sequence[str]) -> str:
-    """SQL for a field, less the CR at its end if none of the `later` fields follows it."""
-    ends_line = rf"endswith({field}, '\r') AND coalesce({', '.join([*later, 'NULL'])}) IS NULL"
-    return f"IF({ends_line}, nullif(left({field}, length({field}) - 1), ''), {field}) AS {field}"
+def _read_values(
+    reader: DataFrameReader | DataStreamReader, location: str, width: int, header: bool, dialect: CsvDialect
+) -> DataFrame:
+    """The `_values` of each record, of which the first `width` are exactly those of `parse_csv`.
+
+    Left to guess the line ending, Spark would rewrite the line breaks inside quotes. So lines end at LF, and a
+    line that is only a CR is skipped as a comment. Spark's last value of a record may then end in a CR that
+    was quoted or in one that was not. But it hands over the text of a record that lacks a field, so one
+    more field is asked for than is needed, and the values are cut from that text.
+    """
+    parsed = [f"field{index}" for index in range(width + 1)]
+    reader = reader.schema(struct(**dict.fromkeys([*parsed, "record"], TEXT))).options(**_options(dialect))
+    rows = reader.options(header=header, lineSep="\n", comment="\r", columnNameOfCorruptRecord="record").csv(location)
+    if not header:
+        # Spark makes a record of one NUL out of a file that holds only a byte order mark.
+        as_long_as_the_mark = F.col("_metadata.file_size") == len(BYTE_ORDER_MARK.encode())
+        rows = rows.where(~(as_long_as_the_mark & F.col(parsed[0]).eqNullSafe("\0")))
+    as_written = F.transform(dialect.fields(F.col("record")), dialect.value)
+    return rows.select(F.coalesce(as_written, F.array(*parsed)).alias("_values"))

@@ -1,7 +1,7 @@
 """A folder that CSV files are delivered to, and the archive they move to once they are loaded."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
+from lakeload.functions.text import quoted
 from lakeload.sinks.folder import Folder
 from lakeload.sinks.table import VersionedTable
 from lakeload.sources import file_tasks
-from lakeload.sources.csv_files import read_csv
+from lakeload.sources.csv_files import read_csv, read_csv_by_header, read_headers
 from lakeload.sources.landing import ANY_FILE_AGE
 
+# What an inbox says of each record's file.
+FILE_COLUMNS = ("batch_no", "file_id", "file_path", "size", "modified")
+
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]"}
 _RECEIPT_SCHEMA = "name string, size long, modified long"
 
 
@@ -56,6 +61,16 @@ class Inbox:
         """The records of the files that are there now. The frame keeps to them, whatever arrives later."""
         return self._records(self.spark.read)
 
+    def read_by_header(self, stored: Collection[str], reserved: Collection[str]) -> DataFrame:
+        """Like `read`, with the columns that the headers name; see `read_csv_by_header`."""
+        reader, taken = self.spark.read.options(**_CSV_FILES), [*FILE_COLUMNS, *reserved]
+        return _with_file_columns(read_csv_by_header(reader, self.folder.location, stored, taken, self._dialect))
+
+    def unexpected_headers(self) -> DataFrame:
+        """The `file_path` and `names` of the files whose header is not the inbox's columns in their order."""
+        headers = read_headers(self.spark.read.options(**_CSV_FILES), self.folder.location, self._dialect)
+        return headers.where(F.col("names") != F.lit(list(self._columns)))
+
     def stream(self, files_per_micro_batch: int | None = None) -> DataFrame:
         """The records of the files as they arrive, each path once, however old a file's time stamp is."""
         reader = self.spark.readStream.options(**ANY_FILE_AGE)
@@ -64,16 +79,8 @@ class Inbox:
         return self._records(reader)
 
     def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.option("pathGlobFilter", "*.[cC][sS][vV]")
-        ending = F.substring_index("_metadata.file_path", "/", -2)
-        return read_csv(reader, self.folder.location, self._columns, dialect=self._dialect).select(
-            *self._columns,
-            _number_in(ending, r"\Abatch-(-?[0-9]+)/").try_cast("int").alias("batch_no"),
-            _number_in(ending, "/(-?[0-9]+)_").try_cast("bigint").alias("file_id"),
-            "_metadata.file_path",
-            F.col("_metadata.file_size").alias("size"),
-            F.unix_seconds("_metadata.file_modification_time").alias("modified"),
-        )
+        reader = reader.options(**_CSV_FILES)
+        return _with_file_columns(read_csv(reader, self.folder.location, self._columns, dialect=self._dialect))
 
 
 class Archive:
@@ -124,5 +131,17 @@ class Archive:
             self._spark.createDataFrame(left, _RECEIPT_SCHEMA).foreachPartition(moving)
 
 
+def _with_file_columns(records: DataFrame) -> DataFrame:
+    ending = F.substring_index("_metadata.file_path", "/", -2)
+    return records.select(
+        *(quoted(name) for name in records.columns if name != "_metadata"),
+        _number_in(ending, r"\Abatch-(-?[0-9]+)/").try_cast("int").alias("batch_no"),
+        _number_in(ending, "/(-?[0-9]+)_").try_cast("bigint").alias("file_id"),
+        "_metadata.file_path",
+        F.col("_metadata.file_size").alias("size"),
+        F.unix_seconds("_metadata.file_modification_time").alias("modified"),
+    )
+
+
 def _number_in(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -7,7 +7,7 @@ import pytest
 
 from lakeload.functions.csv_text import CsvDialect
 from lakeload.functions.text import BYTE_ORDER_MARK
-from lakeload.sources.csv_files import parse_csv, read_csv, read_typed_csv
+from lakeload.sources.csv_files import parse_csv, read_csv, read_csv_by_header, read_typed_csv
 from tests.compare import assert_same_rows
 from tests.odd_landing import TEXTS, OddRows
 from tests.support import frame, write_file
@@ -65,6 +65,22 @@ def test_a_quote_inside_a_field_is_an_ordinary_character(read):
     assert_same_rows(read(['1,5.9" screen,x\n2,b,y\n'], header=False), [("1", '5.9" screen', "x"), ("2", "b", "y")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", ""])
+def test_a_quoted_carriage_return_is_not_taken_for_the_line_end(read, line_end):
+    records = ['"x\r"', '2,"x\r"', '2,"x\r",', '2,,"x\r"', '2,,"x\r",', '2,"x\r",,,,,', '2,,"\r"', "2,,x", "2,,x,y"]
+    bodies = [record + line_end for record in records]
+    assert_same_rows(read(bodies, header=False), [row for body in bodies for row in records_of(body)])
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_file(tmp_path / "a.csv", BYTE_ORDER_MARK + "id,name\r\n1,Ann\r\n2\r\n")
+    write_file(tmp_path / "b.csv", 'name,"e.mail",id,,name\nBo,b@x,3,unnamed,again,surplus')
+    write_file(tmp_path / "c.csv", "")
+    read = read_csv_by_header(spark.read, str(tmp_path)).select("id", "name", "`e.mail`", "_c3", "name4")
+    expected = [("1", "Ann", None, None, None), ("2", *[None] * 4), ("3", "Bo", "b@x", "unnamed", "again")]
+    assert_same_rows(read, expected)
+
+
 def test_a_separator_is_one_character():
     with pytest.raises(ValueError, match="one character"):
         CsvDialect("||")

@@ -4,12 +4,13 @@ from datetime import datetime
 
 import pytest
 
+from lakeload.operators.shape import stand_in
 from lakeload.plans.customers.checks import DELIVERIES_VIEW, STORED_VIEW, delivery_overlap
 from lakeload.plans.customers.history import ChangeFeed
 from lakeload.plans.customers.load import CustomerTable, load_and_archive
 from lakeload.plans.customers.queries import customer_change_feed, customer_typed_load
 from lakeload.sinks.table import VersionedTable
-from lakeload.sources.file_tasks import list_files, move_files
+from lakeload.sources.file_tasks import list_files, move_files, move_files_without_records
 from lakeload.sources.inbox import Archive
 from lakeload.sources.landing import landed
 from tests.compare import assert_same_rows
@@ -159,3 +160,29 @@ def test_table_and_deliveries_stay_open_to_sql(spark, odd_landing):
     delivery_overlap(stored, deliveries)
     assert_same_rows(spark.sql(f"SELECT * FROM {STORED_VIEW}"), stored)
     assert_same_rows(spark.sql(f"SELECT * FROM {DELIVERIES_VIEW}"), deliveries)
+
+
+def test_a_differing_header_is_reported_or_else_followed(spark, tmp_path, caplog):
+    def load(name, body, **options):
+        write_file(tmp_path / name / "inbox" / "a.csv", body)
+        locations = [str(tmp_path / name / part) for part in ("inbox", "table", "archive")]
+        load_and_archive(spark, *locations, **options)
+        return CustomerTable(spark, locations[1]).read()
+
+    swapped = "customer_name,customer_id,position\r\nAnn,1,buyer\r\nBo,2,seller\r\n"
+    assert {row.customer_id for row in load("positional", swapped).collect()} == {"Ann", "Bo"}
+    assert "1 files were read by position" in caplog.text
+
+    load("named", swapped, by_header=True)
+    table = load("named", "row_id,customer_id,tier\n10,1,gold\n9,1,silver", by_header=True)
+    found = table.select("customer_id", "customer_name", stand_in("position"), "tier")
+    assert_same_rows(found, [("1", None, None, "gold"), ("2", "Bo", "seller", None)])
+
+
+def test_a_file_without_records_is_archived_whatever_its_size(tmp_path):
+    inbox, archive = (f"file:{tmp_path / name}" for name in ("inbox", "archive"))
+    write_file(tmp_path / "inbox/empty_lines.csv", customer_csv() + "\r\n" * 35_000)
+    write_file(tmp_path / "inbox/long_header.csv", "name," * 30_000)
+    write_file(tmp_path / "inbox/late_record.csv", customer_csv("\r\n" * 70_000 + "1,Ann"))
+    move_files_without_records(inbox, archive, list_files(inbox, ".csv"))
+    assert (files_in(inbox), files_in(archive)) == (["late_record.csv"], ["empty_lines.csv", "long_header.csv"])
