@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import has_text
-from lakeload.operators.joins import with_keys_in
-from lakeload.operators.upsert import stack
-from lakeload.plans.catalog.cleanse import upsert_products
+from lakeload.operators.upsert import affected_by, stack
 from lakeload.plans.catalog.folders import categorised
 from lakeload.plans.products import (
     PRODUCT_KEY,
+    VERSION_ORDER,
     catalog_rows,
     keyed_records,
     newest,
@@ -33,7 +32,8 @@ def upsert_catalog(
 ) -> VersionedTable:
     """Keep the newest valid version per category and id, in a table that starts from `stored`.
 
-    Rows keep the columns by which ties are broken, so the order of arrival does not matter.
+    Rows keep the columns by which ties are broken, so the order of arrival does not matter. A micro-batch
+    neither reads nor rewrites the stored rows.
     """
     table = VersionedTable(envelopes.sparkSession, location, partition_by="category")
 
@@ -42,9 +42,8 @@ def upsert_catalog(
         return catalog_rows(usable).fillna({"popular": False})
 
     def upsert(rows: DataFrame, load: LoadId) -> None:
-        # A merge first looks at the delivered keys, and Spark would read a micro-batch whole for each look.
-        with cached(rows):
-            table.merge(rows, upsert_products, load, PRODUCT_KEY)
+        table.upsert(rows, PRODUCT_KEY, VERSION_ORDER, load)
+        table.tidy()
 
     if stored is not None and table.latest() is None:
         table.overwrite(newest(cleansed(stored_records(stored, FLAT_PRODUCT_COLUMNS))))
@@ -65,6 +64,8 @@ def split_lines(lines: DataFrame, location: str, interval: str | None = None) ->
                 partial(folders.append, categorised(checked, "line_id", "pos"), load),
                 partial(dead_letters.append, unreadable(checked), load),
             )
+        folders.tidy()
+        dead_letters.tidy()
 
     run_stream(check_lines(lines), route, location, interval)
     return folders
@@ -92,39 +93,46 @@ def append_new_reviews(envelopes: DataFrame, location: str, interval: str | None
             advance_state(rows)
         else:
             table.append(rows, load)
+            table.tidy()
 
     run_stream(unseen, append, location, interval, "update", LARGE_STATE)
     return table
 
 
 def raise_price_changes(envelopes: DataFrame, location: str, interval: str | None = None) -> VersionedTable:
-    """Append to `events` whenever a batch changes a product's current price, which `current` remembers.
+    """Append to `events` whenever a batch changes a product's current price.
 
-    Batches must arrive whole and in ascending order; a micro-batch may hold any number of them.
+    `offers` remembers each product's newest record of every batch. So the rest of a batch, or a whole earlier
+    one, may come in any later micro-batch: the events that it overturns are withdrawn.
     """
     spark = envelopes.sparkSession
-    events, current = (VersionedTable(spark, f"{location}/{name}") for name in ("events", "current"))
+    events, offers = (VersionedTable(spark, f"{location}/{name}") for name in ("events", "offers"))
+    offer_key = [*PRODUCT_KEY, "batch_no"]
 
     def advance(rows: DataFrame, load: LoadId) -> None:
-        with cached(newest(rows, [*PRODUCT_KEY, "batch_no"])) as offers:
-            # The events go first: they can be worked out again for as long as `current` is unchanged.
-            events.append(price_changes(current.read_or_empty(offers.schema), offers), load)
-            current.merge(offers, upsert_products, load, PRODUCT_KEY)
+        with (
+            cached(newest(rows, offer_key)) as arrived,
+            cached(affected_by(offers.read_or_empty(arrived.schema), arrived, PRODUCT_KEY)) as known,
+        ):
+            # The events go first: they can be worked out again for as long as `offers` is unchanged.
+            events.amend(price_changes(known), price_changes(newest(stack(known, arrived), offer_key)), load)
+            offers.upsert(arrived, offer_key, VERSION_ORDER, load)
+        events.tidy()
+        offers.tidy()
 
     priced = keyed_records(envelopes, ["price"])
     run_stream(priced.select(*PRODUCT_KEY, *version_order(priced), "price"), advance, location, interval)
     return events
 
 
-def price_changes(current: DataFrame, offers: DataFrame) -> DataFrame:
-    """The price events that `offers`, one per key and batch, cause on top of the `current` records."""
-    steps = stack(with_keys_in(current, offers, PRODUCT_KEY), offers.withColumn("step", F.col("batch_no")))
-    in_order = Window.partitionBy(*PRODUCT_KEY).orderBy(F.asc_nulls_first("step"))
+def price_changes(offers: DataFrame) -> DataFrame:
+    """The price events that `offers`, one per key and batch, cause."""
+    in_order = Window.partitionBy(*PRODUCT_KEY).orderBy("batch_no")
     newest_record = F.max(F.struct(*version_order(offers), "price"))
     before, after = F.col("before"), F.col("after")
     return (
-        steps.select(
-            F.col("step").alias("batch_no"),
+        offers.select(
+            "batch_no",
             *PRODUCT_KEY,
             newest_record.over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
             newest_record.over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("after"),

@@ -24,6 +24,7 @@ def ingest_customer_files(
 
     The record sent last wins, in whatever order the files arrive. A micro-batch's files stay in
     place until Spark can no longer ask for them again: when the next one begins or the stream ends.
+    Spark passes over a path that it has seen, so a file under a name used before is loaded after the stream.
     """
     inbox = Inbox(spark, input_location, CUSTOMER_COLUMNS, dialect)
     customers = CustomerTable(spark, table_location, LAST_SENT)
@@ -31,13 +32,20 @@ def ingest_customer_files(
     if stored is not None:
         customers.adopt(stored, one_per_customer=True)
 
-    def upsert(records: DataFrame, load: LoadId) -> None:
+    def upsert(records: DataFrame, load: LoadId | None) -> None:
         if not customers.versions.holds(load):
             archive.settle()
             with cached(with_positions(records)) as delivery:
-                customers.upsert(delivery, load=load, receipt=archive.write_receipt(delivery))
+                customers.append_upsert(delivery, load, receipt=archive.write_receipt(delivery), streamed=bool(load))
 
+    # The stream must not find the files of a load that it knows nothing of.
+    if not customers.properties().get("streamed"):
+        archive.settle()
     run_stream(inbox.stream(files_per_micro_batch), upsert, table_location)
     archive.settle()
+    passed_over = inbox.read()
+    if not passed_over.isEmpty():
+        upsert(passed_over, None)
+        archive.settle()
     archive.sweep()
     return customers

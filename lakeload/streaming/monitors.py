@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.operators.joins import lookup
 from lakeload.operators.sessions import event_spans, merge_spans
-from lakeload.operators.upsert import stack
+from lakeload.operators.upsert import affected_by, stack
 from lakeload.plans.customers.checks import has_keys
 from lakeload.plans.products import processed_at, records
+from lakeload.runtime import cached, materialize, staged
 from lakeload.sinks.table import LoadId, VersionedTable
 from lakeload.streaming.runner import SMALL_STATE, advance_state, run_stream
 
@@ -45,10 +47,11 @@ def publish_daily_counts(
     return table
 
 
-def hourly_key_counts(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+def hourly_key_counts(arrivals: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Customer rows per hour of arrival: those that lack a key, and those whose id is stored or is not.
 
-    Rows are counted per hour and id before the join, so a much used account is a few rows in it.
+    Rows are counted per hour and id before the join, so a much used account is a few rows in it. Of the
+    distinct `stored_ids`, only those that arrived take part.
     """
     arrived, customer_id, copies = F.col("arrived_at"), F.col("customer_id"), F.col("count")
     hour_start = F.concat(F.substring_index(arrived.cast("string"), ":", 1), F.lit(":00")).cast("timestamp_ntz")
@@ -57,10 +60,11 @@ def hourly_key_counts(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         "known_rows": F.col("stored").isNotNull(),
         "unknown_rows": customer_id.isNotNull() & F.col("stored").isNull(),
     }
+    usable_id = F.when(has_keys(), customer_id).alias("customer_id")
+    counted = materialize(arrivals.groupBy(hour_start.alias("hour_start"), usable_id).count())
+    known = affected_by(stored_ids, counted, ["customer_id"]).withColumn("stored", F.lit(True))
     return (
-        arrivals.groupBy(hour_start.alias("hour_start"), F.when(has_keys(), customer_id).alias("customer_id"))
-        .count()
-        .join(stored.select("customer_id", F.lit(True).alias("stored")).distinct(), "customer_id", "left")
+        lookup(counted, known, ["customer_id"])
         .groupBy("hour_start")
         .agg(
             F.sum(copies).alias("delivered_rows"),
@@ -74,13 +78,14 @@ def monitor_customer_keys(
 ) -> VersionedTable:
     """Keep `hourly_key_counts` of a stream up to date, by adding each micro-batch's to the published ones."""
     table = VersionedTable(arrivals.sparkSession, location)
+    stored_ids = staged(stored.select("customer_id").dropna().distinct(), "stored-ids")
 
     def add_up(published: DataFrame, new: DataFrame) -> DataFrame:
         counts = new.drop("hour_start").columns
         return stack(published, new).groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))
 
     def publish(rows: DataFrame, load: LoadId) -> None:
-        table.merge(hourly_key_counts(rows, stored), add_up, load)
+        table.merge(hourly_key_counts(rows, stored_ids), add_up, load)
 
     run_stream(arrivals.select("arrived_at", "customer_id", "customer_name"), publish, location, interval)
     return table
@@ -89,15 +94,19 @@ def monitor_customer_keys(
 def track_sessions(
     envelopes: DataFrame, location: str, gap: timedelta = timedelta(minutes=30), interval: str | None = None
 ) -> VersionedTable:
-    """Keep each sender's upload sessions up to date. A late envelope may extend one, or join two."""
+    """Keep each sender's upload sessions up to date. A late envelope may extend one, or join two.
+
+    A micro-batch takes up only the sessions of its senders that it could reach, and writes those that change.
+    """
     table = VersionedTable(envelopes.sparkSession, location)
     totals = {"envelopes": F.lit(1), "records": F.col("records")}
 
-    def extend(sessions: DataFrame, spans: DataFrame) -> DataFrame:
-        return merge_spans(stack(sessions, spans), "sender", gap, list(totals))
-
     def publish(rows: DataFrame, load: LoadId) -> None:
-        table.merge(event_spans(rows, "sender", "arrived_at", gap, totals), extend, load, keys=["sender"])
+        with cached(event_spans(rows, "sender", "arrived_at", gap, totals)) as spans:
+            in_reach = F.col("last_arrival") + F.lit(gap) >= spans.agg(F.min("first_arrival")).scalar()
+            sessions = affected_by(table.read_or_empty(spans.schema).where(in_reach), spans, ["sender"])
+            table.amend(sessions, merge_spans(stack(sessions, spans), "sender", gap, list(totals)), load)
+        table.tidy()
 
     # One narrow field of the products is enough to learn how many there are.
     length = F.coalesce(F.array_size("products.isCategoryValid"), F.lit(0))

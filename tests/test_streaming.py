@@ -3,15 +3,18 @@
 The customers are made up for the tests.
 """
 
-from datetime import datetime
+from datetime import datetime, time
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from lakeload.sinks.table import VersionedTable
+from lakeload.schemas import LANDED_TABLES
+from lakeload.sinks import table as versioned
+from lakeload.sinks.table import LoadId, VersionedTable
 from lakeload.sources.landing import landed, landed_stream
 from lakeload.streaming import queries, sql
 from lakeload.streaming.customers import ingest_customer_files
@@ -56,7 +59,7 @@ def test_a_stream_resumes_without_losing_or_repeating_input(spark, odd_landing,
     for fixed in ("stored_products.parquet", "stored_customers.parquet"):
         (landing / fixed).write_bytes(Path(odd_landing, fixed).read_bytes())
 
-    pieces = three_pieces(pq.read_table(f"{odd_landing}/{source}.parquet"), in_batch_order=name == "prices")
+    pieces = three_pieces(pq.read_table(f"{odd_landing}/{source}.parquet"), in_batch_order=False)
     for number, piece in enumerate(pieces):
         pq.write_table(piece, landing / f"{source}.parquet" / f"{number}.parquet")
         if number > 0:
@@ -121,3 +124,77 @@ def test_customer_files_count_in_sending_order_and_are_archived_last(spark, tmp_
     assert_same_rows(run().read().select("customer_id", "customer_name", "effective_date"), expected)
     assert files_in(inbox) == []
     assert files_in(archive) == ["batch-10/5_a.csv", "batch-2/70_a.csv", "batch-2/71_a.csv"]
+
+
+@pytest.mark.parametrize("stopped", [None, False, True], ids=["straight", "stopped before", "stopped after"])
+def test_a_file_under_a_name_used_before_is_loaded_and_archived(spark, tmp_path, monkeypatch, stopped):
+    inbox, table, archive = (str(tmp_path / name) for name in ("inbox", "table", "archive"))
+    write_file(tmp_path / "inbox/customers.csv", customer_csv("1,monday", "2,monday"))
+    ingest_customer_files(spark, inbox, table, archive)
+    write_file(tmp_path / "inbox/customers.csv", customer_csv("1,tuesday"))
+    if stopped is not None:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_at_commit(patch, published=stopped)
+            ingest_customer_files(spark, inbox, table, archive)
+    customers = ingest_customer_files(spark, inbox, table, archive)
+    assert dict(customers.read().select("customer_id", "customer_name").collect()) == {"1": "tuesday", "2": "monday"}
+    assert {row.effective_date.time() for row in customers.read().collect()} == {time()}
+    assert (files_in(inbox), len(files_in(archive)), customers.versions.version_numbers()) == ([], 2, [0, 1])
+
+
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).glob("**/data/**/part-*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["catalog", "prices", "sessions"])
+def test_a_hundred_envelopes_into_a_hundred_thousand_write_about_a_hundred_rows(spark, empty_landing, tmp_path, name):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landed(spark, empty_landing, "stored_products").write.parquet(f"{landing}/stored_products.parquet")
+
+    def stream(envelopes, batch_no):
+        record = '[{"id": "p%d", "category": "Phones", "isCategoryValid": true, "price": %d}]'
+        product_list = LANDED_TABLES["product_feed"]["products"].dataType
+        products = F.from_json(F.format_string(record, "id", F.lit(batch_no)), product_list)
+        columns = {
+            "envelope_id": F.col("id"),
+            "batch_no": F.lit(batch_no),
+            "sender": F.col("id").cast("string"),
+            "arrived_at": F.lit(f"2025-02-03 10:0{batch_no}").cast("timestamp_ntz"),
+            "products": products,
+        }
+        spark.range(envelopes).withColumns(columns).write.mode("append").parquet(f"{landing}/product_feed.parquet")
+        return STREAMS[name][0](spark, str(landing), output=output).count(), rows_on_disk(output)
+
+    (_, before), (rows, after) = stream(100_000, batch_no=1), stream(100, batch_no=2)
+    assert rows == (100 if name == "prices" else 100_000)
+    assert 100 <= after - before <= 200
+
+
+def test_a_hundred_customers_into_a_hundred_thousand_write_a_hundred_rows(spark, tmp_path):
+    stored = spark.range(100_000).selectExpr("id row_id", "string(id) customer_id", "localtimestamp() effective_date")
+    write_file(tmp_path / "inbox/a.csv", customer_csv(*(f"{number},new" for number in range(100))))
+    customers = ingest_customer_files(spark, *(str(tmp_path / name) for name in ("inbox", "table", "archive")), stored)
+    assert dict(customers.read().groupBy("customer_name").count().collect()) == {None: 99_900, "new": 100}
+    assert rows_on_disk(tmp_path / "table") == 100_100
+
+
+def test_many_small_upserts_keep_the_folder_list_short_and_every_version_complete(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_WRITES", 4)
+    table = VersionedTable(spark, str(tmp_path))
+    (large,) = table.overwrite(spark.range(50_000).withColumn("step", F.lit(0))).folders
+    for step in range(1, 11):
+        table.upsert(spark.range(step).withColumn("step", F.lit(step)), ["id"], ["step"], LoadId("stream", step))
+        table.tidy()
+        assert large in table.latest().folders and len(table.latest().folders) <= 4
+    for version in table.history():
+        step = version.loads.get("stream", 0)
+        assert table.read(version.number).agg(F.count("*"), F.sum("step")).first() == (50_000, step**2)
+
+
+def test_withdrawn_rows_stay_away_through_compaction(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.amend(spark.range(0), spark.range(4))
+    table.amend(spark.range(2), spark.range(1, 2))
+    assert table.compact().keys == []
+    table.amend(spark.range(3, 4), spark.range(1))
+    assert_same_rows(table.read(), spark.range(3))
