@@ -27,6 +27,7 @@ from lakeload.plans.reports import queries as report_queries
 from lakeload.runtime import MEASURED_BROADCASTS, session_defaults
 from lakeload.sinks.formats import PARQUET
 from lakeload.sinks.table import VersionedTable
+from lakeload.sinks.views import publish_view
 from lakeload.streaming import queries as streaming_queries
 from lakeload.streaming.customers import ingest_customer_files
 
@@ -55,6 +56,10 @@ OPTIONS: dict[str, tuple[str, Callable, str]] = {
     "column": ("--partition-by", str, "the column whose values name the folders"),
     "batch_no": ("--batch-no", int, "the number of the delivery"),
     "extra_fields": ("--extra-fields", str, "further product fields to keep, like 'Finish string, Months int'"),
+    "all_fields": ("--all-fields", bool, "keep every delivered product field, with types found from all lines"),
+    "view": ("--view", str, "the catalog name under which other tools find the current rows"),
+    "by_header": ("--by-header", bool, "read each file by its own header and keep further columns"),
+    "numbered_by": ("--numbered-by", str, "the column whose greatest number wins among a customer's records"),
     "load_time": ("--load-time", datetime.fromisoformat, "the date of a first load"),
     "dialect": ("--separator", CsvDialect, "the character between CSV fields"),
     "width": ("--width", int, "the number of fields to keep of each record"),
@@ -98,6 +103,11 @@ def list_locations(spark: SparkSession, table_location: str) -> list[str]:
     return VersionedTable(spark, table_location).locations()
 
 
+def publish_table(spark: SparkSession, table_location: str, view: str) -> None:
+    """Show a table's newest version under a catalog name, for tools that do not use this library."""
+    publish_view(VersionedTable(spark, table_location), view)
+
+
 def restore_table(spark: SparkSession, table_location: str, version: int) -> None:
     """Make an earlier version of a table the newest again."""
     VersionedTable(spark, table_location).restore(version)
@@ -130,6 +140,7 @@ COMMANDS: dict[str, Callable] = {
     "show": show_table,
     "versions": list_versions,
     "locations": list_locations,
+    "publish": publish_table,
     "restore": restore_table,
     "compact": compact_table,
     "expire": expire_versions,

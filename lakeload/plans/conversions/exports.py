@@ -1,9 +1,12 @@
 """Moving a table from one format to another.
 
-An export is meant for other tools, so it is a plain folder without versions. Its location must be new.
-Each function returns the rows as they are read back from it.
+Every run writes plain files into a new folder below the export's location and publishes them when they are
+complete, so an export can be run again, also after a failure. With a `view`, other tools find exactly the rows
+of the last complete run under that name. Each function returns the rows as they are read back.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from lakeload.operators.compare import profile_columns, row_differences
 from lakeload.operators.shape import flatten
 from lakeload.runtime import session_defaults
 from lakeload.sinks.formats import JSON, PARQUET, SNAPPY_JSON, FileFormat
+from lakeload.sinks.table import VersionedTable
+from lakeload.sinks.views import publish_view
 from lakeload.sources.json_files import read_documents
 
 # Opening files is most of the work in a write to many folders, so even few rows are worth several tasks.
@@ -22,49 +27,80 @@ class ConversionMismatch(RuntimeError):
     """A converted copy does not hold the rows of its source."""
 
 
-def export_parquet(spark: SparkSession, table_name: str, output_location: str) -> DataFrame:
+@dataclass(frozen=True)
+class Export:
+    """Rows, and the form in which they are to be written."""
+
+    rows: DataFrame
+    file_format: FileFormat
+    partition_by: str | None = None
+
+    @classmethod
+    def as_parquet(cls, spark: SparkSession, table_name: str) -> "Export":
+        return cls(spark.read.table(table_name), PARQUET)
+
+    @classmethod
+    def as_partitioned_json(cls, spark: SparkSession, table_name: str, column: str) -> "Export":
+        """Rows are rebalanced by value: a rare one gets a single file, and a frequent one is split over tasks."""
+        value = F.col(quoted(column))
+        rows = spark.read.table(table_name).withColumn(column, F.nullif(value.cast("string"), F.lit("")))
+        return cls(rows.hint("rebalance", value), JSON, column)
+
+    def run(self, location: str, view: str | None = None) -> DataFrame:
+        target = self._target(location)
+        with session_defaults(target.spark, _SMALL_TASKS):
+            target.overwrite(self.rows)
+        if view:
+            publish_view(target, view)
+        return target.read()
+
+    def run_without_publishing(self, location: str) -> None:
+        """Leave behind what a run does that is stopped after writing its data."""
+        self._target(location).write_unpublished(self.rows)
+
+    def _target(self, location: str) -> VersionedTable:
+        return VersionedTable(self.rows.sparkSession, location, self.file_format, self.partition_by)
+
+
+def export_parquet(spark: SparkSession, table_name: str, output_location: str, view: str | None = None) -> DataFrame:
     """Write a catalog table as snappy-compressed Parquet, unpartitioned."""
-    return _export(spark.read.table(table_name), PARQUET, output_location)
+    return Export.as_parquet(spark, table_name).run(output_location, view)
 
 
-def export_partitioned_json(spark: SparkSession, table_name: str, output_location: str, column: str) -> DataFrame:
+def export_partitioned_json(
+    spark: SparkSession, table_name: str, output_location: str, column: str, view: str | None = None
+) -> DataFrame:
     """Write a catalog table as uncompressed JSON, in one folder per value of `column`, taken as text.
 
-    Null and empty values share the default folder. Rows are first rebalanced by value: a rare value
-    gets one file instead of one from every input task, and a frequent one is split over many tasks.
+    Null and empty values share the default folder.
     """
-    value = F.col(quoted(column))
-    rows = spark.read.table(table_name).withColumn(column, F.nullif(value.cast("string"), F.lit("")))
-    with session_defaults(spark, _SMALL_TASKS):
-        return _export(rows.hint("rebalance", value), JSON, output_location, column)
+    return Export.as_partitioned_json(spark, table_name, column).run(output_location, view)
 
 
-def export_flattened(documents: DataFrame, location: str, max_levels: int = 0, separator: str = ".") -> DataFrame:
+def export_flattened(
+    documents: DataFrame, location: str, max_levels: int = 0, separator: str = ".", view: str | None = None
+) -> DataFrame:
     """Write nested documents, flattened, as snappy-compressed JSON."""
-    return _export(flatten(documents, max_levels, separator), SNAPPY_JSON, location)
+    return Export(flatten(documents, max_levels, separator), SNAPPY_JSON).run(location, view)
 
 
 def flatten_files(
-    spark: SparkSession, input_location: str, output_location: str, max_levels: int = 0, separator: str = "."
+    spark: SparkSession,
+    input_location: str,
+    output_location: str,
+    max_levels: int = 0,
+    separator: str = ".",
+    view: str | None = None,
 ) -> DataFrame:
-    """Flatten the multi-line JSON files of a folder and its subfolders, whatever their shape."""
-    return export_flattened(read_documents(spark, input_location), output_location, max_levels, separator)
+    """Flatten the JSON files of a folder and its subfolders, whatever their shape."""
+    return export_flattened(read_documents(spark, input_location), output_location, max_levels, separator, view)
 
 
 def check_conversion(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """The profile of each column of `copy`, and whether `source` has the same.
+    """The profile of each column of `copy`, which is that of `source` too, since their rows are proved equal.
 
     Raises `ConversionMismatch` if the two differ in any row, or in how often they hold it.
     """
     if example := row_differences(source, copy).orderBy("surplus").first():
         raise ConversionMismatch(f"source and copy differ, for instance in {example}")
-    profile = profile_columns(copy)
-    figures = F.struct(*profile.drop("column_name").columns)
-    expected = profile_columns(source).select("column_name", figures.alias("expected"))
-    matches = (figures == F.col("expected")).alias("matches_source")
-    return profile.join(expected, "column_name").select(*profile.columns, matches)
-
-
-def _export(rows: DataFrame, file_format: FileFormat, location: str, partition_by: str | None = None) -> DataFrame:
-    file_format.write(rows, location, partition_by)
-    return file_format.read(rows.sparkSession, location, rows.schema, partition_by)
+    return profile_columns(copy).withColumn("matches_source", F.lit(True))

@@ -1,10 +1,13 @@
 """Stock movements: giving the headerless depot files names and types, without counting a resent file twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import exact_timestamp, names_where, whole_number
-from lakeload.operators.ranking import first_rows
+from lakeload.operators.joins import lookup
+from lakeload.operators.upsert import stack
+from lakeload.plans.products import newest, processed_at, valid_records
+from lakeload.runtime import staged
 from lakeload.sources.csv_files import parse_csv
 
 # The fields of a movement record, in file order.
@@ -12,9 +15,11 @@ MOVEMENT_COLUMNS = ("product_id", "depot", "quantity", "moved_at", "remark")
 
 
 def without_resent_files(files: DataFrame) -> DataFrame:
-    """Of all files with one `body`, the first by `batch_no` and `file_id`."""
-    digested = files.withColumn("digest", F.sha2("body", 256))
-    return first_rows(digested, ["digest"], ["batch_no", "file_id"], 1, "copy_no").drop("digest", "copy_no")
+    """Of all files with one `body`, the first by `batch_no` and `file_id`. The copies are found from digests."""
+    digests = staged(files.select("batch_no", "file_id", F.sha2("body", 256).alias("digest")), "digests")
+    originals = digests.groupBy("digest").agg(F.min(F.struct("batch_no", "file_id")).file_id.alias("original"))
+    copies = lookup(digests, originals, ["digest"], "inner").where("file_id != original").select("file_id")
+    return lookup(files, staged(copies, "resent-files"), ["file_id"], "left_anti", measured=True)
 
 
 def typed_movements(files: DataFrame) -> DataFrame:
@@ -29,3 +34,30 @@ def typed_movements(files: DataFrame) -> DataFrame:
     required = {"no_product": "product_id", "no_depot": "depot", "bad_quantity": "quantity", "bad_time": "moved_at"}
     problems = {problem: F.col(name).isNull() for problem, name in required.items()}
     return typed.withColumn("problems", names_where(problems))
+
+
+def stock_ledger(files: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Per product, depot and day with a movement: `net_units`, the `balance`, and its value at that day's `price`.
+
+    A quantity beyond 32 bits is not booked. Movements and prices are reduced to one row a day before any
+    window sees them, so no product has more rows there than the calendar has days.
+    """
+    booked = typed_movements(files).where(F.col("problems").isNull() & F.col("quantity").between(-(2**31), 2**31 - 1))
+    by_day = booked.groupBy("product_id", "depot", F.col("moved_at").cast("date").alias("day"))
+    so_far = Window.partitionBy("product_id", "depot").orderBy("day")
+    daily = by_day.agg(F.sum("quantity").alias("net_units")).withColumn("balance", F.sum("net_units").over(so_far))
+    daily = staged(daily, "daily-stock")
+
+    asked = daily.select("product_id", "day", F.lit(True).alias("is_asked")).distinct()
+    in_time = Window.partitionBy("product_id").orderBy("day", F.asc_nulls_first("is_asked"))
+    held = stack(_closing_prices(envelopes), asked).withColumn("price", F.last("price", ignorenulls=True).over(in_time))
+    priced = lookup(daily, held.where("is_asked").drop("is_asked"), ["product_id", "day"])
+    balance, price = (F.col(name).cast("decimal(19,0)") for name in ("balance", "price"))
+    return priced.withColumn("stock_value", (balance * price).cast("decimal(38,0)"))
+
+
+def _closing_prices(envelopes: DataFrame) -> DataFrame:
+    """The positive `price` of each product's newest valid record of each `day`."""
+    priced = valid_records(envelopes, ["id", "ProcessedTimestamp", "price"]).where("price > 0")
+    dated = priced.withColumn("day", processed_at().cast("date")).dropna(subset=["id", "day"])
+    return newest(dated, ["id", "day"]).select(F.col("id").alias("product_id"), "day", "price")

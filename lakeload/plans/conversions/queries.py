@@ -1,14 +1,20 @@
 """The conversions, run over a landing folder. Each returns what it wrote, as read back."""
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.operators.compare import row_differences
 from lakeload.operators.shape import flatten
+from lakeload.operators.upsert import stack
 from lakeload.plans.conversions import exports
 from lakeload.plans.conversions.headerless import headerless_records
 from lakeload.plans.conversions.monthly import MonthlyTable
-from lakeload.plans.conversions.movements import typed_movements
-from lakeload.runtime import new_workspace
+from lakeload.plans.conversions.movements import stock_ledger, typed_movements
+from lakeload.runtime import listing_in_bulk, new_workspace, staged
 from lakeload.schemas import PRODUCT_DOCUMENT
 from lakeload.sinks.table import LoadId, VersionedTable
 from lakeload.sources.json_files import check_documents
@@ -50,6 +56,30 @@ def music_export_by_album(spark: SparkSession, data_dir: str, output: str | None
     return exports.export_partitioned_json(spark, music, output or new_workspace(spark, "music"), "albumtitle")
 
 
+def table_exports_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: export flights and music three times to one place, stop the second run, and compare what readers see."""
+    flights = partial(exports.Export.as_parquet, spark, register_landed(spark, data_dir, "flights"))
+    music = partial(exports.Export.as_partitioned_json, spark, register_landed(spark, data_dir, "music"), "albumtitle")
+    return stack(*_three_runs(spark, "flights", flights), *_three_runs(spark, "music", music))
+
+
+def _three_runs(spark: SparkSession, source: str, prepare: Callable[[], exports.Export]) -> list[DataFrame]:
+    location, view, readings = new_workspace(spark, source), f"{source}_{uuid.uuid4().hex}", []
+    for run_no in (1, 2, 3):
+        export = prepare()
+        if run_no == 2:
+            export.run_without_publishing(location)
+        else:
+            export.run(location, view)
+        seen = spark.table(view)
+        reading = row_differences(seen, export.rows).agg(F.zeroifnull(F.sum(F.abs("surplus"))).alias("differing_rows"))
+        labels = F.lit(source).alias("source_table"), F.lit(run_no).alias("run_no")
+        rows_read = seen.agg(F.count("*")).scalar().alias("rows_read")
+        with listing_in_bulk(spark):
+            readings.append(staged(reading.select(*labels, rows_read, "differing_rows"), "reading"))
+    return readings
+
+
 def music_flatten_one_level(spark: SparkSession, data_dir: str, max_levels: int = 1) -> DataFrame:
     """The music table with its nested objects opened down to a chosen depth."""
     return flatten(landed(spark, data_dir, "music"), max_levels, separator="_")
@@ -76,3 +106,10 @@ def stock_movement_load(spark: SparkSession, data_dir: str, output: str | None =
     table = VersionedTable(spark, output or new_workspace(spark, "stock-movements"))
     table.overwrite(typed_movements(landed(spark, data_dir, "headerless_files")))
     return table.read()
+
+
+def depot_stock_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the daily stock of each product and depot, valued at the catalog price that held on that day."""
+    table = VersionedTable(spark, output or new_workspace(spark, "stock-ledger"))
+    table.overwrite(stock_ledger(landed(spark, data_dir, "headerless_files"), landed(spark, data_dir, "product_feed")))
+    return table.read()

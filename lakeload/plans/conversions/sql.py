@@ -1,6 +1,6 @@
 """The results of the conversion queries, stated in DuckDB's SQL."""
 
-from lakeload.plans.shared_sql import ATTRIBUTE_NAMES, csv_records, strict_json, well_formed_time
+from lakeload.plans.shared_sql import ATTRIBUTE_NAMES, NEWEST_FIRST, RECORDS, csv_records, strict_json, well_formed_time
 
 ALL_FLIGHTS = "FROM flights"
 
@@ -71,3 +71,21 @@ SELECT batch_no, file_id, line_no::INT - 1 AS position, product_id, depot,
               '') AS problems
 FROM csv_records
 """
+
+STOCK_LEDGER = f"""
+WITH {RECORDS}, daily AS (
+    SELECT product_id, depot, moved_at::DATE AS day, sum(quantity)::BIGINT AS net_units,
+           (sum(net_units) OVER (PARTITION BY product_id, depot ORDER BY day))::BIGINT AS balance
+    FROM ({TYPED_MOVEMENTS}) WHERE problems IS NULL AND try_cast(quantity AS INT) IS NOT NULL
+    GROUP BY product_id, depot, day
+)
+SELECT daily.*, price, (balance::HUGEINT * price)::DECIMAL(38, 0) AS stock_value
+FROM daily LEFT JOIN (FROM records WHERE isCategoryValid AND price > 0) ON id = product_id AND processed_at::DATE <= day
+QUALIFY row_number() OVER (PARTITION BY product_id, depot, day ORDER BY {NEWEST_FIRST}) = 1
+"""
+
+SOUND_EXPORTS = """
+SELECT source_table, unnest([1, 2, 3]) AS run_no, rows_read, 0::BIGINT AS differing_rows
+FROM (SELECT 'flights' AS source_table, count(*) AS rows_read FROM flights
+      UNION ALL SELECT 'music', count(*) FROM music)
+"""

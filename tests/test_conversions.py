@@ -8,6 +8,7 @@ import pytest
 
 from lakeload.plans.conversions.exports import (
     ConversionMismatch,
+    Export,
     check_conversion,
     export_parquet,
     export_partitioned_json,
@@ -15,9 +16,11 @@ from lakeload.plans.conversions.exports import (
 )
 from lakeload.plans.conversions.headerless import append_csv_files
 from lakeload.plans.conversions.monthly import MonthlyTable
+from lakeload.sinks.formats import CSV, JSON
+from lakeload.sinks.table import VersionedTable
 from lakeload.sources.landing import landed
 from tests.compare import assert_same_rows
-from tests.support import files_in, frame, write_file
+from tests.support import failing, files_in, frame, write_file
 
 SONGS = [("a", "1989"), ("b", "AC/DC"), ("c", ""), ("d", None)]
 
@@ -28,23 +31,47 @@ def songs(spark):
     return "songs"
 
 
+def current_folder(spark, location):
+    folder = Path(VersionedTable(spark, str(location)).locations()[0].removeprefix("file:"))
+    return folder if folder.name.startswith("write_id=") else folder.parent
+
+
 def test_a_parquet_export_is_a_plain_compressed_folder(spark, songs, tmp_path):
-    target = tmp_path / "copy"
-    export_parquet(spark, songs, str(target))
-    assert_same_rows(pq.read_table(target).to_pylist(), SONGS)
+    export_parquet(spark, songs, str(tmp_path))
+    target = current_folder(spark, tmp_path)
+    assert_same_rows(pq.read_table(target, partitioning=None).to_pylist(), SONGS)
     assert all(name.endswith(".snappy.parquet") and "/" not in name for name in files_in(target))
 
 
 def test_an_export_overwrites_nothing(spark, songs, tmp_path):
     write_file(tmp_path / "precious.txt", "keep")
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        export_parquet(spark, songs, str(tmp_path))
-    assert files_in(tmp_path) == ["precious.txt"]
+    export_parquet(spark, songs, str(tmp_path))
+    before = {name: (tmp_path / name).read_bytes() for name in files_in(tmp_path)}
+    assert_same_rows(export_parquet(spark, songs, str(tmp_path)), SONGS)
+    assert before["precious.txt"] == b"keep"
+    assert {name: (tmp_path / name).read_bytes() for name in before} == before
+
+
+@pytest.mark.parametrize(("file_format", "partition_by"), [(JSON, "album"), (CSV, None)], ids=["json", "csv"])
+def test_another_session_reads_the_last_complete_run_under_one_name(spark, tmp_path, file_format, partition_by):
+    location, view, outsider = str(tmp_path / "it's here"), f"songs_as_{file_format.name}", spark.newSession()
+    albums = ["1989", "007", "AC/DC", "null", "a%20b", "it's ${x} \\", " Größe ", "", None]
+    second = [('a "long"\r\nsong,', album, 1) for album in albums]
+
+    Export(frame(spark, SONGS, "song string, album string"), file_format, partition_by).run(location, view)
+    wider = Export(frame(spark, second, "song string, album string, `track no` int"), file_format, partition_by)
+    wider.run_without_publishing(location)
+    with pytest.raises(Exception, match="lost disk"):
+        Export(failing(wider.rows), file_format, partition_by).run(location, view)
+    assert_same_rows(outsider.table(view), SONGS)
+
+    wider.run(location, view)
+    assert_same_rows(outsider.table(view), second)
 
 
 def test_a_json_export_has_one_readable_file_per_value(spark, songs, tmp_path):
-    target = tmp_path / "albums"
-    export_partitioned_json(spark, songs, str(target), "album")
+    export_partitioned_json(spark, songs, str(tmp_path), "album")
+    target = current_folder(spark, tmp_path)
     files = files_in(target)
     folders = [Path(name).parent.name for name in files]
     assert folders == ["album=1989", "album=AC%2FDC", "album=__HIVE_DEFAULT_PARTITION__"]
@@ -55,7 +82,7 @@ def test_documents_of_any_shape_are_flattened_and_compressed(spark, tmp_path):
     write_file(tmp_path / "in" / "deep" / "a.json", json.dumps({"a": {"b": {"c": 1}}, "list": [2]}, indent=2))
     flat = flatten_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert [row.asDict() for row in flat.collect()] == [{"a.b.c": 1, "list": [2]}]
-    assert all(name.endswith(".json.snappy") for name in files_in(tmp_path / "out"))
+    assert all(name.endswith(".json.snappy") for name in files_in(current_folder(spark, tmp_path / "out")))
 
 
 @pytest.mark.parametrize("copy", [SONGS[1:], [*SONGS, SONGS[0]], [("a", "AC/DC"), ("b", "1989"), *SONGS[2:]]])
