@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.plans.metadata import CategoryLayout
-from lakeload.plans.models.recommendations import recommend
+from lakeload.plans.models.recommendations import recommend, recommend_from_submissions
 from lakeload.plans.models.repairs import estimate_prices, estimate_stars, suggest_categories
 from lakeload.plans.products import keyed_records, newest
 from lakeload.plans.ratings.extract import reviews, stars
@@ -31,3 +31,8 @@ def reviewer_recommendations(spark: SparkSession, data_dir: str, per_reviewer: i
     feed = landed(spark, data_dir, "product_feed")
     rated = reviews(feed).distinct().select("name", "id", stars().alias("stars"))
     return recommend(rated, newest(keyed_records(feed, ["title"]), ["id"]), per_reviewer)
+
+
+def signed_in_recommendations(spark: SparkSession, data_dir: str, per_reviewer: int = 5) -> DataFrame:
+    """For every signed-in reviewer, the products that their star ratings suggest and that they have not rated."""
+    return recommend_from_submissions(landed(spark, data_dir, "reviewer_ratings"), per_reviewer)

@@ -14,7 +14,9 @@ catalog. Scoring just these gives the exact top k, with work in proportion to th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.functions.text import has_text
 from lakeload.operators.joins import lookup, without_keys_in
+from lakeload.operators.latest import latest_per_key
 from lakeload.operators.ranking import first_rows, number_rows
 from lakeload.runtime import materialize
 
@@ -51,6 +53,20 @@ def recommend(rated: DataFrame, products: DataFrame, per_reviewer: int = 5) -> D
     )
 
 
+def recommend_from_submissions(submissions: DataFrame, per_reviewer: int = 5) -> DataFrame:
+    """`recommend` for the star ratings of signed-in reviewers, among the products that anyone has rated.
+
+    Of a reviewer's submissions for one product the last counts, and stars outside 1 to 5 count as none. A
+    product has the category and brand that its page showed most often; one without a category is not offered.
+    """
+    usable = submissions.where(has_text(F.trim("product_id"))).withColumn("id", F.trim("product_id"))
+    last = latest_per_key(usable, ["reviewer_id", "id"], ["rated_at", "rating_id"])
+    rated = last.selectExpr("reviewer_id AS name", "id", "IF(stars BETWEEN 1 AND 5, stars, NULL) AS stars")
+    shown = usable.dropna(subset="category").groupBy("id", "category", F.col("brand").alias("title")).count()
+    recommended = recommend(rated, latest_per_key(shown, ["id"], ["count", "category", "title"]), per_reviewer)
+    return recommended.withColumnsRenamed({"name": "reviewer_id", "id": "product_id", "title": "brand"})
+
+
 def product_quality(seen: DataFrame, products: DataFrame) -> DataFrame:
     """The products with their `quality`; one that nobody rated has the mean of all ratings."""
     overall = F.coalesce(seen.agg(F.avg("stars")).scalar(), F.lit(3.0))

@@ -101,6 +101,9 @@ LANDED_TABLES = {
     "customer_files": struct(file_id=LONG, batch_no=INT, file_name=TEXT, arrived_at=TIME, body=TEXT),
     "stored_customers": struct(row_id=LONG, **dict.fromkeys(CUSTOMER_COLUMNS, TEXT), effective_date=TIME),
     "headerless_files": struct(file_id=LONG, batch_no=INT, file_path=TEXT, body=TEXT),
+    "reviewer_ratings": struct(
+        rating_id=LONG, reviewer_id=LONG, product_id=TEXT, category=TEXT, brand=TEXT, stars=LONG, rated_at=TIME
+    ),
     "flights": struct(
         flight_date=DateType(),
         carrier=TEXT,

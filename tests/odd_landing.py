@@ -329,6 +329,21 @@ class OddRows:
         ]
         return [{}, {}, *self.random.choices(rows, k=80)]
 
+    def reviewer_ratings(self) -> list[dict]:
+        # A generator of its own leaves the rows of the other tables as they are.
+        pick = random.Random(0).choice
+        return [
+            {
+                "rating_id": n,
+                "reviewer_id": pick([None, *range(12)]),
+                "product_id": pick([None, "", " p1 ", *(f"p{number}" for number in range(30))]),
+                "category": pick([None, "Phones", "phones", "Home"]),
+                "brand": pick([None, "", "Acme"]),
+                "stars": pick([None, -1, 0, 1, 3, 5, 10]),
+            }
+            for n in range(150)
+        ]
+
     def music(self) -> list[dict]:
         audio = [None, {}, {"length_s": 3, "coding": {}}, {"coding": {"codec": "", "kbps": 2**53 + 1}}]
         return [

@@ -11,11 +11,28 @@ from pyspark.sql import functions as F
 from lakeload.plans.models import queries
 from lakeload.plans.models.recommendations import recommend
 from lakeload.plans.models.text_features import with_linear_estimate
-from lakeload.plans.ratings.extract import reviews
+from lakeload.plans.products import keyed_records, newest
+from lakeload.plans.ratings.extract import reviews, stars
+from lakeload.plans.shared_sql import METADATA, NEWEST_FIRST, RECORDS, REVIEWS
 from lakeload.sources.landing import landed
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.support import frame
 
+MODEL_ROWS = {
+    queries.missing_price_model: f"""
+        WITH {RECORDS}
+        SELECT category, id, price, coalesce(price > 0 AND id[-1] IN ('3', '7'), false) AS held_out
+        FROM current_products""",
+    queries.review_rating_model: f"""
+        WITH {RECORDS}, {REVIEWS}
+        SELECT *, stars IS NOT NULL AND id[-1] IN ('3', '7') AS held_out FROM distinct_reviews""",
+    queries.category_suggestion_model: f"""
+        WITH {RECORDS}, {METADATA}
+        SELECT id, IF(isCategoryValid AND category IN (FROM known), category, NULL) AS label,
+               label IS NOT NULL AND id[-1] IN ('3', '7') AS held_out
+        FROM records WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1""",
+}
+
 
 def root_mean_square(errors):
     return math.sqrt(mean(error**2 for error in errors))
@@ -79,6 +96,31 @@ def test_examples_that_tell_nothing_apart_give_their_mean(spark, examples, expec
     assert list(estimates) == [pytest.approx(expected)]
 
 
+@pytest.mark.parametrize("query", MODEL_ROWS, ids=lambda query: query.__name__)
+def test_a_model_has_the_stated_rows_labels_and_held_out_marks(spark, odd_landing, query):
+    given = query(spark, odd_landing).drop("predicted_price", "predicted_stars", "suggested_category", "confidence")
+    assert_matches_sql(given, MODEL_ROWS[query], odd_landing)
+
+
+def test_each_of_three_thousand_brands_moves_its_estimate(spark):
+    brand = F.col("id") % 3_000
+    rows = spark.range(18_000).select(F.array(F.format_string("brand=%d", brand)).alias("tokens"), brand.alias("known"))
+    estimated = with_linear_estimate(rows, F.col("known").cast("double"))
+    distinct, agreement = estimated.agg(F.count_distinct("estimate"), F.corr("estimate", "known")).first()
+    assert distinct > 2_950 and agreement > 0.99
+
+
+def test_scores_order_held_out_ratings_of_the_feed_better_than_a_best_seller_list(spark, tables):
+    feed = landed(spark, f"{tables}/sf0.01", "product_feed")
+    rated = reviews(feed).distinct().select("name", "id", stars().alias("stars")).dropna()
+    is_held_out = F.pmod(F.hash("name", "id"), F.lit(5)) == 0
+    known, products = rated.where(~is_held_out), newest(keyed_records(feed, ["title"]), ["id"])
+    scores = recommend(known, products, per_reviewer=products.count())
+    judged = rated.where(is_held_out).join(scores, ["name", "id"]).join(known.groupBy("id").count(), "id", "left")
+    by_score, by_sales = judged.agg(F.corr("score", "stars"), F.corr(F.zeroifnull("count"), "stars")).first()
+    assert by_score > abs(by_sales) + 0.2
+
+
 class Shop:
     """Ratings by people who each favour one category, of products that differ in quality."""
 
@@ -119,3 +161,11 @@ def test_everyone_in_an_odd_feed_gets_unseen_products(spark, odd_landing):
     rows = queries.reviewer_recommendations(spark, odd_landing).collect()
     assert Counter(row.name for row in rows) == {name: 5 for name, _ in seen if name is not None}
     assert not seen & {(row.name, row.id) for row in rows}
+
+
+def test_signed_in_reviewers_with_odd_ratings_get_unrated_products(spark, odd_landing):
+    ratings = landed(spark, odd_landing, "reviewer_ratings").collect()
+    rated = {(row.reviewer_id, row.product_id.strip()) for row in ratings if row.product_id}
+    rows = queries.signed_in_recommendations(spark, odd_landing).collect()
+    assert Counter(row.reviewer_id for row in rows) == {reviewer: 5 for reviewer, _ in rated if reviewer is not None}
+    assert not rated & {(row.reviewer_id, row.product_id) for row in rows}
