@@ -7,8 +7,10 @@ from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as LocalDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +45,21 @@ def plan_of(rows: DataFrame) -> str:
     return out.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of all frames that are written or checkpointed during a block."""
+    plans, write, checkpoint = [], LocalDataFrame.write.fget, LocalDataFrame.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LocalDataFrame, "write", property(lambda rows: write(noted(rows))))
+        patch.setattr(LocalDataFrame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

@@ -22,10 +22,13 @@ from lakeload.plans.reports import sql as reports_sql
 from lakeload.streaming import queries as streaming
 from lakeload.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
-from tests.support import plan_of
+from tests.support import plan_of, written_plans
 
 STATED = {
     catalog.catalog_cleanse_upsert: catalog_sql.CLEANSED_CATALOG,
+    catalog.published_split_outputs: catalog_sql.PUBLISHED_COUNTS,
+    conversions.table_exports_rerun: conversions_sql.SOUND_EXPORTS,
+    conversions.depot_stock_ledger: conversions_sql.STOCK_LEDGER,
     catalog.catalog_first_load: catalog_sql.CATALOG_FROM_LINES,
     catalog.catalog_cleanse_pinned_metadata: catalog_sql.CATALOG_BY_NEWEST_METADATA,
     catalog.metadata_column_map: catalog_sql.COLUMN_MAP,
@@ -107,6 +110,9 @@ STATED = {
 }
 
 # These give estimates. `test_sketches` and `test_models` measure how good they are.
+# The odd lines give later fields conflicting types, about which this SQL says nothing.
+STATED_FOR_AGREED_TYPES = {catalog.category_split_all_fields: catalog_sql.FOLDERS_WITH_ALL_FIELDS}
+
 ESTIMATED = [
     feed.feed_distinct_estimates,
     feed.category_price_quantiles,
@@ -115,6 +121,7 @@ ESTIMATED = [
     models.review_rating_model,
     models.missing_price_model,
     models.reviewer_recommendations,
+    models.signed_in_recommendations,
 ]
 
 REPEATABLE_LOADS = [
@@ -125,6 +132,8 @@ REPEATABLE_LOADS = [
     customers.customer_load_rollback,
     conversions.headerless_csv_append,
     conversions.flights_month_backfill,
+    conversions.flights_to_parquet,
+    conversions.music_export_by_album,
 ]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -136,7 +145,10 @@ def name_of(query):
 
 @pytest.fixture(scope="module", params=["sample_landing", "odd_landing", "empty_landing"])
 def comparisons(spark, request):
-    """The selected queries being compared on one landing folder. Each is too small to keep the cores busy alone."""
+    """The selected queries being compared on one landing folder. Each is too small to keep the cores busy alone.
+
+    The plans of all that they write on the way are checked at the end.
+    """
     data_dir = request.getfixturevalue(request.param)
 
     def compare(query):
@@ -146,12 +158,14 @@ def comparisons(spark, request):
 
     selected = (test.callspec.params["query"] for test in request.session.items if "comparisons" in test.fixturenames)
     pool = ThreadPoolExecutor(5)
-    yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+    with written_plans() as plans:
+        yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+    assert not [plan for plan in plans if any(operator in plan for operator in UNSCALABLE_OPERATORS)]
 
 
 def test_no_query_is_left_untested():
-    assert set(landing_queries().values()) == {*STATED, *ESTIMATED}
+    assert set(landing_queries().values()) == {*STATED, *STATED_FOR_AGREED_TYPES, *ESTIMATED}
 
 
 @pytest.mark.parametrize("query", STATED, ids=name_of)
@@ -160,6 +174,13 @@ def test_query_matches_its_sql(comparisons, query):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("landing", ["sample_landing", "empty_landing"])
+@pytest.mark.parametrize("query", STATED_FOR_AGREED_TYPES, ids=name_of)
+def test_query_matches_its_sql_where_types_agree(spark, request, query, landing):
+    data_dir = request.getfixturevalue(landing)
+    assert_matches_sql(query(spark, data_dir), STATED_FOR_AGREED_TYPES[query], data_dir)
+
+
 @pytest.mark.parametrize("query", REPEATABLE_LOADS, ids=name_of)
 def test_running_a_load_again_changes_no_row(spark, odd_landing, tmp_path, query):
     query(spark, odd_landing, output=str(tmp_path))

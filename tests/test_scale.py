@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.joins import lookup, without_keys_in
 from lakeload.operators.latest import latest_per_key, max_per_key, rows_at_max
+from lakeload.plans.catalog.queries import catalog_replace_upsert
+from lakeload.plans.conversions.movements import without_resent_files
 from lakeload.plans.products import current_products
 from lakeload.plans.ratings.extract import ratings
 from lakeload.plans.ratings.queries import ratings_compaction
@@ -21,7 +23,7 @@ from lakeload.runtime import (
 )
 from lakeload.sources.json_files import check_lines
 from lakeload.sources.landing import each_batch, landed
-from tests.support import files_in, plan_of, settings, stop
+from tests.support import files_in, plan_of, settings, stop, written_plans
 
 # The sizes at which Spark splits a partition, scaled down to the rows of a test.
 SMALL_CLUSTER = {
@@ -109,3 +111,16 @@ def test_a_failure_among_concurrent_steps_is_raised_after_the_others_finish(spar
     with pytest.raises(InterruptedError):
         run_together(spark, stop, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_a_change_set_scans_the_feed_twice_and_broadcasts_nothing(spark, sample_landing):
+    with written_plans() as plans:
+        result = catalog_replace_upsert(spark, sample_landing)
+    everything = "\n".join([*plans, plan_of(result)])
+    assert everything.count("Generate posexplode") == 2
+    assert "Broadcast" not in everything
+
+
+def test_resent_files_are_found_without_shuffling_their_bodies(spark, sample_landing):
+    originals = without_resent_files(landed(spark, sample_landing, "headerless_files"))
+    assert "Exchange hashpartitioning" not in plan_of(originals)
