@@ -19,6 +19,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 _PLAIN_ELEMENT = r'(?:"[^"\\\x{10000}-\x{10FFFF}]*+"|null)'
 _PLAIN_NUMBER = r"(?:0|-?[1-9][0-9]*+|[0-9]{1,4}\.(?:[0-9]|[0-9][1-9]))[\s,}]"
 _UNCHANGED_VALUE = rf'["tfn]|{_PLAIN_NUMBER}|\[(?:{_PLAIN_ELEMENT}(?:,{_PLAIN_ELEMENT})*+)?+\]'
+_COLON = r"\s*+:\s*+"
+_STRINGS = rf'{_COLON}\[(?:[\s,]++|null|"(?:[^"\\]++|\\.)*+")*+\]'
 _BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
 
 
@@ -42,22 +44,37 @@ def as_written(text: Column, schema: StructType, any_case: bool = False, unknown
     def respell_all(bodies: pa.Array) -> pa.Array:
         return pa.array([body and respell(body) for body in bodies.to_pylist()], pa.string())
 
+    at_risk = text.rlike(_risk_pattern(schema, unknown_matter=any_case or unknown_as_text))
+    return F.coalesce(F.arrow_udf(respell_all, "string")(F.when(at_risk, text)), text)
+
+
+def _risk_pattern(schema: StructType, unknown_matter: bool) -> str:
+    """Matches the end of a key whose value could be read as text and then be written anew."""
     fields = list(_fields(schema))
-    containers = {name for name, nests in fields if nests} - {name for name, nests in fields if not nests}
-    other_key = "".join(f'(?<!"{name}")' for name in sorted(containers) if name.isascii() and name.isalnum())
-    would_change = text.rlike(rf'"(?=\s*+:){other_key}\s*+:\s*+(?!{_UNCHANGED_VALUE})')
-    return F.coalesce(F.arrow_udf(respell_all, "string")(F.when(would_change, text)), text)
+
+    def after(names: set[str]) -> str:
+        return "|".join(f'(?<="{name}")' for name in sorted(names) if name.isascii() and name.isalnum()) or "(?!)"
+
+    def always(kind: str) -> set[str]:
+        return {name for name, own in fields if own == kind} - {name for name, own in fields if own != kind}
+
+    harmless = [f"{_COLON}(?:{_UNCHANGED_VALUE})", after(always("objects")), f"(?:{after(always('texts'))}){_STRINGS}"]
+    if not unknown_matter:
+        harmless.append(f'(?<="[A-Za-z0-9]{{1,40}}")(?!{after({name for name, _ in fields})})')
+    return f'"(?={_COLON})(?!{"|".join(harmless)})'
 
 
-def _fields(schema: StructType) -> Iterator[tuple[str, bool]]:
-    """The field names at all levels, each with whether it holds objects."""
+def _fields(schema: StructType) -> Iterator[tuple[str, str]]:
+    """The field names at all levels, each with what it holds: `objects`, an array of `texts` or another `value`."""
     for field in schema:
         inner = field.dataType
         while isinstance(inner, ArrayType):
             inner = inner.elementType
-        yield field.name, isinstance(inner, StructType)
         if isinstance(inner, StructType):
+            yield field.name, "objects"
             yield from _fields(inner)
+        else:
+            yield field.name, "texts" if field.dataType == ArrayType(StringType()) else "value"
 
 
 def _strings_for(body: str, schema: StructType, any_case: bool, unknown_as_text: bool) -> list[tuple[int, int, str]]:
