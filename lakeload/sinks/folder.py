@@ -9,7 +9,8 @@ class Folder:
     """A location that may not exist yet. Names are relative to it and may hold slashes."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(location)
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         qualified = self._files.makeQualified(path)
@@ -29,7 +30,11 @@ class Folder:
         """The names in a subfolder; none if it is missing."""
         if not self.has(name):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._new_path(self / name))]
+        # The paths cross from the JVM as one text, since every call to it takes time.
+        hadoop = self._jvm.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._new_path(self / name)))
+        listing = hadoop.util.StringUtils.join("/./", self._jvm.java.util.Arrays.asList(paths))
+        return [path.rpartition("/")[2] for path in listing.split("/./") if path]
 
     def size(self, name: str) -> int:
         """The bytes in a subfolder."""
