@@ -28,9 +28,10 @@ MODEL_ROWS = {
         SELECT *, stars IS NOT NULL AND id[-1] IN ('3', '7') AS held_out FROM distinct_reviews""",
     queries.category_suggestion_model: f"""
         WITH {RECORDS}, {METADATA}
-        SELECT id, IF(isCategoryValid AND category IN (FROM known), category, NULL) AS label,
+        SELECT id, IF(isCategoryValid, known.category, NULL) AS label,
                label IS NOT NULL AND id[-1] IN ('3', '7') AS held_out
-        FROM records WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1""",
+        FROM records LEFT JOIN known ON known.category = records.category
+        WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1""",
 }
 
 
