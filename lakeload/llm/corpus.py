@@ -13,8 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Tells documents apart and orders them; see `document_key`.
 DOCUMENT_KEY = ("_id", "_version")
 
-# No more rows of fixed-width keys than this are ever broadcast.
-MAX_BROADCAST_ROWS = 500_000
+# Only rows of fixed width are broadcast, and never more bytes of them than this.
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 _LAST_ID = 2**63 - 1
 
@@ -69,22 +69,25 @@ def with_new_text(rows: DataFrame, text: Column, columns: Sequence[str]) -> Data
     return rewritten.select(*map(quoted, columns))
 
 
-def document_key(docs: DataFrame) -> list[Column]:
-    """The `DOCUMENT_KEY` columns of a corpus, which are never null.
+def has_unique_ids(docs: DataFrame) -> bool:
+    copies = docs.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    return copies.where("copies > 1 OR doc_id IS NULL").isEmpty()
+
+
+def document_key(unique_ids: bool) -> list[Column]:
+    """The `DOCUMENT_KEY` columns, which are never null.
 
     Rows with the same `doc_id` and text are one document. Documents are ordered by id, with null last,
     and different texts under one id by a hash. Where ids are unique, as they should be, that hash is
     not needed and is left at zero, which makes every shuffled key smaller.
     """
-    copies = docs.groupBy("doc_id").agg(F.count("*").alias("copies"))
-    unique = copies.where("copies > 1 OR doc_id IS NULL").isEmpty()
-    version = F.lit(0).cast("long") if unique else F.xxhash64("doc_id", whole_text())
+    version = F.lit(0).cast("long") if unique_ids else F.xxhash64("doc_id", whole_text())
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("_id"), version.alias("_version")]
 
 
-def sized_side(table: DataFrame) -> DataFrame:
-    """A written table of narrow rows as the side of a join: broadcast if it is counted small, else shuffled."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table.hint("merge")
+def sized_side(table: DataFrame, row_bytes: int = 16) -> DataFrame:
+    """A written table of fixed width as the side of a join: broadcast if it is counted small, else shuffled."""
+    return F.broadcast(table) if table.count() * row_bytes <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
 def repeated_keys(occurrences: DataFrame, spread_by: Sequence[str]) -> DataFrame:

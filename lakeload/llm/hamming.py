@@ -8,6 +8,7 @@ many symbols to leave out, and any two signatures within the radius are sure to
 from dataclasses import dataclass
 from itertools import combinations
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,12 @@ from lakeload.llm.arrays import Batches, flat_bytes, offsets_of, ranges, slices,
 from lakeload.llm.corpus import repeated_keys
 
 _PAIRS_AT_A_TIME = 8_192
-_IDENTITY = ("node", "component")
+
+
+class _Members(NamedTuple):
+    node: np.ndarray
+    component: np.ndarray
+    signature: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,10 @@ class HammingIndex:
     def radius(self) -> int:
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(2**self.bits - 1)
+
     def shared_keys(self, signed: DataFrame) -> DataFrame:
         """For rows of `node` and `signature`, each `key` and `node` where the key has another node too."""
 
@@ -69,34 +79,40 @@ class HammingIndex:
         return F.arrow_udf(compare, "boolean")(first, second)
 
     def close_pairs(self, tiles: DataFrame) -> DataFrame:
-        """The nodes `a` and `b` of different components that are within the radius.
+        """The nodes `a` and `b`, of different components, that are within the radius.
 
-        A tile is a `key` with two arrays, `left` and `right`, of (`node`, `component`, `signature`), and says
-        whether they are the `same`. A pair is reported only under the first key that it shares.
+        A tile is a `key` with two arrays of (`node`, `component`, `signature`): `a` comes from `left` and `b`
+        from `right`. A pair is reported only under the first key that it shares. A tile that is `crowded` lists
+        no pairs: it reports each `a` that has any, with a null `b`.
         """
 
         def compare(batches: Batches) -> Batches:
             for batch in batches:
-                left, right = batch["left"].flatten(), batch["right"].flatten()
-                signatures = self._matrix(left.field("signature")), self._matrix(right.field("signature"))
-                nodes, components = ([side.field(name).to_numpy() for side in (left, right)] for name in _IDENTITY)
+                left, right = (self._members(batch[side]) for side in ("left", "right"))
                 tile, sizes = batch["left"].value_parent_indices().to_numpy(), batch["right"].value_lengths().to_numpy()
-                place = np.arange(len(tile)) - offsets_of(batch["left"].value_lengths().to_numpy())[tile]
-                partners = np.where(batch["same"].to_numpy(zero_copy_only=False)[tile], place, sizes[tile])
-                first_partner, keys = offsets_of(sizes)[tile], batch["key"].to_numpy()[tile]
+                first_partner, partners, keys = offsets_of(sizes)[tile], sizes[tile], batch["key"].to_numpy()[tile]
+                is_crowded = batch["crowded"].to_numpy(zero_copy_only=False)[tile]
                 for part in slices(partners, _PAIRS_AT_A_TIME):
                     a = np.repeat(np.arange(part.start, part.stop), partners[part])
                     b = ranges(first_partner[part], partners[part])
-                    close = (components[0][a] != components[1][b]) & self._are_close(signatures[0][a], signatures[1][b])
-                    if close.any():
-                        a, b = a[close], b[close]
-                        here = self._first_shared_key(signatures[0][a], signatures[1][b]) == keys[a]
-                        yield pa.record_batch({"a": nodes[0][a[here]], "b": nodes[1][b[here]]})
-
-        return tiles.select("key", "left", "right", "same").mapInArrow(compare, "a long, b long")
+                    close = self._are_close(left.signature[a], right.signature[b])
+                    close &= left.component[a] != right.component[b]
+                    if (unlisted := close & is_crowded[a]).any():
+                        nodes = np.unique(left.node[a[unlisted]])
+                        yield pa.record_batch({"a": nodes, "b": pa.nulls(len(nodes), pa.int64())})
+                    if (listed := close & ~unlisted).any():
+                        a, b = a[listed], b[listed]
+                        here = self._first_shared_key(left.signature[a], right.signature[b]) == keys[a]
+                        yield pa.record_batch({"a": left.node[a[here]], "b": right.node[b[here]]})
+
+        return tiles.select("key", "left", "right", "crowded").mapInArrow(compare, "a long, b long")
+
+    def _members(self, arrays: pa.Array) -> _Members:
+        node, component, signature = map(arrays.flatten().field, _Members._fields)
+        return _Members(node.to_numpy(), component.to_numpy(), self._matrix(signature))
 
     def _matrix(self, signatures: pa.Array) -> np.ndarray:
-        return flat_bytes(signatures)[0].view(np.min_scalar_type(2**self.bits - 1)).reshape(-1, self.symbols)
+        return flat_bytes(signatures)[0].view(self.symbol_type).reshape(-1, self.symbols)
 
     def _are_close(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
         return (firsts != seconds).sum(axis=1, dtype=np.uint16) <= self.radius

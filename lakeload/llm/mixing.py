@@ -83,7 +83,8 @@ def mix_sources(
     """The mixed corpus: each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
     plan = plan_mix(docs, weights, budget, max_repeats, seed).where("copies > 0").select("unit", "copies")
     whole_rows = docs.select(_unit().alias("unit"), F.struct(*map(quoted, docs.columns)).alias("row"))
-    return whole_rows.join(sized_side(plan), "unit").select(F.inline(F.array_repeat("row", F.col("copies"))))
+    planned = whole_rows.join(sized_side(plan, row_bytes=20), "unit")
+    return planned.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def source_targets(units: DataFrame, weights: Weights, budget: float, max_repeats: int) -> DataFrame:

@@ -1,26 +1,27 @@
 """Groups of near-duplicate documents, from a multi-index Hamming join of their MinHash signatures.
 
-Equal texts are collapsed first. Every two others whose signatures lie within the index's radius are either found
-to be connected already or are compared on their full sets of shingles, but no bucket's pairs are ever listed:
+Equal texts are collapsed first. No link is missed between two others whose signatures lie within the index's
+radius, and every link is confirmed on the full sets of shingles, but no bucket's pairs are ever listed:
 
 1. Each document is compared with just one other, the hub of most of its buckets. That joins even a huge group
    of near copies in linear time.
-2. Where a bucket still has *outsiders*, members not connected to its hub, they meet the rest in tiles of bounded
-   size that report only the close pairs.
-
-A passage that many documents share fills buckets with outsiders. There, those with too many shingles of their
-own to be similar to any other member leave before the tiles are made.
+2. Where a bucket still has a few *outsiders*, members not connected to its hub, they meet the rest in tiles of
+   bounded size that report only the close pairs.
+3. A passage that many documents share, or a family of loose copies, crowds buckets with outsiders. There the
+   tiles only say which outsiders are close to anyone. Those and the insiders are then paired by their rarest
+   shingles, which loses no link either; see `prefix_filter`.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import quoted
-from lakeload.llm.corpus import DOCUMENT_KEY, document_key, sized_side, whole_text
+from lakeload.llm.corpus import DOCUMENT_KEY, document_key, has_unique_ids, sized_side, whole_text
 from lakeload.llm.hamming import HammingIndex
 from lakeload.llm.minhash import are_similar, shingle_hashes, sketch
+from lakeload.llm.prefix_filter import possible_links
 from lakeload.operators.components import with_components
 from lakeload.operators.joins import lookup
 from lakeload.operators.latest import latest_per_key
@@ -31,13 +32,16 @@ from lakeload.runtime import staged
 class Similarity:
     """Documents are linked if they share `percent` of the union of their shingles of `width` words.
 
-    A lower `percent` needs an `index` with a larger radius. `block_members` only sizes the tasks.
+    A lower `percent` needs an `index` with a larger radius. The other fields only shape the work: a bucket
+    with over `max_outsiders` is crowded, and one with over `max_tiled_outsiders` skips the tiles.
     """
 
     width: int = 5
     percent: int = 75
     index: HammingIndex = HammingIndex()
-    block_members: int = 256
+    max_outsiders: int = 16
+    max_tiled_outsiders: int = 2_048
+    block_members: int = 512
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -48,13 +52,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     equal results; different texts under one id are ordered by a hash. A pair exactly at the threshold is
     linked. Other columns are ignored, and an empty corpus gives no rows.
     """
-    return _groups(_with_nodes(docs), similarity).drop("node")
+    return _groups(*_with_nodes(docs), similarity).drop("node")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, for each group of `near_duplicate_groups`, also if the kept document is repeated."""
-    rows = _with_nodes(docs)
-    kept = staged(_groups(rows, similarity).where("kept").groupBy("node").count(), "kept-documents")
+    rows, texts = _with_nodes(docs)
+    kept = staged(_groups(rows, texts, similarity).where("kept").groupBy("node").count(), "kept-documents")
     single, repeated = kept.where("count = 1").select("node"), kept.where("count > 1").select("node")
     chosen = rows.join(sized_side(single), "node", "left_semi").select("row")
     if not repeated.isEmpty():
@@ -63,23 +67,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return chosen.select("row.*")
 
 
-def _with_nodes(docs: DataFrame) -> DataFrame:
-    """The key of each document, also as the one number `node`, beside its id, its text and its whole `row`."""
-    row = F.struct(*map(quoted, docs.columns)).alias("row")
-    keyed = docs.select(*document_key(docs), "doc_id", whole_text().alias("text"), row)
-    return keyed.withColumn("node", F.col("_id").bitwiseXOR(F.col("_version")))
+def _with_nodes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each whole `row` with its id, text and key, also as the one number `node`; and each node's text once."""
+    unique_ids, row = has_unique_ids(docs), F.struct(*map(quoted, docs.columns)).alias("row")
+    keyed = docs.select(*document_key(unique_ids), "doc_id", whole_text().alias("text"), row)
+    rows = keyed.withColumn("node", F.col("_id").bitwiseXOR(F.col("_version")))
+    texts = rows.select("node", "text")
+    return rows, texts if unique_ids else texts.dropDuplicates(["node"])
 
 
-def _groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _groups(rows: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     index = similarity.index
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     sketched = sketch(F.col("text"), similarity.width, index.symbols, index.bits).alias("sketch")
     sketches = rows.select("node", *DOCUMENT_KEY, "doc_id", digest, sketched).select("*", "sketch.*").drop("sketch")
     sketches = staged(sketches, "sketches")
-    worded = sketches.where("n_shingles > 0").select("digest", "node", "n_shingles", "signature")
+    worded = sketches.where("n_shingles > 0").select("digest", "node", "signature")
     originals = staged(latest_per_key(worded, ["digest"], ["node"]), "originals")
 
-    components = _components(rows.select("node", "text"), originals, similarity)
+    components = _components(texts, originals, similarity)
     by_digest = originals.join(sized_side(components), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
@@ -93,31 +99,41 @@ def _groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each `node` that shares a key with another."""
-    postings = staged(similarity.index.shared_keys(originals), "shared-keys")
-    keys_shared = postings.groupBy("node").agg(F.count("*").alias("keys_shared"))
-    members = staged(lookup(originals.drop("digest"), keys_shared, ["node"], "inner"), "members")
-
-    # The member that shares the most keys is the nearest to the text that the others were edited from.
-    ranked = postings.join(sized_side(members.select("node", "keys_shared")), "node")
-    hubs = ranked.groupBy("key").agg(F.max_by("node", F.col("keys_shared") * 2**32 + F.hash("node")).alias("hub"))
+    index = similarity.index
+    postings = staged(index.shared_keys(originals), "shared-keys")
+    sized = lookup(postings, postings.groupBy("key").count(), ["key"], "inner")
+    centrality = sized.groupBy("node").agg(F.sum("count").alias("centrality"))
+    members = staged(lookup(originals.drop("digest"), centrality, ["node"], "inner"), "members")
+    signatures = sized_side(members.select("node", "signature"), 8 + index.symbols * index.symbol_type.itemsize)
+
+    # The member whose buckets are fullest is the nearest to the text that the others were edited from.
+    ranked = postings.join(sized_side(members.select("node", "centrality")), "node")
+    hubs = ranked.groupBy("key").agg(F.max_by("node", F.col("centrality") + F.hash("node") / 2**33).alias("hub"))
     spokes = staged(lookup(postings, hubs, ["key"], "inner"), "spokes")
 
     meetings = spokes.where("node != hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).count()
     to_hubs = latest_per_key(meetings, ["a"], ["count", "b"]).drop("count")
-    links = _confirmed(_close(to_hubs, members, similarity.index), texts, similarity)
+    links = _confirmed(_close(to_hubs, signatures, index), texts, similarity)
     components = staged(with_components(members.select("node"), "node", links), "components")
 
-    tiles = _tiles(_open_buckets(spokes, components, members, texts, similarity), members, similarity.block_members)
-    more_links = _confirmed(similarity.index.close_pairs(tiles), texts, similarity)
+    unsettled, fits_tiles = _open_buckets(spokes, components), F.col("outsiders") <= similarity.max_tiled_outsiders
+    met = staged(index.close_pairs(_tiles(unsettled.where(fits_tiles).join(signatures, "node"), similarity)), "met")
+    pairs, crowded = met.dropna(), unsettled.where(F.col("outsiders") > similarity.max_outsiders)
+    if not crowded.isEmpty():
+        untested = crowded.where(~(fits_tiles & F.col("is_outsider"))).select("node")
+        crowd = untested.union(met.where("b IS NULL").select("a")).distinct().join(sized_side(components), "node")
+        sets = _shingle_sets(staged(crowd, "crowd"), texts, similarity.width)
+        possible = possible_links(sets, similarity.percent, similarity.block_members)
+        pairs = pairs.union(_close(possible, signatures, index))
+    more_links = _confirmed(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), texts, similarity)
     if more_links.isEmpty():
         return components
     return staged(with_components(members.select("node"), "node", links.union(more_links)), "components")
 
 
-def _close(pairs: DataFrame, members: DataFrame, index: HammingIndex) -> DataFrame:
+def _close(pairs: DataFrame, signatures: DataFrame, index: HammingIndex) -> DataFrame:
     """The pairs whose signatures are within the radius."""
-    signed = _with_both(pairs, members.select("node", "signature"))
-    return signed.where(index.within_radius(F.col("of_a"), F.col("of_b"))).select("a", "b")
+    return _with_both(pairs, signatures).where(index.within_radius(F.col("of_a"), F.col("of_b"))).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,74 +141,42 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     pairs = staged(pairs, "close-pairs")
     if pairs.isEmpty():
         return pairs
-    named = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts)
-    both = _with_both(pairs, staged(named, "paired-texts"))
+    named = texts.join(sized_side(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "node", "left_semi")
+    both = _with_both(pairs, staged(named, "paired-texts").hint("merge"))
     is_link = are_similar(F.col("of_a"), F.col("of_b"), similarity.width, similarity.percent)
     return staged(both.where(is_link).select("a", "b"), "links")
 
 
-def _open_buckets(
-    spokes: DataFrame, components: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The members of the buckets that have outsiders, each with its `component` and whether it `is_outsider`."""
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the value of each end. The end `b` may be a hub, so it comes last and its value is not shuffled again."""
+    return pairs.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
+
+
+def _open_buckets(spokes: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that have `outsiders`, each with its `component` and whether it `is_outsider`."""
     known = sized_side(components)
     marked = spokes.join(known, "node").join(known.toDF("hub", "hub_component"), "hub")
     marked = marked.selectExpr("key", "node", "component", "component != hub_component AS is_outsider")
-    counted = staged(_with_bucket_sizes(marked), "open-buckets")
-    is_crowded = F.col("outsiders") > similarity.block_members
-    crowded = counted.where(is_crowded)
-    if crowded.isEmpty():
-        return counted
-    loners = sized_side(_loners(crowded.select("node"), members, texts, similarity))
-    thinned = _with_bucket_sizes(crowded.join(loners, "node", "left_anti").select(*marked.columns))
-    return counted.where(~is_crowded).unionByName(staged(thinned, "thinned-buckets"))
-
-
-def _with_bucket_sizes(marked: DataFrame) -> DataFrame:
-    """Add the bucket's `outsiders` and `insiders`, and leave out buckets without outsiders."""
-    is_outsider = F.col("is_outsider")
-    counts = F.count_if(is_outsider).alias("outsiders"), F.count_if(~is_outsider).alias("insiders")
-    sizes = marked.groupBy("key").agg(*counts)
-    return lookup(marked, sizes.where("outsiders > 0"), ["key"], "inner")
-
-
-def _loners(nodes: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the nodes that share too few of their shingles with all the others to be linked to any one."""
-    shingle = F.explode(shingle_hashes(F.col("text"), similarity.width)).alias("shingle")
-    holders = _texts_of(nodes, texts).select("node", shingle).groupBy("shingle")
-    sole = holders.agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
-    own = lookup(members.select("node", "n_shingles"), sole.groupBy("node").count(), ["node"], "inner")
-    return staged(own.where(f"100 * (n_shingles - count) < {similarity.percent} * n_shingles").select("node"), "loners")
-
-
-def _tiles(open_buckets: DataFrame, members: DataFrame, block_members: int) -> DataFrame:
-    """Each block of a bucket's outsiders, numbered from 0, with itself, the earlier ones and those of insiders."""
-
-    def block_among(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / block_members))
-
-    block = F.when(F.col("is_outsider"), block_among("outsiders")).otherwise(-1 - block_among("insiders"))
-    signed = lookup(open_buckets, members.select("node", "signature"), ["node"], "inner")
-    last_block = (F.ceil(F.col("outsiders") / block_members) - 1).alias("last_block")
-    blocks = signed.groupBy("key", block.alias("block"), last_block).agg(
-        F.collect_list(F.struct("node", "component", "signature")).alias("members")
-    )
-    alone = blocks.where("block >= 0").selectExpr("key", "members AS left", "members AS right", "true AS same")
-    rights = blocks.where("block < last_block").selectExpr(
-        "key", "explode(sequence(greatest(block + 1, 0), last_block)) AS block", "members AS right"
+    sizes = marked.groupBy("key").agg(F.count_if("is_outsider").alias("outsiders"), F.count("*").alias("members"))
+    return staged(lookup(marked, sizes.where("outsiders > 0"), ["key"], "inner"), "open-buckets")
+
+
+def _tiles(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """A bucket's outsiders on the `left`, beside each block of its members on the `right`."""
+    blocks = F.ceil(F.col("members") / similarity.block_members)
+    own_block = F.pmod(F.xxhash64("node"), blocks)
+    visited = F.when(F.col("is_outsider"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))
+    member = F.struct("node", "component", "signature")
+    return (
+        signed.withColumn("block", F.explode(visited))
+        .groupBy("key", "block", (F.col("outsiders") > similarity.max_outsiders).alias("crowded"))
+        .agg(
+            F.collect_list(F.when(F.col("is_outsider"), member)).alias("left"),
+            F.collect_list(F.when(F.col("block") == own_block, member)).alias("right"),
+        )
     )
-    lefts = blocks.where("block >= 0").selectExpr("key", "block", "members AS left")
-    across = lookup(rights, lefts, ["key", "block"], "inner").selectExpr("key", "left", "right", "false AS same")
-    return alone.union(across)
-
 
-def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = sized_side(staged(nodes.distinct(), "wanted-nodes"))
-    return texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
-
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the value of each end. The end `b` may be a hub, so it comes last and its value is not shuffled again."""
-    for end in "ab":
-        pairs = lookup(pairs, values.toDF(end, f"of_{end}"), [end], "inner")
-    return pairs
+def _shingle_sets(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    shingles = shingle_hashes(F.col("text"), width).alias("shingles")
+    return staged(texts.join(sized_side(crowd), "node").select("node", "component", shingles), "crowd-shingles")

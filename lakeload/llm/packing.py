@@ -83,7 +83,7 @@ def pack_documents(
     places = number_rows(bucketed, ["padded_length"], ["draw", "row"], "place").selectExpr(
         "row", "padded_length", f"(place - 1) div {capacity} AS batch", f"int((place - 1) % {capacity}) AS slot"
     )
-    placed = sequences.join(sized_side(staged(places, "batch-places")), "row")
+    placed = sequences.join(sized_side(staged(places, "batch-places"), row_bytes=24), "row")
     return placed.select("doc_id", "piece", "length", "padded_length", "batch", "slot", "token_ids")
 
 

@@ -36,7 +36,7 @@ from lakeload.llm.arrays import (
     tallies,
     text_slices,
 )
-from lakeload.llm.corpus import DOCUMENT_KEY, document_key, repeated_keys, sized_side, whole_text
+from lakeload.llm.corpus import DOCUMENT_KEY, document_key, has_unique_ids, repeated_keys, sized_side, whole_text
 from lakeload.llm.suffix_sort import MAX_SUFFIX_BYTES, sort_suffixes
 from lakeload.operators.joins import lookup
 from lakeload.runtime import staged
@@ -83,7 +83,7 @@ def remove_repeated_passages(
         raise ValueError(f"a window has {ANCHOR_BYTES} to {MAX_WINDOW} bytes")
     # One struct keeps both joins below from pruning the texts differently, so that they share one shuffle.
     document = F.explode_outer(F.array(F.struct("doc_id", whole_text().cast("binary").alias("text"))))
-    texts = docs.select(*document_key(docs), document.alias("document"))
+    texts = docs.select(*document_key(has_unique_ids(docs)), document.alias("document"))
 
     shared = repeated_keys(_anchors(texts, window), [*DOCUMENT_KEY, "number"])
     crowded_anchor = F.when(F.col("tally") > segments_per_sort, F.col("key")).alias("anchor")
@@ -139,8 +139,13 @@ def _segments(texts: DataFrame, window: int, segments_per_sort: int) -> DataFram
         for batch in batches:
             for part in text_slices(batch["document"].field("text"), _SLICE_BYTES):
                 segments = wanted_segments(batch[part]).sort_by([(name, "ascending") for name in _SORT_ORDER])
+                settled = []
                 for first in range(0, len(segments), segments_per_sort):
-                    yield from _sift(segments[first : first + segments_per_sort], window)
+                    repeats, firsts = _sift(segments[first : first + segments_per_sort], window)
+                    settled.append(repeats)
+                    yield firsts
+                if settled:
+                    yield _joined(pa.concat_batches(settled), window)
 
     return texts.mapInArrow(cut_and_sift, _SEGMENT)
 
@@ -227,17 +232,31 @@ def _sift(segments: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.Rec
     return runs(repeats_whole, repeats_window, False), runs(is_distinct & ~has_rival, is_first_window, True)
 
 
+def _joined(repeats: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The fewest runs that cover the same bytes, so that a long repeat travels as one row."""
+    repeats = repeats.sort_by([(name, "ascending") for name in _SORT_ORDER[1:]])
+    document = np.cumsum(run_starts(*(repeats[name].to_numpy() for name in DOCUMENT_KEY)))
+    begins = (document << 32) + repeats["start"].to_numpy()
+    opens, ends = _spans(document, begins, repeats["windows"].to_numpy() + window - 1)
+    windows = pa.array(ends - begins[opens] - window + 1, pa.int32())
+    return repeats.filter(opens).set_column(repeats.column_names.index("windows"), "windows", windows)
+
+
+def _spans(document: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of stretches in ascending order, which ones open a maximal span, and where each such span ends."""
+    reach, opens = np.maximum.accumulate(begins + sizes), run_starts(document)
+    opens[1:] |= begins[1:] > reach[:-1]
+    return opens, reach[np.roll(opens, -1)]
+
+
 def _without_runs(texts: DataFrame, window: int) -> DataFrame:
     def remove(rows: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = flat_bytes(rows["document"].field("text"))
         text, runs = rows["runs"].value_parent_indices().to_numpy(), rows["runs"].flatten()
         begins = offsets[text] + runs.field("start").to_numpy()
         order = np.argsort(begins)
-        ends = np.maximum.accumulate((begins + runs.field("windows").to_numpy() + window - 1)[order])
-        text, begins = text[order], begins[order]
-        opens = run_starts(text)
-        opens[1:] |= begins[1:] > ends[:-1]
-        text, begins, ends = text[opens], begins[opens], ends[np.roll(opens, -1)]
+        opens, ends = _spans(text[order], begins[order], runs.field("windows").to_numpy()[order] + window - 1)
+        text, begins = text[order][opens], begins[order][opens]
 
         stretches = np.diff(np.column_stack([begins, ends]).ravel(), prepend=0, append=len(data))
         is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)

@@ -4,12 +4,13 @@ In every pass each node merges into the lowest node, in a random order, that it
 are renamed accordingly. Seeing just the neighbours makes a constant share of the nodes disappear per
 pass, so a chain of n nodes takes about log n passes over an ever smaller graph (Bögeholz, Brand and
 Todor, "In-database connected component analysis", ICDE 2020). Here a node sees further: along all edges
-that happen to lie in the same task as one of its own. That saves most of the passes.
+that happen to lie in the same task as one of its own. That saves most of the passes, and the
+pass in which one task can see all remaining edges is the last.
 """
 
+import math
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.operators.joins import lookup
-from lakeload.runtime import materialize
+from lakeload.runtime import materialize, staged
 
-# A task holds no more Arrow batches of edges at a time; by default that is half a million edges.
-BATCHES_AT_A_TIME = 50
+# A task holds about this many edges at a time.
+EDGES_AT_A_TIME = 500_000
 
 
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -41,9 +42,11 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+    while tasks := math.ceil(edges.count() / EDGES_AT_A_TIME):
+        leaders = staged(_leaders(edges, tasks, seed=len(merges)), "leaders")
         merges.append(leaders)
+        if tasks == 1:
+            break
         edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
 
     labelled = rows.withColumn("component", F.col(node))
@@ -51,32 +54,33 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         return labelled
     final = merges.pop()
     for earlier in reversed(merges):
-        final = _renamed(earlier, "leader", final)
+        final = staged(_renamed(earlier, "leader", final), "leaders")
     return _renamed(labelled, "component", final)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges without loops, repeats or lineage."""
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return staged(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Each `node` with its `leader`: of the nodes that it can see, the one that hashes lowest under `seed`."""
-    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    ranked = edges.coalesce(tasks).withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     offers = ranked.mapInArrow(_offers, edges.toDF("node", "leader").schema.toNullable())
+    if tasks == 1:
+        return offers
     return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    named = lookup(rows, leaders.toDF(column, "_name"), [column])
+    named = lookup(rows, leaders.toDF(column, "_name"), [column], measured=True)
     return named.withColumn(column, F.coalesce("_name", column)).drop("_name")
 
 
 def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Offer each node of a task's edges the lowest ranked node that these edges connect it to."""
-    while taken := list(islice(batches, BATCHES_AT_A_TIME)):
-        edges = pa.Table.from_batches(taken)
+    for edges in _in_sight(batches):
         ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
         numbers = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), np.int64)
@@ -87,6 +91,18 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([nodes, nodes.take(lowest)], names=["node", "leader"])
 
 
+def _in_sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches joined into tables of at least `EDGES_AT_A_TIME` edges, and one of the rest."""
+    taken = []
+    for batch in batches:
+        taken.append(batch)
+        if sum(map(len, taken)) >= EDGES_AT_A_TIME:
+            yield pa.Table.from_batches(taken)
+            taken = []
+    if taken:
+        yield pa.Table.from_batches(taken)
+
+
 def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0 and edges from `a` to `b`, the lowest number in each node's component."""
     lowest = np.arange(nodes)

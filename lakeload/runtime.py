@@ -15,6 +15,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A writing task buffers one row group, and no reader can take less than one.
 STAGED_ROW_GROUP_BYTES = 16 * 2**20
 
+# While a table is staged, Python workers get small batches, and afterwards its shuffle files go.
+_WHILE_STAGING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 # Spark's estimate of a join side ignores how far an explode multiplies its rows. Under these settings
 # it broadcasts a side only after measuring it.
 MEASURED_BROADCASTS = {
@@ -54,10 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, purpose: str = "staged") -> DataFrame:
     """Write `rows` as a Parquet table in the shared folder and return the table.
 
-    Unlike a checkpoint it is compressed, has a known size, and lets each reader take only its columns.
+    Unlike a checkpoint it is compressed, has a known size, and lets each reader take only its columns. The
+    shuffles behind it are freed at once, instead of at some later garbage collection.
     """
     location = new_workspace(rows.sparkSession, purpose)
-    rows.write.option("compression", "zstd").option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(location)
+    with session_defaults(rows.sparkSession, _WHILE_STAGING):
+        rows.write.option("compression", "zstd").option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

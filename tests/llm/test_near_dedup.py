@@ -68,17 +68,19 @@ def test_the_join_finds_every_pair_within_the_radius_once(spark, index):
 
     member = F.struct("node", F.col("node").alias("component"), "signature")
     buckets = index.shared_keys(signed).join(signed, "node").groupBy("key").agg(F.collect_list(member).alias("left"))
-    found = index.close_pairs(buckets.selectExpr("*", "left AS right", "true AS same")).collect()
+    found = index.close_pairs(buckets.selectExpr("*", "left AS right", "false AS crowded")).where("a < b")
     close = [(a, b) for a, b in combinations(range(120), 2) if (signatures[a] != signatures[b]).sum() <= index.radius]
     assert 0 < len(close) < 120 * 119 / 2
-    assert_same_rows([sorted(pair) for pair in found], close)
+    assert_same_rows(found, close)
 
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_landing):
     assert_same_rows(near_duplicates(spark, sample_landing), brute_force(sample_texts(sample_landing)))
 
 
-def test_chains_thresholds_and_loose_families_in_small_tiles(spark):
+@pytest.mark.parametrize("max_outsiders", [0, 3, 1_000], ids=["all crowded", "mixed", "all in tiles"])
+def test_chains_thresholds_and_loose_families(spark, monkeypatch, max_outsiders):
+    monkeypatch.setattr("lakeload.llm.corpus.MAX_BROADCAST_BYTES", 0 if max_outsiders == 3 else 10**6)
     rng = random.Random(3)
     chain = [prose("chain", 100)]
     for _ in range(25):
@@ -87,7 +89,8 @@ def test_chains_thresholds_and_loose_families_in_small_tiles(spark):
     counted = [" ".join(f"{name}{n}" for n in range(size + 4)) for name, size in zip("aabb", (75, 100, 74, 100))]
     texts = [*chain, *family, *counted, "Two words", "two\tWORDS ", "two words too", "É", "é"]
     rng.shuffle(texts)
-    found = near_duplicate_groups(numbered(spark, texts), Similarity(block_members=4))
+    small_tiles = Similarity(max_outsiders=max_outsiders, max_tiled_outsiders=max_outsiders + 2, block_members=4)
+    found = near_duplicate_groups(numbered(spark, texts), small_tiles)
     assert_same_rows(found, brute_force(dict(enumerate(texts))))
 
 
@@ -96,8 +99,9 @@ def test_large_groups_and_a_shared_passage_take_a_linear_number_of_comparisons(s
     original, passage = prose("original", 150), prose("passage", 100)
     texts = [edited(original, 3, rng) for _ in range(300)] + [original] * 300
     texts += [f"{passage} {prose(n, 50)}" for n in range(300)]
-    found = near_duplicate_groups(numbered(spark, texts), Similarity(block_members=8))
-    assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, *range(600, 900)]
+    texts += [edited(original, 8, rng) for _ in range(100)]
+    found = near_duplicate_groups(numbered(spark, texts), Similarity(max_outsiders=4))
+    assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, *range(600, 1_000)]
     assert sum(confirmations) < 2 * 300
 
 

@@ -31,7 +31,7 @@ def connected(nodes, edges):
 
 @pytest.mark.parametrize("edges_in_sight", [1, 100, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, monkeypatch, edges_in_sight):
-    monkeypatch.setattr(components, "BATCHES_AT_A_TIME", 1)
+    monkeypatch.setattr(components, "EDGES_AT_A_TIME", int(edges_in_sight))
     draw = random.Random(1)
     chain = [(node, node + 1) for node in range(500)]
     star = [(999, node) for node in range(600, 999)]
