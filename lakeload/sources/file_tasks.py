@@ -9,9 +9,10 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -84,16 +85,21 @@ def move_files_without_records(source: str, target: str, files: Iterable[FileEnt
     move_files(source, target, ((name, size, modified) for name, size, modified in files if is_bare(name)))
 
 
-def list_files(folder: str, suffix: str) -> list[FileEntry]:
-    """The files below `folder` that end in `suffix`, except those which Spark treats as hidden."""
+def list_children(folder: str, subfolders: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries right inside each subfolder, given by its relative `name`, except those that Spark hides.
+
+    They have the fields of a `FileEntry`, of which a folder has only the name.
+    """
     storage, root = open_location(folder)
-    listing = storage.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
-    files = ((found.path[len(root) + 1 :], found) for found in listing if found.is_file)
-    return [
-        (name, found.size, found.mtime_ns // 10**9)
-        for name, found in files
-        if name.lower().endswith(suffix) and not any(part.startswith(("_", ".")) for part in name.split("/"))
-    ]
+    for name in (name for batch in subfolders for name in batch["name"].to_pylist()):
+        listing = storage.get_file_info(fs.FileSelector(posixpath.join(root, name), allow_not_found=True))
+        visible = [found for found in listing if not found.base_name.startswith(("_", "."))]
+        columns = {
+            "name": pa.array((posixpath.join(name, found.base_name) for found in visible), pa.string()),
+            "size": pa.array((found.size if found.is_file else None for found in visible), pa.int64()),
+            "modified": pa.array((found.mtime_ns // 10**9 if found.is_file else None for found in visible), pa.int64()),
+        }
+        yield pa.record_batch(columns)
 
 
 # These functions travel with their tasks, so executors do not need the package installed.

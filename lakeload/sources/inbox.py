@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lakeload.functions.csv_text import COMMA_SEPARATED, CsvDialect
 from lakeload.functions.text import quoted
+from lakeload.operators.upsert import stack
+from lakeload.runtime import staged
 from lakeload.sinks.folder import Folder
 from lakeload.sinks.table import VersionedTable
 from lakeload.sources import file_tasks
@@ -21,7 +23,7 @@ from lakeload.sources.landing import ANY_FILE_AGE
 FILE_COLUMNS = ("batch_no", "file_id", "file_path", "size", "modified")
 
 _CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]"}
-_RECEIPT_SCHEMA = "name string, size long, modified long"
+_FILE_ENTRY = "name string, size long, modified long"
 
 
 def with_numbered_paths(files: DataFrame) -> DataFrame:
@@ -37,6 +39,19 @@ def deliver(files: DataFrame, location: str) -> None:
     files.select("file_path", "body").foreachPartition(partial(file_tasks.write_files, folder.location))
 
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The relative `name`, `size` and `modified` time of each visible file below a fully qualified location.
+
+    Spark's own readers pass over empty files, so tasks walk the folder instead, one level at a time.
+    """
+    listing, levels = partial(file_tasks.list_children, location), []
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
+    while not levels or not folders.isEmpty():
+        levels.append(staged(_shared_out(folders).mapInArrow(listing, _FILE_ENTRY), "listing"))
+        folders = levels[-1].where("size IS NULL").select("name")
+    return stack(*levels).where("size IS NOT NULL")
+
+
 def with_positions(records: DataFrame) -> DataFrame:
     """Add a `position` that rises through each file. One task reads a file, in order, also when run again."""
     return records.withColumn("position", F.monotonically_increasing_id())
@@ -119,16 +134,20 @@ class Archive:
         latest = self._table.latest()
         receipt = latest.properties.get("receipt") if latest else None
         if receipt and not self._table.folder.has(f"{receipt}.archived"):
-            files = self._spark.read.schema(_RECEIPT_SCHEMA).parquet(self._table.folder / receipt)
-            spread = files.repartition(self._spark.sparkContext.defaultParallelism, "name")
-            spread.foreachPartition(partial(file_tasks.move_files, self._inbox.location, self._target))
+            files = self._spark.read.schema(_FILE_ENTRY).parquet(self._table.folder / receipt)
+            _shared_out(files).foreachPartition(partial(file_tasks.move_files, self._inbox.location, self._target))
             self._table.folder.publish_text(f"{receipt}.archived", "")
 
     def sweep(self) -> None:
         """Archive the files that hold nothing, or nothing but a header. They appear on no receipt."""
-        if left := file_tasks.list_files(self._inbox.location, ".csv"):
-            moving = partial(file_tasks.move_files_without_records, self._inbox.location, self._target)
-            self._spark.createDataFrame(left, _RECEIPT_SCHEMA).foreachPartition(moving)
+        left = list_files(self._spark, self._inbox.location).where(F.lower("name").endswith(".csv"))
+        moving = partial(file_tasks.move_files_without_records, self._inbox.location, self._target)
+        _shared_out(left).foreachPartition(moving)
+
+
+def _shared_out(entries: DataFrame) -> DataFrame:
+    """Entries spread over all cores. Their rows are tiny, but each costs a call to the file system."""
+    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "name")
 
 
 def _with_file_columns(records: DataFrame) -> DataFrame:

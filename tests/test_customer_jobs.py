@@ -10,8 +10,8 @@ from lakeload.plans.customers.history import ChangeFeed
 from lakeload.plans.customers.load import CustomerTable, load_and_archive
 from lakeload.plans.customers.queries import customer_change_feed, customer_typed_load
 from lakeload.sinks.table import VersionedTable
-from lakeload.sources.file_tasks import list_files, move_files, move_files_without_records
-from lakeload.sources.inbox import Archive
+from lakeload.sources.file_tasks import move_files, move_files_without_records
+from lakeload.sources.inbox import Archive, list_files
 from lakeload.sources.landing import landed
 from tests.compare import assert_same_rows
 from tests.support import customer_csv, files_in, frame, stop, write_file
@@ -108,13 +108,22 @@ def test_a_move_can_be_repeated_and_spares_a_file_that_was_delivered_anew(site):
     site.deliver("a.csv", "1,Ann")
     site.deliver("b.csv", "2,Bo")
     inbox, archive = f"file:{site.inbox}", f"file:{site.archive}"
-    loaded = list_files(inbox, ".csv")
+    loaded = list_files(site.spark, inbox).collect()
     site.deliver("b.csv", "2,Bo, sent again")
     for _ in range(2):
         move_files(inbox, archive, loaded)
     assert (files_in(site.inbox), files_in(site.archive)) == (["b.csv"], ["a.csv"])
 
 
+def test_tasks_list_empty_and_nested_files_but_no_hidden_ones(site):
+    for name in ("a.csv", "north/2025/empty.csv", "north/.draft.csv", "_old/b.csv"):
+        write_file(site.inbox / name, "" if "empty" in name else "id")
+    (site.inbox / "south").mkdir()
+    found = list_files(site.spark, f"file:{site.inbox}").select("name", "size")
+    assert_same_rows(found, [("a.csv", 2), ("north/2025/empty.csv", 0)])
+    assert list_files(site.spark, f"file:{site.archive}").collect() == []
+
+
 def test_the_archive_cannot_lie_in_the_inbox(site):
     site.archive = site.inbox / "done"
     with pytest.raises(ValueError, match="outside"):
@@ -179,10 +188,10 @@ def test_a_differing_header_is_reported_or_else_followed(spark, tmp_path, caplog
     assert_same_rows(found, [("1", None, None, "gold"), ("2", "Bo", "seller", None)])
 
 
-def test_a_file_without_records_is_archived_whatever_its_size(tmp_path):
+def test_a_file_without_records_is_archived_whatever_its_size(spark, tmp_path):
     inbox, archive = (f"file:{tmp_path / name}" for name in ("inbox", "archive"))
     write_file(tmp_path / "inbox/empty_lines.csv", customer_csv() + "\r\n" * 35_000)
     write_file(tmp_path / "inbox/long_header.csv", "name," * 30_000)
     write_file(tmp_path / "inbox/late_record.csv", customer_csv("\r\n" * 70_000 + "1,Ann"))
-    move_files_without_records(inbox, archive, list_files(inbox, ".csv"))
+    move_files_without_records(inbox, archive, list_files(spark, inbox).collect())
     assert (files_in(inbox), files_in(archive)) == (["late_record.csv"], ["empty_lines.csv", "long_header.csv"])
