@@ -1,13 +1,13 @@
-"""The command line. A command's options are the parameters of the function that it runs."""
+"""The command line of the loads: its commands, and the option for each of their parameters."""
 
 import argparse
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeload.commands import Options, add_commands, run_command
 from lakeload.functions.csv_text import CsvDialect
 from lakeload.plans.catalog import queries as catalog_queries
 from lakeload.plans.catalog import steps as catalog_steps
@@ -24,8 +24,6 @@ from lakeload.plans.feed import queries as feed_queries
 from lakeload.plans.models import queries as model_queries
 from lakeload.plans.ratings import queries as rating_queries
 from lakeload.plans.reports import queries as report_queries
-from lakeload.runtime import MEASURED_BROADCASTS, session_defaults
-from lakeload.sinks.formats import PARQUET
 from lakeload.sinks.table import VersionedTable
 from lakeload.sinks.views import publish_view
 from lakeload.streaming import queries as streaming_queries
@@ -43,8 +41,7 @@ QUERY_MODULES = (
     model_queries,
 )
 
-# The option of each parameter: its flag, what turns its text into a value, and its help.
-OPTIONS: dict[str, tuple[str, Callable, str]] = {
+OPTIONS: Options = {
     "input_location": ("--input", str, "the delivered file, folder or pattern"),
     "metadata_location": ("--metadata", str, "a category metadata file, or a folder of them"),
     "output_location": ("--output", str, "the folder for the job's outputs"),
@@ -157,51 +154,10 @@ def landing_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lakeload", description="Load product and customer deliveries into tables.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
-        _add_options(commands.add_parser(name, **_help(job)), job)
+    add_commands(commands.add_parser, COMMANDS, OPTIONS)
     query = commands.add_parser("query", help="Run a load, check, report or model over a landing folder.")
-    queries = query.add_subparsers(required=True, metavar="NAME")
-    for name, job in landing_queries().items():
-        _add_options(queries.add_parser(name, **_help(job)), job)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. The session takes its settings from `spark-submit` or from Spark's own configuration."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = options.pop("job"), options.pop("save", None)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("lakeload").setLevel(logging.INFO)
-    spark = SparkSession.builder.getOrCreate()
-    with session_defaults(spark, MEASURED_BROADCASTS):
-        result = job(spark, **options)
-        if save_to:
-            PARQUET.write(result, save_to)
-        elif isinstance(result, DataFrame):
-            result.show()
-        elif isinstance(result, list):
-            print(*result, sep="\n")
-
-
-def _help(job: Callable) -> dict[str, str]:
-    description = inspect.getdoc(job)
-    return {"help": description.splitlines()[0], "description": description}
-
-
-def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Options that are not given are not passed on, so the defaults are those of `job`."""
-    signature = inspect.signature(job)
-    command.set_defaults(job=job)
-    for name, parameter in signature.parameters.items():
-        if name in OPTIONS:
-            flag, convert, explanation = OPTIONS[name]
-            reading = {"action": argparse.BooleanOptionalAction} if convert is bool else {"type": convert}
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                flag, dest=name, required=required, default=argparse.SUPPRESS, help=explanation, **reading
-            )
-    if signature.return_annotation is DataFrame:
-        command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
+    add_commands(query.add_subparsers(required=True, metavar="NAME").add_parser, landing_queries(), OPTIONS)
+    run_command(parser, arguments)
