@@ -8,8 +8,6 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
-from lakeload.schemas import LANDED_TABLES
-
 
 def comparable(value: Any) -> Any:
     """A hashable form of a cell, in which floats agree to nine digits and NaN equals itself."""
@@ -30,11 +28,9 @@ def bag(rows: DataFrame | list) -> Counter:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of `sql` over the tables of a landing folder."""
     with duckdb.connect() as database:
-        for name in LANDED_TABLES:
-            table = Path(data_dir, f"{name}.parquet")
-            if table.exists():
-                files = table / "*.parquet" if table.is_dir() else table
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
