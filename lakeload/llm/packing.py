@@ -23,6 +23,10 @@ from lakeload.llm.corpus import sized_side, whole_text
 from lakeload.operators.ranking import number_rows
 from lakeload.runtime import staged
 
+MAX_LENGTH = 2_048
+BUCKETS = 16
+BATCH_TOKENS = 65_536
+
 # How byte-level BPE vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -52,9 +56,9 @@ class Vocabulary:
 def pack_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
-    max_length: int = 2_048,
-    buckets: int = 16,
-    batch_tokens: int = 65_536,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
     seed: int = 0,
 ) -> DataFrame:
     """One row per sequence: `doc_id`, `piece`, `length`, `padded_length`, `batch`, `slot` and `token_ids`.

@@ -41,6 +41,7 @@ from lakeload.llm.suffix_sort import MAX_SUFFIX_BYTES, sort_suffixes
 from lakeload.operators.joins import lookup
 from lakeload.runtime import staged
 
+WINDOW = 100
 ANCHOR_BYTES = 32
 MAX_WINDOW = (MAX_SUFFIX_BYTES + ANCHOR_BYTES) // 2
 
@@ -67,7 +68,7 @@ class _Cut(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 100, segments_per_sort: int = SEGMENTS_PER_SORT
+    docs: DataFrame, window: int = WINDOW, segments_per_sort: int = SEGMENTS_PER_SORT
 ) -> DataFrame:
     """For each row its `doc_id`, `n_bytes`, the `removed` spans (`start`, `end`) and the `kept` bytes.
 
