@@ -12,7 +12,8 @@ from lakeload.llm import near_dedup
 from lakeload.llm.hamming import HammingIndex
 from lakeload.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from lakeload.llm.queries import near_duplicates
-from tests.compare import assert_same_rows
+from lakeload.llm.sql import NEAR_DUPLICATE_GROUPS
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.support import corpus, numbered, odd_rows, prose, sample_texts, with_clashing_columns, words
 from tests.support import frame
 
@@ -74,8 +75,10 @@ def test_the_join_finds_every_pair_within_the_radius_once(spark, index):
     assert_same_rows(found, close)
 
 
-def test_the_sample_corpus_matches_brute_force(spark, sample_landing):
-    assert_same_rows(near_duplicates(spark, sample_landing), brute_force(sample_texts(sample_landing)))
+def test_the_sample_corpus_matches_brute_force_and_sql(spark, sample_landing):
+    result = near_duplicates(spark, sample_landing)
+    assert_same_rows(result, brute_force(sample_texts(sample_landing)))
+    assert_matches_sql(result, NEAR_DUPLICATE_GROUPS, sample_landing)
 
 
 @pytest.mark.parametrize("max_outsiders", [0, 3, 1_000], ids=["all crowded", "mixed", "all in tiles"])

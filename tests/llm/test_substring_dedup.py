@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeload.llm.queries import repeated_passages
+from lakeload.llm.sql import REPEATED_PASSAGES
 from lakeload.llm.substring_dedup import remove_repeated_passages
 from lakeload.llm.suffix_sort import sort_suffixes
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.support import by_id, corpus, numbered, odd_rows, prose, sample_texts, with_clashing_columns
 from tests.support import MANY_PARTITIONS, plan_of
 from tests.support import settings as spark_settings
@@ -62,6 +63,10 @@ def test_the_sample_corpus_loses_exactly_its_repeated_windows(spark, sample_land
     assert "ReusedExchange" in plan_of(result)
 
 
+def test_the_smallest_corpus_matches_sql(spark, tables):
+    assert_matches_sql(repeated_passages(spark, f"{tables}/sf0.001"), REPEATED_PASSAGES, f"{tables}/sf0.001")
+
+
 @pytest.mark.parametrize("window", [32, 100, 143])
 def test_passages_cut_and_joined_at_random(spark, window):
     rng = random.Random(window)
