@@ -26,8 +26,10 @@ from lakeload.runtime import staged
 Weights = Mapping[str | None, float] | Sequence[float]
 
 BLOCK_DOCUMENTS = 4_096
+LEADING_STEPS = 64
 
 _TOLERANCE = 1e-9
+_LEAST_FREEDOM = 1e-6
 
 
 def plan_mix(
@@ -110,25 +112,30 @@ def source_targets(units: DataFrame, weights: Weights, budget: float, max_repeat
         level = raised
 
 
-def fly(chances: np.ndarray, balance: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def fly(
+    chances: np.ndarray, balance: np.ndarray, random: np.random.Generator, leading_steps: int = LEADING_STEPS
+) -> np.ndarray:
     """The flight phase: `chances` with all but two made 0 or 1, and `chances @ balance` unchanged.
 
-    `balance` has two columns. Open chances move in threes, along the null space of their three rows, until
-    one of them reaches 0 or 1; the side is drawn so that every chance keeps its expectation.
+    `balance` has two columns, and the largest units come first. Only many small units together can offset a
+    large one, so the leading steps move the first open chance against all others; that keeps large units out of
+    the landing. The rest move in threes, along the null space of their three rows, all threes at once.
     """
     chances = _snapped(chances)
-    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > 2:
-        triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
-        direction, now = _null_directions(balance[triples, 0], balance[triples, 1]), chances[triples]
-        forward, backward = _room(now, direction), _room(now, -direction)
-        step = np.where(random.random(len(triples)) * (forward + backward) < backward, forward, -backward)
-        chances[triples] = _snapped(now + step[:, None] * direction)
+    while len(undecided := _undecided(chances)) > 2:
+        leading_steps -= 1
+        if leading_steps >= 0 and (direction := _against_first(chances[undecided], balance[undecided])).any():
+            groups, directions = undecided[None], direction[None]
+        else:
+            groups = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
+            directions = _null_directions(balance[groups, 0], balance[groups, 1])
+        chances[groups] = _moved(chances[groups], directions, random)
     return chances
 
 
 def land(chances: np.ndarray, balance: np.ndarray) -> np.ndarray:
     """The landing: settle the few open chances in the way that best keeps the first total, then the second."""
-    undecided = np.flatnonzero((chances > 0) & (chances < 1))
+    undecided = _undecided(chances)
     outcomes = np.array(list(product((0.0, 1.0), repeat=len(undecided))))
     misses = np.abs((outcomes - chances[undecided]) @ balance[undecided])
     landed = chances.copy()
@@ -152,6 +159,17 @@ def _sample_blocks(units: DataFrame, seed: int, level: int) -> DataFrame:
     return units.groupBy("source", "block").applyInArrow(sample, units.schema.toNullable())
 
 
+def _against_first(chances: np.ndarray, balance: np.ndarray) -> np.ndarray:
+    """The null direction nearest to moving the first chance alone; zero if the totals leave that one no freedom.
+
+    The nearer a chance is to 0 or 1, the less it takes part.
+    """
+    freedom, first = np.sqrt(chances * (1 - chances)), np.eye(1, len(chances))[0]
+    scaled = freedom[:, None] * balance
+    residual = first - scaled @ np.linalg.lstsq(scaled, first)[0]
+    return freedom * residual * (residual[0] > _LEAST_FREEDOM)
+
+
 def _null_directions(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Per triple, a direction at right angles to both constraints, also where the two are parallel."""
     direction = np.cross(words, rows)
@@ -160,12 +178,23 @@ def _null_directions(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return direction / np.abs(direction).max(axis=1, keepdims=True)
 
 
+def _moved(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each group until a chance is 0 or 1. The side is drawn so that every chance keeps its expectation."""
+    forward, backward = _room(chances, directions), _room(chances, -directions)
+    steps = np.where(random.random(len(chances)) * (forward + backward) < backward, forward, -backward)
+    return _snapped(chances + steps[:, None] * directions)
+
+
 def _room(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """How far each triple can move in its direction before it leaves the unit cube."""
+    """How far each group can move in its direction before it leaves the unit cube."""
     with np.errstate(divide="ignore"):
         return (np.where(direction > 0, 1 - chances, chances) / np.abs(direction)).min(axis=1)
 
 
+def _undecided(chances: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((chances > 0) & (chances < 1))
+
+
 def _snapped(chances: np.ndarray) -> np.ndarray:
     return np.where(np.abs(chances - np.rint(chances)) < _TOLERANCE, np.abs(np.rint(chances)), chances)
 

@@ -41,12 +41,26 @@ def test_a_flight_keeps_both_totals_and_every_expectation():
     rng = np.random.default_rng(5)
     chances = rng.random(30)
     balance = np.column_stack([[*rng.integers(1, 500, 20), *[7] * 5, *[0] * 5], np.ones(30)]).astype(float)
-    flights = np.array([fly(chances, balance, rng) for _ in range(2_000)])
+    flights = np.array([fly(chances, balance, rng, leading_steps=6) for _ in range(2_000)])
     assert np.allclose(flights @ balance, chances @ balance)
     assert ((flights > 0) & (flights < 1)).sum(axis=1).max() <= 2
     assert np.abs(flights.mean(axis=0) - chances).max() < 0.04
 
 
+def test_large_documents_are_settled_before_the_landing():
+    rng = np.random.default_rng(7)
+    sizes = np.sort(rng.lognormal(5.5, 1.0, 200).round())[::-1]
+    chances, balance = np.full(200, 0.4), np.column_stack([sizes, np.ones(200)])
+    misses = np.abs([(land(fly(chances, balance, rng), balance) - chances) @ balance for _ in range(50)])
+    assert misses[:, 0].max() < 0.1 * sizes[0] and misses[:, 1].max() < 2
+
+
+def test_a_document_that_no_others_can_offset_is_left_to_the_landing():
+    balance = np.column_stack([[900.0, *[10] * 40], np.ones(41)])
+    flown = fly(np.full(41, 0.5), balance, np.random.default_rng(8))
+    assert flown[0] == pytest.approx(0.5) and sorted(flown[1:]) == [0] * 20 + [1] * 20
+
+
 def test_the_landing_takes_the_outcome_nearest_in_words():
     balance = np.array([[50.0, 1], [100, 1], [10, 1]])
     assert land(np.array([1, 0.1, 0.2]), balance).tolist() == [1, 0, 1]
