@@ -96,6 +96,9 @@ def repeated_keys(occurrences: DataFrame, spread_by: Sequence[str]) -> DataFrame
     `occurrences` has the `tally` of `arrays.tallies`: the first of a key in a batch counts them all, and
     the others have 0. Those others are known to be repeats and are spread by `spread_by`, so a hot key
     sends one row per batch to its task. In the result `tally` is the key's overall count, or still 0.
+
+    The tallies decide where rows go, so a task that is run again must see the same batches: those of a written
+    table, or of sorted rows.
     """
     spread = F.when(F.col("tally") == 0, F.hash(*spread_by))
     overall = F.sum("tally").over(Window.partitionBy("key", spread))

@@ -114,8 +114,8 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
             keys = {name: batch[name].take(text) for name in DOCUMENT_KEY}
             yield pa.record_batch({"key": anchors, "tally": tallies(anchors), **keys, "number": number})
 
-    schema = "key long, tally int, _id long, _version long, number int"
-    return texts.select(*DOCUMENT_KEY, "document.text").mapInArrow(list_anchors, schema)
+    in_order = texts.select(*DOCUMENT_KEY, "document.text").sortWithinPartitions(*DOCUMENT_KEY)
+    return in_order.mapInArrow(list_anchors, "key long, tally int, _id long, _version long, number int")
 
 
 def _segments(texts: DataFrame, window: int, segments_per_sort: int) -> DataFrame:

@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 
 from lakeload.llm.queries import repeated_passages
 from lakeload.llm.sql import REPEATED_PASSAGES
-from lakeload.llm.substring_dedup import remove_repeated_passages
+from lakeload.llm.substring_dedup import _anchors, remove_repeated_passages
 from lakeload.llm.suffix_sort import sort_suffixes
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.support import by_id, corpus, numbered, odd_rows, prose, sample_texts, with_clashing_columns
-from tests.support import MANY_PARTITIONS, plan_of
+from tests.support import MANY_PARTITIONS, frame, plan_of
 from tests.support import settings as spark_settings
 
 
@@ -88,6 +88,17 @@ def test_a_passage_in_every_document_stays_once_although_its_buckets_are_crowded
         assert_like_brute_force(spark, texts, segments_per_sort=16)
 
 
+def test_a_task_that_gets_its_rows_in_another_order_routes_them_alike(spark):
+    rows = [(n, f"{prose(n, 30)} {prose('common', 30)}") for n in range(20)]
+
+    def anchors(ordered):
+        texts = frame(spark, ordered, "_id long, text string").coalesce(1)
+        return _anchors(texts.selectExpr("_id", "0L AS _version", "struct(binary(text) AS text) AS document"), 100)
+
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(anchors(rows), anchors(rows[::-1]))
+
+
 def test_a_span_may_cut_a_character(spark):
     docs = numbered(spark, ["k" + "0123456789" * 4 + "é", "0123456789" * 4 + "è!"])
     row = by_id(remove_repeated_passages(docs, window=35))[1]
