@@ -1,7 +1,8 @@
 """From raw documents to training batches: clean, drop near copies, mask secrets, mix the sources and pack.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
-columns of the documents. What they do with nulls, repeated rows and the like is stated at their operators.
+Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. Texts are taken whole
+however long, and no rows give no rows. All stages but the last return the columns that they were given, further
+ones of any name included. They leave their values, null or not, as they are, except that `n_chars` follows the text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,44 @@ from lakeload.runtime import staged
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines. Rejected documents go, among them all with a null or empty text."""
+    """Remove failing lines. Rejected documents go, among them all with a null or empty text.
+
+    A document exactly at a limit stays, and repeated rows are each judged alike.
+    """
     return keep_clean_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the least id."""
+    """Keep one row of each group of near copies, that with the least id.
+
+    A null id comes last, a tie goes by a hash of the text, and a repeated row stays once. A null or empty text is
+    a copy of no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. All rows stay, and those without a secret stay as they are."""
+    """Replace every secret by a mask, and overlapping ones by a single mask.
+
+    All rows stay, repeated ones too. A text without a secret, as a null or empty one, stays as it is.
+    """
     return mask_secrets(docs, fit_randomness_model(labelled_samples(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row not at all, once or twice, so that every source comes near its target."""
+    """Take each row not at all, once or twice, so that every source comes near its target.
+
+    A null source is the last source, and a null or empty text has no words. Repeated rows are drawn together, and
+    ties in size go by a hash.
+    """
     return mix_sources(docs, **MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeated ones each time, and give its sequences their places in batches."""
+    """Tokenise every row, repeated ones each time, and give its sequences their places in batches.
+
+    A null or empty text is one end token, and ties in length go by a hash. Only `doc_id`, null or not, is carried on.
+    """
     return pack_documents(docs, Vocabulary.read(tokenizer_file(RANK_FILE)))
 
 

@@ -1,9 +1,12 @@
 """The pipeline, stage by stage and as a whole. The key in it is made up for the test."""
 
+import pytest
+
 import corpus_pipeline
 from lakeload.runtime import staged
-from tests.compare import assert_same_rows
-from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
+from tests.compare import assert_same_rows, bag
+from tests.llm.support import COLUMNS, corpus, odd_rows, prose, with_clashing_columns, words
+from tests.support import frame
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -29,6 +32,38 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(outputs[-1].where("piece = 0").select("doc_id"), [row[:1] for row in mixed])
 
 
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """The odd rows and a row of nulls, which no later stage would see if the first had been there before."""
+    return staged(with_clashing_columns(corpus(spark, odd_rows()).union(frame(spark, [(None,) * 5], COLUMNS))))
+
+
+def test_cleaning_odd_rows_keeps_those_with_enough_words(spark, odd_docs):
+    expected = [row for row in odd_docs.collect() if len(words(row.text)) >= 10]
+    assert_same_rows(corpus_pipeline.clean(spark, odd_docs, ""), expected)
+
+
+def test_deduplicating_odd_rows_drops_the_repeat_and_the_copy_without_an_id(spark, odd_docs):
+    kept = bag(corpus_pipeline.deduplicate(spark, odd_docs, ""))
+    assert kept <= bag(odd_docs)
+    dropped = [row[:2] for row in (bag(odd_docs) - kept).elements()]
+    assert_same_rows(dropped, [(1, prose("one", 80)), (None, prose("one", 80))])
+
+
+def test_odd_rows_without_secrets_stay_as_they_are(spark, odd_docs):
+    assert_same_rows(corpus_pipeline.hide_secrets(spark, odd_docs, ""), odd_docs)
+
+
+def test_mixing_takes_odd_rows_unchanged_and_at_most_twice(spark, odd_docs):
+    given, mixed = bag(odd_docs), bag(corpus_pipeline.mix(spark, odd_docs, ""))
+    assert mixed and all(taken in (given[row], 2 * given[row]) for row, taken in mixed.items())
+
+
+def test_packing_starts_a_sequence_for_every_odd_row(spark, odd_docs):
+    firsts = corpus_pipeline.pack(spark, odd_docs, "").where("piece = 0")
+    assert_same_rows(firsts.select("doc_id", firsts.length == 1), [(row[0], not row[1]) for row in odd_docs.collect()])
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
