@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.plans.metadata import CategoryLayout
-from lakeload.plans.models.recommendations import recommend, recommend_from_submissions
+from lakeload.plans.models.next_picks import likeliest_picks
+from lakeload.plans.models.recommendations import recommend
 from lakeload.plans.models.repairs import estimate_prices, estimate_stars, suggest_categories
 from lakeload.plans.products import keyed_records, newest
 from lakeload.plans.ratings.extract import reviews, stars
@@ -34,5 +35,5 @@ def reviewer_recommendations(spark: SparkSession, data_dir: str, per_reviewer: i
 
 
 def signed_in_recommendations(spark: SparkSession, data_dir: str, per_reviewer: int = 5) -> DataFrame:
-    """For every signed-in reviewer, the products that their star ratings suggest and that they have not rated."""
-    return recommend_from_submissions(landed(spark, data_dir, "reviewer_ratings"), per_reviewer)
+    """For every signed-in reviewer, unrated products from the categories and brands that they favour."""
+    return likeliest_picks(landed(spark, data_dir, "reviewer_ratings"), per_reviewer)

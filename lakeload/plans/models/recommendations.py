@@ -14,9 +14,7 @@ catalog. Scoring just these gives the exact top k, with work in proportion to th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.text import has_text
 from lakeload.operators.joins import lookup, without_keys_in
-from lakeload.operators.latest import latest_per_key
 from lakeload.operators.ranking import first_rows, number_rows
 from lakeload.runtime import materialize
 
@@ -24,7 +22,7 @@ from lakeload.runtime import materialize
 DAMPING = 5
 
 # Scores are fixed-point, so that equal ones tie on every run and the id decides.
-_SCORE = "decimal(12,6)"
+SCORE_TYPE = "decimal(12,6)"
 _RANKS_PER_ROW = 1024
 
 
@@ -40,31 +38,26 @@ def recommend(rated: DataFrame, products: DataFrame, per_reviewer: int = 5) -> D
 
     # The whole catalog is one more shelf, under the null category.
     shelved = offered.withColumn("shelf", F.explode(F.array("category", F.lit(None))))
-    shelves = number_rows(shelved, ["shelf"], [F.desc("quality"), F.asc("id")], "rank")
-    browsed = tastes.where(F.col("shelf").isNull() | (F.col("taste") > 0))
-    candidates = lookup(_with_ranks(browsed, F.col("seen") + per_reviewer), shelves, ["shelf", "rank"], "inner")
-    scored = (
-        without_keys_in(candidates, seen, ["name", "id"])
-        .groupBy("name", "id", "category", "title")
-        .agg(F.max(F.col("quality") + F.col("leniency") + F.col("taste")).alias("score"))
-    )
-    return first_rows(scored, ["name"], [F.desc("score"), F.asc("id")], per_reviewer, "place").select(
-        "name", "place", "id", "category", "title", F.col("score").cast("double")
-    )
+    browsed = tastes.where("shelf IS NULL OR taste > 0").withColumn("bonus", F.col("leniency") + F.col("taste"))
+    return best_unseen(shelved, browsed, seen, per_reviewer)
 
 
-def recommend_from_submissions(submissions: DataFrame, per_reviewer: int = 5) -> DataFrame:
-    """`recommend` for the star ratings of signed-in reviewers, among the products that anyone has rated.
+def best_unseen(shelved: DataFrame, browsed: DataFrame, seen: DataFrame, per_reviewer: int) -> DataFrame:
+    """Each person's top products by `score`: their `quality` plus the greatest `bonus` of a shelf that they are on.
 
-    Of a reviewer's submissions for one product the last counts, and stars outside 1 to 5 count as none. A
-    product has the category and brand that its page showed most often; one without a category is not offered.
+    `shelved` has a row per product `id` and `shelf`, whose further columns are passed on. `browsed` has one per
+    `name` and `shelf`, with the number of products `seen` there. The frame `seen` has those by `name` and `id`.
     """
-    usable = submissions.where(has_text(F.trim("product_id"))).withColumn("id", F.trim("product_id"))
-    last = latest_per_key(usable, ["reviewer_id", "id"], ["rated_at", "rating_id"])
-    rated = last.selectExpr("reviewer_id AS name", "id", "IF(stars BETWEEN 1 AND 5, stars, NULL) AS stars")
-    shown = usable.dropna(subset="category").groupBy("id", "category", F.col("brand").alias("title")).count()
-    recommended = recommend(rated, latest_per_key(shown, ["id"], ["count", "category", "title"]), per_reviewer)
-    return recommended.withColumnsRenamed({"name": "reviewer_id", "id": "product_id", "title": "brand"})
+    described = shelved.drop("shelf", "quality").columns
+    shelves = number_rows(shelved, ["shelf"], [F.desc("quality"), F.asc("id")], "rank")
+    wanted = _with_ranks(browsed.select("name", "shelf", "seen", "bonus"), F.col("seen") + per_reviewer)
+    scored = (
+        without_keys_in(lookup(wanted, shelves, ["shelf", "rank"], "inner"), seen, ["name", "id"])
+        .groupBy("name", *described)
+        .agg(F.max(F.col("quality") + F.col("bonus")).alias("score"))
+    )
+    best = first_rows(scored, ["name"], [F.desc("score"), F.asc("id")], per_reviewer, "place")
+    return best.select("name", "place", *described, F.col("score").cast("double"))
 
 
 def product_quality(seen: DataFrame, products: DataFrame) -> DataFrame:
@@ -73,7 +66,7 @@ def product_quality(seen: DataFrame, products: DataFrame) -> DataFrame:
     totals = seen.groupBy("id").agg(F.sum("stars").alias("total"), F.count("stars").alias("rated"))
     quality = (F.col("total") + DAMPING * overall) / (F.col("rated") + DAMPING)
     return products.join(totals, "id", "left").fillna(0, ["total", "rated"]).select(
-        "id", "category", "title", quality.cast(_SCORE).alias("quality")
+        "id", "category", "title", quality.cast(SCORE_TYPE).alias("quality")
     )
 
 
@@ -89,15 +82,14 @@ def reviewer_tastes(seen: DataFrame, offered: DataFrame) -> DataFrame:
             F.coalesce(F.sum(surplus), F.lit(0.0)).alias("surplus"),
         )
     )
-    overall = per_category.groupBy("name").agg(
-        F.sum("seen").alias("seen"), (F.sum("surplus") / (F.sum("rated") + DAMPING)).cast(_SCORE).alias("leniency")
-    )
+    leniency = F.sum("surplus") / (F.sum("rated") + DAMPING)
+    overall = per_category.groupBy("name").agg(F.sum("seen").alias("seen"), leniency.cast(SCORE_TYPE).alias("leniency"))
     taste = (F.col("surplus") - F.col("rated") * F.col("leniency")) / (F.col("rated") + DAMPING)
     return (
         per_category.dropna(subset="shelf")
         .join(overall.drop("seen"), "name")
-        .select("name", "shelf", "seen", "leniency", F.greatest(taste, F.lit(0)).cast(_SCORE).alias("taste"))
-        .unionByName(overall.withColumn("taste", F.lit(0).cast(_SCORE)), allowMissingColumns=True)
+        .select("name", "shelf", "seen", "leniency", F.greatest(taste, F.lit(0)).cast(SCORE_TYPE).alias("taste"))
+        .unionByName(overall.withColumn("taste", F.lit(0).cast(SCORE_TYPE)), allowMissingColumns=True)
     )
 
 

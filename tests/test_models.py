@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.plans.models import queries
+from lakeload.plans.models.next_picks import likeliest_picks
 from lakeload.plans.models.recommendations import recommend
 from lakeload.plans.models.text_features import with_linear_estimate
 from lakeload.plans.products import keyed_records, newest
@@ -122,6 +123,23 @@ def test_scores_order_held_out_ratings_of_the_feed_better_than_a_best_seller_lis
     assert by_score > abs(by_sales) + 0.2
 
 
+def test_signed_in_reviewers_pick_what_is_recommended_twice_as_often_as_best_sellers(spark, tables):
+    ratings = landed(spark, f"{tables}/sf0.1", "reviewer_ratings").withColumn("product_id", F.trim("product_id"))
+    pair = ["reviewer_id", "product_id"]
+    is_held_out = F.pmod(F.hash(*pair), F.lit(5)) == 0
+    known, held_out = (set(ratings.where(part).select(pair).dropna().collect()) for part in (~is_held_out, is_held_out))
+    recommended = set(likeliest_picks(ratings.where(~is_held_out)).select(pair).collect())
+
+    best_sellers = [product for product, _ in Counter(product for _, product in known if product).most_common(50)]
+    listed = {
+        (reviewer, product)
+        for reviewer in dict(known)
+        for product in [product for product in best_sellers if (reviewer, product) not in known][:5]
+    }
+    assert len(recommended & held_out) >= 2 * len(listed & held_out) > 0
+    assert len({product for _, product in recommended}) > 500
+
+
 class Shop:
     """Ratings by people who each favour one category, of products that differ in quality."""
 
