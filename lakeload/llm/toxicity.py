@@ -126,9 +126,7 @@ def learn_lexicon(
     Null ids and labels are ignored. An id with several labels is toxic if any says so, and an id with
     several texts gives one example. Without toxic examples the lexicon is empty.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
-    drawn = known.agg(F.max(F.col("toxic") > 0).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(sized_side(staged(drawn, "labels")), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text")).join(sized_side(_drawn(labels, max_examples)), "doc_id")
     examples = staged(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
 
     table = folding_table()
@@ -148,6 +146,15 @@ def learn_lexicon(
     return Lexicon(dict(zip(terms, weights.tolist())), exceptions, background)
 
 
+def _drawn(labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ids that hash lowest, each with one label. A filter leaves only about twice as many to be ordered."""
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    lowest = by_id.where(draw * by_id.count() <= 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
+    return staged(lowest, "labels")
+
+
 def _telling_terms(examples: DataFrame, table: np.ndarray) -> DataFrame:
     """Each `term` that leans to the toxic examples, with its log-likelihood ratio against chance as `evidence`."""
 

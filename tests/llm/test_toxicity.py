@@ -64,6 +64,13 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert [honest[n].predicted for n in range(90)] == [n % 2 for n in range(90)]
 
 
+def test_no_more_examples_are_used_than_allowed(spark):
+    docs = numbered(spark, [prose(n, 40) + " zorgle" * (n % 2) for n in range(400)])
+    labels = frame(spark, [(n, n % 2) for n in range(400)], "doc_id long, toxic int")
+    assert "zorgle" in learn_lexicon(docs, labels, max_examples=60).weights
+    assert learn_lexicon(docs, labels, max_examples=4).weights == {}
+
+
 def test_odd_rows_odd_labels_and_none_at_all(spark):
     docs = with_clashing_columns(corpus(spark, odd_rows()))
     for labels in ([], [(None, 1), (1, None), (2, 0), (2, 1), (3, 1), (4, 0), (6, 0), (99, 1)]):
