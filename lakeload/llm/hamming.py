@@ -32,14 +32,14 @@ class HammingIndex:
     """The layout of the signatures and their keys.
 
     By default 160 symbols give a radius of 63. Texts of similarity 0.75 differ in 40 on average and in
-    more than 63 twice in 100,000 cases. A key holds 32 bits of symbols; beyond a billion documents, raise
-    `bits` so that few keys meet by chance.
+    more than 63 twice in 100,000 cases. A key holds 48 bits of symbols, so that even among 50 billion
+    texts only one key in 5,000 meets another by chance.
     """
 
     chunks: int = 32
     chunk_symbols: int = 5
     chunk_errors: int = 1
-    bits: int = 8
+    bits: int = 12
 
     def __post_init__(self) -> None:
         if not 0 <= self.chunk_errors < self.chunk_symbols or not 0 < self.bits <= 16:

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -75,6 +76,13 @@ def test_the_join_finds_every_pair_within_the_radius_once(spark, index):
     assert_same_rows(found, close)
 
 
+def test_the_default_index_misses_few_links_and_has_room_for_a_large_corpus():
+    index = HammingIndex()
+    beyond = range(index.radius + 1, index.symbols + 1)
+    assert sum(comb(index.symbols, n) * 0.25**n * 0.75 ** (index.symbols - n) for n in beyond) < 2.5e-5
+    assert 50e9 / 2 ** (index.bits * (index.chunk_symbols - index.chunk_errors)) < 1 / 5_000
+
+
 def test_the_sample_corpus_matches_brute_force_and_sql(spark, sample_landing):
     result = near_duplicates(spark, sample_landing)
     assert_same_rows(result, brute_force(sample_texts(sample_landing)))
