@@ -90,6 +90,19 @@ def sized_side(table: DataFrame, row_bytes: int = 16) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
+def commonest(counts: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """The rows of a written table whose count in `column` reaches the least power of two that at most `max_rows` do.
+
+    A histogram finds it, where a sort with a limit would send that many rows of every partition to one task.
+    """
+    rows = 0
+    for bits, count in sorted(counts.groupBy(F.length(F.bin(column))).count().collect(), reverse=True):
+        rows += count
+        if rows > max_rows:
+            return counts.where(F.col(column) >= 2**bits)
+    return counts
+
+
 def repeated_keys(occurrences: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The occurrences whose `key` occurs more than once in all, found with one shuffle.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import Batches, offsets_of
+from lakeload.llm.corpus import commonest
 from lakeload.operators.joins import lookup
 from lakeload.runtime import staged
 
@@ -54,8 +55,8 @@ def _rarest_shingles(sets: DataFrame, percent: int, hot_from: int) -> DataFrame:
     """Each shared `shingle` that a node is filed under. Its `reach` counts it and the node's commoner ones."""
     counts = sets.select("shingles").mapInArrow(_count_holders, "shingle long, holders long").groupBy("shingle")
     shared = staged(counts.agg(F.sum("holders").alias("holders")).where("holders > 1"), "shared-shingles")
-    commonest_first = [F.desc("holders"), F.asc("shingle")]
-    hot = shared.where(F.col("holders") > hot_from).orderBy(*commonest_first).limit(MAX_HOT_SHINGLES).toArrow()
+    hot = commonest(shared.where(F.col("holders") > hot_from), "holders", MAX_HOT_SHINGLES).toArrow()
+    hot = hot.sort_by([("holders", "descending"), ("shingle", "ascending")])
 
     def without_hottest(arrays: pa.Array) -> pa.Array:
         """Leave out those hot shingles that are known to rank among the commonest `percent` of their set."""
@@ -68,8 +69,8 @@ def _rarest_shingles(sets: DataFrame, percent: int, hot_from: int) -> DataFrame:
 
     rest = F.arrow_udf(without_hottest, "array<long>")("shingles")
     trimmed = sets.select("node", "component", F.size("shingles").cast("long").alias("size"), rest.alias("rest"))
-    listed = trimmed.withColumn("left_out", F.col("size") - F.size("rest")).withColumn("shingle", F.explode_outer("rest"))
-    reach = F.col("left_out") + F.row_number().over(Window.partitionBy("node").orderBy(*commonest_first))
+    listed = trimmed.selectExpr("*", "size - size(rest) AS left_out", "explode_outer(rest) AS shingle")
+    reach = F.col("left_out") + F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
     ranked = lookup(listed, shared, ["shingle"], "inner").withColumn("reach", reach)
     return ranked.where(f"100 * reach >= {percent} * size").select("shingle", "node", "component", "size", "reach")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.text import quoted
 from lakeload.llm.arrays import MEBIBYTE, Batches, offsets_of, split_words, text_slices, text_udf
-from lakeload.llm.corpus import whole_text, with_fields
+from lakeload.llm.corpus import commonest, whole_text, with_fields
 from lakeload.operators.joins import lookup
 from lakeload.runtime import staged
 
@@ -59,14 +59,10 @@ def unigram_scores(
     A null or empty text is just its end. Rows are told apart by position, so null and repeated ids do not
     matter. With empty `counts` nothing is known and every score is 0.
     """
-    magnitudes = counts.groupBy(F.floor(F.log2("count")).alias("magnitude"))
-    levels = magnitudes.agg(F.count("*").alias("words"), F.sum("count").alias("tokens"), F.min("count").alias("least"))
-    tokens, vocabulary, least_frequent = 0, 0, None
-    for level in sorted(levels.collect(), reverse=True):
-        tokens, vocabulary = tokens + level.tokens, vocabulary + level.words
-        least_frequent = level.least if vocabulary <= max_frequent_words else least_frequent
-    is_frequent = (F.col("count") >= least_frequent) & (F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
-    frequent = counts.where(is_frequent | (F.col("word") == END)).toArrow().combine_chunks()
+    tokens, vocabulary = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    short_words = counts.where(F.octet_length("word").between(1, MAX_FREQUENT_WORD_BYTES))
+    frequent = commonest(short_words, "count", max_frequent_words).union(counts.where(F.col("word") == END))
+    frequent = frequent.toArrow().combine_chunks()
 
     seen = text_udf(
         lambda texts: _look_up(texts, frequent, smoothing),
