@@ -98,13 +98,14 @@ def _groups(rows: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each `node` that shares a key with another."""
+    """The `component` of each `node` that shares a key with another. Only their texts are fetched, and only once."""
     index = similarity.index
     postings = staged(index.shared_keys(originals), "shared-keys")
     sized = lookup(postings, postings.groupBy("key").count(), ["key"], "inner")
     centrality = sized.groupBy("node").agg(F.sum("count").alias("centrality"))
     members = staged(lookup(originals.drop("digest"), centrality, ["node"], "inner"), "members")
     signatures = sized_side(members.select("node", "signature"), 8 + index.symbols * index.symbol_type.itemsize)
+    texts = staged(texts.join(sized_side(members.select("node")), "node", "left_semi"), "member-texts")
 
     # The member whose buckets are fullest is the nearest to the text that the others were edited from.
     ranked = postings.join(sized_side(members.select("node", "centrality")), "node")
@@ -137,14 +138,9 @@ def _close(pairs: DataFrame, signatures: DataFrame, index: HammingIndex) -> Data
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are similar on their full sets. Only the texts that they name are fetched."""
-    pairs = staged(pairs, "close-pairs")
-    if pairs.isEmpty():
-        return pairs
-    named = texts.join(sized_side(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "node", "left_semi")
-    both = _with_both(pairs, staged(named, "paired-texts").hint("merge"))
+    """The pairs that are similar on their full sets."""
     is_link = are_similar(F.col("of_a"), F.col("of_b"), similarity.width, similarity.percent)
-    return staged(both.where(is_link).select("a", "b"), "links")
+    return staged(_with_both(pairs, texts.hint("merge")).where(is_link).select("a", "b"), "links")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
