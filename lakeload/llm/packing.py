@@ -2,7 +2,8 @@
 
 Documents are tokenised and cut into sequences of at most `max_length` tokens. Dynamic programming over the
 histogram of all their lengths places the bucket boundaries; every sequence is padded to the next boundary. The
-sequences of a bucket are then dealt, in a seeded random order, into batches that fill a token budget.
+sequences of a bucket are then dealt, in a seeded random order, into batches that fill a token budget. That takes
+one shuffle, in which a token has as few bytes as the vocabulary allows.
 """
 
 from base64 import b64decode
@@ -15,18 +16,21 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.llm.arrays import MEBIBYTE, Batches, offsets_of, owners, text_slices
-from lakeload.llm.corpus import sized_side, whole_text
-from lakeload.operators.ranking import number_rows
+from lakeload.llm.arrays import MEBIBYTE, Batches, binary_array, flat_bytes, offsets_of, owners, text_slices
+from lakeload.llm.corpus import whole_text
+from lakeload.operators.ranking import running_total
 from lakeload.runtime import staged
 
 MAX_LENGTH = 2_048
 BUCKETS = 16
 BATCH_TOKENS = 65_536
 
+# A bucket is dealt in shares of about this many batches, so that a large one spreads over many tasks.
+BATCHES_PER_SHARE = 4
+
 # How byte-level BPE vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -52,6 +56,10 @@ class Vocabulary:
     def end_id(self) -> int:
         return max(self.ranks.values()) + 1
 
+    @property
+    def id_type(self) -> np.dtype:
+        return np.min_scalar_type(self.end_id)
+
 
 def pack_documents(
     docs: DataFrame,
@@ -67,28 +75,25 @@ def pack_documents(
     they are padded; only the last of a bucket may hold fewer. `collate` turns the rows into padded batches.
 
     Every text ends with `end_id`, so a null or empty one is a sequence of one token. A long one is cut into
-    several pieces, numbered from 0, and loses nothing. Repeated rows and null ids are packed like any
-    others, and ties in length are dealt by a hash, so reruns agree. Other columns are ignored, and an empty
-    corpus gives no rows.
+    several pieces, numbered from 0, and loses nothing. A null id is packed like any other, and a repeated row
+    each time, its copies being dealt apart. Ties in length are dealt by a hash, so reruns agree. Other columns
+    are ignored, and an empty corpus gives no rows.
     """
     if not 0 < max_length <= batch_tokens or buckets < 1:
         raise ValueError("a batch must hold a sequence of `max_length` tokens, and there must be a bucket")
-    numbered = tokenize(docs, vocabulary, max_length).select(
-        "*",
-        F.monotonically_increasing_id().alias("row"),
-        F.xxhash64(F.lit(seed), "doc_id", "piece", "token_ids").alias("draw"),
-    )
-    sequences = staged(numbered, "sequences")
-    boundaries = optimal_boundaries(dict(sequences.groupBy("length").count().collect()), buckets)
-
-    fitting = F.filter(F.lit(boundaries).cast("array<int>"), lambda boundary: boundary >= F.col("length"))
-    bucketed = sequences.select("row", "draw", fitting[0].alias("padded_length"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "piece", "tokens")
+    sequences = staged(_sequences(docs, vocabulary, max_length).withColumn("draw", draw), "sequences")
+    placed = _with_places(_with_shares(sequences, buckets, BATCHES_PER_SHARE * batch_tokens))
     capacity = f"({batch_tokens} div padded_length)"
-    places = number_rows(bucketed, ["padded_length"], ["draw", "row"], "place").selectExpr(
-        "row", "padded_length", f"(place - 1) div {capacity} AS batch", f"int((place - 1) % {capacity}) AS slot"
+    return placed.select(
+        "doc_id",
+        "piece",
+        "length",
+        "padded_length",
+        F.expr(f"place div {capacity}").alias("batch"),
+        F.expr(f"int(place % {capacity})").alias("slot"),
+        _as_numbers(F.col("tokens"), vocabulary.id_type).alias("token_ids"),
     )
-    placed = sequences.join(sized_side(staged(places, "batch-places"), row_bytes=24), "row")
-    return placed.select("doc_id", "piece", "length", "padded_length", "batch", "slot", "token_ids")
 
 
 def collate(sequences: DataFrame, pad_id: int) -> DataFrame:
@@ -108,36 +113,6 @@ def collate(sequences: DataFrame, pad_id: int) -> DataFrame:
     )
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
-    """The `token_ids` of every text and its end, in numbered pieces of `max_length` and a shorter last one."""
-    end = np.array([vocabulary.end_id], np.uint32)
-
-    def cut(batches: Batches) -> Batches:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or tiktoken.Encoding(
-                "ranks", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
-            )
-            for part in text_slices(batch["text"], MEBIBYTE):
-                texts = batch["text"][part].to_pylist()
-                tokens = [np.concatenate([*map(encoder.encode_to_numpy, _parts(text)), end]) for text in texts]
-                sizes = np.array([len(each) for each in tokens])
-                piece_offsets = offsets_of(-(-sizes // max_length))
-                text = owners(piece_offsets)
-                piece = np.arange(len(text)) - piece_offsets[text]
-                offsets = np.append(offsets_of(sizes)[text] + piece * max_length, sizes.sum()).astype(np.int32)
-                columns = {
-                    "doc_id": batch["doc_id"][part].take(text),
-                    "piece": piece.astype(np.int32),
-                    "length": np.diff(offsets),
-                    "token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(tokens).astype(np.int32)),
-                }
-                yield pa.record_batch(columns)
-
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, length int, token_ids array<int>")
-
-
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most `buckets` ascending lengths, such that padding every sequence up to the next costs least.
 
@@ -168,6 +143,68 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return [int(lengths[stop - 1]) for stop in reversed(stops) if stop]
 
 
+def _sequences(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
+    """The `tokens` of every text and its end, as bytes, in numbered pieces of `max_length` and a shorter last one."""
+    end = np.array([vocabulary.end_id], vocabulary.id_type)
+
+    def cut(batches: Batches) -> Batches:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or tiktoken.Encoding(
+                "ranks", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+            )
+            for part in text_slices(batch["text"], MEBIBYTE):
+                texts = batch["text"][part].to_pylist()
+                tokens = [np.concatenate([*map(encoder.encode_to_numpy, _parts(text)), end]) for text in texts]
+                sizes = np.array([len(each) for each in tokens])
+                piece_offsets = offsets_of(-(-sizes // max_length))
+                text = owners(piece_offsets)
+                piece = np.arange(len(text)) - piece_offsets[text]
+                offsets = np.append(offsets_of(sizes)[text] + piece * max_length, sizes.sum()).astype(np.int32)
+                ids = np.concatenate(tokens).astype(end.dtype)
+                columns = {
+                    "doc_id": batch["doc_id"][part].take(text),
+                    "piece": piece.astype(np.int32),
+                    "length": np.diff(offsets),
+                    "tokens": binary_array(ids.view(np.uint8), offsets * ids.itemsize),
+                }
+                yield pa.record_batch(columns)
+
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, length int, tokens binary")
+
+
+def _with_shares(sequences: DataFrame, buckets: int, share_tokens: int) -> DataFrame:
+    """Add the `padded_length` of each sequence's bucket, and the `share` of that bucket which its `draw` picks."""
+    histogram = dict(sequences.groupBy("length").count().collect())
+    boundaries = optimal_boundaries(histogram, buckets)
+    members = np.bincount(np.searchsorted(boundaries, list(histogram)), list(histogram.values()))
+    shares = F.lit(np.ceil(members * boundaries / share_tokens).tolist()).cast("array<long>")
+    lengths = F.lit(boundaries).cast("array<int>")
+    bucket = F.size(F.filter(lengths, lambda boundary: boundary < F.col("length")))
+    return sequences.withColumns({"padded_length": lengths[bucket], "share": F.pmod("draw", shares[bucket])})
+
+
+def _with_places(sequences: DataFrame) -> DataFrame:
+    """Add `place`, which counts the sequences of a bucket from 0, share by share."""
+    share = ["padded_length", "share"]
+    totals = running_total(sequences.groupBy(share).count(), ["padded_length"], ["share"], F.col("count"))
+    starts = totals.selectExpr(*share, "running_total - count AS start")
+    copy = F.row_number().over(Window.partitionBy(*share, "draw").orderBy("doc_id", "piece"))
+    in_share = F.row_number().over(Window.partitionBy(share).orderBy("copy", "draw")) - 1
+    dealt = sequences.join(starts.hint("merge"), share).withColumn("copy", copy)
+    return dealt.withColumn("place", F.col("start") + in_share)
+
+
+def _as_numbers(tokens: Column, id_type: np.dtype) -> Column:
+    def unpack(values: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(values)
+        ids = data.view(id_type)
+        return pa.ListArray.from_arrays((offsets // ids.itemsize).astype(np.int32), ids.astype(np.int32))
+
+    return F.arrow_udf(unpack, "array<int>")(tokens)
+
+
 def _parts(text: str) -> list[str]:
     """A text in parts that the encoder can take, cut before a word wherever there is one."""
     cuts = [0]

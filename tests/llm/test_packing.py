@@ -1,17 +1,20 @@
 """Bucket boundaries against trying them all, and packed batches by decoding them again."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakeload.llm.packing import Vocabulary, collate, optimal_boundaries, pack_documents
 from lakeload.llm.queries import RANK_FILE, length_bucketed_batches, tokenizer_file
 from tests.compare import assert_same_rows
 from tests.llm.support import corpus, numbered, odd_rows, prose, sample_texts, with_clashing_columns
+from tests.support import MANY_PARTITIONS, plan_of
+from tests.support import settings as spark_settings
 
 BYTES = Vocabulary({bytes([byte]): byte for byte in range(256)})
 
@@ -65,6 +68,17 @@ def test_batches_are_padded_matrices_whatever_the_partitioning(spark):
     assert_same_rows(packed.select("doc_id", "token_ids"), unpadded)
 
 
+def test_a_bucket_of_all_rows_spreads_over_tasks_without_a_broadcast_and_copies_part(spark):
+    docs = corpus(spark, [(n // 2, "one length") for n in range(4_000)])
+    with spark_settings(spark, MANY_PARTITIONS):
+        packed = pack_documents(docs, BYTES, max_length=11, batch_tokens=110).withColumn("task", F.spark_partition_id())
+        rows = packed.collect()
+    assert_full_batches(rows, 110)
+    assert "Broadcast" not in plan_of(packed)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+    assert len({(row.doc_id, row.batch) for row in rows}) > 0.99 * len(rows)
+
+
 def test_odd_rows_lose_no_byte(spark):
     rows = [*odd_rows(), (9, "<|endoftext|>" + " " * 250_000, "web")]
     packed = pack_documents(with_clashing_columns(corpus(spark, rows)), BYTES, 1_000, 4, 5_000).collect()
