@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import MEBIBYTE, Batches, binary_array, flat_bytes, offsets_of, owners, text_slices
-from lakeload.llm.corpus import whole_text
+from lakeload.llm.corpus import sized_side, whole_text
 from lakeload.operators.ranking import running_total
 from lakeload.runtime import staged
 
@@ -31,6 +31,9 @@ BATCH_TOKENS = 65_536
 # A bucket is dealt in shares of about this many batches, so that a large one spreads over many tasks.
 BATCHES_PER_SHARE = 4
 
+# No share reaches this multiple of its intended size by chance.
+_OVERFULL = 8
+
 # How byte-level BPE vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -81,9 +84,10 @@ def pack_documents(
     """
     if not 0 < max_length <= batch_tokens or buckets < 1:
         raise ValueError("a batch must hold a sequence of `max_length` tokens, and there must be a bucket")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "piece", "tokens")
-    sequences = staged(_sequences(docs, vocabulary, max_length).withColumn("draw", draw), "sequences")
-    placed = _with_places(_with_shares(sequences, buckets, BATCHES_PER_SHARE * batch_tokens))
+    marks = {"draw": F.xxhash64(F.lit(seed), "doc_id", "piece", "tokens"), "origin": F.spark_partition_id()}
+    sequences = staged(_sequences(docs, vocabulary, max_length).withColumns(marks), "sequences")
+    share_tokens = BATCHES_PER_SHARE * batch_tokens
+    placed = _with_places(_with_shares(sequences, buckets, share_tokens), _OVERFULL * share_tokens)
     capacity = f"({batch_tokens} div padded_length)"
     return placed.select(
         "doc_id",
@@ -185,10 +189,21 @@ def _with_shares(sequences: DataFrame, buckets: int, share_tokens: int) -> DataF
     return sequences.withColumns({"padded_length": lengths[bucket], "share": F.pmod("draw", shares[bucket])})
 
 
-def _with_places(sequences: DataFrame) -> DataFrame:
-    """Add `place`, which counts the sequences of a bucket from 0, share by share."""
+def _with_places(sequences: DataFrame, max_share_tokens: int) -> DataFrame:
+    """Add `place`, which counts the sequences of a bucket from 0, share by share.
+
+    The copies of a much repeated row overfill their share. They are all alike, so it changes no result that those
+    from each input partition are then counted by a task of their own.
+    """
     share = ["padded_length", "share"]
-    totals = running_total(sequences.groupBy(share).count(), ["padded_length"], ["share"], F.col("count"))
+    sizes = staged(sequences.groupBy(share).count(), "share-sizes")
+    overfull = sizes.where(F.col("count") * F.col("padded_length") > max_share_tokens)
+    if not overfull.isEmpty():
+        marked = sequences.join(sized_side(overfull, row_bytes=24), share, "left")
+        sequences = marked.selectExpr(*sequences.columns, "IF(count IS NULL, array(), array(draw, origin)) AS part")
+        share = [*share, "part"]
+        sizes = sequences.groupBy(share).count()
+    totals = running_total(sizes, share[:1], share[1:], F.col("count"))
     starts = totals.selectExpr(*share, "running_total - count AS start")
     copy = F.row_number().over(Window.partitionBy(*share, "draw").orderBy("doc_id", "piece"))
     in_share = F.row_number().over(Window.partitionBy(share).orderBy("copy", "draw")) - 1

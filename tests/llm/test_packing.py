@@ -79,6 +79,16 @@ def test_a_bucket_of_all_rows_spreads_over_tasks_without_a_broadcast_and_copies_
     assert len({(row.doc_id, row.batch) for row in rows}) > 0.99 * len(rows)
 
 
+def test_a_much_repeated_row_spreads_over_tasks_and_is_packed_alike_whatever_the_partitioning(spark):
+    rows = [(None, "one length")] * 3_000 + [(n, "one length") for n in range(300)]
+    with spark_settings(spark, MANY_PARTITIONS):
+        packed = pack_documents(corpus(spark, rows, 12), BYTES, 11, 1, 110).withColumn("task", F.spark_partition_id())
+        found = packed.collect()
+    assert_full_batches(found, 110)
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 2
+    assert_same_rows([row[:-1] for row in found], pack_documents(corpus(spark, rows, 2), BYTES, 11, 1, 110))
+
+
 def test_odd_rows_lose_no_byte(spark):
     rows = [*odd_rows(), (9, "<|endoftext|>" + " " * 250_000, "web")]
     packed = pack_documents(with_clashing_columns(corpus(spark, rows)), BYTES, 1_000, 4, 5_000).collect()
