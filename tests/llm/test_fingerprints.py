@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
