@@ -114,23 +114,22 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 5_000,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
 ) -> Lexicon:
-    """Learn a lexicon from the texts of at most `max_examples` of the `labels` (`doc_id`, `toxic`).
+    """Learn a lexicon from at most `max_examples` distinct texts that have `labels` (`doc_id`, `toxic`).
 
-    The examples are drawn by a hash of their id. Of their words and stems, the `max_terms` that are most
-    clearly commoner in toxic texts become terms. The weights are fitted together, so a word that only
+    The examples are drawn by a hash of their id. All their words and stems that are clearly commoner in
+    toxic texts become terms, however many they are. The weights are fitted together, so a word that only
     happens to stand in texts with real insults gets little.
 
     Null ids and labels are ignored. An id with several labels is toxic if any says so, and an id with
-    several texts gives one example. Without toxic examples the lexicon is empty.
+    several texts gives one example. Equal texts are one example under their least id, which is toxic if
+    at least half of their ids are. Without toxic examples the lexicon is empty.
     """
-    texts = docs.select("doc_id", whole_text().alias("text")).join(sized_side(_drawn(labels, max_examples)), "doc_id")
-    examples = staged(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
+    examples = _examples(docs, labels, max_examples)
 
     table = folding_table()
-    telling = _telling_terms(examples, table).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+    telling = _telling_terms(examples, table).orderBy(F.desc("evidence"), "term").collect()
     terms = [row.term for row in telling]
     matcher = _Matcher(terms, exceptions, table)
 
@@ -146,12 +145,28 @@ def learn_lexicon(
     return Lexicon(dict(zip(terms, weights.tolist())), exceptions, background)
 
 
-def _drawn(labels: DataFrame, max_examples: int) -> DataFrame:
-    """The ids that hash lowest, each with one label. A filter leaves only about twice as many to be ordered."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The drawn `doc_id`, `toxic` and `text`. Copies collapse before the draw, so they take no other text's place."""
+    texts = docs.select("doc_id", whole_text().alias("text"), F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
+    drawn = _drawn(_labelled_digests(texts, labels), max_examples)
+    found = texts.join(sized_side(drawn, row_bytes=48), ["doc_id", "digest"])
+    return staged(found.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
+
+
+def _labelled_digests(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `digest` of each distinct labelled text, with its least `doc_id` and one label."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
+    digests = texts.groupBy("doc_id").agg(F.max("digest").alias("digest"))
+    copies = digests.join(by_id.hint("merge"), "doc_id").groupBy("digest")
+    toxic = 2 * F.count_if("toxic") >= F.count("*")
+    return staged(copies.agg(F.min("doc_id").alias("doc_id"), toxic.alias("toxic")), "labelled-digests")
+
+
+def _drawn(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """The rows whose ids hash lowest. A filter leaves only about twice as many to be ordered."""
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    lowest = by_id.where(draw * by_id.count() <= 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
+    lowest = labelled.where(draw * labelled.count() <= 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
     return staged(lowest, "labels")
 
 

@@ -71,6 +71,35 @@ def test_no_more_examples_are_used_than_allowed(spark):
     assert learn_lexicon(docs, labels, max_examples=4).weights == {}
 
 
+def learned(spark, examples, **options):
+    labels = frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(examples)], "doc_id long, toxic int")
+    return learn_lexicon(numbered(spark, [text for text, _ in examples]), labels, **options)
+
+
+def test_thousands_of_clearer_terms_push_no_term_out(spark):
+    rants = [(f"{prose('rant', 3_000)} {prose(n, 5)}", 1) for n in range(14)]
+    insults = [(f"{prose(n, 40)} zorgle", 1) for n in range(100, 110)]
+    lexicon = learned(spark, rants + insults + [(prose(n, 1_000), 0) for n in range(200, 280)])
+    assert len(lexicon.weights) > 5_000
+    assert score_toxicity(numbered(spark, ["you zorgle"]), lexicon).first().score >= 0.7
+
+
+@pytest.mark.parametrize("options", [{}, {"max_examples": 61}])
+def test_a_large_group_of_copies_is_one_example(spark, options):
+    examples = [(prose(n, 40) + " zorgle" * (n % 2), n % 2) for n in range(40)]
+    examples += [(prose(n, 400), 0) for n in range(40, 60)]
+    rant = (prose("rant", 3_000), 1)
+    lexicon = learned(spark, examples + [rant] * 500, **options)
+    assert score_toxicity(numbered(spark, ["you zorgle"]), lexicon).first().score >= 0.7
+    assert lexicon == learned(spark, [*examples, rant])
+
+
+def test_copies_take_the_label_of_most_and_a_tie_is_toxic(spark):
+    examples = [(prose(n, 40) + " zorgle" * (n % 2), n % 2) for n in range(40)]
+    (clean, _), (toxic, _) = examples[:2]
+    assert learned(spark, [*examples, (clean, 0), (clean, 1), (toxic, 0)]) == learned(spark, examples)
+
+
 def test_odd_rows_odd_labels_and_none_at_all(spark):
     docs = with_clashing_columns(corpus(spark, odd_rows()))
     for labels in ([], [(None, 1), (1, None), (2, 0), (2, 1), (3, 1), (4, 0), (6, 0), (99, 1)]):
