@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.corpus import let, total, whole_text, with_fields, with_new_text
-from lakeload.llm.spans import masked, matches
+from lakeload.llm.spans import masked, matches, with_context
 
 CONTEXT_CHARS = 40
 SUPPORT_BONUS = 0.3
@@ -209,8 +209,7 @@ def _scored_spans(text: Column, recognizer: Recognizer) -> Column:
         return F.round(F.least(recognizer.score + support - doubt, F.lit(1.0)), 6)
 
     def scored(match: Column) -> Column:
-        reach = F.lit(CONTEXT_CHARS)
-        context = F.lower(F.concat_ws(" ", F.right(match["before"], reach), F.left(match["after"], reach)))
+        context = F.lower(F.concat_ws(" ", match["before"], match["after"]))
         return F.struct(
             F.lit(recognizer.kind).alias("kind"),
             match["start"].alias("start"),
@@ -218,7 +217,7 @@ def _scored_spans(text: Column, recognizer: Recognizer) -> Column:
             let(context, score).alias("score"),
         )
 
-    return F.transform(proposed, scored)
+    return F.transform(with_context(text, proposed, CONTEXT_CHARS), scored)
 
 
 def _mentions(context: Column, words: Sequence[str]) -> Column:

@@ -40,6 +40,29 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), unless_none)
 
 
+def with_context(text: Column, spans: Column, chars: int) -> Column:
+    """The spans with the `chars` characters `before` and `after` each, fewer only at the ends of the text.
+
+    Spark finds a position by walking the text from its start, which for many spans would be quadratic. So a
+    text with spans is cut once into blocks of `chars`, and each context is taken from two of them.
+    """
+
+    def widened(span: Column, blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / chars).cast("int")
+            pair = F.concat_ws("", F.get(blocks, first), F.get(blocks, first + 1))
+            return F.substr(pair, (start % chars + 1).cast("int"), (end - start).cast("int"))
+
+        before = between(F.greatest(span["start"] - chars, F.lit(0)), span["start"])
+        return span.withField("before", before).withField("after", between(span["end"], span["end"] + chars))
+
+    def all_widened(found: Column) -> Column:
+        cut = F.regexp_extract_all(F.when(F.size(found) > 0, text), F.lit(f"(?s).{{1,{chars}}}"), 0)
+        return let(cut, lambda blocks: F.transform(found, lambda span: widened(span, blocks)))
+
+    return let(spans, all_widened)
+
+
 def running_sums(numbers: Column) -> Column:
     return _scan(numbers, lambda earlier, later: earlier + later)
 

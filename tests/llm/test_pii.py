@@ -80,6 +80,29 @@ def test_checksums_confirm_and_context_words_move_the_score(spark):
     assert {row.text: [(span.kind, span.score) for span in row.personal_data] for row in rows} == expected
 
 
+def test_context_reaches_forty_characters_across_neighbouring_matches(spark):
+    phone = "555-010-0199"
+    expected = {
+        "call 555-123-4567 or 555-987-6543": [("local_phone", 5), ("local_phone", 21)],
+        "Amex (exp. 12/27): 378282246310005": [("short_card", 19)],
+        "378282246310005 (12/27, Amex)": [("short_card", 0)],
+        "078-05-1120, 219-09-9999 (SSN)": [("ssn", 0), ("ssn", 13)],
+        "routing 123456789 or 011000015": [("routing", 21)],
+        "call " + f"{phone}, " * 5: [("local_phone", 5), ("local_phone", 19), ("local_phone", 33)],
+    }
+    for shift in range(41):
+        lead = "😀" * shift
+        for distance in (40, 41):
+            gap = "\n😀".ljust(distance - len(f"call {phone}"))
+            after_word, before_word = [shift + 5, shift + distance], [shift, shift + len(phone + gap)]
+            if distance > 40:
+                after_word, before_word = after_word[:1], before_word[1:]
+            expected[f"{lead}call {phone}{gap}{phone}"] = [("local_phone", start) for start in after_word]
+            expected[f"{lead}{phone}{gap}{phone} call"] = [("local_phone", start) for start in before_word]
+    rows = find_personal_data(numbered(spark, expected)).collect()
+    assert {row.text: [(span.kind, span.start) for span in row.personal_data] for row in rows} == expected
+
+
 def test_masks_cover_overlapping_spans_and_long_texts(spark):
     expected = {
         "😀 a@b.cc, 10.0.0.1!": "😀 [EMAIL], [IP]!",
