@@ -12,11 +12,13 @@ from lakeload.functions.text import has_text
 from lakeload.operators.joins import lookup
 from lakeload.operators.latest import latest_per_key
 from lakeload.plans.models.recommendations import SCORE_TYPE, best_unseen
-from lakeload.runtime import materialize
+from lakeload.runtime import materialize, tasks_sized_for
 
 # A reviewer is taken to have spent this many more stars in the way that everybody does.
 DAMPING_STARS = 30
 
+_SHELVES_PER_PRODUCT = 3
+
 
 def likeliest_picks(submissions: DataFrame, per_reviewer: int = 5) -> DataFrame:
     """For each `reviewer_id` the likeliest products that they have not rated, by `place` from 1.
@@ -26,11 +28,13 @@ def likeliest_picks(submissions: DataFrame, per_reviewer: int = 5) -> DataFrame:
     """
     usable = submissions.withColumn("id", F.trim("product_id")).where(has_text(F.col("id")))
     last = latest_per_key(usable.dropna(subset="reviewer_id"), ["reviewer_id", "id"], ["rated_at", "rating_id"])
-    seen = materialize(last.selectExpr("reviewer_id AS name", "id", "IF(stars BETWEEN 1 AND 5, stars, 3) AS stars"))
-    products = materialize(_products(usable, seen))
+    rated = last.selectExpr("reviewer_id AS name", "id", "IF(stars BETWEEN 1 AND 5, stars, 3) AS stars")
+    with tasks_sized_for(submissions.sparkSession, _SHELVES_PER_PRODUCT * submissions.count()):
+        seen = materialize(rated)
+        products = materialize(_products(usable, seen))
+        shelved = products.withColumn("shelf", _each_shelf())
+        browsed = materialize(_favoured_shelves(lookup(seen, products, ["id"]), shelved))
 
-    shelved = products.withColumn("shelf", _each_shelf())
-    browsed = _favoured_shelves(lookup(seen, products, ["id"]), shelved)
     ranked = shelved.withColumn("quality", F.log("share").cast(SCORE_TYPE)).drop("share")
     best = best_unseen(ranked, browsed, seen, per_reviewer)
     return best.withColumnsRenamed({"name": "reviewer_id", "id": "product_id"})
@@ -58,4 +62,5 @@ def _favoured_shelves(rated: DataFrame, shelved: DataFrame) -> DataFrame:
     shares = shelved.groupBy("shelf").agg(F.sum("share").alias("share"))
     lift = (F.col("stars") / F.col("share") + DAMPING_STARS) / (F.col("all_stars") + DAMPING_STARS)
     compared = lookup(lookup(spent, in_all, ["name"]), shares, ["shelf"], "inner")
-    return compared.withColumn("bonus", F.log(lift).cast(SCORE_TYPE)).where("shelf IS NULL OR bonus > 0")
+    bonus = F.log(lift).cast(SCORE_TYPE).alias("bonus")
+    return compared.select("name", "shelf", "seen", bonus).where("shelf IS NULL OR bonus > 0")

@@ -11,12 +11,12 @@ among the first k + seen of a category that they have a taste for, or the first
 catalog. Scoring just these gives the exact top k, with work in proportion to the ratings.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.joins import lookup, without_keys_in
 from lakeload.operators.ranking import first_rows, number_rows
-from lakeload.runtime import materialize
+from lakeload.runtime import materialize, tasks_sized_for
 
 # Every mean is pulled towards its default as if by this many more ratings.
 DAMPING = 5
@@ -37,7 +37,7 @@ def recommend(rated: DataFrame, products: DataFrame, per_reviewer: int = 5) -> D
     tastes = materialize(reviewer_tastes(seen, offered))
 
     # The whole catalog is one more shelf, under the null category.
-    shelved = offered.withColumn("shelf", F.explode(F.array("category", F.lit(None))))
+    shelved = offered.withColumn("shelf", F.explode(F.array_distinct(F.array("category", F.lit(None)))))
     browsed = tastes.where("shelf IS NULL OR taste > 0").withColumn("bonus", F.col("leniency") + F.col("taste"))
     return best_unseen(shelved, browsed, seen, per_reviewer)
 
@@ -49,15 +49,19 @@ def best_unseen(shelved: DataFrame, browsed: DataFrame, seen: DataFrame, per_rev
     `name` and `shelf`, with the number of products `seen` there. The frame `seen` has those by `name` and `id`.
     """
     described = shelved.drop("shelf", "quality").columns
-    shelves = number_rows(shelved, ["shelf"], [F.desc("quality"), F.asc("id")], "rank")
-    wanted = _with_ranks(browsed.select("name", "shelf", "seen", "bonus"), F.col("seen") + per_reviewer)
-    scored = (
-        without_keys_in(lookup(wanted, shelves, ["shelf", "rank"], "inner"), seen, ["name", "id"])
-        .groupBy("name", *described)
-        .agg(F.max(F.col("quality") + F.col("bonus")).alias("score"))
-    )
-    best = first_rows(scored, ["name"], [F.desc("score"), F.asc("id")], per_reviewer, "place")
-    return best.select("name", "place", *described, F.col("score").cast("double"))
+    depths = browsed.select("name", "shelf", "bonus", (F.col("seen") + per_reviewer).alias("depth"))
+    (candidates,) = depths.agg(F.zeroifnull(F.sum("depth"))).first()
+    with tasks_sized_for(shelved.sparkSession, candidates + shelved.count()):
+        shelves = materialize(number_rows(shelved, ["shelf"], [F.desc("quality"), F.asc("id")], "rank"))
+        wanted = _with_ranks(_promising_shelves(depths, shelves), F.col("depth"))
+        contenders = lookup(wanted, shelves, ["shelf", "rank"], "inner").where(_reaches_floor("quality"))
+        scored = (
+            without_keys_in(contenders, seen, ["name", "id"])
+            .groupBy("name", *described)
+            .agg(F.max(F.col("quality") + F.col("bonus")).alias("score"))
+        )
+        best = first_rows(scored, ["name"], [F.desc("score"), F.asc("id")], per_reviewer, "place")
+        return materialize(best.select("name", "place", *described, F.col("score").cast("double")))
 
 
 def product_quality(seen: DataFrame, products: DataFrame) -> DataFrame:
@@ -93,6 +97,24 @@ def reviewer_tastes(seen: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
+def _promising_shelves(depths: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The rows of `depths` whose shelf may add to the person's top, with a `floor` that all of that top reaches.
+
+    Down to its `depth` a shelf has enough unseen products to fill the top, so the score at that rank is such a
+    floor, and the highest over a person's shelves counts. A shelf that ends earlier gives none.
+    """
+    tops = shelves.where("rank = 1").select("shelf", F.col("quality").alias("top_quality"))
+    ranges = lookup(shelves.select("shelf", F.col("rank").alias("depth"), "quality"), tops, ["shelf"])
+    floor = F.max(F.col("quality") + F.col("bonus")).over(Window.partitionBy("name"))
+    floored = lookup(depths, ranges, ["shelf", "depth"]).withColumn("floor", floor)
+    return floored.where(_reaches_floor("top_quality")).drop("quality", "top_quality")
+
+
+def _reaches_floor(quality: str) -> Column:
+    """False only where `quality` plus the `bonus` is known to stay below the `floor`. Ties are left to the id."""
+    return F.coalesce(F.col(quality) + F.col("bonus") >= F.col("floor"), F.lit(True))
+
+
 def _with_ranks(rows: DataFrame, depth: Column) -> DataFrame:
     """Repeat each row for every `rank` from 1 to `depth`, spreading a great depth over many tasks."""
     first = F.col("first_rank")

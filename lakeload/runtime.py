@@ -1,5 +1,6 @@
 """What the jobs need from the Spark session: shared scratch space, caching, settings and concurrency."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -28,6 +29,15 @@ MEASURED_BROADCASTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
+# A narrow row is compressed to about ten bytes, but takes some hundred while it is sorted or grouped. At
+# Spark's default sizes, which count the compressed bytes, a task would hold gigabytes of such rows.
+_NARROW_ROWS_PER_PARTITION = 250_000
+_NARROW_ROW_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
@@ -98,6 +108,16 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def tasks_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Have the actions of a block, which shuffle up to so many narrow `rows`, use more tasks rather than larger ones.
+
+    Adaptive execution merges small partitions, but splits only skewed ones, so there must be enough to begin with.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / _NARROW_ROWS_PER_PARTITION))
+    enough = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    return session_defaults(spark, _NARROW_ROW_SIZES | enough)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(len(steps)) as pool:

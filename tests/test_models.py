@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeload.plans.models import queries
 from lakeload.plans.models.next_picks import likeliest_picks
-from lakeload.plans.models.recommendations import recommend
+from lakeload.plans.models.recommendations import best_unseen, recommend
 from lakeload.plans.models.text_features import with_linear_estimate
 from lakeload.plans.products import keyed_records, newest
 from lakeload.plans.ratings.extract import reviews, stars
@@ -175,6 +175,44 @@ def test_recommendations_are_the_top_of_all_scores_and_the_scores_predict_held_o
     assert error <= 0.6 * root_mean_square(average - stars for _, _, stars in shop.held_out)
 
 
+@pytest.mark.parametrize("places", [1, 4])
+def test_the_best_unseen_products_are_exact_with_tied_scores_and_short_shelves(spark, places):
+    draw = random.Random(2)
+    quality = {f"p{number}": draw.randrange(6) for number in range(40)}
+    shelves = {None: set(quality)} | {f"shelf {size}": set(draw.sample(sorted(quality), size)) for size in range(1, 16)}
+    seen = {name: set(draw.sample(sorted(quality), name % 41)) for name in range(120)}
+    bonuses = {name: {shelf: draw.randrange(5) for shelf in [None, *draw.sample(list(shelves), 4)]} for name in seen}
+
+    expected = []
+    for name, own in bonuses.items():
+        scores = {
+            product: quality[product] + max(bonus for shelf, bonus in own.items() if product in shelves[shelf])
+            for product in sorted(quality.keys() - seen[name])
+        }
+        best = sorted(scores, key=scores.get, reverse=True)[:places]
+        expected += [(name, place, product, scores[product]) for place, product in enumerate(best, 1)]
+
+    shelved = [(product, shelf, quality[product]) for shelf in shelves for product in shelves[shelf]]
+    browsed = [
+        (name, shelf, len(seen[name] & shelves[shelf]), bonus)
+        for name, own in bonuses.items()
+        for shelf, bonus in own.items()
+    ]
+    found = best_unseen(
+        frame(spark, shelved, "id string, shelf string, quality long"),
+        frame(spark, browsed, "name long, shelf string, seen long, bonus long"),
+        frame(spark, [(name, product) for name in seen for product in seen[name]], "name long, id string"),
+        places,
+    )
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_product_without_a_category_takes_up_one_place(spark):
+    rated = frame(spark, [("someone", "p0", 4.0)], "name string, id string, stars double")
+    products = frame(spark, [(f"p{number}",) for number in range(8)], "id string, category string, title string")
+    assert sorted(row.id for row in recommend(rated, products, 3).collect()) == ["p1", "p2", "p3"]
+
+
 def test_everyone_in_an_odd_feed_gets_unseen_products(spark, odd_landing):
     seen = {(row.name, row.id) for row in reviews(landed(spark, odd_landing, "product_feed")).collect()}
     rows = queries.reviewer_recommendations(spark, odd_landing).collect()

@@ -10,6 +10,7 @@ from lakeload.operators.joins import lookup, without_keys_in
 from lakeload.operators.latest import latest_per_key, max_per_key, rows_at_max
 from lakeload.plans.catalog.queries import catalog_replace_upsert
 from lakeload.plans.conversions.movements import without_resent_files
+from lakeload.plans.models.recommendations import best_unseen
 from lakeload.plans.products import current_products
 from lakeload.plans.ratings.extract import ratings
 from lakeload.plans.ratings.queries import ratings_compaction
@@ -32,6 +33,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
 }
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k"}
 
 JOINS = {
     "lookup": lambda rows: lookup(rows, max_per_key(rows, ["key"], "time").toDF("key", "latest"), ["key"]),
@@ -83,6 +85,21 @@ def test_compacting_ratings_does_not_write_a_file_per_shuffle_partition(spark, s
     assert len(files_in(tmp_path / "data")) <= 2
 
 
+def test_more_reviewers_make_more_tasks_and_not_larger_ones(spark):
+    shelved = spark.range(20).selectExpr("id", "'all' AS shelf", "id AS quality")
+
+    def most_rows_in_a_task(reviewers):
+        seen = spark.range(reviewers).selectExpr("id AS name", "id % 20 AS id")
+        best = best_unseen(shelved, seen.selectExpr("name", "'all' AS shelf", "1 AS seen", "0 AS bonus"), seen, 5)
+        sizes = [size for _, size in best.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 5 * reviewers
+        return max(sizes)
+
+    with settings(spark, SMALL_CLUSTER | {"spark.sql.shuffle.partitions": "2"} | UNMERGED_PARTITIONS):
+        assert most_rows_in_a_task(320_000) < 1.5 * most_rows_in_a_task(80_000)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert new_workspace(spark, "trial").startswith(f"{shared}/trial-")
