customer_fuzzy_matches: shuffle less of the searching side

Symptom: Matching names shuffled 107 MB for 20 MB of input.
Evidence: The searching side of the segment join, twelve rows a name, wrote 58 MB with a column that the name lengths already give. Any crowded bucket sent that whole side through a further lookup, although the inner join drops the same rows.
Fix: Send the searching side straight to the join, without that column or that lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 236 s, shuffle 1.19 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 252 -> 84 MB; at 6 GB of input CPU 1386 -> 1225 s, shuffle 17.90 -> 11.26 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 252 MB; with hot keys, at 1 GB of input CPU 635 -> 491 s, shuffle 3.65 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 554 -> 180 MB.

@@ -60,8 +60,8 @@ def _similar_texts(texts: DataFrame, max_edits: int, bucket_size: int) -> DataFr
         crowded = materialize(divisible.groupBy("bucket").count().where(F.col("count") > bucket_size))
         if crowded.isEmpty():
             return stack(*found, _compare(filed, searching, max_edits)).distinct()
-        small = (lookup(side, crowded, ["bucket"], "left_anti") for side in (filed, searching))
-        found.append(_compare(*small, max_edits))
+        # With its filed texts gone a crowded bucket matches nothing, so the larger side needs no lookup.
+        found.append(_compare(lookup(filed, crowded, ["bucket"], "left_anti"), searching, max_edits))
         filed, searching = (
             materialize(lookup(side, crowded, ["bucket"], "left_semi").distinct()) for side in (filed, searching)
         )
@@ -102,10 +102,10 @@ def _cut(texts: DataFrame, places_by_surplus: list[list[tuple[int, int]]], max_e
 def _compare(filed: DataFrame, searching: DataFrame, max_edits: int) -> DataFrame:
     """Measure the texts that met in a bucket. A pair may come out more than once."""
     shorter = filed.select("bucket", "block", F.col("text").alias("text_a"))
-    longer = searching.select("bucket", "block", F.col("text").alias("text_b"), "surplus")
+    longer = searching.select("bucket", "block", F.col("text").alias("text_b"))
     return (
         longer.join(shorter, ["bucket", "block"])
-        .where((F.col("surplus") > 0) | (F.col("text_a") < F.col("text_b")))
+        .where("text_a < text_b OR length(text_a) < length(text_b)")
         .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("edits"))
         .where("edits > 0")
     )

@@ -10,7 +10,7 @@ from lakeload.operators import components, similarity
 from lakeload.operators.components import link_by_shared_value, with_components
 from lakeload.operators.similarity import similar_pairs
 from tests.compare import assert_same_rows
-from tests.support import MANY_PARTITIONS, frame, settings
+from tests.support import MANY_PARTITIONS, frame, plan_of, settings
 
 
 def groups_of(labelled):
@@ -76,3 +76,29 @@ def test_keys_of_a_frequent_text_are_paired_in_shares(spark, monkeypatch):
     rows = [(key, "x", ["walk-in", "walk in", "other"][key % 3]) for key in range(60)]
     named = frame(spark, rows, "id int, zip string, name string")
     assert_same_rows(similar_pairs(named, "id", "zip", "name", 2), all_similar(rows, 2))
+
+
+def test_crowded_buckets_are_taken_out_of_one_side_only(spark):
+    rows = [(key, "x", f"annabel {key * 37:04d}") for key in range(30)]
+    pairs = similar_pairs(frame(spark, rows, "id int, zip string, name string"), "id", "zip", "name", 2, 10)
+    plan = plan_of(pairs)
+    assert plan.count("LeftAnti") == plan.count("Join [bucket") - 1 > 0
+    assert_same_rows(pairs, all_similar(rows, 2))
+
+
+@pytest.mark.parametrize("bucket_size", [1, 64])
+def test_nulls_empty_texts_and_repeated_keys(spark, bucket_size):
+    blocks = {
+        None: [(1, "ann"), (2, "ann"), (3, "anne")],
+        "no text": [(1, None), (2, None), (3, ""), (4, ""), (5, "al")],
+        "no key": [(None, "ann"), (None, "ann"), (1, "ann"), (2, "anne")],
+        "repeated": [(1, "ann"), (1, "ann"), (1, "anne"), (2, "ann")],
+    }
+    rows = [(key, block, text) for block, members in blocks.items() for key, text in members]
+    expected = [
+        *[(3, 4, "no text", 0), (3, 5, "no text", 2), (4, 5, "no text", 2), (1, 2, "no key", 1), (1, 2, "repeated", 1)],
+        *[(2, 2, "no key", 1), (1, 1, "repeated", 1), (1, 2, "repeated", 0)] * 2,
+    ]
+    named = frame(spark, rows, "id int, zip string, name string")
+    assert_same_rows(similar_pairs(named, "id", "zip", "name", 2, bucket_size), expected)
+    assert similar_pairs(named.limit(0), "id", "zip", "name", 2, bucket_size).collect() == []
