customer_fuzzy_matches: cut only large zip codes into segments

Symptom: Matching names still shuffled five times its input.
Evidence: Every name was shuffled fifteen times for the segment join, 2.5 million rows for 171,260 customers, even where its zip code held only a handful of people.
Fix: Count the rows of each block and join those of up to 128 rows on the block alone. Larger blocks keep the segment join and its handling of hot keys. Nothing is broadcast for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 236 s, shuffle 1.19 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 252 -> 84 MB; at 6 GB of input CPU 1386 -> 1225 s, shuffle 17.90 -> 11.26 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 252 MB; with hot keys, at 1 GB of input CPU 635 -> 491 s, shuffle 3.65 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 554 -> 180 MB.

@@ -1,10 +1,13 @@
-"""An exact self-join on edit distance that never compares all texts of a block with each other.
+"""An exact self-join on edit distance that never compares all texts of a large block with each other.
 
 Cut a text into k + 1 segments. Any text at most k edits away holds one of them untouched, close to
 its old position, so an equi-join on segments finds every match (Li, Deng, Wang and Feng, "Pass-Join",
 VLDB 2011). A common segment, such as a frequent first name, would still bring too many texts
 together. Such a bucket is not joined: its segment is cut out of its texts, which keeps matches within
 k edits, and what remains of them is cut up again, until every bucket is small.
+
+Segments are costly to move: at two edits every text is shuffled fifteen times. So only large blocks
+are cut up, and the rows of a small one are joined on the block alone.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,10 @@ from lakeload.runtime import materialize
 # A bucket with more texts than this is cut further instead of being joined.
 BUCKET_SIZE = 64
 
+# A block is small if its rows would fill at most this many buckets. Comparing all its pairs then
+# takes less work than shuffling and sorting its segments.
+SMALL_BLOCK_BUCKETS = 2
+
 # Ids that share one text are paired in shares of about this many, each share in a task of its own.
 SHARE_SIZE = 256
 
@@ -29,15 +36,35 @@ def similar_pairs(
     """Every pair of rows with equal `block` whose `text` is at most `max_edits` edits apart, once.
 
     `key` is unique and no column is null. The result has `key_a` < `key_b`, the block and `edits`.
-    Equal texts are matched as one and only then expanded to their keys.
     """
     members = materialize(rows.select(key, block, text).toDF("key", "block", "text"))
+    large_blocks = members.groupBy("block").count().where(F.col("count") > SMALL_BLOCK_BUCKETS * bucket_size)
+    marked = materialize(lookup(members, large_blocks, ["block"]))
+    small, large = marked.where("count IS NULL").drop("count"), marked.where("count IS NOT NULL").drop("count")
+    pairs = stack(_pairs_by_block(small, max_edits), _pairs_by_segment(large, max_edits, bucket_size))
+    keys = F.least("first", "second").alias("key_a"), F.greatest("first", "second").alias("key_b")
+    return pairs.select(*keys, F.col("block").alias(block), "edits")
+
+
+def _pairs_by_block(members: DataFrame, max_edits: int) -> DataFrame:
+    """The matching keys, `first` and `second`, found by measuring every pair of a block once."""
+    one, other = members.toDF("first", "block", "text_a"), members.toDF("second", "block", "text_b")
+    return (
+        one.join(other.hint("merge"), "block")
+        .where("text_a < text_b OR text_a = text_b AND first < second")
+        .select("first", "second", "block", F.levenshtein("text_a", "text_b", max_edits).alias("edits"))
+        .where("edits >= 0")
+    )
+
+
+def _pairs_by_segment(members: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
+    """The same for blocks of any size. Equal texts are matched as one and only then expanded to their keys."""
     texts = materialize(members.groupBy("block", "text").agg(F.count("*").alias("copies")))
     repeated = texts.where("copies > 1").select(
         "block", F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("edits")
     )
     matches = stack(_similar_texts(texts.drop("copies"), max_edits, bucket_size), repeated)
-    return _key_pairs(matches, members, texts).withColumnRenamed("block", block)
+    return _key_pairs(matches, members, texts)
 
 
 def _similar_texts(texts: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
@@ -126,7 +153,5 @@ def _key_pairs(matches: DataFrame, members: DataFrame, texts: DataFrame) -> Data
     return (
         with_keys(with_keys(matches, "text_a", "first"), "text_b", "second")
         .where((F.col("edits") > 0) | (F.col("first") < F.col("second")))
-        .select(
-            F.least("first", "second").alias("key_a"), F.greatest("first", "second").alias("key_b"), "block", "edits"
-        )
+        .select("first", "second", "block", "edits")
     )

@@ -62,7 +62,7 @@ def all_similar(rows, max_edits):
     return [pair for pair in measured if pair[3] <= max_edits]
 
 
-@pytest.mark.parametrize(("max_edits", "bucket_size"), [(2, 1000), (2, 3), (1, 2), (0, 2)])
+@pytest.mark.parametrize(("max_edits", "bucket_size"), [(2, 1000), (2, 40), (2, 3), (1, 2), (0, 2), (0, 1000)])
 def test_every_similar_pair_is_found_once_however_far_buckets_are_cut(spark, max_edits, bucket_size):
     draw = random.Random(max_edits)
     texts = (draw.choice(["", "ann "]) + "".join(draw.choices("ab🙂", k=draw.randint(1, 6))) for _ in range(160))
@@ -71,13 +71,30 @@ def test_every_similar_pair_is_found_once_however_far_buckets_are_cut(spark, max
     assert_same_rows(similar_pairs(named, "id", "zip", "name", max_edits, bucket_size), all_similar(rows, max_edits))
 
 
-def test_keys_of_a_frequent_text_are_paired_in_shares(spark, monkeypatch):
+@pytest.mark.parametrize("keys", [60, 150])
+def test_keys_of_a_frequent_text_are_paired_in_shares(spark, monkeypatch, keys):
     monkeypatch.setattr(similarity, "SHARE_SIZE", 4)
-    rows = [(key, "x", ["walk-in", "walk in", "other"][key % 3]) for key in range(60)]
+    rows = [(key, "x", ["walk-in", "walk in", "other"][key % 3]) for key in range(keys)]
     named = frame(spark, rows, "id int, zip string, name string")
     assert_same_rows(similar_pairs(named, "id", "zip", "name", 2), all_similar(rows, 2))
 
 
+def test_only_large_blocks_are_cut_into_segments(spark, monkeypatch):
+    cut, blocks_cut = similarity._cut, set()
+
+    def noting_blocks(texts, *arguments):
+        blocks_cut.update(row.block for row in texts.collect())
+        return cut(texts, *arguments)
+
+    monkeypatch.setattr(similarity, "_cut", noting_blocks)
+    blocks = ["single", *["small"] * 128, *["large"] * 129]
+    rows = [(key, block, f"{key * 7919 % 100_000:05d}") for key, block in enumerate(blocks)]
+    named = frame(spark, rows, "id int, zip string, name string")
+    with settings(spark, MANY_PARTITIONS):
+        assert_same_rows(similar_pairs(named, "id", "zip", "name", 2), all_similar(rows, 2))
+    assert blocks_cut == {"large"}
+
+
 def test_crowded_buckets_are_taken_out_of_one_side_only(spark):
     rows = [(key, "x", f"annabel {key * 37:04d}") for key in range(30)]
     pairs = similar_pairs(frame(spark, rows, "id int, zip string, name string"), "id", "zip", "name", 2, 10)
