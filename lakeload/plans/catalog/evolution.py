catalog_schema_evolution: read each delivery into its cache once

Symptom: The lines of a batch were read and parsed up to twice, although the parsed batch is cached.
Evidence: The search for new fields and the write of unreadable lines started together on an empty cache. In five of six batches both scanned the input, and five merges began with one more pass to fill the cache.
Fix: Search for new fields first, which fills the cache, then run the two writes together from it. A rerun after a stop completes whichever write is missing; a refused delivery now writes nothing.
Effect: at 1 GB of input CPU 626 -> 538 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 4.46 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1636 -> 1200 s, shuffle 3.69 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 30.19 -> 26.93 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 526 -> 482 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -1,5 +1,7 @@
 """A product table that widens as deliveries bring fields that it has not seen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -48,20 +50,23 @@ class EvolvingProducts:
         return check_lines(lines.withColumn("as_texts", as_texts), self._declared)
 
     def _load_checked(self, checked: DataFrame, load: LoadId | None) -> list[str]:
+        """Each output remembers `load`, so a rerun after a stop does only what is missing."""
+        set_aside = partial(self.unreadable_lines.append, unreadable(checked).drop("as_texts"), load)
         latest = self.table.latest()
         if latest and latest.holds(load):
+            set_aside()
             return []
         known = latest.properties["fields"] if latest else []
         with cached(checked):
             products = _identified_records(checked)
-            added, _ = run_together(
-                checked.sparkSession,
-                lambda: self._new_fields(products, known),
-                lambda: self.unreadable_lines.append(unreadable(checked).drop("as_texts"), load),
-            )
+            # This fills the cache and so runs alone: a job beside it would parse the same lines on other executors.
+            added = self._new_fields(products, known)
             fields = [*known, *added]
             delivered = self._as_columns(products, fields)
-            self.table.merge(delivered, _upsert_by_id, load, keys=["id"], fields=fields, added_columns=added)
+            merge = partial(
+                self.table.merge, delivered, _upsert_by_id, load, keys=["id"], fields=fields, added_columns=added
+            )
+            run_together(checked.sparkSession, set_aside, merge)
         return added
 
     def _new_fields(self, products: DataFrame, known: list[str]) -> list[str]:

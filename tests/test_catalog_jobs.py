@@ -1,12 +1,14 @@
 """The catalog loads, from files to tables. Products, reviews and broken lines are made up for the tests."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from lakeload.functions.text import BYTE_ORDER_MARK
 from lakeload.operators import shape
+from lakeload.plans.catalog import evolution
 from lakeload.plans.catalog.cleanse import Catalog, cleanse_files
 from lakeload.plans.catalog.evolution import EvolvingProducts, evolve_from_files
 from lakeload.plans.catalog.folders import CategoryFolders, merge_files, replace_from_files, split_files
@@ -19,6 +21,7 @@ from lakeload.plans.catalog.queries import (
 from lakeload.plans.catalog.resumable import ResumableLoad
 from lakeload.plans.catalog.sql import COMMITTED_COUNTS
 from lakeload.plans.ratings.queries import ratings_append
+from lakeload.runtime import run_together
 from lakeload.schemas import FIXED_COLUMNS
 from lakeload.sinks.table import VersionedTable
 from lakeload.sources.landing import landed
@@ -198,6 +201,46 @@ def test_a_line_with_a_mistyped_later_field_is_set_aside(spark, delivery, output
     assert products.unreadable_lines.read().select("body").collect() == [(mistyped.rstrip(),)]
 
 
+def test_a_delivery_is_parsed_and_cached_before_jobs_share_it(spark, delivery, output, monkeypatch):
+    def filled_caches():
+        caches = spark.sparkContext._jsc.sc().env().blockManager().master().getStorageStatus()
+        return {block for cache in caches for block in re.findall(r"rdd_\d+", cache.rddBlocks().toString())}
+
+    def noting_caches(*arguments):
+        new_caches.append(len(filled_caches() - before))
+        return run_together(*arguments)
+
+    before, new_caches = filled_caches(), []
+    monkeypatch.setattr(evolution, "run_together", noting_caches)
+    evolve_from_files(spark, delivery(envelope(product("p1")), "broken\n"), output, 1)
+    assert new_caches == [1]
+
+
+@pytest.mark.parametrize("stopped_write", ["append", "merge"])
+def test_a_widening_load_that_stopped_halfway_is_completed_once(spark, delivery, output, monkeypatch, stopped_write):
+    location = delivery(envelope(product("p1", Colour="red")), "broken\n")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, stopped_write, stop)
+        evolve_from_files(spark, location, output, 1)
+    for _ in range(2):
+        evolve_from_files(spark, location, output, 1)
+    products = EvolvingProducts(spark, output)
+    assert products.table.read().select("id", "Colour").collect() == [("p1", "red")]
+    assert products.unreadable_lines.read().select("body").collect() == [("broken",)]
+    assert products.table.version_numbers() == products.unreadable_lines.version_numbers() == [0]
+
+
+def test_odd_batches_each_get_a_version_and_only_records_with_an_id_count(spark, output):
+    repeated = envelope(product("p1", price=1), None, product(None, Colour="red"), product("p1", price=2))
+    rows = [(1, 1, repeated), (2, 1, repeated), (3, 2, ""), (4, 2, None), (5, 2, "{}"), (6, 3, envelope({"id": ""}))]
+    products = EvolvingProducts(spark, output)
+    added = products.load_batches(frame(spark, rows, "line_id long, batch_no int, body string"))
+    assert added == {1: ["category", "id", "ProcessedTimestamp", "price", "isCategoryValid"], 2: [], 3: []}
+    versions = [sorted(products.table.read(number).select("id", "price").collect()) for number in range(3)]
+    assert versions == [[("p1", 2)], [("p1", 2)], [("", None), ("p1", 2)]]
+    assert products.unreadable_lines.read().select("line_id").collect() == [(4,)]
+
+
 def test_every_new_field_is_reported_and_gets_a_column_or_the_load_fails(spark, delivery, output, monkeypatch):
     fields = {f"field-{number}": str(number) for number in range(510)}
     wide = delivery(envelope(product("p1", **fields)))
