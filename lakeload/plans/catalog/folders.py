@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,11 +25,17 @@ from lakeload.sources.json_files import read_lines, undeclared_fields
 log = logging.getLogger(__name__)
 
 
-def categorised(envelopes: DataFrame, *envelope_columns: str) -> DataFrame:
-    """The records, valid or not, that name a category, without their images and reviews."""
+def categorised(envelopes: DataFrame, *envelope_columns: str, counts: Observation | None = None) -> DataFrame:
+    """The records, valid or not, that name a category, without their images and reviews.
+
+    The first action on them also tells `counts` how many others were `left_out`.
+    """
     fields = [*FLAT_PRODUCT_COLUMNS, *further_fields(envelopes)]
-    named = records(envelopes, fields).where(has_text(F.col("category")))
-    return named.select(*envelope_columns, *map(quoted, fields))
+    is_named = has_text(F.col("category"))
+    flat = records(envelopes, fields).select(*envelope_columns, *map(quoted, fields))
+    if counts is not None:
+        flat = flat.observe(counts, F.count_if(~is_named).alias("left_out"))
+    return flat.where(is_named)
 
 
 class CategoryFolders:
@@ -51,12 +57,13 @@ class CategoryFolders:
 
         Returns the number of records left out for lack of a category.
         """
-        left_out, _, _ = run_together(
+        counts = Observation()
+        run_together(
             self.spark,
-            records(envelopes, ["category"]).where(~has_text(F.col("category"))).count,
-            partial(self.categories.replace_partitions, categorised(envelopes)),
+            partial(self.categories.replace_partitions, categorised(envelopes, counts=counts)),
             partial(self.ratings.overwrite, ratings(envelopes)),
         )
+        left_out = counts.get["left_out"]
         log.info("%d records have no category and were left out", left_out)
         return left_out
 

@@ -22,7 +22,7 @@ from lakeload.plans.catalog.resumable import ResumableLoad
 from lakeload.plans.catalog.sql import COMMITTED_COUNTS
 from lakeload.plans.ratings.queries import ratings_append
 from lakeload.runtime import run_together
-from lakeload.schemas import FIXED_COLUMNS
+from lakeload.schemas import FIXED_COLUMNS, PRODUCT
 from lakeload.sinks.table import VersionedTable
 from lakeload.sources.landing import landed
 from lakeload.streaming.queries import stream_category_split
@@ -141,6 +141,29 @@ def test_a_second_split_replaces_the_delivered_folders_and_the_ratings(spark, de
     assert folders.ratings.read().count() == 2
 
 
+def test_a_split_reads_its_envelopes_once_for_each_output(spark, odd_landing, output):
+    feed, envelopes_read = landed(spark, odd_landing, "product_feed"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            envelopes_read.add(batch.num_rows)
+            yield batch
+
+    CategoryFolders(spark, output).split(feed.mapInArrow(counted, feed.schema))
+    assert envelopes_read.value == 2 * feed.count()
+
+
+def test_a_split_counts_null_and_repeated_records_and_takes_empty_deliveries(spark, output):
+    unnamed = [None, product("x", None), product("x", None), product(None, "")]
+    named = [product(None), product("p1", " "), product("p1", " ")]
+    rows = [(1, unnamed), (2, unnamed + named), (3, []), (4, None)]
+    feed = frame(spark, rows, f"envelope_id long, products array<{PRODUCT.simpleString()}>").repartition(3)
+    folders = CategoryFolders(spark, output)
+    deliveries = [feed, feed.where("envelope_id = 1"), feed.where("envelope_id > 2"), feed.limit(0)]
+    assert [folders.split(envelopes) for envelopes in deliveries] == [8, 4, 0, 0]
+    assert_same_rows(folders.categories.read().select("id", "category"), [(None, "Phones"), ("p1", " "), ("p1", " ")])
+
+
 def test_a_merge_that_stopped_halfway_is_completed_once(spark, delivery, output, monkeypatch):
     split_files(spark, delivery(envelope(product("p1"), product("h1", "Home"))), output)
     increment = delivery(envelope(product("p1", day=2, price=5)))
